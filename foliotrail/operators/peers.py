@@ -1,0 +1,152 @@
+"""How portfolios relate to each other: shared accounts, shared securities and near twins."""
+
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from foliotrail.operators.holdings import open_lines
+from foliotrail.relational.components import component_roots
+from foliotrail.relational.joins import stack
+from foliotrail.relational.ordering import look_back_in_chunks
+from foliotrail.sources.scratch import materialise
+
+_PAIR = ["code_a", "code_b"]
+
+
+def linked_portfolios(broker_holdings: DataFrame) -> DataFrame:
+    """Group the portfolios that share broker accounts, directly or through others.
+
+    Each portfolio is linked only to the least one that lists the same account, so an account in a
+    million portfolios makes a million links and not every pair of them.
+    """
+    account = F.nullif("account_number", F.lit("")).alias("account")
+    listings = materialise(broker_holdings.select("portfolio_id", account).distinct())
+    anchors = listings.dropna().groupBy("account").agg(F.min("portfolio_id").alias("anchor"))
+    roots = component_roots(listings.join(anchors, "account"), "portfolio_id", "anchor")
+    # An account is counted at its anchor, and so once in its group.
+    owners = stack(
+        [
+            listings.select("portfolio_id", F.lit(0).alias("accounts")),
+            anchors.select(F.col("anchor").alias("portfolio_id"), F.lit(1).alias("accounts")),
+        ]
+    )
+    members = materialise(
+        owners.groupBy("portfolio_id")
+        .agg(F.sum("accounts").alias("accounts"))
+        .join(roots, F.col("portfolio_id") == F.col("node"), "left")
+        .select("portfolio_id", F.coalesce("root", "portfolio_id").alias("group_id"), "accounts")
+    )
+    groups = members.groupBy("group_id").agg(
+        F.count("*").alias("group_size"), F.sum("accounts").alias("group_accounts")
+    )
+    return members.join(groups, "group_id").select("portfolio_id", "group_id", "group_size", "group_accounts")
+
+
+def held_codes(holdings: DataFrame) -> DataFrame:
+    """Each portfolio and security that it has held, on any date and platform."""
+    lines = open_lines(holdings, [], F.col("code").isNotNull() & (F.col("units") > 0))
+    return lines.select("portfolio_id", "code").distinct()
+
+
+def _count_pairs(held: DataFrame, tile_codes: int) -> DataFrame:
+    """Count holders per pair. A wide portfolio is cut into tiles, so that its pairs spread over tasks."""
+    tiles = F.ceil(F.col("breadth") / tile_codes)
+    left = held.select("portfolio_id", F.col("code").alias("code_a"), F.pmod(F.xxhash64("code"), tiles).alias("tile"))
+    right = held.select(
+        "portfolio_id", F.col("code").alias("code_b"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
+    )
+    pairs = left.join(right, ["portfolio_id", "tile"]).where(F.col("code_a") < F.col("code_b"))
+    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("narrow_holders"))
+
+
+def coheld_pairs(held: DataFrame, min_holders: int = 3, tile_codes: int = 256) -> DataFrame:
+    """The pairs of securities that at least ``min_holders`` portfolios hold together, with their lift.
+
+    The counts are exact. Candidates come from a prefix filter: such a pair still has a common holder
+    once each security's ``min_holders - 1`` widest holders are set aside. So a nominee that holds
+    everything is never expanded into pairs; the holders set aside are looked up for each candidate.
+    """
+    held = materialise(held)
+    breadths = held.groupBy("portfolio_id").agg(F.count("*").alias("breadth"))
+    sized = held.join(breadths, "portfolio_id")
+    by_breadth = Window.partitionBy("code").orderBy(F.desc("breadth"), "portfolio_id")
+    widest = sized.withColumn("rank", F.row_number().over(by_breadth)).where(F.col("rank") < min_holders)
+    codes = materialise(
+        held.groupBy("code")
+        .agg(F.count("*").alias("holders"))
+        .join(widest.groupBy("code").agg(F.collect_list("portfolio_id").alias("widest")), "code", "left")
+        .withColumn("widest", F.coalesce("widest", F.array()))
+    )
+    narrow = sized.join(codes, "code").where(~F.array_contains("widest", F.col("portfolio_id")))
+    candidates = _count_pairs(narrow, tile_codes)
+    for side in "ab":
+        candidates = candidates.join(codes.toDF(*(f"{name}_{side}" for name in codes.columns)), f"code_{side}")
+    # A holder set aside for one security of the pair counts if it holds the other as well.
+    lookups = candidates.withColumn("portfolio_id", F.explode_outer(F.array_union("widest_a", "widest_b")))
+    other = F.when(F.array_contains("widest_a", F.col("portfolio_id")), F.col("code_b")).otherwise(F.col("code_a"))
+    chance = F.col("holders_a").cast("double") * F.col("holders_b") / max(breadths.count(), 1)
+    return (
+        lookups.withColumn("code", other)
+        .join(held.withColumn("holds", F.lit(True)), ["portfolio_id", "code"], "left")
+        .groupBy(*_PAIR)
+        .agg(
+            (F.max("narrow_holders") + F.count("holds")).alias("holders_both"),
+            F.max("holders_a").alias("holders_a"),
+            F.max("holders_b").alias("holders_b"),
+        )
+        .where(F.col("holders_both") >= min_holders)
+        .withColumn("lift", F.col("holders_both") / chance)
+    )
+
+
+def _minhash_neighbours(sets: DataFrame, orderings: int, depth: int) -> DataFrame:
+    """The pairs of sets that lie side by side when all are sorted by their smallest code hashes."""
+
+    def signature_for(ordering):
+        return F.slice(F.sort_array(F.transform("codes", lambda code: F.hash(ordering, code))), 1, depth)
+
+    def add_neighbour(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumn("neighbour", F.lag("portfolio_id").over(window))
+
+    signed = sets.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings)))).select(
+        "ordering", signature_for(F.col("ordering")).alias("signature"), "portfolio_id"
+    )
+    adjacent = look_back_in_chunks(signed, ["ordering"], ["signature", "portfolio_id"], 1, add_neighbour)
+    ends = ("portfolio_id", "neighbour")
+    pairs = adjacent.dropna(subset="neighbour").select(F.least(*ends), F.greatest(*ends))
+    return pairs.toDF("portfolio_id", "peer_id").distinct()
+
+
+def similar_portfolios(
+    held: DataFrame, min_codes: int = 5, min_similarity: float = 0.5, orderings: int = 48, depth: int = 12
+) -> DataFrame:
+    """For each portfolio, the most similar peer found, with their exact Jaccard similarity.
+
+    Portfolios with identical sets are paired directly. The distinct sets are sorted by MinHash signature
+    under several hash functions, which tends to put a set beside its nearest one (Charikar 2002; Bawa et
+    al., "LSH Forest", 2005). The work is linear however many sets are alike; more ``orderings`` raise
+    the share of best peers found. A set is at most as large as the list of securities.
+    """
+    baskets = held.groupBy("portfolio_id").agg(F.sort_array(F.collect_list("code")).alias("codes"))
+    baskets = materialise(baskets.where(F.size("codes") >= min_codes))
+    sets = materialise(
+        baskets.groupBy("codes").agg(F.min("portfolio_id").alias("first_id"), F.max("portfolio_id").alias("last_id"))
+    )
+    twin = F.when(F.col("portfolio_id") == F.col("first_id"), F.col("last_id")).otherwise(F.col("first_id"))
+    twins = baskets.join(sets.where(F.col("first_id") < F.col("last_id")), "codes").select(
+        "portfolio_id", twin.alias("peer_id"), F.size("codes").alias("shared_codes"), F.lit(1.0).alias("similarity")
+    )
+    own = sets.select(F.col("first_id").alias("portfolio_id"), "codes")
+    shared = F.col("shared_codes")
+    both_ways = F.stack(F.lit(2), "portfolio_id", "peer_id", "peer_id", "portfolio_id")
+    near = (
+        _minhash_neighbours(own, orderings, depth)
+        .join(own, "portfolio_id")
+        .join(own.toDF("peer_id", "peer_codes"), "peer_id")
+        .withColumn("shared_codes", F.size(F.array_intersect("codes", "peer_codes")))
+        .withColumn("similarity", shared / (F.size("codes") + F.size("peer_codes") - shared))
+        .where(F.col("similarity") >= min_similarity)
+        .select(both_ways.alias("portfolio_id", "peer_id"), shared, "similarity")
+    )
+    best = F.max(F.struct("similarity", "peer_id", shared.cast("long").alias("shared_codes")))
+    matches = stack([twins, near]).groupBy("portfolio_id").agg(best.alias("best"))
+    return matches.select("portfolio_id", "best.peer_id", "best.shared_codes", "best.similarity")
