@@ -14,7 +14,7 @@ from foliotrail.jobs.parallel import run_together
 from foliotrail.jobs.report import publish_reports
 from foliotrail.operators import curate
 from foliotrail.operators.statements import Statements
-from foliotrail.relational.joins import stack
+from foliotrail.relational.joins import lookup, stack
 from foliotrail.sources.scratch import materialise
 
 Inputs = Callable[[str], DataFrame]
@@ -33,7 +33,7 @@ def _curate(spark: SparkSession, inputs: Inputs, archive_dir: str, curated_dir:
 
     def merge(feed: Feed) -> None:
         snapshot, incoming = ["portfolio_id", "snapshot_name"], curate.typed_lines(inspected, feed)
-        kept = inputs(feed.history).join(incoming.select(snapshot).distinct(), snapshot, "left_anti")
+        kept = lookup(inputs(feed.history), incoming.select(snapshot).distinct(), snapshot, "left_anti")
         curated_table(spark, curated_dir, feed).overwrite(stack([curate.as_curated(kept, feed), incoming]))
 
     quarantine = partial(quarantine_table(spark, curated_dir).overwrite, curate.quarantined(inspected))

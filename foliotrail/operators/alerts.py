@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from foliotrail.conventions import DAY, LENDER, PLATFORM, PORTFOLIO, POSITION, TOTAL
 from foliotrail.functions.display import currency, plain_number
 from foliotrail.operators.equity import SCOPE, scope_balances
+from foliotrail.operators.holdings import positions_since
 from foliotrail.relational.joins import stack
 from foliotrail.relational.series import by_date, change, latest
 from foliotrail.schemas import UNITS_SUM
@@ -61,18 +62,18 @@ def _changed_positions(positions: DataFrame) -> DataFrame:
     return changes.where(~F.col("units_change").eqNullSafe(0))
 
 
-def units_alerts(positions: DataFrame, first: date, last: date) -> DataFrame:
+def units_alerts(holdings: DataFrame, first: date, last: date) -> DataFrame:
     """Per portfolio and day in the range, one message on its changed positions, the smallest first.
 
     Accounts are already summed, so a message has at most one line per security and platform.
     """
-    value = F.col("market_value")
+    known, value = holdings.where(F.col("file_date") <= last), F.col("market_value")
     line = units_line(F.col("code"), F.col("units"), F.col("units_change"))
     entry = F.struct(value.isNull().alias("unvalued"), value, "platform", "code", line.alias("line"))
     message = F.array_join(F.sort_array(F.collect_list(entry))["line"], "\n")
     return (
-        _changed_positions(positions)
-        .where(F.col("file_date").between(first, last))
+        _changed_positions(positions_since(known, first, ["units", "market_value"]))
+        .where(F.col("file_date") >= first)
         .groupBy(*DAY)
         .agg(F.count("*").alias("line_count"), message.alias("message"))
     )

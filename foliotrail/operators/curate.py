@@ -17,6 +17,7 @@ from foliotrail.functions.dates import date_from_name
 from foliotrail.functions.numbers import or_zero, parse_count, parse_money, parse_plain, total
 from foliotrail.operators.snapshots import distinct_lines
 from foliotrail.relational.joins import stack
+from foliotrail.relational.sizing import is_small, over_all_cores
 from foliotrail.schemas import INT, LONG, MONEY, MONEY_SUM, TEXT
 from foliotrail.sources.csv_text import csv_records
 from foliotrail.sources.html_tables import with_first_table
@@ -60,6 +61,11 @@ def catalog(snapshots: DataFrame) -> DataFrame:
     return with_status(marked).select(*DATED_KEY, "status", "is_last", "payload_bytes")
 
 
+def distinct_files(files: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each file once, in enough partitions to be parsed in parallel."""
+    return (over_all_cores(files, key) if is_small(files) else files).distinct()
+
+
 def _with_grid(snapshots: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Add ``header`` and ``rows``; both are null for snapshots of other feeds."""
     html_feeds = [feed for feed in feeds if feed.is_html]
@@ -79,7 +85,7 @@ def _with_grid(snapshots: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def grids(snapshots: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
     """The grid of every listed snapshot of ``feeds``. Copies are dropped before anything is parsed."""
-    once = listed(snapshots, feeds).select(*DATED_KEY, "payload").distinct()
+    once = distinct_files(listed(snapshots, feeds).select(*DATED_KEY, "payload"), ARCHIVE_KEY)
     return _with_grid(once, feeds).drop("payload")
 
 
@@ -105,13 +111,13 @@ def _with_places(feed_grids: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _cell(row: Column, feed: Feed, field: Field) -> Column:
-    return non_blank(F.get(row, F.get("places", feed.fields.index(field))), feed.notice)
+    return F.get(row, F.get("places", feed.fields.index(field)))
 
 
 def _typed(text: Column, feed: Feed, field: Field) -> Column:
     """Pages format their numbers for people; the CSV export does not."""
     if field.dtype == TEXT:
-        return text
+        return non_blank(text, feed.notice)
     if not feed.is_html:
         return parse_plain(text, field.dtype)
     return parse_count(text) if field.dtype == INT else parse_money(text, field.dtype)
@@ -166,8 +172,10 @@ def _per_feed(feeds: Sequence[Feed], value_for: Callable[[Feed], Column]) -> Col
 
 def _bad_cells(feed: Feed) -> Column:
     def bad_in(field: Field) -> Column:
-        cells = F.transform(_body(feed), lambda row: _cell(row, feed, field))
-        return F.array_size(F.filter(cells, lambda text: text.isNotNull() & _typed(text, feed, field).isNull()))
+        def is_bad(text: Column) -> Column:
+            return _typed(text, feed, field).isNull() & non_blank(text, feed.notice).isNotNull()
+
+        return F.array_size(F.filter(F.transform(_body(feed), lambda row: _cell(row, feed, field)), is_bad))
 
     return reduce(operator.add, (bad_in(field) for field in feed.source_fields if field.dtype != TEXT), F.lit(0))
 
@@ -178,7 +186,7 @@ def inspect(snapshots: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFram
     Strays have no rows, and only snapshots with a reason keep their ``payload``.
     """
     left_out = _of_feeds([feed for feed in ALL_FEEDS if feed not in feeds])
-    once = with_status(snapshots.where(~left_out).select(*ARCHIVE_KEY, "payload").distinct())
+    once = with_status(distinct_files(snapshots.where(~left_out).select(*ARCHIVE_KEY, "payload"), ARCHIVE_KEY))
     is_listed, payload = F.col("status") == "listed", F.col("payload")
     reason = (
         F.when(~is_listed, F.col("status"))

@@ -10,8 +10,9 @@ from foliotrail.conventions import DAY, PORTFOLIO
 from foliotrail.feeds import BROKER_HOLDINGS, LENDER_FEEDS, LOAN_DETAILS, MARKET_DATA, SUMMARY, Feed, Field
 from foliotrail.functions.dates import iso_date
 from foliotrail.functions.numbers import parse_money, parse_plain
-from foliotrail.operators.curate import curate_feed, header_places, non_blank
+from foliotrail.operators.curate import curate_feed, distinct_files, header_places, non_blank
 from foliotrail.operators.snapshots import distinct_lines
+from foliotrail.relational.joins import lookup
 from foliotrail.relational.ordering import with_ordinal
 from foliotrail.schemas import DATE, INT, LONG, TEXT, schema_of
 from foliotrail.sources.csv_text import csv_records
@@ -37,9 +38,9 @@ def file_records(curated_files: DataFrame, feeds: Sequence[Feed] = LENDER_FEEDS)
             for feed in feeds
         )
     )
+    wanted = curated_files.where(F.col("file_name").isin([file_name(feed) for feed in feeds]))
     files = (
-        curated_files.where(F.col("file_name").isin([file_name(feed) for feed in feeds]))
-        .distinct()
+        distinct_files(wanted, ["portfolio_id", "file_name"])
         .withColumn("records", csv_records(F.col("payload")))
         .withColumn("header", F.get("records", 0))
         .withColumns({"places": places, "date_place": F.get(header_places([DATE_HEADER]), 0)})
@@ -96,7 +97,7 @@ def report_tables(curated_files: DataFrame, raw_snapshots: DataFrame) -> dict[st
         .agg(F.max(F.struct("row_no", *MARKET_DATA.columns)).alias("line"))
         .select(*DAY, "snapshot_name", "line.*")
     )
-    own_snapshots = raw_snapshots.join(curated_files.select(PORTFOLIO).distinct(), PORTFOLIO, "left_semi")
+    own_snapshots = lookup(raw_snapshots, curated_files.select(PORTFOLIO).distinct(), PORTFOLIO, "left_semi")
     return {
         MARKET_DATA.history: materialise(market_data),
         SUMMARY.history: as_snapshots(SUMMARY),

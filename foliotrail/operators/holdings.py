@@ -1,16 +1,18 @@
 """Holdings on both platforms: open lines, positions and their changes."""
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from foliotrail.conventions import BROKER, DAY, LAGS, LENDER, LINE, PLATFORM_DAY, PORTFOLIO, POSITION, SNAPSHOT
 from foliotrail.operators.snapshots import distinct_lines, last_snapshot_lines
-from foliotrail.relational.joins import stack
+from foliotrail.relational.joins import lookup, stack
 from foliotrail.relational.ordering import look_back_in_chunks, with_ordinal
 from foliotrail.relational.series import by_date, with_changes
 from foliotrail.schemas import FX_RATE
+from foliotrail.sources.scratch import materialise
 
 FIGURES = ("units", "price", "market_value")
 
@@ -50,13 +52,30 @@ def ordered_lines(holdings: DataFrame) -> DataFrame:
     return numbered.select(*_LINE_COLUMNS, F.col("ordinal").alias("seq"))
 
 
-def positions(holdings: DataFrame, figures: Sequence[str] = FIGURES) -> DataFrame:
+def positions(holdings: DataFrame, figures: Sequence[str] = FIGURES, keep: Column | None = None) -> DataFrame:
     """One row per portfolio, platform, code and date: summed units and value, and the greatest price."""
+    has_code = F.col("code").isNotNull()
+    lines = open_lines(holdings, figures, has_code if keep is None else has_code & keep)
     merged = [(F.max if figure == "price" else F.sum)(figure).alias(figure) for figure in figures]
-    lines = open_lines(holdings, figures, F.col("code").isNotNull())
     return lines.groupBy(*POSITION, "file_date").agg(*merged)
 
 
+def positions_since(
+    holdings: DataFrame, first: date, figures: Sequence[str] = FIGURES, lookback: timedelta = timedelta(days=5)
+) -> DataFrame:
+    """The :func:`positions` from ``first`` on, and enough earlier ones to give each its previous sighting.
+
+    Nearly every position was seen within ``lookback``. The years before that are summed only for the
+    few that were not, which are new or bought back.
+    """
+    is_recent = F.col("file_date") >= first - lookback
+    recent = materialise(positions(holdings.where(is_recent), figures))
+    newcomers = recent.groupBy(*POSITION).agg(F.min("file_date").alias("since")).where(F.col("since") >= first)
+    # Matching on a hash keeps the list small. A collision only brings in history that is not needed.
+    is_newcomer = F.xxhash64(*POSITION).isin(newcomers.select(F.xxhash64(*POSITION)))
+    return stack([recent, positions(holdings.where(~is_recent), figures, is_newcomer)])
+
+
 def position_history(daily_positions: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
     """Positions with the changes in their value and units, as far as they carry those figures."""
     measures = {name: column for name, column in _TRACKED.items() if column in daily_positions.columns}
@@ -95,7 +114,7 @@ def top_movers(history: DataFrame, count: int = 3) -> DataFrame:
 def newest_snapshot_lines(lines: DataFrame) -> DataFrame:
     """Every line, once, of each portfolio's newest snapshot by date and name."""
     newest = lines.groupBy("portfolio_id").agg(F.max(F.struct("file_date", "snapshot_name")).alias("newest"))
-    current = lines.join(newest.select("portfolio_id", "newest.*"), SNAPSHOT, "left_semi")
+    current = lookup(lines, newest.select("portfolio_id", "newest.*"), SNAPSHOT, "left_semi")
     return distinct_lines(current, ["code", "units", "market_value"])
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foliotrail.operators.holdings import open_lines
 from foliotrail.relational.components import component_roots
-from foliotrail.relational.joins import stack
+from foliotrail.relational.joins import lookup, stack
 from foliotrail.relational.ordering import look_back_in_chunks
 from foliotrail.sources.scratch import materialise
 
@@ -21,7 +21,7 @@ def linked_portfolios(broker_holdings: DataFrame) -> DataFrame:
     account = F.nullif("account_number", F.lit("")).alias("account")
     listings = materialise(broker_holdings.select("portfolio_id", account).distinct())
     anchors = listings.dropna().groupBy("account").agg(F.min("portfolio_id").alias("anchor"))
-    roots = component_roots(listings.join(anchors, "account"), "portfolio_id", "anchor")
+    roots = component_roots(lookup(listings, anchors, ["account"]), "portfolio_id", "anchor")
     # An account is counted at its anchor, and so once in its group.
     owners = stack(
         [
@@ -38,7 +38,7 @@ def linked_portfolios(broker_holdings: DataFrame) -> DataFrame:
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.sum("accounts").alias("group_accounts")
     )
-    return members.join(groups, "group_id").select("portfolio_id", "group_id", "group_size", "group_accounts")
+    return lookup(members, groups, ["group_id"]).drop("accounts")
 
 
 def held_codes(holdings: DataFrame) -> DataFrame:

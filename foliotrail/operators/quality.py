@@ -12,6 +12,7 @@ from foliotrail.functions.numbers import or_zero
 from foliotrail.operators.holdings import FIGURES, is_open, open_lines
 from foliotrail.operators.snapshots import distinct_lines, last_snapshot_sums
 from foliotrail.operators.statements import Statements
+from foliotrail.relational.joins import lookup
 from foliotrail.relational.series import with_run
 from foliotrail.schemas import MONEY_SUM
 
@@ -72,7 +73,7 @@ def recapture_changes(holdings: DataFrame) -> DataFrame:
         .withColumns({"first": name == F.min(name).over(day), "last": name == F.max(name).over(day)})
         .where(F.col("first") != F.col("last"))
     )
-    recaptured = holdings.where(F.col("code").isNotNull()).join(ends, snapshot)
+    recaptured = lookup(holdings.where(F.col("code").isNotNull()), ends, snapshot)
     figures = ("units", "market_value")
     sums = {
         f"{end}_{figure}": F.sum(F.when(F.col(end), F.col(figure)))

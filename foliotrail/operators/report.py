@@ -34,8 +34,10 @@ def equity_block() -> Column:
     return F.concat_ws("\n", *lines)
 
 
-def _section(name: Column | str, text: Column) -> Column:
-    return F.struct(F.lit(name).alias("name"), text.alias("text")).alias("section")
+def _sections(*named_texts: tuple[Column | str, Column]) -> Column:
+    """One row's share of a message: those of these sections that have a text."""
+    entries = (F.struct(F.lit(name).alias("name"), text.alias("text")) for name, text in named_texts)
+    return F.filter(F.array(*entries), lambda entry: entry["text"].isNotNull()).alias("sections")
 
 
 def _equity_sections(balances: DataFrame, first: date, last: date, inception: date) -> DataFrame:
@@ -53,14 +55,13 @@ def _equity_sections(balances: DataFrame, first: date, last: date, inception: da
     growth = annualised_percent(F.col("inception_equity"), todays_equity, F.datediff("as_of", F.lit(inception)))
     growth_line = F.format_string(f"Annualised equity growth since inception {inception}:  %s", percent(growth))
     is_lender, is_total = F.col("scope") == LENDER, F.col("scope") == TOTAL
-    sections = F.array(
-        _section(F.col("scope"), equity_block()),
-        _section("growth", F.when(is_lender, growth_line)),
-        _section("rate", F.when(is_lender, rate_line(F.col("rate_change")))),
-        _section("loan", F.when(is_total, loan_line(F.col("loan_change")))),
+    sections = _sections(
+        (F.col("scope"), equity_block()),
+        ("growth", F.when(is_lender, growth_line)),
+        ("rate", F.when(is_lender, rate_line(F.col("rate_change")))),
+        ("loan", F.when(is_total, loan_line(F.col("loan_change")))),
     )
-    current = in_force(history, SCOPE, first, last)
-    return current.select(*_MESSAGE, F.explode(sections).alias("section")).dropna(subset="section.text")
+    return in_force(history, SCOPE, first, last).select(*_MESSAGE, sections)
 
 
 def daily_reports(
@@ -69,19 +70,18 @@ def daily_reports(
     """One message per portfolio and day ``as_of`` from ``first`` to ``last``, stale or not.
 
     A message uses only the statements dated up to its own day. The histories are computed once for the
-    whole range, so a year of reports reads no more than a single day's.
+    whole range, and not once for each day in it.
     """
-    known = statements.through(last)
-    status = freshness(statements, first, last).select(*_MESSAGE, _section("status", F.col("message")))
-    units = units_alerts(known.positions("units", "market_value"), first, last).select(
-        "portfolio_id", F.col("file_date").alias("as_of"), _section("units", F.col("message"))
+    status = freshness(statements, first, last).select(*_MESSAGE, _sections(("status", F.col("message"))))
+    units = units_alerts(statements.holdings(), first, last).select(
+        "portfolio_id", F.col("file_date").alias("as_of"), _sections(("units", F.col("message")))
     )
-    figures = _equity_sections(known.balances(with_rate=True), first, last, inception)
+    figures = _equity_sections(statements.through(last).balances(with_rate=True), first, last, inception)
     texts = [F.lit("") if name is None else F.col("sections")[name] for name in _LAYOUT]
     body = collapse_blank_lines(F.array_join(F.array(*texts), "\n", null_replacement=""))
     return (
         stack([status, units, figures])
         .groupBy(*_MESSAGE)
-        .agg(F.map_from_entries(F.collect_list("section")).alias("sections"))
+        .agg(F.map_from_entries(F.flatten(F.collect_list("sections"))).alias("sections"))
         .select(*_MESSAGE, F.lit(subject).alias("subject"), body.alias("body"))
     )

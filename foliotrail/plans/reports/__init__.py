@@ -37,8 +37,7 @@ def loan_alert(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataF
 
 def units_alert(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """One message per portfolio on the positions that are new or changed on the report date."""
-    positions = Statements.read(spark, data_dir).through(as_of).positions("units", "market_value")
-    return alerts.units_alerts(positions, as_of, as_of).drop("file_date")
+    return alerts.units_alerts(Statements.read(spark, data_dir).holdings(), as_of, as_of).drop("file_date")
 
 
 def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:

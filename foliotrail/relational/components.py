@@ -7,6 +7,7 @@ list never grows, long chains take few passes, and a node's neighbours are only
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliotrail.relational.joins import lookup
 from foliotrail.sources.scratch import materialise
 
 
@@ -17,13 +18,13 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to its least neighbour."""
     least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    return lookup(edges, least, ["low"], "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    joined = edges.join(_least_neighbours(edges), "high")
+    joined = lookup(edges, _least_neighbours(edges), ["high"])
     return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 

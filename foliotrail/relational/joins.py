@@ -1,4 +1,4 @@
-"""Joins and unions that the DataFrame API spells at length."""
+"""A join that survives hot keys, and a union of any number of frames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join on ``keys`` in which null matches null."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join for ``rows`` that may crowd on one key. Null matches null.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle and nothing later
+    relies on the join's partitioning. A plain join next to an aggregate on the same keys fails that test
+    and leaves the key to one task. A join on the keys as one struct always passes it. The leading hash
+    only gives the sort something quick to compare.
+    """
+    key, other = F.struct(*keys), F.col("_key")
+    matches = (F.xxhash64(key) == F.xxhash64(other)) & (key == other)
+    return rows.join(table.withColumn("_key", key).drop(*keys), matches, how).drop("_key")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from foliotrail.relational.joins import join_nulls_equal
+from foliotrail.relational.joins import lookup
 from foliotrail.sources.scratch import materialise
 
 
@@ -36,7 +36,7 @@ def with_ordinal(
             F.sum("size").over(group).alias("group_size"),
         )
     )
-    return join_nulls_equal(sliced, offsets, [*keys, "_slice"]).select(
+    return lookup(sliced, offsets, [*keys, "_slice"]).select(
         *rows.columns, (F.col("_serial") + F.col("_offset")).alias("ordinal"), "group_size"
     )
 

@@ -1,0 +1,21 @@
+"""Keep all cores busy on input that is small in bytes but heavy in work."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+_SMALL_BYTES = 32 * 2**20
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the optimiser expects so few bytes that no spread of keys could overload a task."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _SMALL_BYTES
+
+
+def over_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys`` into one task per core, which adaptive execution will not merge again.
+
+    Spark sizes tasks by compressed bytes, and so leaves a small batch to a single task even if that
+    task has to parse thousands of pages or open hundreds of files.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

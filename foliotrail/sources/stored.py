@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliotrail.relational.joins import join_nulls_equal
+from foliotrail.relational.joins import lookup
+from foliotrail.relational.sizing import is_small, over_all_cores
 from foliotrail.sources.filesystem import FileSystem
 from foliotrail.sources.scratch import materialise
 
@@ -51,7 +52,7 @@ class StoredTable:
             return self.read()
         match = self._match_columns(key)
         nearby = self.read().where(self._within(self._partitions_of(scope)))
-        return join_nulls_equal(nearby, scope.select(match).distinct(), match, "left_semi")
+        return lookup(nearby, scope.select(match).distinct(), match, "left_semi")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -68,7 +69,7 @@ class StoredTable:
         if self._exists():
             nearby = self.read().where(self._within(self._partitions_of(rows)))
             match = self._match_columns(key)
-            rows = join_nulls_equal(rows, nearby.select(match), match, "left_anti")
+            rows = lookup(rows, nearby.select(match), match, "left_anti")
         self._write(rows, "append")
 
     def upsert(self, rows: DataFrame, key: Sequence[str], scope: DataFrame | None = None) -> None:
@@ -86,7 +87,7 @@ class StoredTable:
         scope = materialise((rows if scope is None else scope).select(match).distinct())
         stale = self._partitions_of(self.read_matching(scope, key))
         if stale:
-            kept = join_nulls_equal(self.read(), scope, match, "left_anti")
+            kept = lookup(self.read(), scope, match, "left_anti")
             self._rewrite(kept.unionByName(rows.select(self.schema.names)).where(self._within(stale)), stale)
         self._write(rows.where(~self._within(stale)), "append")
 
@@ -125,11 +126,14 @@ class StoredTable:
             empty.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
     def _write(self, rows: DataFrame, mode: str, only_own_partitions: bool = False) -> None:
-        (
-            rows.select(self.schema.names)
+        rows = rows.select(self.schema.names)
+        if self.partition_by and is_small(rows):
+            arranged = over_all_cores(rows, self.partition_by)
+        else:
             # One file for a small partition, many tasks for a large one.
-            .hint("rebalance", *self.partition_by)
-            .write.mode(mode)
+            arranged = rows.hint("rebalance", *self.partition_by)
+        (
+            arranged.write.mode(mode)
             .option("partitionOverwriteMode", "dynamic" if only_own_partitions else "static")
             # Under the default attempt id, the task output left by a killed write would be committed too.
             .option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))

@@ -16,7 +16,7 @@ from foliotrail.operators import capture, curate
 from foliotrail.operators.freshness import feed_completeness
 from foliotrail.operators.report import daily_reports
 from foliotrail.operators.statements import Statements
-from foliotrail.relational.joins import stack
+from foliotrail.relational.joins import lookup, stack
 from foliotrail.schemas import BOOLEAN, DATE, INSTANT, INT, LONG, TEXT, schema_of
 from foliotrail.sources.scratch import materialise
 from foliotrail.sources.stored import StoredTable
@@ -59,10 +59,8 @@ def refresh_reports(snapshots: DataFrame, root: str, as_of: date, inception: dat
 
     def rewrite_messages(portfolios: DataFrame) -> None:
         spark = portfolios.sparkSession
-        history = {
-            feed.history: curated_table(spark, f"{root}/curated", feed).read().join(portfolios, PORTFOLIO, "semi")
-            for feed in REPORT_FEEDS
-        }
+        tables = {feed.history: curated_table(spark, f"{root}/curated", feed).read() for feed in REPORT_FEEDS}
+        history = {name: lookup(lines, portfolios, PORTFOLIO, "left_semi") for name, lines in tables.items()}
         reports = daily_reports(Statements.of(history), as_of, as_of, inception)
         outbox(spark, f"{root}/outbox").upsert(reports, PORTFOLIO)
 
