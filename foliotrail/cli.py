@@ -13,6 +13,7 @@ from foliotrail.feeds import ALL_FEEDS
 from foliotrail.jobs import capture, curate, exchange, report, weekday
 from foliotrail.plans import catalog
 from foliotrail.session import build_session
+from foliotrail.sources.filesystem import require_path
 from foliotrail.sources.tables import SchemaMismatch, read_table, stream_table
 from foliotrail.streaming import archive, statements
 
@@ -31,7 +32,7 @@ _STREAMS = {
 def _weekday(spark: SparkSession, args: argparse.Namespace) -> None:
     """Capture, curate and report in one run."""
     inputs = partial(read_table, spark, args.data)
-    weekday.run_weekday(spark, inputs, args.out, args.as_of, args.inception, args.zone)
+    weekday.run_weekday(spark, inputs, args.out, args.as_of, args.inception, args.zone, args.rebuild)
 
 
 def _capture(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -49,7 +50,9 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
 def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the five curated lender tables."""
     if args.from_archive:
-        snapshots = capture.raw_archive(spark, args.data).read()
+        archived = capture.raw_archive(spark, args.data)
+        require_path(spark, archived.path)
+        snapshots = archived.read()
     else:
         snapshots = read_table(spark, args.data, "raw_snapshots")
     curate.curate_archive(snapshots, args.out, args.strict)
@@ -121,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--zone", default=CAPTURE_ZONE, help="time zone of the snapshot names")
     for each in (streaming, refreshing):
         each.add_argument("--files-per-batch", type=int, help="split a backlog into batches of this many files")
+    whole_run.add_argument("--rebuild", action="store_true", help="curate all dates again, changed or not")
     curating.add_argument("--strict", action="store_true", help="write nothing if a snapshot is unreadable")
     curating.add_argument("--from-archive", action="store_true", help="--data is the output of capture or land")
     reporting.add_argument("--since", type=date.fromisoformat, help="rebuild every weekday from this date")
@@ -136,7 +140,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in catalog.queries().items():
             print(f"{name}: {query.__doc__}")
         return
+    if getattr(args, "since", None) and args.since > args.as_of:
+        parser.error("--since is after --as-of")
+    spark = build_session(args.master)
     try:
-        args.run(build_session(args.master), args)
-    except (SchemaMismatch, curate.UnreadableSnapshot) as refusal:
+        require_path(spark, args.data)
+        args.run(spark, args)
+    except (FileNotFoundError, SchemaMismatch, curate.UnreadableSnapshot) as refusal:
         parser.exit(1, f"foliotrail: {refusal}\n")

@@ -1,26 +1,24 @@
 """Capture jobs: put what was saved from the lender and the broker into the raw archive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliotrail.conventions import ARCHIVE_KEY, CAPTURE_ZONE, SNAPSHOT
 from foliotrail.feeds import BROKER_HOLDINGS, LENDER_FEEDS
-from foliotrail.jobs.parallel import run_together
 from foliotrail.operators import capture
-from foliotrail.operators.curate import DATED_KEY, listed, with_status
+from foliotrail.operators.archive import DATED_KEY, listed, of_feeds, with_status
+from foliotrail.relational.joins import stack
 from foliotrail.schemas import DATE, INSTANT, LONG, TEXT, schema_of
 from foliotrail.sources.folders import scan_feed_folder
 from foliotrail.sources.scratch import materialise
-from foliotrail.sources.stored import StoredTable
+from foliotrail.sources.stored import StoredTable, no_rows
 
 _SNAPSHOT_COLUMNS = {"portfolio_id": LONG, "feed": TEXT, "snapshot_name": TEXT, "payload": TEXT}
 _ARCHIVE_SCHEMA = schema_of(**_SNAPSHOT_COLUMNS, file_date=DATE, captured_at=INSTANT, source_file=TEXT)
 
 
 def raw_archive(spark: SparkSession, archive_dir: str) -> StoredTable:
-    """The archived snapshots, by feed and date. ``captured_at`` is null for those taken over from elsewhere."""
+    """The archived snapshots, by feed and date. Those taken over from elsewhere have no ``captured_at``."""
     return StoredTable(spark, f"{archive_dir}/snapshots", _ARCHIVE_SCHEMA, ("feed", "file_date"))
 
 
@@ -29,31 +27,44 @@ def stray_snapshots(spark: SparkSession, archive_dir: str) -> StoredTable:
     return StoredTable(spark, f"{archive_dir}/strays", schema_of(**_SNAPSHOT_COLUMNS), ())
 
 
-def store_captures(archive: StoredTable, captures: DataFrame) -> None:
-    """Archive captured snapshots, unless the same or a later capture already has their name."""
-    archive.recover()
-    stored = archive.read_matching(captures, ARCHIVE_KEY).select(*ARCHIVE_KEY, F.col("captured_at").alias("stored"))
-    is_newer = F.col("stored").isNull() | (F.col("captured_at") > F.col("stored"))
-    archive.upsert(captures.join(stored, ARCHIVE_KEY, "left").where(is_newer), ARCHIVE_KEY)
-
-
 def read_lender_snapshots(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The archive's HTML fragments."""
-    is_html = F.col("feed").isin([feed.name for feed in LENDER_FEEDS])
-    return raw_archive(spark, archive_dir).read().where(is_html).select(*DATED_KEY, "payload")
+    return raw_archive(spark, archive_dir).read().where(of_feeds(LENDER_FEEDS)).select(*DATED_KEY, "payload")
 
 
 def read_broker_snapshots(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The archive's holdings files, with the name under which each was downloaded."""
-    is_csv = F.col("feed") == BROKER_HOLDINGS.name
-    return raw_archive(spark, archive_dir).read().where(is_csv).select(*DATED_KEY, "source_file", "payload")
+    files = raw_archive(spark, archive_dir).read().where(of_feeds([BROKER_HOLDINGS]))
+    return files.select(*DATED_KEY, "source_file", "payload")
+
+
+def store_snapshots(snapshots: DataFrame, archive_dir: str) -> None:
+    """Archive dated snapshots, each given once. A name that is taken goes only to a later capture."""
+    archive = raw_archive(snapshots.sparkSession, archive_dir)
+    offered = stack([no_rows(archive.spark, archive.schema), snapshots]).alias("offered")
+    stored = archive.read_near(snapshots).alias("stored")
+    offered_at, stored_at = F.col("offered.captured_at"), F.col("stored.captured_at")
+    same_name = [F.col(f"offered.{column}") == F.col(f"stored.{column}") for column in ARCHIVE_KEY]
+    fresh = offered.join(stored, [*same_name, offered_at.isNull() | (offered_at <= stored_at)], "left_anti")
+    archive.upsert(fresh, ARCHIVE_KEY)
 
 
-def _store_runs(archive_dir: str, captures: DataFrame, failures: DataFrame, failure_list: str) -> None:
-    spark = captures.sparkSession
-    archive = raw_archive(spark, archive_dir)
-    failed = StoredTable(spark, f"{archive_dir}/{failure_list}", failures.schema, ())
-    run_together(spark, [partial(store_captures, archive, captures), partial(failed.overwrite, failures)])
+def _list_failures(runs: DataFrame, path: str) -> None:
+    StoredTable(runs.sparkSession, path, runs.schema, ()).overwrite(runs)
+
+
+def _sort_lender_runs(lender_pages: DataFrame, archive_dir: str, zone: str) -> DataFrame:
+    """List the incomplete runs, and return the snapshots of the others."""
+    runs = materialise(capture.lender_runs(capture.page_fragments(lender_pages, zone)))
+    _list_failures(capture.incomplete_lender_runs(runs), f"{archive_dir}/incomplete_lender_runs")
+    return capture.lender_snapshots(runs)
+
+
+def _sort_broker_runs(broker_downloads: DataFrame, archive_dir: str, zone: str) -> DataFrame:
+    """List the failed runs, and return the snapshots of the others."""
+    runs = materialise(capture.broker_runs(broker_downloads, zone))
+    _list_failures(capture.failed_broker_runs(runs), f"{archive_dir}/failed_broker_runs")
+    return capture.broker_snapshots(runs)
 
 
 def capture_lender_pages(lender_pages: DataFrame, archive_dir: str, zone: str = CAPTURE_ZONE) -> None:
@@ -61,9 +72,7 @@ def capture_lender_pages(lender_pages: DataFrame, archive_dir: str, zone: str =
 
     The other runs are listed, with what they lack, in ``<archive_dir>/incomplete_lender_runs``.
     """
-    runs = materialise(capture.lender_runs(capture.page_fragments(lender_pages, zone)))
-    incomplete = capture.incomplete_lender_runs(runs)
-    _store_runs(archive_dir, capture.lender_snapshots(runs), incomplete, "incomplete_lender_runs")
+    store_snapshots(_sort_lender_runs(lender_pages, archive_dir, zone), archive_dir)
 
 
 def capture_broker_downloads(broker_downloads: DataFrame, archive_dir: str, zone: str = CAPTURE_ZONE) -> None:
@@ -71,28 +80,27 @@ def capture_broker_downloads(broker_downloads: DataFrame, archive_dir: str, zone
 
     The runs without a usable file are listed, with the reason, in ``<archive_dir>/failed_broker_runs``.
     """
-    runs = materialise(capture.broker_runs(broker_downloads, zone))
-    failed = capture.failed_broker_runs(runs)
-    _store_runs(archive_dir, capture.broker_snapshots(runs), failed, "failed_broker_runs")
-
-
-def _take_over(snapshots: DataFrame, archive_dir: str) -> None:
-    unknown = {"captured_at": F.lit(None).cast(INSTANT), "source_file": F.lit(None).cast(TEXT)}
-    raw_archive(snapshots.sparkSession, archive_dir).append_new(snapshots.withColumns(unknown), ARCHIVE_KEY)
-
-
-def land_snapshots(raw_snapshots: DataFrame, archive_dir: str) -> None:
-    """Add a table of existing snapshots to the archive. Names that it already has stay as they are."""
-    spark, snapshots = raw_snapshots.sparkSession, raw_snapshots.select(*ARCHIVE_KEY, "payload")
-    strays = with_status(snapshots).where(F.col("status") != "listed").distinct()
-    steps = [
-        partial(_take_over, listed(snapshots).distinct(), archive_dir),
-        partial(stray_snapshots(spark, archive_dir).append_new, strays, ARCHIVE_KEY),
-    ]
-    run_together(spark, steps)
+    store_snapshots(_sort_broker_runs(broker_downloads, archive_dir, zone), archive_dir)
+
+
+def capture_all(
+    lender_pages: DataFrame,
+    broker_downloads: DataFrame,
+    raw_snapshots: DataFrame,
+    archive_dir: str,
+    zone: str = CAPTURE_ZONE,
+) -> None:
+    """Both captures and a table of existing snapshots in one write. Under one name, a capture wins."""
+    captures = stack(
+        [_sort_lender_runs(lender_pages, archive_dir, zone), _sort_broker_runs(broker_downloads, archive_dir, zone)]
+    )
+    existing = raw_snapshots.select(*ARCHIVE_KEY, "payload").dropDuplicates(ARCHIVE_KEY)
+    store_snapshots(stack([captures, listed(existing).join(captures, ARCHIVE_KEY, "left_anti")]), archive_dir)
+    strays = with_status(existing).where(F.col("status") != "listed")
+    stray_snapshots(strays.sparkSession, archive_dir).append_new(strays, ARCHIVE_KEY)
 
 
 def land_feed_folder(spark: SparkSession, root: str, feed: str, archive_dir: str) -> DataFrame:
     """Pack a feed's many small files into the archive, a file or so per date, and return that feed."""
-    _take_over(scan_feed_folder(spark, root, feed), archive_dir)
+    store_snapshots(scan_feed_folder(spark, root, feed), archive_dir)
     return raw_archive(spark, archive_dir).read().where(F.col("feed") == feed).select(*SNAPSHOT, "payload")

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliotrail.conventions import ARCHIVE_KEY, LINE, SNAPSHOT
-from foliotrail.feeds import LENDER_FEEDS, Feed
+from foliotrail.feeds import LENDER_FEEDS, REPORT_FEEDS, Feed
 from foliotrail.jobs.parallel import run_together
 from foliotrail.operators import curate
+from foliotrail.operators.archive_checks import inspect, quarantined
+from foliotrail.operators.statements import Statements
 from foliotrail.schemas import DATE, LONG, TEXT, schema_of
 from foliotrail.sources.scratch import materialise
 from foliotrail.sources.stored import StoredTable
@@ -33,6 +35,11 @@ def quarantine_table(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/quarantine", _QUARANTINE_SCHEMA, ("reason",))
 
 
+def read_curated(spark: SparkSession, output_dir: str, feeds: Sequence[Feed] = REPORT_FEEDS) -> Statements:
+    """The curated tables as they are stored now, under the names of the typed input tables."""
+    return Statements.of({feed.history: curated_table(spark, output_dir, feed).read() for feed in feeds})
+
+
 def read_manifest(spark: SparkSession, output_dir: str, feeds: Sequence[Feed] = LENDER_FEEDS) -> DataFrame:
     """Counts and control totals of the curated tables as they are stored."""
     return curate.manifest({feed: curated_table(spark, output_dir, feed).read() for feed in feeds})
@@ -57,55 +64,55 @@ def curate_archive(
     ``strict``, any unreadable snapshot raises :class:`UnreadableSnapshot` before anything is written.
     """
     spark = snapshots.sparkSession
-    inspected = materialise(curate.inspect(snapshots, feeds))
+    inspected = materialise(inspect(snapshots, feeds))
     if strict:
         _refuse_unreadable(inspected)
     writes = [
         partial(curated_table(spark, output_dir, feed).overwrite, curate.typed_lines(inspected, feed))
         for feed in feeds
     ]
-    writes.append(partial(quarantine_table(spark, output_dir).overwrite, curate.quarantined(inspected)))
-    run_together(spark, writes)
+    writes.append(partial(quarantine_table(spark, output_dir).overwrite, quarantined(inspected)))
+    run_together(spark, *writes)
     return read_manifest(spark, output_dir, feeds)
 
 
 def curate_arrivals(snapshots: DataFrame, output_dir: str, feeds: Sequence[Feed] = LENDER_FEEDS) -> None:
     """Add newly arrived snapshots to the curated tables and the quarantine. Repeats add nothing."""
     spark = snapshots.sparkSession
-    inspected = materialise(curate.inspect(snapshots, feeds))
+    inspected = materialise(inspect(snapshots, feeds))
     writes = [
         partial(curated_table(spark, output_dir, feed).append_new, curate.typed_lines(inspected, feed), LINE)
         for feed in feeds
     ]
-    quarantine = quarantine_table(spark, output_dir)
-    run_together(spark, [*writes, partial(quarantine.append_new, curate.quarantined(inspected), ARCHIVE_KEY)])
+    writes.append(partial(quarantine_table(spark, output_dir).append_new, quarantined(inspected), ARCHIVE_KEY))
+    run_together(spark, *writes)
 
 
 def quarantine_archive(snapshots: DataFrame, output_dir: str) -> DataFrame:
     """Check all six feeds without curating them, replace the quarantine, and return its findings."""
     table = quarantine_table(snapshots.sparkSession, output_dir)
-    table.overwrite(curate.quarantined(curate.inspect(snapshots)))
+    table.overwrite(quarantined(inspect(snapshots)))
     return table.read().select(*ARCHIVE_KEY, "reason", "bad_cells")
 
 
-def mergeable_table(spark: SparkSession, path: str, feed: Feed) -> StoredTable:
+def mergeable_table(spark: SparkSession, output_dir: str, feed: Feed) -> StoredTable:
     """A feed's typed lines, by date, with the ``origin`` of each: kept, replaced or inserted."""
-    return StoredTable(spark, path, feed.schema.add("origin", TEXT))
+    return StoredTable(spark, f"{output_dir}/merged_{feed.table}", feed.schema.add("origin", TEXT))
 
 
-def load_history(lines: DataFrame, path: str, feed: Feed) -> None:
+def load_history(lines: DataFrame, output_dir: str, feed: Feed) -> None:
     """Start a :func:`mergeable_table` from lines that are typed already."""
     once = curate.as_curated(lines, feed).withColumn("origin", F.lit("kept"))
-    mergeable_table(lines.sparkSession, path, feed).overwrite(once)
+    mergeable_table(lines.sparkSession, output_dir, feed).overwrite(once)
 
 
-def merge_snapshots(snapshots: DataFrame, path: str, feed: Feed) -> DataFrame:
+def merge_snapshots(snapshots: DataFrame, output_dir: str, feed: Feed) -> DataFrame:
     """Merge new, late and corrected snapshots into a :func:`mergeable_table`, and return the table.
 
-    A snapshot that yields rows replaces all stored rows of its name. Only the dates with a correction
-    are rewritten.
+    A snapshot that yields rows replaces all stored rows of its name, which lie under the date in that
+    name. Only the dates of the snapshots are read, and only those with a correction are rewritten.
     """
-    table = mergeable_table(snapshots.sparkSession, path, feed)
+    table = mergeable_table(snapshots.sparkSession, output_dir, feed)
     table.recover()
     incoming = materialise(curate.curate_feed(snapshots, feed))
     # A snapshot that an earlier merge inserted stays "inserted", so merging it again changes nothing.

@@ -36,7 +36,7 @@ def import_history_files(curated_files: DataFrame, output_dir: str) -> DataFrame
     writes = [partial(table.overwrite, history_files.imported_lines(records, feed)) for feed, table in tables.items()]
     rejected = history_files.rejected_records(records)
     quarantine = StoredTable(spark, f"{output_dir}/rejected_lines", rejected.schema, ())
-    run_together(spark, [*writes, partial(quarantine.overwrite, rejected)])
+    run_together(spark, *writes, partial(quarantine.overwrite, rejected))
     return manifest({feed: table.read() for feed, table in tables.items()}, count_snapshots=False)
 
 

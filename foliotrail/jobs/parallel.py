@@ -1,13 +1,13 @@
 """Submit independent writes side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> None:
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Run ``steps`` as concurrent Spark jobs, wait for all of them, and raise the first failure."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

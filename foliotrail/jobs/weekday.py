@@ -1,55 +1,82 @@
 """The whole weekday run: capture, curate and report, each stage from the stored output of the one before."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from foliotrail.conventions import CAPTURE_ZONE
+from foliotrail.conventions import ARCHIVE_KEY, CAPTURE_ZONE
 from foliotrail.feeds import REPORT_FEEDS, Feed
-from foliotrail.jobs import capture
-from foliotrail.jobs.curate import curated_table, quarantine_table
+from foliotrail.functions.hashing import summable_hash
+from foliotrail.jobs.capture import capture_all, raw_archive, stray_snapshots
+from foliotrail.jobs.curate import curated_table, quarantine_table, read_curated
 from foliotrail.jobs.parallel import run_together
 from foliotrail.jobs.report import publish_reports
-from foliotrail.operators import curate
-from foliotrail.operators.statements import Statements
+from foliotrail.operators.archive_checks import inspect, quarantined
+from foliotrail.operators.curate import as_curated, typed_lines
 from foliotrail.relational.joins import lookup, stack
 from foliotrail.sources.scratch import materialise
+from foliotrail.sources.stored import StoredTable
 
 Inputs = Callable[[str], DataFrame]
 
 
-def _capture(inputs: Inputs, archive_dir: str, zone: str) -> None:
-    # Captures go first: they win over existing snapshots of the same name, and nothing has to be rewritten.
-    capture.capture_lender_pages(inputs("lender_pages"), archive_dir, zone)
-    capture.capture_broker_downloads(inputs("broker_downloads"), archive_dir, zone)
-    capture.land_snapshots(inputs("raw_snapshots"), archive_dir)
+def _fingerprints(sources: Iterable[DataFrame]) -> DataFrame:
+    """One number per date that changes whenever any row of that date does."""
+    hashed = stack(rows.select("file_date", summable_hash(rows.columns).alias("hash")) for rows in sources)
+    return hashed.groupBy("file_date").agg(F.sum("hash").alias("fingerprint"))
 
 
-def _curate(spark: SparkSession, inputs: Inputs, archive_dir: str, curated_dir: str) -> None:
-    archived = [capture.raw_archive(spark, archive_dir).read(), capture.stray_snapshots(spark, archive_dir).read()]
-    inspected = materialise(curate.inspect(stack(archived), REPORT_FEEDS))
+def _rebuild_dates(snapshots: DataFrame, inputs: Inputs, curated_dir: str, dates: list[date]) -> None:
+    """Replace these dates of the merged tables, and their and the undated part of the quarantine."""
+    spark, is_due = snapshots.sparkSession, F.col("file_date").isin(dates)
+    inspected = materialise(inspect(snapshots.where(is_due | F.col("file_date").isNull()), REPORT_FEEDS))
 
     def merge(feed: Feed) -> None:
-        snapshot, incoming = ["portfolio_id", "snapshot_name"], curate.typed_lines(inspected, feed)
-        kept = lookup(inputs(feed.history), incoming.select(snapshot).distinct(), snapshot, "left_anti")
-        curated_table(spark, curated_dir, feed).overwrite(stack([curate.as_curated(kept, feed), incoming]))
+        snapshot, incoming = ["portfolio_id", "snapshot_name"], typed_lines(inspected, feed)
+        kept = lookup(inputs(feed.history).where(is_due), incoming.select(snapshot).distinct(), snapshot, "left_anti")
+        merged = stack([as_curated(kept, feed), incoming])
+        curated_table(spark, curated_dir, feed).replace_partitions(merged, [(day,) for day in dates])
 
-    quarantine = partial(quarantine_table(spark, curated_dir).overwrite, curate.quarantined(inspected))
-    run_together(spark, [*(partial(merge, feed) for feed in REPORT_FEEDS), quarantine])
+    def quarantine() -> None:
+        table, faults = quarantine_table(spark, curated_dir), quarantined(inspected)
+        table.recover()
+        table.upsert(faults, ARCHIVE_KEY, scope=stack([faults, table.read().where(is_due)]))
+
+    run_together(spark, *(partial(merge, feed) for feed in REPORT_FEEDS), quarantine)
+
+
+def _curate(spark: SparkSession, inputs: Inputs, archive_dir: str, curated_dir: str, rebuild: bool) -> None:
+    """Rebuild the dates whose snapshots or typed history differ from those of the last finished run."""
+    archived = raw_archive(spark, archive_dir).read()
+    # An archived payload changes only together with its capture time, so it need not be read for this.
+    current = materialise(_fingerprints([archived.drop("payload"), *(inputs(feed.history) for feed in REPORT_FEEDS)]))
+    recorded = StoredTable(spark, f"{curated_dir}/fingerprints", current.schema, ())
+    prints = stack([current, recorded.read()]).groupBy(current.columns).agg((F.count("*") == 2).alias("unchanged"))
+    dates = sorted({row.file_date for row in prints.collect() if rebuild or not row.unchanged})
+    _rebuild_dates(stack([archived, stray_snapshots(spark, archive_dir).read()]), inputs, curated_dir, dates)
+    recorded.overwrite(current)
 
 
 def run_weekday(
-    spark: SparkSession, inputs: Inputs, root: str, as_of: date, inception: date, zone: str = CAPTURE_ZONE
+    spark: SparkSession,
+    inputs: Inputs,
+    root: str,
+    as_of: date,
+    inception: date,
+    zone: str = CAPTURE_ZONE,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Fill ``archive``, ``curated`` and ``outbox`` under ``root``, and return the messages of ``as_of``.
 
     ``inputs`` gives the input tables by name, and they are only read. An archived snapshot that yields
-    rows replaces the typed history's lines of that name. After a stop at any stage, run this again.
+    rows replaces the typed history's lines of that name. Only dates with new, late or corrected input
+    are parsed and written again; pass ``rebuild`` to redo them all, as after a change to a feed's
+    declaration. After a stop at any stage, run this again.
     """
     archive_dir, curated_dir = f"{root}/archive", f"{root}/curated"
-    _capture(inputs, archive_dir, zone)
-    _curate(spark, inputs, archive_dir, curated_dir)
-    merged = {feed.history: curated_table(spark, curated_dir, feed).read() for feed in REPORT_FEEDS}
-    return publish_reports(Statements.of(merged), f"{root}/outbox", [as_of], inception)
+    capture_all(inputs("lender_pages"), inputs("broker_downloads"), inputs("raw_snapshots"), archive_dir, zone)
+    _curate(spark, inputs, archive_dir, curated_dir, rebuild)
+    return publish_reports(read_curated(spark, curated_dir), f"{root}/outbox", [as_of], inception)

@@ -1,121 +1,33 @@
-"""Turn archived snapshots into typed, dated statement lines.
+"""Turn the grids of archived snapshots into typed, dated statement lines."""
 
-HTML and CSV are both first read into a *grid*: one row per snapshot, with its ``header`` and its data
-``rows`` as arrays of text. Typing, validation and the layout checks all work on grids.
-"""
+from collections.abc import Mapping
 
-import operator
-from collections.abc import Callable, Sequence
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliotrail.conventions import ARCHIVE_KEY, DAY, SNAPSHOT
-from foliotrail.feeds import ALL_FEEDS, LENDER_FEEDS, MARKET_DATA, Feed, Field
-from foliotrail.functions.dates import date_from_name
-from foliotrail.functions.numbers import or_zero, parse_count, parse_money, parse_plain, total
+from foliotrail.conventions import DAY, SNAPSHOT
+from foliotrail.feeds import Feed, Field
+from foliotrail.functions.numbers import parse_count, parse_money, parse_plain, total
+from foliotrail.operators.archive import grids, header_places, non_blank, of_feeds
 from foliotrail.operators.snapshots import distinct_lines
 from foliotrail.relational.joins import stack
-from foliotrail.relational.sizing import is_small, over_all_cores
-from foliotrail.schemas import INT, LONG, MONEY, MONEY_SUM, TEXT
-from foliotrail.sources.csv_text import csv_records
-from foliotrail.sources.html_tables import with_first_table
-
-DATED_KEY = [*ARCHIVE_KEY, "file_date"]
-
-# Cell texts that stand for "no value".
-_BLANKS = ("", "N/A")
-
-
-def _of_feeds(feeds: Sequence[Feed]) -> Column:
-    return F.col("feed").isin([feed.name for feed in feeds])
-
-
-def with_status(snapshots: DataFrame) -> DataFrame:
-    """Add ``file_date``, taken from the name, and ``status``: listed, unknown_feed or bad_name."""
-    status = (
-        F.when(~_of_feeds(ALL_FEEDS), "unknown_feed")
-        .when(F.col("file_date").isNull(), "bad_name")
-        .otherwise("listed")
-    )
-    return snapshots.withColumn("file_date", date_from_name(F.col("snapshot_name"))).withColumn("status", status)
-
-
-def listed(snapshots: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
-    """The snapshots of ``feeds`` whose name starts with a date, with that ``file_date``."""
-    dated = snapshots.where(_of_feeds(feeds)).withColumn("file_date", date_from_name(F.col("snapshot_name")))
-    return dated.where(F.col("file_date").isNotNull())
-
-
-def catalog(snapshots: DataFrame) -> DataFrame:
-    """Every snapshot once, with date, status, size and whether it is its feed's last of the day."""
-    size = F.max(F.octet_length("payload")).cast(LONG).alias("payload_bytes")
-    last = (
-        listed(snapshots)
-        .groupBy("portfolio_id", "feed", "file_date")
-        .agg(F.max("snapshot_name").alias("snapshot_name"))
-        .select(*ARCHIVE_KEY, F.lit(True).alias("is_last"))
-    )
-    marked = snapshots.groupBy(*ARCHIVE_KEY).agg(size).join(last, ARCHIVE_KEY, "left").fillna({"is_last": False})
-    return with_status(marked).select(*DATED_KEY, "status", "is_last", "payload_bytes")
-
+from foliotrail.schemas import INT, MONEY, TEXT
 
-def distinct_files(files: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each file once, in enough partitions to be parsed in parallel."""
-    return (over_all_cores(files, key) if is_small(files) else files).distinct()
 
-
-def _with_grid(snapshots: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Add ``header`` and ``rows``; both are null for snapshots of other feeds."""
-    html_feeds = [feed for feed in feeds if feed.is_html]
-    is_csv = _of_feeds([feed for feed in feeds if not feed.is_html])
-    table = F.when(is_csv, F.struct(F.lit(True).alias("headed"), csv_records(F.col("payload")).alias("rows")))
-    if html_feeds:
-        snapshots = with_first_table(snapshots, F.when(_of_feeds(html_feeds), F.col("payload")), "_table")
-        table = table.otherwise(F.col("_table"))
-    rows = F.col("_table.rows")
-    headed = F.col("_table.headed") & _of_feeds([feed for feed in feeds if feed.has_header])
-    parts = {
-        "header": F.when(headed, F.get(rows, 0)),
-        "rows": F.when(headed, F.slice(rows, 2, F.array_size(rows))).otherwise(rows),
-    }
-    return snapshots.withColumn("_table", table).withColumns(parts).drop("_table")
-
-
-def grids(snapshots: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
-    """The grid of every listed snapshot of ``feeds``. Copies are dropped before anything is parsed."""
-    once = distinct_files(listed(snapshots, feeds).select(*DATED_KEY, "payload"), ARCHIVE_KEY)
-    return _with_grid(once, feeds).drop("payload")
-
-
-def non_blank(cell: Column, notice: str | None = None) -> Column:
-    """The cell's text; null if it is blank or shows the ``notice``."""
-    return F.when(~cell.isin([*_BLANKS, *filter(None, [notice])]), cell)
-
-
-def header_places(headers: Sequence[str]) -> Column:
-    """For each of ``headers``, its first index in the ``header`` column, or -1."""
-    return F.array(*((F.array_position("header", header) - 1).cast(INT) for header in headers))
-
-
-def _places(feed: Feed) -> Column:
+def field_places(feed: Feed) -> Column:
+    """The index of each of the feed's fields in a grid's rows: looked up per snapshot, not per line."""
     if feed.has_header:
         return header_places([field.header for field in feed.fields])
     return F.lit(list(range(len(feed.fields))))
 
 
-def _with_places(feed_grids: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's grids, with its columns looked up once per snapshot rather than once per line."""
-    return feed_grids.where(F.col("feed") == feed.name).withColumn("places", _places(feed))
-
-
-def _cell(row: Column, feed: Feed, field: Field) -> Column:
+def cell(row: Column, feed: Feed, field: Field) -> Column:
+    """The text of ``field`` in a row, by the ``places`` column; null if there is no such column or cell."""
     return F.get(row, F.get("places", feed.fields.index(field)))
 
 
-def _typed(text: Column, feed: Feed, field: Field) -> Column:
-    """Pages format their numbers for people; the CSV export does not."""
+def typed(text: Column, feed: Feed, field: Field) -> Column:
+    """A cell's value. Pages format their numbers for people; the CSV export does not."""
     if field.dtype == TEXT:
         return non_blank(text, feed.notice)
     if not feed.is_html:
@@ -123,20 +35,21 @@ def _typed(text: Column, feed: Feed, field: Field) -> Column:
     return parse_count(text) if field.dtype == INT else parse_money(text, field.dtype)
 
 
-def _body(feed: Feed) -> Column:
-    """The data rows, without the totals row if the feed has one."""
+def body_rows(feed: Feed) -> Column:
+    """A grid's data rows, without the totals row if the feed has one."""
     return F.slice("rows", 1, F.greatest(F.array_size("rows") - int(feed.has_footer), F.lit(0)))
 
 
 def typed_lines(feed_grids: DataFrame, feed: Feed) -> DataFrame:
     """The feed's curated table. An absent column or an unreadable number is null, and the line stays."""
-    rows = _with_places(feed_grids, feed).select(*SNAPSHOT, "places", F.posexplode(_body(feed)).alias("index", "row"))
-    texts = rows.select(
-        *SNAPSHOT,
-        (F.col("index") + 1).alias("row_no"),
-        *(_cell(F.col("row"), feed, field).alias(field.column) for field in feed.fields),
+    texts = [cell(F.col("row"), feed, field).alias(field.column) for field in feed.fields]
+    return (
+        feed_grids.where(of_feeds([feed]))
+        .withColumn("places", field_places(feed))
+        .select(*SNAPSHOT, "places", F.posexplode(body_rows(feed)).alias("index", "row"))
+        .select(*SNAPSHOT, (F.col("index") + 1).alias("row_no"), *texts)
+        .withColumns({field.column: typed(F.col(field.column), feed, field) for field in feed.fields})
     )
-    return texts.withColumns({field.column: _typed(F.col(field.column), feed, field) for field in feed.fields})
 
 
 def curate_feed(snapshots: DataFrame, feed: Feed) -> DataFrame:
@@ -147,115 +60,11 @@ def curate_feed(snapshots: DataFrame, feed: Feed) -> DataFrame:
 def as_curated(lines: DataFrame, feed: Feed) -> DataFrame:
     """Lines of the feed's typed input table, once each, in the layout of its curated table."""
     column_under = {field.header: field.column for field in feed.source_fields}
-    derived = {
-        field.column: parse_money(F.col(column_under[field.header])) for field in feed.fields if field.derived
-    }
+    derived = {field.column: parse_money(F.col(column_under[field.header])) for field in feed.fields if field.derived}
     return distinct_lines(lines, list(column_under.values())).withColumns(derived).select(feed.schema.names)
 
 
-def table_cells(feed_grids: DataFrame) -> DataFrame:
-    """One row per covered place of every data row, with its text and the header above it."""
-    rows = feed_grids.select(*DATED_KEY, "header", F.posexplode_outer("rows").alias("row_index", "row"))
-    cells = rows.select("*", F.posexplode("row").alias("place", "cell")).where(F.col("cell").isNotNull())
-    return cells.select(
-        *DATED_KEY,
-        (F.col("row_index") + 1).alias("row_no"),
-        (F.col("place") + 1).alias("col_no"),
-        non_blank(F.get("header", "place")).alias("header_text"),
-        non_blank(F.col("cell")).alias("cell_text"),
-    )
-
-
-def _per_feed(feeds: Sequence[Feed], value_for: Callable[[Feed], Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("feed") == feed.name, value_for(feed)) for feed in feeds))
-
-
-def _bad_cells(feed: Feed) -> Column:
-    def bad_in(field: Field) -> Column:
-        def is_bad(text: Column) -> Column:
-            return _typed(text, feed, field).isNull() & non_blank(text, feed.notice).isNotNull()
-
-        return F.array_size(F.filter(F.transform(_body(feed), lambda row: _cell(row, feed, field)), is_bad))
-
-    return reduce(operator.add, (bad_in(field) for field in feed.source_fields if field.dtype != TEXT), F.lit(0))
-
-
-def inspect(snapshots: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
-    """The snapshots of ``feeds`` and all strays, once each, with grid and the ``reason`` of any fault.
-
-    Strays have no rows, and only snapshots with a reason keep their ``payload``.
-    """
-    left_out = _of_feeds([feed for feed in ALL_FEEDS if feed not in feeds])
-    once = with_status(distinct_files(snapshots.where(~left_out).select(*ARCHIVE_KEY, "payload"), ARCHIVE_KEY))
-    is_listed, payload = F.col("status") == "listed", F.col("payload")
-    reason = (
-        F.when(~is_listed, F.col("status"))
-        .when(payload.isNull() | (payload == ""), "empty")
-        .when(_of_feeds(LENDER_FEEDS) & (F.array_size("rows") == 0), "no_table")
-        .when(F.col("bad_cells") > 0, "bad_number")
-    )
-    return (
-        _with_grid(once, feeds)
-        .withColumns({"rows": F.when(is_listed, F.col("rows")), "places": _per_feed(feeds, _places)})
-        .withColumn("bad_cells", or_zero(_per_feed(feeds, _bad_cells), LONG))
-        .withColumn("reason", reason)
-        .withColumn("payload", F.when(F.col("reason").isNotNull(), payload))
-        .select(*DATED_KEY, "header", "rows", "reason", "bad_cells", "payload")
-    )
-
-
-def quarantined(inspected: DataFrame) -> DataFrame:
-    """The inspected snapshots that fail a check."""
-    # A filter on the reason would be pushed down with a copy of the whole parse. A generator is not.
-    reason = F.explode(F.array_compact(F.array("reason"))).alias("reason")
-    return inspected.select(*DATED_KEY, reason, "bad_cells", "payload")
-
-
-def header_layouts(feed_grids: DataFrame) -> DataFrame:
-    """The column layouts that each feed has had, how widely and when, and which is the usual one."""
-    layout = F.array_join(F.transform("header", lambda text: non_blank(text)), "|", null_replacement="")
-    counted = F.array_compact(F.array(F.when(F.array_size("rows") > 0, layout)))
-    layouts = (
-        feed_grids.select(*DATED_KEY, F.explode(counted).alias("layout"))
-        .groupBy("feed", "layout")
-        .agg(
-            F.count("*").alias("snapshots"),
-            F.count_distinct("portfolio_id").alias("portfolios"),
-            F.min("file_date").alias("first_date"),
-            F.max("file_date").alias("last_date"),
-        )
-    )
-    by_use = Window.partitionBy("feed").orderBy(F.desc("snapshots"), "layout")
-    return layouts.withColumn("is_usual", F.row_number().over(by_use) == 1)
-
-
-def footer_reconciliation(feed_grids: DataFrame, feed: Feed = MARKET_DATA) -> DataFrame:
-    """Per snapshot, whether the dropped last row equals the sum of the lines in the feed's control column."""
-    field = next(field for field in feed.fields if field.column == feed.control)
-    values = F.transform("rows", lambda row: _typed(_cell(row, feed, field), feed, field))
-    with_rows = F.filter(F.array(values), lambda each: F.array_size(each) > 0)
-    line_count = F.array_size("values") - 1
-    lines_value = F.aggregate(
-        F.slice("values", 1, line_count),
-        F.lit(0).cast(MONEY_SUM),
-        lambda so_far, value: (so_far + or_zero(value)).cast(MONEY_SUM),
-    )
-    footer = F.col("footer_value")
-    status = F.when(footer.isNull(), "unreadable").when(footer == F.col("lines_value"), "ok").otherwise("mismatch")
-    return (
-        _with_places(feed_grids, feed)
-        .select(*SNAPSHOT, F.explode(with_rows).alias("values"))
-        .select(
-            *SNAPSHOT,
-            line_count.cast(LONG).alias("line_count"),
-            lines_value.alias("lines_value"),
-            F.element_at("values", -1).alias("footer_value"),
-        )
-        .withColumn("status", status)
-    )
-
-
-def manifest(tables: dict[Feed, DataFrame], count_snapshots: bool = True) -> DataFrame:
+def manifest(tables: Mapping[Feed, DataFrame], count_snapshots: bool = True) -> DataFrame:
     """Per curated table, portfolio and date: its snapshots, its rows and the sum of its control column."""
     lines = stack(
         rows.select(

@@ -10,7 +10,8 @@ from foliotrail.conventions import DAY, PORTFOLIO
 from foliotrail.feeds import BROKER_HOLDINGS, LENDER_FEEDS, LOAN_DETAILS, MARKET_DATA, SUMMARY, Feed, Field
 from foliotrail.functions.dates import iso_date
 from foliotrail.functions.numbers import parse_money, parse_plain
-from foliotrail.operators.curate import curate_feed, distinct_files, header_places, non_blank
+from foliotrail.operators.archive import distinct_files, header_places, non_blank
+from foliotrail.operators.curate import cell, curate_feed
 from foliotrail.operators.snapshots import distinct_lines
 from foliotrail.relational.joins import lookup
 from foliotrail.relational.ordering import with_ordinal
@@ -58,17 +59,14 @@ def file_records(curated_files: DataFrame, feeds: Sequence[Feed] = LENDER_FEEDS)
 
 def _typed(text: Column, field: Field) -> Column:
     if field.dtype == TEXT:
-        return text
+        return non_blank(text)
     return parse_money(text) if field.derived else parse_plain(text, field.dtype)
 
 
 def imported_lines(records: DataFrame, feed: Feed) -> DataFrame:
     """The dated records of one feed's files as typed lines. The unnamed index column is left behind."""
     dated = records.where((F.col("file_name") == file_name(feed)) & F.col("file_date").isNotNull())
-    cells = [
-        non_blank(F.get("fields", F.get("places", index))).alias(field.column)
-        for index, field in enumerate(feed.fields)
-    ]
+    cells = [cell(F.col("fields"), feed, field).alias(field.column) for field in feed.fields]
     texts = dated.select(*DAY, "row_no", *cells)
     return texts.withColumns({field.column: _typed(F.col(field.column), field) for field in feed.fields})
 

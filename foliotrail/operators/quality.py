@@ -8,6 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from foliotrail.conventions import DAY, LENDER, PLATFORM_DAY, PORTFOLIO
 from foliotrail.functions.dates import is_weekday, utc_instant
+from foliotrail.functions.hashing import summable_hash
 from foliotrail.functions.numbers import or_zero
 from foliotrail.operators.holdings import FIGURES, is_open, open_lines
 from foliotrail.operators.snapshots import distinct_lines, last_snapshot_sums
@@ -40,13 +41,11 @@ def dropped_dates(values: DataFrame, loans: DataFrame) -> DataFrame:
 def frozen_feeds(market_data: DataFrame, min_observations: int = 3) -> DataFrame:
     """Runs of weekdays on which the lender showed exactly the same open lines.
 
-    Days are compared by their line count and two sums of 64-bit line hashes. Sums ignore line order,
-    respect repeats and add up across tasks, so a day's lines are never gathered in one place.
+    Days are compared by their line count and two sums of line hashes, so a day's lines are never
+    gathered in one place.
     """
     compared = ["code", *FIGURES]
-    # The hash skips nulls, so the pattern of nulls is hashed as well.
-    content = [*compared, *(F.isnull(column) for column in compared)]
-    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), *content).cast(DecimalType(20, 0)) for seed in (1, 2)}
+    hashes = {f"hash_{seed}": summable_hash(compared, seed) for seed in (1, 2)}
     terms = {name: F.when(is_open(), term) for name, term in {"line_count": F.lit(1), **hashes}.items()}
     days = last_snapshot_sums(market_data.where(is_weekday(F.col("file_date"))), compared, terms)
     return (

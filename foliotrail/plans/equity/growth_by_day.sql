@@ -1,5 +1,7 @@
 -- The lender equity's annualised growth from inception to each later day, ties to even, in whole numbers.
-WITH lender AS (SELECT portfolio_id, file_date, (equity * 100)::HUGEINT AS cents FROM {platform_history} WHERE platform = 'NAB'),
+WITH lender AS (
+    SELECT portfolio_id, file_date, (equity * 100)::HUGEINT AS cents FROM {platform_history} WHERE platform = 'NAB'
+),
 fractions AS (
     SELECT portfolio_id, later.file_date, (later.cents - start.cents) * 100 * 365 * 100 AS numerator,
            nullif(start.cents * (later.file_date - start.file_date), 0) AS denominator,

@@ -6,12 +6,12 @@ from foliotrail import feeds
 from foliotrail.jobs import capture as capture_jobs
 from foliotrail.jobs import curate as curate_jobs
 from foliotrail.jobs import exchange
-from foliotrail.operators import capture, curate, history_files
+from foliotrail.operators import archive, capture, curate, history_files
 from foliotrail.sources.scratch import work_folder
 from foliotrail.sources.tables import read_table
 
 
-def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_snapshots")
 
 
@@ -37,54 +37,54 @@ def capture_broker_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived snapshot with its date and size, whether it is a stray and whether the day's last."""
-    return curate.catalog(_archive(spark, data_dir))
+    return archive.catalog(_snapshots(spark, data_dir))
 
 
 def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every HTML snapshot's first table under its header, undeclared columns included."""
-    return curate.table_cells(curate.grids(_archive(spark, data_dir), feeds.LENDER_FEEDS))
+    return archive.table_cells(archive.grids(_snapshots(spark, data_dir), feeds.LENDER_FEEDS))
 
 
 def curate_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lender's holdings as typed lines, without each snapshot's totals row."""
-    return curate.curate_feed(_archive(spark, data_dir), feeds.MARKET_DATA)
+    return curate.curate_feed(_snapshots(spark, data_dir), feeds.MARKET_DATA)
 
 
 def curate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measure and value pairs of every facility summary, as text."""
-    return curate.curate_feed(_archive(spark, data_dir), feeds.SUMMARY)
+    return curate.curate_feed(_snapshots(spark, data_dir), feeds.SUMMARY)
 
 
 def curate_loan_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of every loan in every snapshot."""
-    return curate.curate_feed(_archive(spark, data_dir), feeds.LOAN_DETAILS)
+    return curate.curate_feed(_snapshots(spark, data_dir), feeds.LOAN_DETAILS)
 
 
 def curate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that each snapshot lists; an empty list is one line of nulls."""
-    return curate.curate_feed(_archive(spark, data_dir), feeds.TRANSACTIONS)
+    return curate.curate_feed(_snapshots(spark, data_dir), feeds.TRANSACTIONS)
 
 
 def curate_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running totals of interest charged and earned in every snapshot."""
-    return curate.curate_feed(_archive(spark, data_dir), feeds.INTEREST)
+    return curate.curate_feed(_snapshots(spark, data_dir), feeds.INTEREST)
 
 
 def curate_broker_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broker's CSV snapshots as typed lines, each aligned by its own header."""
-    return curate.curate_feed(_archive(spark, data_dir), feeds.BROKER_HOLDINGS)
+    return curate.curate_feed(_snapshots(spark, data_dir), feeds.BROKER_HOLDINGS)
 
 
 def curate_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five lender tables from the archive, and return their counts and control totals."""
-    return curate_jobs.curate_archive(_archive(spark, data_dir), work_folder(spark, "curated"))
+    return curate_jobs.curate_archive(_snapshots(spark, data_dir), work_folder(spark, "curated"))
 
 
 def curated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lender's holdings, merge the archive's snapshots into them, and return the table."""
-    path = work_folder(spark, feeds.MARKET_DATA.table)
-    curate_jobs.load_history(read_table(spark, data_dir, "market_data"), path, feeds.MARKET_DATA)
-    return curate_jobs.merge_snapshots(_archive(spark, data_dir), path, feeds.MARKET_DATA)
+    output_dir = work_folder(spark, "curated")
+    curate_jobs.load_history(read_table(spark, data_dir, "market_data"), output_dir, feeds.MARKET_DATA)
+    return curate_jobs.merge_snapshots(_snapshots(spark, data_dir), output_dir, feeds.MARKET_DATA)
 
 
 def curated_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ WITH steps AS (
     QUALIFY previous_date IS NOT NULL
 ),
 valued AS (
-    SELECT portfolio_id, platform, code, file_date, (units * 10000)::HUGEINT AS parts, (market_value * 100)::HUGEINT AS cents
+    SELECT portfolio_id, platform, code, file_date, (units * 10000)::HUGEINT AS parts,
+           (market_value * 100)::HUGEINT AS cents
     FROM {position_history}
     WHERE market_value IS NOT NULL AND units <> 0
 ),

@@ -3,4 +3,5 @@ SELECT portfolio_id, platform, file_date,
        100 * product(1 + coalesce(period_return, 0))
            OVER (PARTITION BY portfolio_id, platform ORDER BY file_date) AS growth_index
 FROM {equity_attribution}
-JOIN (SELECT * RENAME (file_date AS previous_date) FROM {platform_history}) USING (portfolio_id, platform, previous_date)
+JOIN (SELECT * RENAME (file_date AS previous_date) FROM {platform_history})
+    USING (portfolio_id, platform, previous_date)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foliotrail.feeds import ALL_FEEDS, MARKET_DATA
 from foliotrail.jobs.curate import quarantine_archive
-from foliotrail.operators import capture, curate, freshness, quality
+from foliotrail.operators import archive_checks, capture, freshness, quality
+from foliotrail.operators.archive import grids
 from foliotrail.operators.equity import platform_values
 from foliotrail.operators.statements import Statements
 from foliotrail.plans import AS_OF
@@ -33,12 +34,12 @@ def snapshot_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column layouts that each feed has had, so that a changed site or export is noticed."""
     headed = [feed for feed in ALL_FEEDS if feed.has_header]
-    return curate.header_layouts(curate.grids(read_table(spark, data_dir, "raw_snapshots"), headed))
+    return archive_checks.header_layouts(grids(read_table(spark, data_dir, "raw_snapshots"), headed))
 
 
 def footer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the row dropped from each holdings snapshot really is the total of the lines kept."""
-    return curate.footer_reconciliation(curate.grids(read_table(spark, data_dir, "raw_snapshots"), [MARKET_DATA]))
+    return archive_checks.footer_reconciliation(grids(read_table(spark, data_dir, "raw_snapshots"), [MARKET_DATA]))
 
 
 def latest_date_per_feed(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -7,7 +7,8 @@ expected AS (
 ),
 marked AS (
     SELECT expected.*, captured.file_date IS NULL AS missed,
-           count(captured.file_date) OVER (PARTITION BY table_name, portfolio_id ORDER BY expected.file_date) AS captures
+           count(captured.file_date)
+               OVER (PARTITION BY table_name, portfolio_id ORDER BY expected.file_date) AS captures
     FROM expected
     LEFT JOIN captured USING (table_name, portfolio_id, file_date)
     WHERE isodow(expected.file_date) <= 5

@@ -1,5 +1,6 @@
 WITH held AS (
-    SELECT portfolio_id, file_date, sum(market_value) AS market_value, count(*) FILTER (platform = 'NAB') AS lender_lines
+    SELECT portfolio_id, file_date, sum(market_value) AS market_value,
+           count(*) FILTER (platform = 'NAB') AS lender_lines
     FROM {open_lines}
     GROUP BY ALL
 )

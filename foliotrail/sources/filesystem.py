@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any storage that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -13,13 +15,18 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def children(self, folder: str) -> list[str]:
-        if not self.exists(folder):
-            return []
-        return sorted(entry.getPath().toString() for entry in self._system.listStatus(self._path(folder)))
+    def children(self, folder: str) -> Iterator[str]:
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        return (entry.getPath().toString() for entry in entries)
 
     def touch(self, path: str) -> None:
         self._system.create(self._path(path)).close()
 
     def remove(self, path: str) -> None:
         self._system.delete(self._path(path), True)
+
+
+def require_path(spark: SparkSession, path: str) -> None:
+    """Refuse a mistyped input, where it would otherwise be read as having no rows."""
+    if not FileSystem(spark, path).exists(path):
+        raise FileNotFoundError(f"no such input: {path}")

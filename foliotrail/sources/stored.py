@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,10 @@ from foliotrail.relational.sizing import is_small, over_all_cores
 from foliotrail.sources.filesystem import FileSystem
 from foliotrail.sources.scratch import materialise
 
+# One value for each partition column.
+Partition = Sequence[object]
+
+# What Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -31,8 +35,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class StoredTable:
     """A Parquet folder with a declared schema.
 
-    Partition columns must have few values (dates, feeds, hash buckets): the list of partitions that
-    a write touches is collected, and is all that is.
+    Partition columns must have few, plain values (dates, feeds, hash buckets), because the list of
+    partitions that a write touches is collected. Rows never are.
     """
 
     spark: SparkSession
@@ -46,31 +50,35 @@ class StoredTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
 
-    def read_matching(self, scope: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows that share partition and ``key`` with a row of ``scope``; reads only those partitions."""
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` belong in."""
         if not self._exists():
             return self.read()
+        return self.read().where(self._within(self._partitions_of(rows)))
+
+    def read_matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows that share partition and ``key`` with one of ``rows``."""
         match = self._match_columns(key)
-        nearby = self.read().where(self._within(self._partitions_of(scope)))
-        return lookup(nearby, scope.select(match).distinct(), match, "left_semi")
+        return lookup(self.read_near(rows), rows.select(match).distinct(), match, "left_semi")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._write(rows, "overwrite")
 
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence[Sequence]) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
         """Make ``rows`` the content of the listed partitions and leave the others."""
-        rows = materialise(rows)
+        folders = [self._folder_of(partition) for partition in partitions] if self._exists() else []
+        old_files = {folder: next(self._files.children(folder), None) for folder in folders}
         self._write(rows, "overwrite", only_own_partitions=True)
-        self._empty_unless_filled(partitions, rows)
+        # Spark skips a partition that gets no rows, which shows in an old file still being there.
+        for folder, file in old_files.items():
+            if file and self._files.exists(file):
+                no_rows(self.spark, self.schema).drop(*self.partition_by).write.parquet(folder, "overwrite")
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose ``key`` is not stored yet. ``rows`` must hold each key once."""
-        if self._exists():
-            nearby = self.read().where(self._within(self._partitions_of(rows)))
-            match = self._match_columns(key)
-            rows = lookup(rows, nearby.select(match), match, "left_anti")
-        self._write(rows, "append")
+        match = self._match_columns(key)
+        self._write(lookup(rows, self.read_near(rows).select(match), match, "left_anti"), "append")
 
     def upsert(self, rows: DataFrame, key: Sequence[str], scope: DataFrame | None = None) -> None:
         """Replace all stored rows of each partition and ``key`` in ``scope`` by ``rows``.
@@ -82,13 +90,13 @@ class StoredTable:
             self._write(rows, "append")
             return
         self.recover()
-        rows = materialise(rows)
-        match = self._match_columns(key)
+        rows, stored, match = materialise(rows.select(self.schema.names)), self.read(), self._match_columns(key)
         scope = materialise((rows if scope is None else scope).select(match).distinct())
-        stale = self._partitions_of(self.read_matching(scope, key))
+        nearby = stored.where(self._within(self._partitions_of(scope)))
+        stale = self._partitions_of(lookup(nearby, scope, match, "left_semi"))
         if stale:
-            kept = lookup(self.read(), scope, match, "left_anti")
-            self._rewrite(kept.unionByName(rows.select(self.schema.names)).where(self._within(stale)), stale)
+            kept = lookup(stored, scope, match, "left_anti")
+            self._rewrite(kept.unionByName(rows).where(self._within(stale)), stale)
         self._write(rows.where(~self._within(stale)), "append")
 
     def recover(self) -> None:
@@ -98,32 +106,20 @@ class StoredTable:
         """
         for staged in self._files.children(f"{self.path}/_staged"):
             if self._files.exists(f"{staged}/_READY") and not self._files.exists(f"{staged}/_PUBLISHED"):
-                self._publish(staged)
+                self._publish(staged, [])
                 self._files.touch(f"{staged}/_PUBLISHED")
 
-    def _rewrite(self, rows: DataFrame, partitions: Sequence[Row]) -> None:
+    def _rewrite(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
         """Swapping partitions is not atomic, so their new content is first saved in full."""
         staged = f"{self.path}/_staged/{uuid.uuid4().hex}"
         rows.write.parquet(staged)
         self._files.touch(f"{staged}/_READY")
-        self._empty_unless_filled(partitions, self._publish(staged))
+        self._publish(staged, partitions)
         self._files.remove(f"{staged}/_READY")
         self._files.remove(staged)
 
-    def _publish(self, staged: str) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(staged)
-        self._write(rows, "overwrite", only_own_partitions=True)
-        return rows
-
-    def _empty_unless_filled(self, partitions: Sequence[Sequence], rows: DataFrame) -> None:
-        """A dynamic overwrite skips partitions that get no rows, which would leave their old ones."""
-        for values in set(map(tuple, partitions)) - set(map(tuple, self._partitions_of(rows))):
-            folder = "/".join(
-                f"{column}={_NULL_PARTITION if value is None else value}"
-                for column, value in zip(self.partition_by, values)
-            )
-            empty = no_rows(self.spark, self.schema).drop(*self.partition_by)
-            empty.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+    def _publish(self, staged: str, partitions: Sequence[Partition]) -> None:
+        self.replace_partitions(self.spark.read.schema(self.schema).parquet(staged), partitions)
 
     def _write(self, rows: DataFrame, mode: str, only_own_partitions: bool = False) -> None:
         rows = rows.select(self.schema.names)
@@ -151,13 +147,17 @@ class StoredTable:
     def _match_columns(self, key: Sequence[str]) -> list[str]:
         return list(dict.fromkeys([*key, *self.partition_by]))
 
-    def _partitions_of(self, rows: DataFrame) -> list[Row]:
+    def _partitions_of(self, rows: DataFrame) -> list[Partition]:
         return rows.select(*self.partition_by).distinct().collect()
 
-    def _within(self, partitions: Sequence[Sequence]) -> Column:
+    def _folder_of(self, partition: Partition) -> str:
+        return "/".join([self.path, *map("{}={}".format, self.partition_by, _spelled(partition))])
+
+    def _within(self, partitions: Sequence[Partition]) -> Column:
         """A filter on the partition columns alone, so that Spark skips the other folders."""
-        if not partitions:
-            return F.lit(False)
-        values = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.partition_by]
-        wanted = ["/".join("" if value is None else str(value) for value in each) for each in partitions]
-        return F.concat_ws("/", *values).isin(wanted)
+        values = [F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in self.partition_by]
+        return F.concat_ws("/", *values).isin(["/".join(_spelled(partition)) for partition in partitions])
+
+
+def _spelled(partition: Partition) -> list[str]:
+    return [_NULL_PARTITION if value is None else str(value) for value in partition]

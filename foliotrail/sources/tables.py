@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from foliotrail.schemas import INPUT_SCHEMAS
+from foliotrail.sources.filesystem import require_path
 
 
 class SchemaMismatch(ValueError):
@@ -22,6 +23,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table's files as they arrive, with its declared schema."""
+    require_path(spark, table_path(data_dir, table))
     reader = spark.readStream.schema(INPUT_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

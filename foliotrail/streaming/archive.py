@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from foliotrail.conventions import ARCHIVE_KEY, CAPTURE_ZONE, DAY, PORTFOLIO, SNAPSHOT
 from foliotrail.feeds import REPORT_FEEDS
-from foliotrail.jobs.capture import raw_archive, read_lender_snapshots, store_captures
-from foliotrail.jobs.curate import curate_arrivals, curated_table, read_manifest
+from foliotrail.jobs.capture import read_lender_snapshots, store_snapshots
+from foliotrail.jobs.curate import curate_arrivals, read_curated, read_manifest
 from foliotrail.jobs.parallel import run_together
 from foliotrail.jobs.report import outbox
-from foliotrail.operators import capture, curate
-from foliotrail.operators.freshness import feed_completeness
+from foliotrail.operators import capture
+from foliotrail.operators.archive import DATED_KEY, listed
+from foliotrail.operators.freshness import feed_completeness, latest_dates
 from foliotrail.operators.report import daily_reports
-from foliotrail.operators.statements import Statements
-from foliotrail.relational.joins import lookup, stack
+from foliotrail.relational.joins import stack
 from foliotrail.schemas import BOOLEAN, DATE, INSTANT, INT, LONG, TEXT, schema_of
 from foliotrail.sources.scratch import materialise
 from foliotrail.sources.stored import StoredTable
@@ -29,20 +29,20 @@ _STATUS_SCHEMA = schema_of(
 
 def capture_lender_pages(pages: DataFrame, archive_dir: str, zone: str = CAPTURE_ZONE) -> DataFrame:
     """Archive each run once its five fragments have arrived; return the archive's lender snapshots."""
+    spark, arriving = pages.sparkSession, capture.page_fragments(pages, zone)
+    fragments = StoredTable(spark, f"{archive_dir}/fragments", arriving.schema)
 
     def apply_batch(batch: DataFrame) -> None:
-        spark = batch.sparkSession
-        arrived = materialise(capture.page_fragments(batch, zone).distinct())
-        fragments = StoredTable(spark, f"{archive_dir}/fragments", arrived.schema)
+        arrived = materialise(batch.distinct())
         runs = capture.lender_runs(stack([fragments.read_matching(arrived, SNAPSHOT), arrived]))
-        writes = [
-            partial(fragments.append_new, arrived, [*capture.RUN, "feed"]),
-            partial(store_captures, raw_archive(spark, archive_dir), materialise(capture.lender_snapshots(runs))),
-        ]
-        run_together(spark, writes)
+        run_together(
+            spark,
+            lambda: fragments.append_new(arrived, [*capture.RUN, "feed"]),
+            lambda: store_snapshots(materialise(capture.lender_snapshots(runs)), archive_dir),
+        )
 
-    drain(pages, f"{archive_dir}/checkpoints/lender_pages", apply_batch)
-    return read_lender_snapshots(pages.sparkSession, archive_dir)
+    drain(arriving, f"{archive_dir}/checkpoints/lender_pages", apply_batch)
+    return read_lender_snapshots(spark, archive_dir)
 
 
 def curate_feeds(snapshots: DataFrame, output_dir: str) -> DataFrame:
@@ -56,46 +56,39 @@ def refresh_reports(snapshots: DataFrame, root: str, as_of: date, inception: dat
 
     When ``as_of`` moves on, the portfolios that nothing arrived for get their message at the end.
     """
+    spark, curated_dir = snapshots.sparkSession, f"{root}/curated"
+    messages, is_due = outbox(spark, f"{root}/outbox"), F.col("as_of") == as_of
 
     def rewrite_messages(portfolios: DataFrame) -> None:
-        spark = portfolios.sparkSession
-        tables = {feed.history: curated_table(spark, f"{root}/curated", feed).read() for feed in REPORT_FEEDS}
-        history = {name: lookup(lines, portfolios, PORTFOLIO, "left_semi") for name, lines in tables.items()}
-        reports = daily_reports(Statements.of(history), as_of, as_of, inception)
-        outbox(spark, f"{root}/outbox").upsert(reports, PORTFOLIO)
+        portfolios = materialise(portfolios.select(PORTFOLIO).distinct())
+        if not portfolios.isEmpty():
+            history = read_curated(spark, curated_dir).of_portfolios(portfolios)
+            messages.upsert(daily_reports(history, as_of, as_of, inception), PORTFOLIO)
 
     def apply_batch(batch: DataFrame) -> None:
-        curate_arrivals(batch, f"{root}/curated", REPORT_FEEDS)
-        relevant = curate.listed(batch, REPORT_FEEDS).where(F.col("file_date") <= as_of)
-        rewrite_messages(materialise(relevant.select(PORTFOLIO).distinct()))
-
-    def messages() -> DataFrame:
-        return outbox(snapshots.sparkSession, f"{root}/outbox").read().where(F.col("as_of") == as_of)
+        curate_arrivals(batch, curated_dir, REPORT_FEEDS)
+        rewrite_messages(listed(batch, REPORT_FEEDS).where(F.col("file_date") <= as_of))
 
-    known_before = stack(
-        curated_table(snapshots.sparkSession, f"{root}/curated", feed).read().select(DAY) for feed in REPORT_FEEDS
-    )
+    known_before = latest_dates(read_curated(spark, curated_dir).through(as_of), REPORT_FEEDS)
     drain(snapshots, f"{root}/checkpoints/report", apply_batch)
-    due = known_before.where(F.col("file_date") <= as_of).select(PORTFOLIO).distinct()
-    quiet = materialise(due.join(messages(), PORTFOLIO, "left_anti"))
-    if not quiet.isEmpty():
-        rewrite_messages(quiet)
-    return messages()
+    rewrite_messages(known_before.join(messages.read().where(is_due), PORTFOLIO, "left_anti"))
+    return messages.read().where(is_due)
 
 
 def track_feed_completeness(snapshots: DataFrame, root: str) -> DataFrame:
     """Keep and return the table of which feeds each portfolio's day still lacks."""
-
-    def status_table(rows: DataFrame) -> StoredTable:
-        return StoredTable(rows.sparkSession, f"{root}/feed_status", _STATUS_SCHEMA)
+    spark, arriving = snapshots.sparkSession, listed(snapshots).select(*DATED_KEY, "stored_at")
+    arrivals = StoredTable(spark, f"{root}/arrivals", arriving.schema)
+    status = StoredTable(spark, f"{root}/feed_status", _STATUS_SCHEMA)
 
     def apply_batch(batch: DataFrame) -> None:
         arrived = materialise(batch.distinct())
-        arrivals = StoredTable(batch.sparkSession, f"{root}/arrivals", arrived.schema)
-        status = feed_completeness(stack([arrivals.read_matching(arrived, DAY), arrived]))
-        writes = [partial(arrivals.append_new, arrived, ARCHIVE_KEY), partial(status_table(batch).upsert, status, DAY)]
-        run_together(batch.sparkSession, writes)
-
-    dated = curate.listed(snapshots).select(*curate.DATED_KEY, "stored_at")
-    drain(dated, f"{root}/checkpoints/feed_status", apply_batch)
-    return status_table(snapshots).read()
+        known = stack([arrivals.read_matching(arrived, DAY), arrived])
+        run_together(
+            spark,
+            lambda: arrivals.append_new(arrived, ARCHIVE_KEY),
+            lambda: status.upsert(feed_completeness(known), DAY),
+        )
+
+    drain(arriving, f"{root}/checkpoints/feed_status", apply_batch)
+    return status.read()

@@ -1,7 +1,5 @@
 """Streams over typed statement lines. A snapshot's lines may come in different batches, late or twice."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +14,8 @@ from foliotrail.sources.scratch import materialise
 from foliotrail.sources.stored import StoredTable
 from foliotrail.streaming.runner import drain
 
+_SUMMARY_LINE = [*LINE, "measure_name", "measure_value"]
+
 _HOLDINGS_SCHEMA = schema_of(
     portfolio_id=LONG,
     code=TEXT,
@@ -54,22 +54,27 @@ def track_current_holdings(broker_holdings: DataFrame, root: str, buckets: int =
     Only the lines of each portfolio's newest snapshot are kept as state. ``buckets`` sets how finely
     the tables are divided for rewriting, and must stay the same for one ``root``.
     """
-    bucket = F.pmod(F.hash("portfolio_id"), F.lit(buckets))
-    table = partial(StoredTable, path=f"{root}/current_holdings", schema=_HOLDINGS_SCHEMA, partition_by=("bucket",))
+
+    def by_bucket(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.hash("portfolio_id"), F.lit(buckets)))
+
+    spark = broker_holdings.sparkSession
+    arriving = by_bucket(broker_holdings.select(*LINE, "code", "units", "market_value"))
+    lines = StoredTable(spark, f"{root}/current_lines", arriving.schema, ("bucket",))
+    current = StoredTable(spark, f"{root}/current_holdings", _HOLDINGS_SCHEMA, ("bucket",))
 
     def apply_batch(batch: DataFrame) -> None:
-        spark = batch.sparkSession
-        lines = StoredTable(spark, f"{root}/current_lines", batch.schema, ("bucket",))
         lines.recover()
         known = stack([lines.read_matching(batch, PORTFOLIO), batch])
-        newest = materialise(holdings.newest_snapshot_lines(known).withColumn("bucket", bucket))
-        current = holdings.current_holdings(newest).withColumn("bucket", bucket)
-        writes = [partial(lines.upsert, newest, PORTFOLIO), partial(table(spark).upsert, current, PORTFOLIO, newest)]
-        run_together(spark, writes)
+        newest = materialise(by_bucket(holdings.newest_snapshot_lines(known)))
+        run_together(
+            spark,
+            lambda: lines.upsert(newest, PORTFOLIO),
+            lambda: current.upsert(by_bucket(holdings.current_holdings(newest)), PORTFOLIO, scope=newest),
+        )
 
-    arriving = broker_holdings.select(*LINE, "code", "units", "market_value", bucket.alias("bucket"))
     drain(arriving, f"{root}/checkpoints/current_holdings", apply_batch)
-    return table(broker_holdings.sparkSession).read().drop("bucket")
+    return current.read().drop("bucket")
 
 
 def track_lender_equity(market_data: DataFrame, summary_data: DataFrame, root: str) -> DataFrame:
@@ -78,52 +83,55 @@ def track_lender_equity(market_data: DataFrame, summary_data: DataFrame, root: s
     A later snapshot can take back a row, which a stream-stream join cannot. The feeds share one stream
     instead, and the days that a batch touches are joined again from their stored lines.
     """
-    table = partial(StoredTable, path=f"{root}/lender_equity", schema=_EQUITY_SCHEMA)
-    figures = ["code", *holdings.FIGURES]
+    spark, figures = market_data.sparkSession, ["code", *holdings.FIGURES]
+    market_data, summary_data = market_data.select(*LINE, *figures), summary_data.select(_SUMMARY_LINE)
+    market_lines = StoredTable(spark, f"{root}/lender_equity_inputs/market_data", market_data.schema)
+    loan_lines = StoredTable(spark, f"{root}/lender_equity_inputs/summary_data", summary_data.schema)
+    equity = StoredTable(spark, f"{root}/lender_equity", _EQUITY_SCHEMA)
 
     def apply_batch(batch: DataFrame) -> None:
-        spark, is_holding = batch.sparkSession, F.col("is_holding")
-        arrived = {
-            "market_data": materialise(distinct_lines(batch.where(is_holding), figures)),
-            "summary_data": materialise(loans.loan_lines(batch.where(~is_holding))),
+        held = materialise(distinct_lines(batch.where(F.col("is_holding")), figures))
+        owed = materialise(loans.loan_lines(batch.where(~F.col("is_holding"))))
+        days = stack([held.select(DAY), owed.select(DAY)])
+        known = {
+            "market_data": stack([market_lines.read_matching(days, DAY), held]),
+            "summary_data": stack([loan_lines.read_matching(days, DAY), owed]),
         }
-        days = stack(lines.select(DAY) for lines in arrived.values())
-        known, writes = {}, []
-        for name, lines in arrived.items():
-            stored = StoredTable(spark, f"{root}/lender_equity_inputs/{name}", lines.schema)
-            known[name] = stack([stored.read_matching(days, DAY), lines])
-            writes.append(partial(stored.append_new, lines, LINE))
-        equity = Statements.of(known).balances(lender_only=True)
-        run_together(spark, [*writes, partial(table(spark).upsert, equity, DAY, days)])
-
-    both = [
-        market_data.select(*LINE, *figures, F.lit(True).alias("is_holding")),
-        summary_data.select(*LINE, "measure_name", "measure_value", F.lit(False).alias("is_holding")),
-    ]
+        run_together(
+            spark,
+            lambda: market_lines.append_new(held, LINE),
+            lambda: loan_lines.append_new(owed, LINE),
+            lambda: equity.upsert(Statements.of(known).balances(lender_only=True), DAY, scope=days),
+        )
+
+    both = [market_data.withColumn("is_holding", F.lit(True)), summary_data.withColumn("is_holding", F.lit(False))]
     drain(stack(both), f"{root}/checkpoints/lender_equity", apply_batch)
-    return table(market_data.sparkSession).read()
+    return equity.read()
 
 
 def track_loan_alerts(summary_data: DataFrame, root: str) -> DataFrame:
     """Keep and return every change in loan value. Late data revises or removes the alerts after it."""
-    table = partial(StoredTable, path=f"{root}/loan_alerts", schema=_ALERTS_SCHEMA)
+    spark, arriving = summary_data.sparkSession, summary_data.select(_SUMMARY_LINE)
+    lines = StoredTable(spark, f"{root}/loan_lines", arriving.schema)
+    alerts = StoredTable(spark, f"{root}/loan_alerts", _ALERTS_SCHEMA)
 
     def apply_batch(batch: DataFrame) -> None:
-        spark = batch.sparkSession
         arrived = materialise(loans.loan_lines(batch))
-        lines = StoredTable(spark, f"{root}/loan_lines", arrived.schema)
         touched = arrived.groupBy("portfolio_id").agg(F.min("file_date").alias("since"))
         known = stack([lines.read().join(touched, PORTFOLIO, "left_semi"), arrived])
 
         def revisable(rows: DataFrame) -> DataFrame:
             return rows.join(touched, PORTFOLIO).where(F.col("file_date") >= F.col("since"))
 
-        alerts = revisable(loans.loan_changes(loans.daily_loans(known)))
-        writes = [partial(lines.append_new, arrived, LINE), partial(table(spark).upsert, alerts, DAY, revisable(known))]
-        run_together(spark, writes)
+        changes = loans.loan_changes(loans.daily_loans(known))
+        run_together(
+            spark,
+            lambda: lines.append_new(arrived, LINE),
+            lambda: alerts.upsert(revisable(changes), DAY, scope=revisable(known)),
+        )
 
-    drain(summary_data.drop("loaded_at"), f"{root}/checkpoints/loan_alerts", apply_batch)
-    return table(summary_data.sparkSession).read()
+    drain(arriving, f"{root}/checkpoints/loan_alerts", apply_batch)
+    return alerts.read()
 
 
 def track_transaction_ledger(loan_transactions: DataFrame, root: str) -> DataFrame:
@@ -131,20 +139,25 @@ def track_transaction_ledger(loan_transactions: DataFrame, root: str) -> DataFra
 
     The snapshots that a batch touches are counted again in full, and merged into their postings' rows.
     """
-    table = partial(StoredTable, path=f"{root}/ledger", schema=_LEDGER_SCHEMA, partition_by=("posted_month",))
 
-    def by_month(postings: DataFrame) -> DataFrame:
-        return postings.withColumn("posted_month", F.trunc("posted_on", "month"))
+    def by_month(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("posted_month", F.trunc("posted_on", "month"))
+
+    spark, arriving = loan_transactions.sparkSession, loan_transactions.select(*LINE, *ledger.POSTING_VALUES)
+    lines = StoredTable(spark, f"{root}/ledger_lines", arriving.schema)
+    postings = StoredTable(spark, f"{root}/ledger", _LEDGER_SCHEMA, ("posted_month",))
 
     def apply_batch(batch: DataFrame) -> None:
-        spark = batch.sparkSession
-        arrived = materialise(distinct_lines(batch, ledger.POSTING_VALUES))
-        lines, postings = StoredTable(spark, f"{root}/ledger_lines", arrived.schema), table(spark)
         postings.recover()
+        arrived = materialise(distinct_lines(batch, ledger.POSTING_VALUES))
         known = stack([lines.read_matching(arrived, SNAPSHOT), arrived])
         sighted = materialise(by_month(ledger.transaction_ledger(known)))
-        merged = by_month(ledger.merge_sightings(stack([postings.read_matching(sighted, ledger.POSTING), sighted])))
-        run_together(spark, [partial(lines.append_new, arrived, LINE), partial(postings.upsert, merged, ledger.POSTING)])
-
-    drain(loan_transactions.drop("loaded_at"), f"{root}/checkpoints/ledger", apply_batch)
-    return table(loan_transactions.sparkSession).read().drop("posted_month")
+        merged = ledger.merge_sightings(stack([postings.read_matching(sighted, ledger.POSTING), sighted]))
+        run_together(
+            spark,
+            lambda: lines.append_new(arrived, LINE),
+            lambda: postings.upsert(by_month(merged), ledger.POSTING),
+        )
+
+    drain(arriving, f"{root}/checkpoints/ledger", apply_batch)
+    return postings.read().drop("posted_month")

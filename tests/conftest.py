@@ -9,7 +9,7 @@ from tests.support.odd_book import write_odd_book
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.driver.memory": "6g", "spark.log.level": "ERROR"})
+    session = build_session("local[*]", {"spark.log.level": "ERROR"})
     yield session
     session.stop()
 

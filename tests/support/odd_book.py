@@ -138,8 +138,8 @@ def _capture_run(random: Random, run: dict) -> tuple[list[dict], list[dict]]:
     ]
     export = _payload(random, BROKER_HOLDINGS).encode()
     names = random.sample(["StockHoldings-1.csv", "StockHoldings-2.csv", "stockholdings-3.csv", "log"], 2)
-    downloads = [{**run, "file_name": name, "payload": random.choice([export] * 5 + [None, b"", b"\xff"])} for name in names]
-    return saved, downloads
+    payloads = [export] * 5 + [None, b"", b"\xff"]
+    return saved, [{**run, "file_name": name, "payload": random.choice(payloads)} for name in names]
 
 
 def write_odd_book(folder: Path, seed: int = 11) -> None:

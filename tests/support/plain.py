@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from datetime import date
 from decimal import ROUND_HALF_UP, Context, Decimal
+from functools import cache
 from html.parser import HTMLParser
 from zoneinfo import ZoneInfo
 
@@ -91,6 +92,7 @@ def _value(text: str | None) -> str | None:
     return None if text in ("", "N/A") else text
 
 
+@cache
 def html_grid(fragment: str, has_header: bool = True) -> tuple[dict | None, list[dict]]:
     """The header and the data rows, each a text by column number."""
     found = sorted((row for row in _TableReader(fragment).rows if row[1]), key=lambda row: row[0] == "tfoot")
@@ -107,12 +109,14 @@ def html_grid(fragment: str, has_header: bool = True) -> tuple[dict | None, list
     return None, rows
 
 
+@cache
 def csv_grid(text: str) -> tuple[dict | None, list[dict]]:
     records = csv.reader(io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline=""))
     rows = [dict(enumerate(map(_value, record), 1)) for record in records if record]
     return (rows[0] if rows else None), rows[1:]
 
 
+@cache
 def iso_date(text: str | None) -> date | None:
     try:
         return date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d", text or "") else None
@@ -120,6 +124,7 @@ def iso_date(text: str | None) -> date | None:
         return None
 
 
+@cache
 def _number(text: str | None, dtype: DataType, formatted: bool) -> Decimal | int | None:
     whole = dtype == INT
     text = re.sub("," if whole else "[$,]", "", text or "") if formatted else text or ""

@@ -12,6 +12,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from foliotrail.conventions import PLATFORM
 from foliotrail.operators import models, peers
 from foliotrail.operators.amortisation import payoff_schedule
 from foliotrail.operators.ledger import transaction_ledger
@@ -82,7 +83,7 @@ def test_payoff_schedules_equal_exact_fractions(spark):
 def test_money_weighted_returns_solve_their_cash_flows(spark, data_dir):
     tables = database(data_dir)
     values = {row[:3]: row[3] for row in rows(stated(tables, "platform_history"))}
-    steps = rows(stated(tables, "equity_attribution"), "portfolio_id", "platform", "previous_date", "file_date", "trade_effect")
+    steps = rows(stated(tables, "equity_attribution"), *PLATFORM, "previous_date", "file_date", "trade_effect")
     series = grouped((step[:2], step[2:]) for step in steps)
     solved = rows(money_weighted_return(spark, data_dir))
     assert [row[:2] for row in solved] == list(series)
@@ -104,7 +105,7 @@ def test_money_weighted_returns_solve_their_cash_flows(spark, data_dir):
 def test_holder_counts_are_close_for_small_and_large_holdings(spark):
     holders = {"ONE": 1, "FEW": 19, "MANY": 20_000}
     lines = [
-        line(DAY - timedelta(number % 2), portfolio, number, code=code, units=1, account_number="0" * bool(number) + str(number or ""))
+        line(DAY - timedelta(number % 2), portfolio, number, code=code, units=1, account_number=str(number or ""))
         for code, count in holders.items()
         for number in range(count)
         for portfolio in (1, 2)
@@ -130,7 +131,8 @@ def test_percentiles_are_equities_near_their_rank(result, large_sample):
 @pytest.mark.parametrize("min_holders", [1, 3])
 def test_coheld_pairs_beside_nominees_equal_counting_every_pair(spark, min_holders):
     random, codes = Random(5), [f"C{number:02}" for number in range(40)]
-    sets = {key: random.sample(codes, size) for key, size in enumerate([40, 40, 25, *random.choices(range(1, 7), k=40)])}
+    sizes = [40, 40, 25, *random.choices(range(1, 7), k=40)]
+    sets = {key: random.sample(codes, size) for key, size in enumerate(sizes)}
     counts = Counter(pair for held in sets.values() for pair in combinations(sorted(held), 2))
     pairs = peers.coheld_pairs(held_frame(spark, sets), min_holders, tile_codes=4)
     expected = [(*pair, count) for pair, count in counts.items() if count >= min_holders]
@@ -166,7 +168,8 @@ def test_peers_among_twins_and_crowded_popular_securities(spark):
 
 
 def test_segments_are_tight_and_settled(result, large_sample):
-    weights = {row[:2]: row[2] for row in rows(stated(large_sample, "portfolio_concentration"), "portfolio_id", "file_date", "top_weight")}
+    concentration = stated(large_sample, "portfolio_concentration")
+    weights = {row[:2]: row[2] for row in rows(concentration, "portfolio_id", "file_date", "top_weight")}
     features = {
         key: (key, math.log10(value), min(max(float(owed / value), 0.0), 1.0), weights[key, day])
         for key, day, value, owed, *_ in rows(stated(large_sample, "portfolio_history"))
@@ -224,8 +227,9 @@ def test_posting_categories_recover_kinds_that_the_model_is_never_told(spark):
             details = wording.format(number=random.randint(1, 9999), name=name, month=month)
             lines.append(line(DAY, kind, len(lines), details=details, balance=len(lines)))
     lines += [line(DAY, 9, 1, details="12/3", credit=Decimal(1)), line(DAY, 9, 2, credit=Decimal(1))]
-    labelled = rows(models.categorise_postings(transaction_ledger(frame(spark, "loan_transactions", lines))), "portfolio_id", "category")
+    postings = transaction_ledger(frame(spark, "loan_transactions", lines))
+    labelled = rows(models.categorise_postings(postings), "portfolio_id", "category")
     usual = {kind: Counter(found).most_common(1)[0][0] for kind, found in grouped(labelled).items()}
     assert len(labelled) == len(lines)
-    assert list(usual.values()) == ["interest", "repayment ref", "bought", "sold", "dividend", "account fee", "uncategorised"]
+    assert ", ".join(usual.values()) == "interest, repayment ref, bought, sold, dividend, account fee, uncategorised"
     assert np.mean([category == usual[kind] for kind, category in labelled]) >= 0.98

@@ -86,8 +86,8 @@ def test_blank_lines_collapse(spark):
 
 
 def test_dates_must_be_exact(spark):
-    names = {"2030-01-02--17-30-PM.txt": date(2030, 1, 2), "2022-02-30.txt": None, "2022-1-2 x": None, "0000-01-01": None}
-    check(spark, dates.date_from_name, names)
+    undated = dict.fromkeys(["2022-02-30.txt", "2022-1-2 x", "0000-01-01"])
+    check(spark, dates.date_from_name, {"2030-01-02--17-30-PM.txt": date(2030, 1, 2)} | undated)
     texts = {"11/10/2022": date(2022, 10, 11), "31/11/2022": None, "1/12/2022": None, "2022-10-11": None}
     check(spark, dates.day_first_date, texts)
 

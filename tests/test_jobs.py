@@ -66,8 +66,8 @@ def test_broker_capture_keeps_bytes_lists_failures_and_can_be_repeated(spark, tm
         capture.capture_broker_downloads(frame(spark, "broker_downloads", downloads), str(tmp_path), zone="UTC")
     archived = capture.read_broker_snapshots(spark, str(tmp_path))
     assert rows(archived, "snapshot_name", "payload") == [("2022-09-12--06-01-AM.csv", text)]
-    failed = spark.read.parquet(str(tmp_path / "failed_broker_runs"))
-    assert [reason for _, reason in rows(failed, "captured_at", "reason")] == ["no_holdings_file", "not_utf8", "no_payload"]
+    failed = rows(spark.read.parquet(str(tmp_path / "failed_broker_runs")), "captured_at", "reason")
+    assert [reason for _, reason in failed] == ["no_holdings_file", "not_utf8", "no_payload"]
 
 
 @pytest.mark.parametrize(("folder", "portfolio"), [("portfolio_id=4000000017", 4000000017), ("", 0)])
@@ -122,22 +122,24 @@ def test_a_report_rerun_replaces_its_own_date_only(spark, tmp_path):
     first = statements(spark, summary_data=[loan(MONDAY, "$1", portfolio_id=portfolio) for portfolio in (1, 2)])
     publish_reports(first, str(tmp_path), [MONDAY, TUESDAY], MONDAY)
     publish_reports(first.where(F.col("portfolio_id") == 2), str(tmp_path), [TUESDAY], MONDAY)
-    assert rows(outbox(spark, str(tmp_path)).read(), "as_of", "portfolio_id") == [(MONDAY, 1), (MONDAY, 2), (TUESDAY, 2)]
+    messages = outbox(spark, str(tmp_path)).read()
+    assert rows(messages, "as_of", "portfolio_id") == [(MONDAY, 1), (MONDAY, 2), (TUESDAY, 2)]
 
 
 def test_a_report_refuses_inputs_whose_schema_has_drifted(spark, tmp_path):
     drifted = Statements(lambda name: frame(spark, name, []).withColumn("row_no", F.lit("1")).drop("code"))
-    with pytest.raises(SchemaMismatch, match="row_no should be int but is string; code should be string but is missing"):
+    with pytest.raises(SchemaMismatch, match="row_no should be int but is string; code .* is missing"):
         publish_reports(drifted, str(tmp_path), [MONDAY], MONDAY)
 
 
 def test_a_weekday_run_restarted_after_curating_stores_nothing_twice(spark, tmp_path, monkeypatch):
     export = download(30, "StockHoldings-1.csv", b"Code,Value AUD\nBBB,20")
+    outdated = snapshot(MARKET.name, name_on(MONDAY, "16-30-PM"), holdings_table("$7"))
     data_dir = write_tables(
         tmp_path / "in",
         lender_pages=lender_run(0, "$101"),
         broker_downloads=[export],
-        raw_snapshots=[snapshot(MARKET.name, name_on(MONDAY, "16-30-PM"), holdings_table("$7")), snapshot("x", "y", "z")],
+        raw_snapshots=[outdated, snapshot("stray", "undated", "text")],
         market_data=[line(MONDAY, clock="16-30-PM", row_no=2, market_value=9)],
     )
     root = str(tmp_path / "out")
@@ -156,6 +158,22 @@ def test_a_weekday_run_restarted_after_curating_stores_nothing_twice(spark, tmp_
     assert curate.curated_table(spark, f"{root}/curated", MARKET).read().count() == 1
 
 
+def test_a_later_weekday_run_rewrites_only_the_dates_whose_input_changed(spark, tmp_path):
+    def run(name: str, **tables) -> set:
+        inputs = partial(read_table, spark, write_tables(tmp_path / name, **tables))
+        weekday.run_weekday(spark, inputs, str(tmp_path), THURSDAY, MONDAY)
+        return set(tmp_path.glob(f"curated/marketdata/file_date={TUESDAY}/*.parquet"))
+
+    unreadable = snapshot(MARKET.name, name_on(MONDAY, "16-30-PM"), holdings_table("--"))
+    steady, withdrawn = line(TUESDAY, market_value=2), line(THURSDAY, market_value=4)
+    before = run("first", raw_snapshots=[unreadable], market_data=[steady, line(WEDNESDAY, market_value=3), withdrawn])
+    after = run("second", lender_pages=lender_run(0, "$1"), market_data=[steady, line(WEDNESDAY, market_value=30)])
+    assert before and after == before
+    merged = curate.curated_table(spark, f"{tmp_path}/curated", MARKET).read()
+    assert rows(merged, "file_date", "market_value") == [(MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 30)]
+    assert curate.quarantine_table(spark, f"{tmp_path}/curated").read().isEmpty()
+
+
 def test_import_sets_undated_lines_aside(spark, tmp_path):
     text = ",Interest Charged,Interest Earned,File Date\n0,1.5,0,2022-09-12\n1,2.5,0,soon\n"
     files = frame(spark, "curated_files", [{"portfolio_id": 1, "file_name": "interest.csv", "payload": text}])
@@ -193,3 +211,13 @@ def test_the_command_line_backfills_weekdays(spark, tmp_path):
     dates = ["--since", "2022-09-16", "--as-of", "2022-09-19", "--inception", "2022-09-12"]
     cli.main(["report", "--data", data_dir, "--out", out, *dates])
     assert rows(outbox(spark, out).read(), "as_of") == [(date(2022, 9, 16),), (date(2022, 9, 19),)]
+
+
+@pytest.mark.parametrize(
+    ("command", "folder"), [("curate --from-archive", ""), ("stream ledger", ""), ("land", "mistyped")]
+)
+def test_the_command_line_refuses_a_missing_input_before_writing(spark, tmp_path, capsys, command, folder):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main([*command.split(), "--data", str(tmp_path / folder), "--out", str(tmp_path / "out")])
+    assert "no such input" in capsys.readouterr().err
+    assert not list(tmp_path.iterdir())

@@ -54,7 +54,7 @@ def month_of_files(spark) -> Statements:
         units, owed, rate = (110, "$5,500.00", "6.00%") if day == AS_OF else (100, "$6,000.00", "5.75%")
         value, price = f"${units * (100 + index):,}.00", 40 - index / 2
         payloads = {
-            feeds.MARKET_DATA: html_table(["Code", "Units", "Market Value"], ["AAA", units, value], ["Total", "", value]),
+            feeds.MARKET_DATA: html_table(["Code", "Units", "Market Value"], ["AAA", units, value], ["Total"]),
             feeds.SUMMARY: html_table(None, ["Loan Value", owed]),
             feeds.LOAN_DETAILS: html_table(["Interest Rate"], [rate]),
             feeds.BROKER_HOLDINGS: f"Code,Last,CHESS holdings,Value AUD\nBBB,{price},50,{50 * price}\nZZZ,1,0,0\n",

@@ -63,7 +63,8 @@ def test_the_first_row_heads_the_table_inside_thead_or_if_all_th(spark):
 
 def test_the_jvm_reads_plain_tables_as_python_does(spark):
     random = Random(2)
-    pieces = ["a", "É", ">", '"', " ", "\n", "\xa0", " ", "&nbsp;", "&amp;", "&lt;", "lt;", "<br>", "<b>", "</b>"]
+    spaces = [" ", "\n", "\N{NO-BREAK SPACE}", "\N{EM SPACE}", "&nbsp;", "<br>"]
+    pieces = ["a", "É", ">", '"', "&amp;", "&lt;", "lt;", "<b>", "</b>", *spaces]
 
     def row() -> str:
         tags = random.choices(["td", "th"], k=random.randint(1, 3))
