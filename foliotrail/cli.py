@@ -9,11 +9,12 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import SparkSession
 
 from foliotrail.conventions import CAPTURE_ZONE
-from foliotrail.feeds import ALL_FEEDS
+from foliotrail.feeds import ALL_FEEDS, LENDER_FEEDS, REPORT_FEEDS
 from foliotrail.jobs import capture, curate, exchange, report, weekday
 from foliotrail.plans import catalog
 from foliotrail.session import build_session
 from foliotrail.sources.filesystem import require_path
+from foliotrail.sources.folders import scan_files
 from foliotrail.sources.tables import SchemaMismatch, read_table, stream_table
 from foliotrail.streaming import archive, statements
 
@@ -48,30 +49,38 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the five curated lender tables."""
+    """Replace the curated tables of all six feeds."""
     if args.from_archive:
         archived = capture.raw_archive(spark, args.data)
         require_path(spark, archived.path)
         snapshots = archived.read()
     else:
         snapshots = read_table(spark, args.data, "raw_snapshots")
-    curate.curate_archive(snapshots, args.out, args.strict)
+    curate.curate_archive(snapshots, args.out, args.strict, ALL_FEEDS)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the messages of one date, or of every weekday in a range, to an outbox."""
     dates = report.weekdays(args.since, args.as_of) if args.since else [args.as_of]
-    report.publish_reports(report.read_report_inputs(spark, args.data), args.out, dates, args.inception)
+    if args.from_curated:
+        for feed in REPORT_FEEDS:
+            require_path(spark, curate.curated_table(spark, args.data, feed).path)
+        inputs = curate.read_curated(spark, args.data)
+    else:
+        inputs = report.read_report_inputs(spark, args.data)
+    report.publish_reports(inputs, args.out, dates, args.inception)
 
 
 def _import_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load whole-history CSV files into typed tables."""
-    exchange.import_history_files(read_table(spark, args.data, "curated_files"), args.out)
+    files = scan_files(spark, args.data, "*.csv") if args.from_files else read_table(spark, args.data, "curated_files")
+    exchange.import_history_files(files, args.out)
 
 
 def _export_csv(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the lender's holdings as whole-history CSV files."""
-    exchange.export_history_files(read_table(spark, args.data, "market_data"), args.out)
+    """Write the five lender tables as whole-history CSV files."""
+    for feed in LENDER_FEEDS:
+        exchange.export_history_files(read_table(spark, args.data, feed.history), args.out, feed)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,41 +104,64 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _add_dates(command: argparse.ArgumentParser) -> None:
+    today = datetime.now(ZoneInfo(CAPTURE_ZONE)).date()
+    command.add_argument("--as-of", type=date.fromisoformat, default=today, help="report date; today by default")
+    command.add_argument("--inception", type=date.fromisoformat, required=True, help="date that growth starts from")
+
+
+def _add_zone(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--zone", default=CAPTURE_ZONE, help="time zone of the snapshot names")
+
+
+def _add_batch_size(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--files-per-batch", type=int, help="split a backlog into batches of this many files")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="foliotrail")
     parser.add_argument("--master", help="such as local[*]; leave out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
 
-    def command(name: str, run: Callable, needs_output: bool = True) -> argparse.ArgumentParser:
+    def add(name: str, run: Callable, needs_output: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.add_argument("--data", required=True, help="input folder")
         added.add_argument("--out", required=needs_output, help="output folder")
         added.set_defaults(run=run)
         return added
 
-    whole_run, capturing = command("weekday", _weekday), command("capture", _capture)
-    command("land", _land)
-    curating, reporting = command("curate", _curate), command("report", _report)
-    command("import-csv", _import_csv)
-    command("export-csv", _export_csv)
-    streaming, refreshing = command("stream", _stream), command("stream-report", _stream_report)
-    querying = command("query", _query, needs_output=False)
+    command = add("query", _query, needs_output=False)
+    command.add_argument("name", choices=catalog.queries(), metavar="name", help="see the list command")
 
-    today = datetime.now(ZoneInfo(CAPTURE_ZONE)).date()
-    for each in (whole_run, reporting, refreshing):
-        each.add_argument("--as-of", type=date.fromisoformat, default=today, help="report date; today by default")
-        each.add_argument("--inception", type=date.fromisoformat, required=True, help="date that growth starts from")
-    for each in (whole_run, capturing):
-        each.add_argument("--zone", default=CAPTURE_ZONE, help="time zone of the snapshot names")
-    for each in (streaming, refreshing):
-        each.add_argument("--files-per-batch", type=int, help="split a backlog into batches of this many files")
-    whole_run.add_argument("--rebuild", action="store_true", help="curate all dates again, changed or not")
-    curating.add_argument("--strict", action="store_true", help="write nothing if a snapshot is unreadable")
-    curating.add_argument("--from-archive", action="store_true", help="--data is the output of capture or land")
-    reporting.add_argument("--since", type=date.fromisoformat, help="rebuild every weekday from this date")
-    streaming.add_argument("name", choices=_STREAMS)
-    querying.add_argument("name", choices=catalog.queries(), metavar="name", help="see the list command")
+    command = add("weekday", _weekday)
+    command.add_argument("--rebuild", action="store_true", help="curate all dates again, changed or not")
+    _add_dates(command)
+    _add_zone(command)
+
+    _add_zone(add("capture", _capture))
+    add("land", _land)
+
+    command = add("curate", _curate)
+    command.add_argument("--from-archive", action="store_true", help="--data is the output of capture or land")
+    command.add_argument("--strict", action="store_true", help="write nothing if a snapshot is unreadable")
+
+    command = add("report", _report)
+    command.add_argument("--from-curated", action="store_true", help="--data is the output of curate")
+    command.add_argument("--since", type=date.fromisoformat, help="rebuild every weekday from this date")
+    _add_dates(command)
+
+    command = add("import-csv", _import_csv)
+    command.add_argument("--from-files", action="store_true", help="--data is a folder of the CSV files")
+    add("export-csv", _export_csv)
+
+    command = add("stream", _stream)
+    command.add_argument("name", choices=_STREAMS)
+    _add_batch_size(command)
+
+    command = add("stream-report", _stream_report)
+    _add_dates(command)
+    _add_batch_size(command)
     return parser
 
 

@@ -3,12 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from foliotrail import wording
 from foliotrail.functions.numbers import rounded_quotient
 
 
 def or_missing(value: Column) -> Column:
     """The value as text."""
-    return F.coalesce(value.cast("string"), F.lit("n/a"))
+    return F.coalesce(value.cast("string"), F.lit(wording.MISSING))
 
 
 def currency(amount: Column) -> Column:

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foliotrail.feeds import LENDER_FEEDS, MARKET_DATA, Feed
+from foliotrail.feeds import LENDER_FEEDS, MARKET_DATA, Feed, Field
 from foliotrail.jobs.parallel import run_together
 from foliotrail.operators import history_files
 from foliotrail.operators.curate import manifest
@@ -16,6 +16,7 @@ from foliotrail.sources.stored import StoredTable
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -40,19 +41,22 @@ def import_history_files(curated_files: DataFrame, output_dir: str) -> DataFrame
     return manifest({feed: table.read() for feed, table in tables.items()}, count_snapshots=False)
 
 
+def _exported_fields(feed: Feed) -> list[Field]:
+    return [Field("line_index", "", LONG), *feed.source_fields, Field("file_date", history_files.DATE_HEADER, DATE)]
+
+
 def export_history_files(lines: DataFrame, export_dir: str, feed: Feed = MARKET_DATA) -> None:
     """Replace the CSV files under ``<export_dir>/<table>/portfolio_id=<n>``.
 
     A large portfolio is written by many tasks, so its folder holds several files, each with the header
     and a consecutive range of the index.
     """
-    headers = ["", *(field.header for field in feed.source_fields), history_files.DATE_HEADER]
     order = ["portfolio_id", "line_index"]
     (
         history_files.indexed_lines(lines, feed)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .toDF("portfolio_id", *headers)
+        .toDF("portfolio_id", *(field.header for field in _exported_fields(feed)))
         .write.options(**_DIALECT, emptyValue="", partitionOverwriteMode="static")
         .partitionBy("portfolio_id")
         .csv(f"{export_dir}/{feed.table}", mode="overwrite")
@@ -60,8 +64,12 @@ def export_history_files(lines: DataFrame, export_dir: str, feed: Feed = MARKET_
 
 
 def read_export(spark: SparkSession, export_dir: str, feed: Feed = MARKET_DATA) -> DataFrame:
-    """The exported lines, with the index as ``line_index``. Empty text comes back as null."""
-    columns = {field.column: field.dtype for field in feed.source_fields}
-    schema = schema_of(line_index=LONG, **columns, file_date=DATE, portfolio_id=LONG)
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(f"{export_dir}/{feed.table}").select("portfolio_id", "line_index", *columns, "file_date")
+    """The exported lines, with the index as ``line_index``. Empty text comes back as null.
+
+    A file with another header or a malformed line is an error.
+    """
+    fields = _exported_fields(feed)
+    schema = schema_of(**{field.header: field.dtype for field in fields}, portfolio_id=LONG)
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    columns = [field.column for field in fields]
+    return reader.csv(f"{export_dir}/{feed.table}").toDF(*columns, "portfolio_id").select("portfolio_id", *columns)

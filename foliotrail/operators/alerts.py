@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foliotrail import wording
 from foliotrail.conventions import DAY, LENDER, PLATFORM, PORTFOLIO, POSITION, TOTAL
 from foliotrail.functions.display import currency, plain_number
 from foliotrail.operators.equity import SCOPE, scope_balances
@@ -17,14 +18,14 @@ from foliotrail.schemas import UNITS_SUM
 def rate_line(rate_change: Column) -> Column:
     """The report's line on a rate change; null if the change is 0 or unknown."""
     direction = F.when(rate_change > 0, "increased").otherwise("decreased")
-    line = F.format_string("Interest rate has %s by:  %s%%", direction, plain_number(F.abs(rate_change)))
+    line = F.format_string(wording.RATE_CHANGE, direction, plain_number(F.abs(rate_change)))
     return F.when(rate_change != 0, line)
 
 
 def loan_line(loan_change: Column) -> Column:
     """The report's line on a loan change; null if the change is 0 or unknown."""
     direction = F.when(loan_change > 0, "increased").otherwise("reduced")
-    line = F.format_string("Loan amount %s by:  %s", direction, currency(F.abs(loan_change)))
+    line = F.format_string(wording.LOAN_CHANGE, direction, currency(F.abs(loan_change)))
     return F.when(loan_change != 0, line)
 
 
@@ -36,7 +37,7 @@ def units_line(code: Column, units: Column, units_change: Column) -> Column:
         .when(units_change > 0, F.concat(F.lit("+"), plain_number(units_change)))
         .otherwise(plain_number(units_change))
     )
-    return F.format_string("Units %s today  %s:  %s (%s)", direction, code, plain_number(units), detail)
+    return F.format_string(wording.UNITS_CHANGE, direction, code, plain_number(units), detail)
 
 
 def rate_alerts(platform_history: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def platform_balances(values: DataFrame, loans: DataFrame, unfinanced: Sequence[
     columns = [loan.alias("loan_value"), (F.col("market_value") - loan).cast(MONEY_SUM).alias("equity")]
     if "interest_rate" in loans.columns:
         columns.append(if_financed("interest_rate").cast(RATE).alias("interest_rate"))
-    return values.join(loans, DAY).select(*PLATFORM_DAY, "market_value", *columns)
+    return values.join(loans, DAY).select(*values.columns, *columns)
 
 
 def platform_history(balances: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:

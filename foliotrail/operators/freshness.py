@@ -6,6 +6,7 @@ from datetime import date, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliotrail import wording
 from foliotrail.conventions import DAY, PORTFOLIO
 from foliotrail.feeds import ALL_FEEDS, REPORT_FEEDS, Feed
 from foliotrail.functions.dates import is_weekday, utc_instant, weekday_at, weekday_number
@@ -49,11 +50,8 @@ def freshness(statements: Statements, first: date, last: date) -> DataFrame:
     # Sorting puts a null first, where ``least`` would skip it.
     complete_through = F.get(F.sort_array(F.array(*_REQUIRED)), 0)
     up_to_date, today = complete_through.eqNullSafe(F.col("as_of")), F.col("as_of").cast("string")
-    message = F.when(up_to_date, F.format_string("Data up to date for today: %s", today)).otherwise(
-        F.format_string(
-            "ERROR - data out of date, most recent date: %s, todays date: %s", or_missing(complete_through), today
-        )
-    )
+    warning = F.format_string(wording.OUT_OF_DATE, or_missing(complete_through), today)
+    message = F.when(up_to_date, F.format_string(wording.UP_TO_DATE, today)).otherwise(warning)
     return in_force(running, PORTFOLIO, first, last).select(
         "portfolio_id",
         "as_of",

@@ -82,7 +82,7 @@ def report_tables(curated_files: DataFrame, raw_snapshots: DataFrame) -> dict[st
 
     A file's lines of one date stand for one snapshot. A second capture repeats the holdings there, so
     only the last line of each code counts. A report reads each table more than once, so the parsed text
-    is checkpointed.
+    is materialised.
     """
     records = materialise(file_records(curated_files, [MARKET_DATA, SUMMARY, LOAN_DETAILS]))
 

@@ -52,14 +52,18 @@ def ordered_lines(holdings: DataFrame) -> DataFrame:
     return numbered.select(*_LINE_COLUMNS, F.col("ordinal").alias("seq"))
 
 
-def positions(holdings: DataFrame, figures: Sequence[str] = FIGURES, keep: Column | None = None) -> DataFrame:
-    """One row per portfolio, platform, code and date: summed units and value, and the greatest price."""
-    has_code = F.col("code").isNotNull()
-    lines = open_lines(holdings, figures, has_code if keep is None else has_code & keep)
+def sum_by_code(lines: DataFrame, figures: Sequence[str] = FIGURES) -> DataFrame:
+    """Merge the lines of each platform, code and date: units and values add up, the greatest price stands."""
     merged = [(F.max if figure == "price" else F.sum)(figure).alias(figure) for figure in figures]
     return lines.groupBy(*POSITION, "file_date").agg(*merged)
 
 
+def positions(holdings: DataFrame, figures: Sequence[str] = FIGURES, keep: Column | None = None) -> DataFrame:
+    """One row per portfolio, platform, code and date, across accounts. Lines without a code are left out."""
+    has_code = F.col("code").isNotNull()
+    return sum_by_code(open_lines(holdings, figures, has_code if keep is None else has_code & keep), figures)
+
+
 def positions_since(
     holdings: DataFrame, first: date, figures: Sequence[str] = FIGURES, lookback: timedelta = timedelta(days=5)
 ) -> DataFrame:

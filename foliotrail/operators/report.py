@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foliotrail import wording
 from foliotrail.conventions import BROKER, LENDER, TOTAL
 from foliotrail.functions.display import collapse_blank_lines, currency, percent, percent_change
 from foliotrail.operators.alerts import loan_line, rate_line, units_alerts
@@ -14,10 +15,6 @@ from foliotrail.operators.statements import Statements
 from foliotrail.relational.joins import stack
 from foliotrail.relational.series import by_date, change, in_force, so_far
 
-SUBJECT = "Daily portfolio report"
-
-_HORIZONS = {1: "daily", 5: "5 bus day", 21: "21 bus day"}
-
 # The sections of a message from top to bottom; None is a blank line.
 _LAYOUT = ("status", None, LENDER, "growth", "rate", "loan", None, "units", None, BROKER, None, TOTAL)
 _MESSAGE = ["portfolio_id", "as_of"]
@@ -26,11 +23,11 @@ _MESSAGE = ["portfolio_id", "as_of"]
 def equity_block() -> Column:
     """Four lines of text from the ``scope``, ``equity`` and ``equity_diff_<lag>`` columns."""
     equity = F.col("equity")
-    lines = [F.format_string("%s Equity:  %s", "scope", currency(equity))]
-    for lag, horizon in _HORIZONS.items():
+    lines = [F.format_string(wording.EQUITY, "scope", currency(equity))]
+    for lag, horizon in wording.HORIZONS.items():
         diff = F.col(f"equity_diff_{lag}")
         relative = percent_change(diff, equity - diff)
-        lines.append(F.format_string(f"- {horizon} diff:  %s (%s)", currency(diff), relative))
+        lines.append(F.format_string(wording.EQUITY_CHANGE, F.lit(horizon), currency(diff), relative))
     return F.concat_ws("\n", *lines)
 
 
@@ -45,7 +42,7 @@ def _equity_sections(balances: DataFrame, first: date, last: date, inception: da
     series, equity = by_date(SCOPE), F.col("equity")
     history = scope_balances(balances).withColumns(
         {
-            **{f"equity_diff_{lag}": change("equity", series, lag) for lag in _HORIZONS},
+            **{f"equity_diff_{lag}": change("equity", series, lag) for lag in wording.HORIZONS},
             "rate_change": change("interest_rate", series),
             "loan_change": change("loan_value", series),
             "inception_equity": F.max(F.when(F.col("file_date") == inception, equity)).over(so_far(SCOPE)),
@@ -53,7 +50,7 @@ def _equity_sections(balances: DataFrame, first: date, last: date, inception: da
     )
     todays_equity = F.when(F.col("file_date") == F.col("as_of"), equity)
     growth = annualised_percent(F.col("inception_equity"), todays_equity, F.datediff("as_of", F.lit(inception)))
-    growth_line = F.format_string(f"Annualised equity growth since inception {inception}:  %s", percent(growth))
+    growth_line = F.format_string(wording.GROWTH, F.lit(inception.isoformat()), percent(growth))
     is_lender, is_total = F.col("scope") == LENDER, F.col("scope") == TOTAL
     sections = _sections(
         (F.col("scope"), equity_block()),
@@ -65,7 +62,7 @@ def _equity_sections(balances: DataFrame, first: date, last: date, inception: da
 
 
 def daily_reports(
-    statements: Statements, first: date, last: date, inception: date, subject: str = SUBJECT
+    statements: Statements, first: date, last: date, inception: date, subject: str = wording.SUBJECT
 ) -> DataFrame:
     """One message per portfolio and day ``as_of`` from ``first`` to ``last``, stale or not.
 

@@ -5,64 +5,70 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliotrail.conventions import PLATFORM, PLATFORM_DAY, POSITION
-from foliotrail.functions.numbers import or_zero, ratio, rounded_quotient
+from foliotrail.conventions import DAY, PLATFORM, PLATFORM_DAY, POSITION
+from foliotrail.functions.numbers import or_zero, ratio, rounded_quotient, total
+from foliotrail.operators.equity import platform_balances
+from foliotrail.operators.holdings import open_lines, sum_by_code
 from foliotrail.relational.series import by_date, change, so_far
 from foliotrail.schemas import MONEY_SUM
-from foliotrail.sources.scratch import materialise
 
 # The growth factors searched, and enough halvings to narrow that range to about 1e-11.
 _GROWTH_RANGE = (0.01, 100.0)
 _HALVINGS = 40
 
 
-def _price_effects(positions: DataFrame, steps: DataFrame) -> DataFrame:
-    """What the holdings of each step's earlier day gained by being revalued at the later day's prices."""
-    valued = positions.where(F.col("market_value").isNotNull() & (F.col("units") != 0))
-    earlier = F.lag(F.struct("file_date", "units", "market_value")).over(by_date(POSITION))
-    revalued = rounded_quotient(F.col("earlier.units") * F.col("market_value"), F.col("units"))
+def _price_effect() -> Column:
+    """What the ``earlier`` holding gained by being revalued at this day's price, if both are valued."""
+    units, value, earlier = F.col("units"), F.col("market_value"), F.col("earlier")
     # Most holdings are not traded, and then need no division.
-    revalued = F.when(F.col("earlier.units") == F.col("units"), F.col("market_value")).otherwise(revalued)
+    revalued = F.when(earlier["units"] == units, value).otherwise(rounded_quotient(earlier["units"] * value, units))
+    comparable = F.col("code").isNotNull() & (units != 0) & (earlier["units"] != 0)
+    return F.when(comparable, revalued - earlier["market_value"])
+
+
+def _repriced_values(holdings: DataFrame, loans: DataFrame) -> DataFrame:
+    """Platform values, each with the price ``effect`` on the holdings that were last seen most recently.
+
+    Those are the holdings carried over from the platform's previous day, if any were.
+    """
+    figures = ["units", "market_value"]
+    earlier = F.lag(F.struct("file_date", *figures)).over(by_date(POSITION))
     return (
-        valued.join(steps.select(*PLATFORM_DAY, "previous_date"), PLATFORM_DAY)
+        sum_by_code(open_lines(holdings, figures), figures)
+        .join(loans, DAY, "left_semi")
         .withColumn("earlier", earlier)
-        .where(F.col("earlier.file_date") == F.col("previous_date"))
+        .groupBy(*PLATFORM_DAY, F.col("earlier.file_date").alias("since"))
+        .agg(total("market_value").alias("market_value"), total(_price_effect()).alias("effect"))
         .groupBy(*PLATFORM_DAY)
-        .agg(F.sum(revalued - F.col("earlier.market_value")).alias("price_effect"))
+        .agg(total("market_value").alias("market_value"), F.max(F.struct("since", "effect")).alias("repriced"))
     )
 
 
-def equity_attribution(balances: DataFrame, positions: DataFrame) -> DataFrame:
+def equity_attribution(holdings: DataFrame, loans: DataFrame) -> DataFrame:
     """Split each step in a platform's equity into price, trade and loan effects that add up exactly.
 
     Rows also carry the step's ``opening_value`` and ``closing_value``, on which the returns are based.
     """
     series = by_date(PLATFORM)
-    steps = materialise(
-        balances.select(
-            *PLATFORM_DAY,
-            F.lag("file_date").over(series).alias("previous_date"),
-            F.lag("market_value").over(series).alias("opening_value"),
-            F.col("market_value").alias("closing_value"),
-            (-change("loan_value", series)).cast(MONEY_SUM).alias("loan_effect"),
-            change("equity", series).cast(MONEY_SUM).alias("equity_change"),
-        )
+    steps = platform_balances(_repriced_values(holdings, loans), loans).withColumns(
+        {
+            "previous_date": F.lag("file_date").over(series),
+            "opening_value": F.lag("market_value").over(series),
+            "loan_effect": (-change("loan_value", series)).cast(MONEY_SUM),
+            "equity_change": change("equity", series).cast(MONEY_SUM),
+        }
     )
-    price_effect = or_zero("price_effect")
-    trade_effect = (F.col("closing_value") - F.col("opening_value") - price_effect).cast(MONEY_SUM)
-    return (
-        steps.where(F.col("previous_date").isNotNull())
-        .join(_price_effects(positions, steps), PLATFORM_DAY, "left")
-        .select(
-            *PLATFORM_DAY,
-            "previous_date",
-            price_effect.alias("price_effect"),
-            trade_effect.alias("trade_effect"),
-            "loan_effect",
-            "equity_change",
-            "opening_value",
-            "closing_value",
-        )
+    price_effect = or_zero(F.when(F.col("repriced.since") == F.col("previous_date"), F.col("repriced.effect")))
+    trade_effect = (F.col("market_value") - F.col("opening_value") - price_effect).cast(MONEY_SUM)
+    return steps.where(F.col("previous_date").isNotNull()).select(
+        *PLATFORM_DAY,
+        "previous_date",
+        price_effect.alias("price_effect"),
+        trade_effect.alias("trade_effect"),
+        "loan_effect",
+        "equity_change",
+        "opening_value",
+        F.col("market_value").alias("closing_value"),
     )
 
 

@@ -16,6 +16,9 @@ from foliotrail.sources.scratch import materialise
 
 TRADING_DAYS = 252
 
+# About ten years of 1,200 securities, or some 200 MB as a hash table.
+_MAX_BROADCAST_RETURNS = 3_000_000
+
 
 def equity_drawdown(totals: DataFrame) -> DataFrame:
     """Each portfolio's deepest fall from an earlier peak (the first, if tied) and when it recovered."""
@@ -84,26 +87,22 @@ def value_at_risk(positions: DataFrame, prices: DataFrame, one_in: int = 20) ->
     """Replay every past day's price returns on one day's positions, and report the tail of the losses.
 
     The tail is the worst one in ``one_in`` scenarios. A portfolio has one loss per scenario date, so the
-    calendar bounds the list that is sorted.
+    calendar bounds the list that is sorted. Positions are gathered by portfolio first: while the returns
+    are few enough to broadcast, a position's many scenarios are then summed without crossing a shuffle.
     """
     returns = materialise(prices.select("code", "file_date", "price_return").dropna())
-    scenarios = returns.select("file_date").distinct().count()
+    size, scenarios = returns.agg(F.count("*"), F.count_distinct("file_date")).first()
     tail = math.ceil(scenarios / one_in)
-    held = materialise(positions.select("portfolio_id", "code", "market_value").dropna())
-    losses = (
-        held.join(returns, "code")
-        .groupBy(*DAY)
-        .agg((-F.sum(F.col("market_value") * F.col("price_return"))).alias("loss"))
-        .groupBy("portfolio_id")
-        .agg(F.collect_list("loss").alias("losses"))
-    )
-    priced = F.coalesce("losses", F.array())
-    unpriced = F.array_repeat(F.lit(0.0), scenarios - F.size(priced))
+    held = positions.select("portfolio_id", "code", F.col("market_value").alias("value")).dropna()
+    unpriced = F.array_repeat(F.lit(0.0), scenarios - F.size("losses"))
     return (
-        held.groupBy("portfolio_id")
-        .agg(total("market_value").alias("market_value"))
-        .join(losses, "portfolio_id", "left")
-        .withColumn("worst", F.slice(F.sort_array(F.concat(priced, unpriced), asc=False), 1, tail))
+        held.withColumn("market_value", F.sum("value").over(Window.partitionBy(*PORTFOLIO)).cast(MONEY_SUM))
+        .join(F.broadcast(returns) if size <= _MAX_BROADCAST_RETURNS else returns, "code", "left")
+        .groupBy(*DAY, "market_value")
+        .agg((-F.sum(F.col("value") * F.col("price_return"))).alias("loss"))
+        .groupBy("portfolio_id", "market_value")
+        .agg(F.collect_list("loss").alias("losses"))
+        .withColumn("worst", F.slice(F.sort_array(F.concat("losses", unpriced), asc=False), 1, tail))
         .select(
             "portfolio_id",
             "market_value",

@@ -13,7 +13,7 @@ from foliotrail.plans import AS_OF
 
 def _attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     statements = Statements.read(spark, data_dir)
-    return returns.equity_attribution(statements.balances(), statements.positions("units", "market_value"))
+    return returns.equity_attribution(statements.holdings(), statements.loans())
 
 
 def _daily_moves(spark: SparkSession, data_dir: str) -> DataFrame:

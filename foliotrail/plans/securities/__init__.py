@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foliotrail.operators import peers, securities
+from foliotrail.operators import accounts, baskets, securities
 from foliotrail.operators.statements import Statements
 from foliotrail.sources.tables import read_table
 
@@ -24,14 +24,14 @@ def approx_holder_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coheld_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The securities that are held together, and how much more often than by chance."""
-    return peers.coheld_pairs(peers.held_codes(Statements.read(spark, data_dir).holdings()))
+    return baskets.coheld_pairs(baskets.held_codes(Statements.read(spark, data_dir).holdings()))
 
 
 def similar_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each portfolio, a peer that holds nearly the same securities."""
-    return peers.similar_portfolios(peers.held_codes(Statements.read(spark, data_dir).holdings()))
+    return baskets.similar_portfolios(baskets.held_codes(Statements.read(spark, data_dir).holdings()))
 
 
 def linked_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of portfolios that share broker accounts, and so count the same holdings."""
-    return peers.linked_portfolios(read_table(spark, data_dir, "broker_holdings"))
+    return accounts.linked_portfolios(read_table(spark, data_dir, "broker_holdings"))

@@ -15,7 +15,7 @@ def with_ordinal(
     """Add ``ordinal``, the row's number from 1 within its group, and the ``group_size``.
 
     A range partition cuts a large group into slices. Each slice is numbered on its own and shifted by
-    the sizes of the slices before it. The slices are checkpointed, as Spark samples their bounds and a
+    the sizes of the slices before it. The slices are written out, as Spark samples their bounds and a
     second evaluation could cut them elsewhere. ``slices`` defaults to the session's shuffle partitions.
     """
     sort = [*keys, *order]

@@ -25,6 +25,9 @@ class FileSystem:
     def remove(self, path: str) -> None:
         self._system.delete(self._path(path), True)
 
+    def remove_at_exit(self, path: str) -> None:
+        self._system.deleteOnExit(self._path(path))
+
 
 def require_path(spark: SparkSession, path: str) -> None:
     """Refuse a mistyped input, where it would otherwise be read as having no rows."""

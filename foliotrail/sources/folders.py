@@ -1,35 +1,42 @@
-"""Read snapshots that are stored one to a file."""
+"""Read statements that are stored one to a file.
+
+Files lie in ``<folder>/portfolio_id=<n>/``. A one-portfolio installation keeps them directly in the
+folder, and they then belong to ``sole_portfolio``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliotrail.functions.dates import date_from_name
-from foliotrail.schemas import DATE, LONG, TEXT, schema_of
+from foliotrail.schemas import INPUT_SCHEMAS, LONG, TEXT
 from foliotrail.sources.filesystem import FileSystem
 from foliotrail.sources.stored import no_rows
 
-SCANNED_SCHEMA = schema_of(portfolio_id=LONG, feed=TEXT, snapshot_name=TEXT, file_date=DATE, payload=TEXT)
-
 _DATED_NAME = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]*"
 
 
-def scan_feed_folder(spark: SparkSession, root: str, feed: str, sole_portfolio: int = 0) -> DataFrame:
-    """One row, with the whole text, per file ``<root>/<feed>/portfolio_id=<n>/<dated name>``.
-
-    A one-portfolio archive keeps its files directly in the feed's folder; they belong to
-    ``sole_portfolio``. Files whose name does not start with a date are skipped.
-    """
-    folder = f"{root}/{feed}"
+def scan_files(spark: SparkSession, folder: str, pattern: str, sole_portfolio: int = 0) -> DataFrame:
+    """``portfolio_id``, ``file_name`` and whole ``payload`` of each file whose name matches the glob."""
     if not FileSystem(spark, folder).exists(folder):
-        return no_rows(spark, SCANNED_SCHEMA)
+        return no_rows(spark, INPUT_SCHEMAS["curated_files"])
     # Read as binary, so that a name's ending never selects a decompressor.
-    files = spark.read.format("binaryFile").option("pathGlobFilter", _DATED_NAME).load(folder)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     portfolio = F.col("portfolio_id") if "portfolio_id" in files.columns else F.lit(sole_portfolio)
-    name = F.substring_index("path", "/", -1)
     return files.select(
         portfolio.cast(LONG).alias("portfolio_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.make_valid_utf8(F.col("content").cast(TEXT)).alias("payload"),
+    )
+
+
+def scan_feed_folder(spark: SparkSession, root: str, feed: str, sole_portfolio: int = 0) -> DataFrame:
+    """The snapshots in ``<root>/<feed>``. Files whose name does not start with a date are skipped."""
+    name = F.col("file_name")
+    snapshots = scan_files(spark, f"{root}/{feed}", _DATED_NAME, sole_portfolio).select(
+        "portfolio_id",
         F.lit(feed).alias("feed"),
         name.alias("snapshot_name"),
         date_from_name(name).alias("file_date"),
-        F.make_valid_utf8(F.col("content").cast(TEXT)).alias("payload"),
-    ).where(F.col("file_date").isNotNull())
+        "payload",
+    )
+    return snapshots.where(F.col("file_date").isNotNull())

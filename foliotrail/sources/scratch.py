@@ -6,17 +6,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foliotrail.sources.filesystem import FileSystem
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="foliotrail-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="foliotrail-"))
+    return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -25,6 +25,13 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now into a reliable checkpoint, for a result that is read more than once."""
-    _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` now, for a result that is read more than once. It lasts until the application ends.
+
+    A written table is used rather than a checkpoint, because the optimiser then knows its true size. A
+    checkpoint keeps the estimate of the plan that made it, so even a few keys would not be broadcast.
+    """
+    spark = rows.sparkSession
+    folder = work_folder(spark, "intermediate")
+    rows.write.parquet(folder)
+    FileSystem(spark, folder).remove_at_exit(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

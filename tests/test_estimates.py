@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from foliotrail.conventions import PLATFORM
-from foliotrail.operators import models, peers
+from foliotrail.operators import baskets, models
 from foliotrail.operators.amortisation import payoff_schedule
 from foliotrail.operators.ledger import transaction_ledger
 from foliotrail.operators.securities import approx_holder_counts
@@ -134,7 +134,7 @@ def test_coheld_pairs_beside_nominees_equal_counting_every_pair(spark, min_holde
     sizes = [40, 40, 25, *random.choices(range(1, 7), k=40)]
     sets = {key: random.sample(codes, size) for key, size in enumerate(sizes)}
     counts = Counter(pair for held in sets.values() for pair in combinations(sorted(held), 2))
-    pairs = peers.coheld_pairs(held_frame(spark, sets), min_holders, tile_codes=4)
+    pairs = baskets.coheld_pairs(held_frame(spark, sets), min_holders, tile_codes=4)
     expected = [(*pair, count) for pair, count in counts.items() if count >= min_holders]
     assert_same(rows(pairs, "code_a", "code_b", "holders_both"), expected)
 
@@ -164,7 +164,7 @@ def test_peers_among_twins_and_crowded_popular_securities(spark):
     popularity = [1 / (rank + 1) for rank in range(60)]
     sets = {key: set(random.choices(codes, popularity, k=random.randint(4, 14))) for key in range(800)}
     sets |= {key: set(codes[:5]) for key in range(800, 1200)}
-    check_peers(peers.similar_portfolios(held_frame(spark, sets)), sets)
+    check_peers(baskets.similar_portfolios(held_frame(spark, sets)), sets)
 
 
 def test_segments_are_tight_and_settled(result, large_sample):

@@ -1,8 +1,10 @@
 """What the batch jobs store, and how they behave when run again. Broken input is made up for the tests."""
 
 import csv
+import io
 from datetime import UTC, date, datetime
 from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -193,6 +195,16 @@ def test_an_export_replaces_the_last_and_has_the_old_header(spark, tmp_path):
         assert list(csv.reader(text)) == [["0", "AAA", ' "A",\r\nB ', "3.0000", "", "", "", "", "2022-09-12"]]
 
 
+def test_any_text_survives_an_export(spark, tmp_path):
+    awkward = 'a ,"\\\r\n\t#\0\N{BYTE ORDER MARK}'
+    texts = ["".join(parts) for size in (1, 2, 3) for parts in product(awkward, repeat=size)]
+    lines = [line(MONDAY, row_no=row_no, code=text) for row_no, text in enumerate(texts)]
+    exchange.export_history_files(frame(spark, "market_data", lines), str(tmp_path))
+    assert rows(exchange.read_export(spark, str(tmp_path)).select("line_index", "code")) == list(enumerate(texts))
+    files = [io.StringIO(file.read_bytes().decode(), newline="") for file in tmp_path.glob("marketdata/*/*.csv")]
+    assert rows((int(row[""]), row["Code"]) for file in files for row in csv.DictReader(file)) == list(enumerate(texts))
+
+
 def test_late_lines_split_and_correct_holding_periods(spark, tmp_path):
     early = [line(day, code="AAA", units=10) for day in (MONDAY, WEDNESDAY)] + [line(THURSDAY, code="BBB", units=1)]
     late = [line(TUESDAY, code="AAA", units=4), line(THURSDAY, clock="23-00-PM", code="AAA", units=10)]

@@ -5,14 +5,13 @@ from decimal import Decimal
 
 import pytest
 
-from foliotrail import feeds
+from foliotrail import cli, feeds
+from foliotrail.jobs.curate import read_curated
 from foliotrail.jobs.report import weekdays
 from foliotrail.operators import equity, holdings
-from foliotrail.operators.curate import curate_feed
 from foliotrail.operators.report import daily_reports
 from foliotrail.operators.statements import Statements
-from foliotrail.sources.scratch import materialise
-from tests.support.builders import frame, html_table, line, loan, name_on, snapshot, statements
+from tests.support.builders import html_table, line, loan, name_on, statements
 from tests.support.compare import rows
 
 INCEPTION, AS_OF = date(2022, 9, 12), date(2022, 10, 11)
@@ -47,9 +46,9 @@ def body(book: Statements, as_of: date) -> str:
 
 
 @pytest.fixture(scope="module")
-def month_of_files(spark) -> Statements:
-    """Twenty-two weekdays of raw files; on the last, units, loan and rate all change."""
-    archive = []
+def curated_month(spark, tmp_path_factory) -> str:
+    """Twenty-two weekdays of one portfolio's files, landed and curated. On the last, units, loan and rate change."""
+    root = tmp_path_factory.mktemp("month")
     for index, day in enumerate(weekdays(INCEPTION, AS_OF)):
         units, owed, rate = (110, "$5,500.00", "6.00%") if day == AS_OF else (100, "$6,000.00", "5.75%")
         value, price = f"${units * (100 + index):,}.00", 40 - index / 2
@@ -59,23 +58,28 @@ def month_of_files(spark) -> Statements:
             feeds.LOAN_DETAILS: html_table(["Interest Rate"], [rate]),
             feeds.BROKER_HOLDINGS: f"Code,Last,CHESS holdings,Value AUD\nBBB,{price},50,{50 * price}\nZZZ,1,0,0\n",
         }
-        archive += [snapshot(feed.name, name_on(day), payload) for feed, payload in payloads.items()]
-    raw = frame(spark, "raw_snapshots", archive)
-    return Statements.of({feed.history: materialise(curate_feed(raw, feed)) for feed in feeds.REPORT_FEEDS})
+        for feed, payload in payloads.items():
+            (root / feed.name).mkdir(exist_ok=True)
+            (root / feed.name / name_on(day)).write_text(payload)
+    cli.main(["land", "--data", str(root), "--out", f"{root}/archive"])
+    cli.main(["curate", "--strict", "--from-archive", "--data", f"{root}/archive", "--out", f"{root}/curated"])
+    return f"{root}/curated"
 
 
-def test_from_raw_files_to_the_message(month_of_files):
-    assert body(month_of_files, AS_OF) == FULL_MESSAGE
+def test_from_raw_files_to_the_outbox(spark, curated_month, tmp_path):
+    dates = ["--as-of", str(AS_OF), "--inception", str(INCEPTION)]
+    cli.main(["report", "--from-curated", "--data", curated_month, "--out", str(tmp_path), *dates])
+    assert rows(spark.read.parquet(str(tmp_path)), "as_of", "body") == [(AS_OF, FULL_MESSAGE)]
 
 
-def test_a_stale_portfolio_still_gets_its_message(month_of_files):
+def test_a_stale_portfolio_still_gets_its_message(spark, curated_month):
     stale = "ERROR - data out of date, most recent date: 2022-10-11, todays date: 2022-10-12"
     expected = (
         FULL_MESSAGE.replace("Data up to date for today: 2022-10-11", stale)
         .replace("1198.84%", "n/a")
         .replace("Units added today  AAA:  110 (+10)\n\n", "")
     )
-    assert body(month_of_files, AS_OF + timedelta(1)) == expected
+    assert body(read_curated(spark, curated_month), AS_OF + timedelta(1)) == expected
 
 
 def test_short_history_on_one_platform_with_everything_going_the_other_way(spark):
