@@ -1,3 +1,6 @@
+"""Run the command line."""
+
 from foliotrail.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

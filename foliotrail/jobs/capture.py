@@ -53,14 +53,14 @@ def _list_failures(runs: DataFrame, path: str) -> None:
     StoredTable(runs.sparkSession, path, runs.schema, ()).overwrite(runs)
 
 
-def _sort_lender_runs(lender_pages: DataFrame, archive_dir: str, zone: str) -> DataFrame:
+def _triage_lender_runs(lender_pages: DataFrame, archive_dir: str, zone: str) -> DataFrame:
     """List the incomplete runs, and return the snapshots of the others."""
     runs = materialise(capture.lender_runs(capture.page_fragments(lender_pages, zone)))
     _list_failures(capture.incomplete_lender_runs(runs), f"{archive_dir}/incomplete_lender_runs")
     return capture.lender_snapshots(runs)
 
 
-def _sort_broker_runs(broker_downloads: DataFrame, archive_dir: str, zone: str) -> DataFrame:
+def _triage_broker_runs(broker_downloads: DataFrame, archive_dir: str, zone: str) -> DataFrame:
     """List the failed runs, and return the snapshots of the others."""
     runs = materialise(capture.broker_runs(broker_downloads, zone))
     _list_failures(capture.failed_broker_runs(runs), f"{archive_dir}/failed_broker_runs")
@@ -72,7 +72,7 @@ def capture_lender_pages(lender_pages: DataFrame, archive_dir: str, zone: str =
 
     The other runs are listed, with what they lack, in ``<archive_dir>/incomplete_lender_runs``.
     """
-    store_snapshots(_sort_lender_runs(lender_pages, archive_dir, zone), archive_dir)
+    store_snapshots(_triage_lender_runs(lender_pages, archive_dir, zone), archive_dir)
 
 
 def capture_broker_downloads(broker_downloads: DataFrame, archive_dir: str, zone: str = CAPTURE_ZONE) -> None:
@@ -80,7 +80,7 @@ def capture_broker_downloads(broker_downloads: DataFrame, archive_dir: str, zone
 
     The runs without a usable file are listed, with the reason, in ``<archive_dir>/failed_broker_runs``.
     """
-    store_snapshots(_sort_broker_runs(broker_downloads, archive_dir, zone), archive_dir)
+    store_snapshots(_triage_broker_runs(broker_downloads, archive_dir, zone), archive_dir)
 
 
 def capture_all(
@@ -91,13 +91,17 @@ def capture_all(
     zone: str = CAPTURE_ZONE,
 ) -> None:
     """Both captures and a table of existing snapshots in one write. Under one name, a capture wins."""
-    captures = stack(
-        [_sort_lender_runs(lender_pages, archive_dir, zone), _sort_broker_runs(broker_downloads, archive_dir, zone)]
+    spark = raw_snapshots.sparkSession
+    lender, broker = run_together(
+        spark,
+        lambda: _triage_lender_runs(lender_pages, archive_dir, zone),
+        lambda: _triage_broker_runs(broker_downloads, archive_dir, zone),
     )
+    captures = stack([lender, broker])
     existing = raw_snapshots.select(*ARCHIVE_KEY, "payload").dropDuplicates(ARCHIVE_KEY)
     store_snapshots(stack([captures, listed(existing).join(captures, ARCHIVE_KEY, "left_anti")]), archive_dir)
     strays = with_status(existing).where(F.col("status") != "listed")
-    stray_snapshots(strays.sparkSession, archive_dir).append_new(strays, ARCHIVE_KEY)
+    stray_snapshots(spark, archive_dir).append_new(strays, ARCHIVE_KEY)
 
 
 def land_feed_folder(spark: SparkSession, root: str, feed: str, archive_dir: str) -> DataFrame:

@@ -35,14 +35,19 @@ def quarantine_table(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/quarantine", _QUARANTINE_SCHEMA, ("reason",))
 
 
+def _read_tables(spark: SparkSession, output_dir: str, feeds: Sequence[Feed]) -> dict[Feed, DataFrame]:
+    """Opening a table lists its files, which is worth doing for all of them at once."""
+    return dict(zip(feeds, run_together(spark, *(curated_table(spark, output_dir, feed).read for feed in feeds))))
+
+
 def read_curated(spark: SparkSession, output_dir: str, feeds: Sequence[Feed] = REPORT_FEEDS) -> Statements:
     """The curated tables as they are stored now, under the names of the typed input tables."""
-    return Statements.of({feed.history: curated_table(spark, output_dir, feed).read() for feed in feeds})
+    return Statements.of({feed.history: rows for feed, rows in _read_tables(spark, output_dir, feeds).items()})
 
 
 def read_manifest(spark: SparkSession, output_dir: str, feeds: Sequence[Feed] = LENDER_FEEDS) -> DataFrame:
     """Counts and control totals of the curated tables as they are stored."""
-    return curate.manifest({feed: curated_table(spark, output_dir, feed).read() for feed in feeds})
+    return curate.manifest(_read_tables(spark, output_dir, feeds))
 
 
 def _refuse_unreadable(inspected: DataFrame) -> None:
@@ -113,7 +118,6 @@ def merge_snapshots(snapshots: DataFrame, output_dir: str, feed: Feed) -> DataFr
     name. Only the dates of the snapshots are read, and only those with a correction are rewritten.
     """
     table = mergeable_table(snapshots.sparkSession, output_dir, feed)
-    table.recover()
     incoming = materialise(curate.curate_feed(snapshots, feed))
     # A snapshot that an earlier merge inserted stays "inserted", so merging it again changes nothing.
     known = table.read_matching(incoming, SNAPSHOT).where(F.col("origin") != "inserted")

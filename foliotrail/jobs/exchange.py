@@ -38,7 +38,8 @@ def import_history_files(curated_files: DataFrame, output_dir: str) -> DataFrame
     rejected = history_files.rejected_records(records)
     quarantine = StoredTable(spark, f"{output_dir}/rejected_lines", rejected.schema, ())
     run_together(spark, *writes, partial(quarantine.overwrite, rejected))
-    return manifest({feed: table.read() for feed, table in tables.items()}, count_snapshots=False)
+    written = run_together(spark, *(table.read for table in tables.values()))
+    return manifest(dict(zip(tables, written)), count_snapshots=False)
 
 
 def _exported_fields(feed: Feed) -> list[Field]:

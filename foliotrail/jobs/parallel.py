@@ -1,15 +1,17 @@
-"""Submit independent writes side by side."""
+"""Submit independent steps side by side."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
 
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Run ``steps`` as concurrent Spark jobs, wait for all of them, and raise the first failure."""
+
+def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run ``steps`` as concurrent Spark jobs. When all have ended, return their results or raise a failure."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for step in running:
-        step.result()
+    return [step.result() for step in running]

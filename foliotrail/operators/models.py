@@ -23,6 +23,11 @@ def _clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def _kmeans(**parameters) -> KMeans:
+    """The row solver, because the block solver fails when there are fewer distinct points than clusters."""
+    return KMeans(solver="row", **parameters)
+
+
 def segment_features(totals: DataFrame, concentration: DataFrame) -> DataFrame:
     """Size, gearing and concentration on each portfolio's latest day that has all three."""
     value = F.col("market_value")
@@ -41,7 +46,7 @@ def portfolio_segments(features: DataFrame, segments: int = 5, seed: int = 7) ->
     if not scaled:
         return features.withColumn("segment", F.lit(0))
     points = features.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=60, tol=1e-3, predictionCol="segment").fit(points)
+    model = _kmeans(k=segments, seed=seed, maxIter=60, tol=1e-3, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 
 
@@ -98,7 +103,7 @@ def _themes(phrases: DataFrame, clusters: int, vocabulary: int, seed: int) -> Da
     terms = phrases.withColumn("terms", F.flatten(emphasis))
     counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=vocabulary).fit(terms)
     points = Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(terms))
-    model = KMeans(k=clusters, seed=seed, maxIter=15, tol=1e-2, initSteps=4, weightCol="postings").fit(points)
+    model = _kmeans(k=clusters, seed=seed, maxIter=15, tol=1e-2, initSteps=4, weightCol="postings").fit(points)
     words = counter.vocabulary
     heaviest = F.lit([words[centre.argmax()] for centre in model.clusterCenters()])
     themed = model.transform(points).select("words", "postings", F.get(heaviest, "prediction").alias("theme"))

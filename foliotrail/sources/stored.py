@@ -51,13 +51,14 @@ class StoredTable:
         return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` belong in."""
+        """For the table's writer: the stored rows of the partitions that ``rows`` belong in."""
         if not self._exists():
             return self.read()
+        self.recover()
         return self.read().where(self._within(self._partitions_of(rows)))
 
     def read_matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored rows that share partition and ``key`` with one of ``rows``."""
+        """For the table's writer: the stored rows that share partition and ``key`` with one of ``rows``."""
         match = self._match_columns(key)
         return lookup(self.read_near(rows), rows.select(match).distinct(), match, "left_semi")
 
@@ -102,7 +103,7 @@ class StoredTable:
     def recover(self) -> None:
         """Finish a rewrite that was stopped while its partitions were being swapped in.
 
-        A job that computes its next rows from this table calls this before it reads.
+        A writer that computes its next rows from a plain :meth:`read` calls this first.
         """
         for staged in self._files.children(f"{self.path}/_staged"):
             if self._files.exists(f"{staged}/_READY") and not self._files.exists(f"{staged}/_PUBLISHED"):

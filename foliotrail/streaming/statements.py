@@ -64,7 +64,6 @@ def track_current_holdings(broker_holdings: DataFrame, root: str, buckets: int =
     current = StoredTable(spark, f"{root}/current_holdings", _HOLDINGS_SCHEMA, ("bucket",))
 
     def apply_batch(batch: DataFrame) -> None:
-        lines.recover()
         known = stack([lines.read_matching(batch, PORTFOLIO), batch])
         newest = materialise(by_bucket(holdings.newest_snapshot_lines(known)))
         run_together(
@@ -148,7 +147,6 @@ def track_transaction_ledger(loan_transactions: DataFrame, root: str) -> DataFra
     postings = StoredTable(spark, f"{root}/ledger", _LEDGER_SCHEMA, ("posted_month",))
 
     def apply_batch(batch: DataFrame) -> None:
-        postings.recover()
         arrived = materialise(distinct_lines(batch, ledger.POSTING_VALUES))
         known = stack([lines.read_matching(arrived, SNAPSHOT), arrived])
         sighted = materialise(by_month(ledger.transaction_ledger(known)))

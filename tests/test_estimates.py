@@ -17,7 +17,7 @@ from foliotrail.operators import baskets, models
 from foliotrail.operators.amortisation import payoff_schedule
 from foliotrail.operators.ledger import transaction_ledger
 from foliotrail.operators.securities import approx_holder_counts
-from foliotrail.plans.models import SCORE_FROM
+from foliotrail.plans.models import SCORE_FROM, transaction_categories
 from foliotrail.plans.performance import money_weighted_return
 from tests.support.builders import frame, line, loan, statements
 from tests.support.compare import assert_same, database, rows, stated
@@ -185,6 +185,15 @@ def test_segments_are_tight_and_settled(result, large_sample):
     assert distances[np.arange(len(labels)), labels].sum() <= 0.55 * (points**2).sum()
 
 
+@pytest.mark.parametrize("sizes", [[], [3.0], [3.0, 3.0, 5.0, 5.0]])
+def test_fewer_kinds_of_portfolio_than_segments(spark, sizes):
+    schema = "portfolio_id long, log_value double, gearing double, top_weight double"
+    features = spark.createDataFrame([(key, size, 0.0, 1 / size) for key, size in enumerate(sizes)], schema)
+    segmented = rows(models.portfolio_segments(features), "segment", "log_value")
+    assert len(segmented) == len(sizes)
+    assert len(set(segmented)) == len(dict(segmented)) == len(set(sizes))
+
+
 def test_shortfall_risk_ranks_later_dates_well(result, large_sample):
     expected = []
     for key, days in grouped((row[0], row[1:]) for row in rows(stated(large_sample, "loan_cover"))).items():
@@ -233,3 +242,12 @@ def test_posting_categories_recover_kinds_that_the_model_is_never_told(spark):
     assert len(labelled) == len(lines)
     assert ", ".join(usual.values()) == "interest, repayment ref, bought, sold, dividend, account fee, uncategorised"
     assert np.mean([category == usual[kind] for kind, category in labelled]) >= 0.98
+
+
+def test_fewer_wordings_than_clusters(spark, odd_dir):
+    assert set(rows(transaction_categories(spark, odd_dir), "details", "category")) == {
+        ("Interest for the month", "interest month"),
+        ("Repayment 7", "repayment"),
+        ("?", "uncategorised"),
+        (None, "uncategorised"),
+    }

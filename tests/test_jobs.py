@@ -14,6 +14,7 @@ from foliotrail.jobs import capture, curate, exchange, weekday
 from foliotrail.jobs.periods import merge_holding_periods
 from foliotrail.jobs.report import outbox, publish_reports
 from foliotrail.operators.statements import Statements
+from foliotrail.sources.stored import StoredTable
 from foliotrail.sources.tables import SchemaMismatch, read_table
 from tests.support.builders import frame, html_table, line, loan, name_on, snapshot, statements, write_tables
 from tests.support.compare import rows
@@ -22,6 +23,10 @@ MONDAY, TUESDAY, WEDNESDAY, THURSDAY = (date(2022, 9, day) for day in range(12,
 MARKET = feeds.MARKET_DATA
 
 
+def stop(*_):
+    raise InterruptedError
+
+
 def holdings_table(*values: object, attributes: str = "") -> str:
     lines = [["AAA", value] for value in values]
     return html_table(["Code", "Market Value"], *lines, ["Total", ""], attributes=attributes)
@@ -54,6 +59,19 @@ def test_the_latest_complete_run_keeps_a_name_whichever_is_archived_first(spark,
     assert rows(incomplete, "missing_feeds") == [("market-data-html-raw,summary-data-html-raw",)]
 
 
+def test_a_capture_stopped_while_replacing_a_name_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    def archive(second: int) -> None:
+        capture.capture_lender_pages(frame(spark, "lender_pages", lender_run(second, f"${second}")), str(tmp_path))
+
+    archive(10)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(StoredTable, "_publish", stop)
+        archive(30)
+    archive(20)
+    archived = rows(capture.read_lender_snapshots(spark, str(tmp_path)), "feed", "payload")
+    assert len(archived) == 5 and "$30" in dict(archived)[MARKET.name]
+
+
 def test_broker_capture_keeps_bytes_lists_failures_and_can_be_repeated(spark, tmp_path):
     text = "\N{BYTE ORDER MARK}Code\r\nÉ\r\n"
     downloads = [
@@ -146,10 +164,6 @@ def test_a_weekday_run_restarted_after_curating_stores_nothing_twice(spark, tmp_
     )
     root = str(tmp_path / "out")
     run = partial(weekday.run_weekday, spark, partial(read_table, spark, data_dir), root, MONDAY, MONDAY)
-
-    def stop(*_):
-        raise InterruptedError
-
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(weekday, "publish_reports", stop)
         run()

@@ -110,6 +110,13 @@ def test_an_absent_feed_is_stale(spark):
     assert body(book, MONDAY) == "ERROR - data out of date, most recent date: n/a, todays date: 2022-09-12"
 
 
+def test_neither_other_portfolios_nor_row_order_affect_a_message(spark, odd_dir):
+    whole, day = Statements.read(spark, odd_dir), date(2022, 12, 15)
+    alone = Statements(lambda name: whole.table(name).where("portfolio_id = 3").repartition(7))
+    expected = [message for message in rows(daily_reports(whole, day, day, INCEPTION)) if message[0] == 3]
+    assert expected and rows(daily_reports(alone, day, day, INCEPTION)) == expected
+
+
 def test_a_repurchase_is_compared_with_the_last_open_row(spark):
     held = [line(day, code="AAA", units=units) for day, units in ((MONDAY, 10), (TUESDAY, 0), (WEDNESDAY, 4))]
     history = holdings.position_history(statements(spark, market_data=held).positions())

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from foliotrail import feeds
 from foliotrail.plans import AS_OF, INCEPTION
 from foliotrail.schemas import INPUT_SCHEMAS
+from foliotrail.sources.stored import StoredTable
 from foliotrail.sources.tables import stream_table
 from foliotrail.streaming import archive, runner, statements
 from tests.support import plain
@@ -48,38 +49,59 @@ def expected(name: str, data_dir: str):
     return stated(database(data_dir), name)
 
 
+class Faults:
+    """Make the stream under a root fail once: at its next ``write``, or ``after`` all writes of a batch."""
+
+    def __init__(self, patched: pytest.MonkeyPatch):
+        self._armed = {}
+        write = StoredTable._write
+
+        def faulty_write(table, *arguments, **options):
+            self._strike("write", table.path)
+            write(table, *arguments, **options)
+
+        def faulty_drain(stream, checkpoint_dir, apply_batch):
+            def apply_then_strike(batch):
+                apply_batch(batch)
+                self._strike("after", checkpoint_dir)
+
+            runner.drain(stream, checkpoint_dir, apply_then_strike)
+
+        patched.setattr(StoredTable, "_write", faulty_write)
+        for module in (archive, statements):
+            patched.setattr(module, "drain", faulty_drain)
+
+    def arm(self, moment: str, root: Path) -> None:
+        self._armed[moment, root] = True
+
+    def _strike(self, moment: str, path: str) -> None:
+        if any(self._armed.pop((moment, folder), False) for folder in Path(path).parents):
+            raise InterruptedError
+
+
 @pytest.fixture(scope="module")
 def final_tables(spark, odd_dir, tmp_path_factory):
-    """Feed each stream three shuffled parts. The second fails after its writes, and so is replayed."""
-    doomed = set()
-
-    def drain_or_fail(stream, checkpoint_dir, apply_batch):
-        def apply_then_fail(batch):
-            apply_batch(batch)
-            if any(checkpoint_dir.startswith(root) for root in set(doomed)):
-                raise InterruptedError
+    """Feed each stream three shuffled parts. The second fails with one write missing, the third with none."""
 
-        runner.drain(stream, checkpoint_dir, apply_then_fail)
+    def feed_in_parts(name, folder, faults):
+        job, tables = STREAMS[name]
 
-    def feed_in_parts(name, folder):
-        (job, tables), root = STREAMS[name], str(folder / "out")
+        def run():
+            return job(*(stream_table(spark, str(folder), table) for table in tables), str(folder / "out"))
 
-        def run(part):
+        for part, moment in enumerate([None, "write", "after"]):
             for table in tables:
                 deliver(folder, table, part, read_records(odd_dir, table)[part::3])
-            return job(*(stream_table(spark, str(folder), table) for table in tables), root)
-
-        run(0)
-        doomed.add(root)
-        with pytest.raises(StreamingQueryException, match="InterruptedError"):
-            run(1)
-        doomed.remove(root)
-        return run(2).toArrow()
-
-    with pytest.MonkeyPatch.context() as patched, ThreadPoolExecutor(4) as pool:
-        for module in (archive, statements):
-            patched.setattr(module, "drain", drain_or_fail)
-        return {name: pool.submit(feed_in_parts, name, tmp_path_factory.mktemp(name)) for name in STREAMS}
+            if moment:
+                faults.arm(moment, folder)
+                with pytest.raises(StreamingQueryException, match="InterruptedError"):
+                    run()
+            result = run()
+        return result.toArrow()
+
+    with pytest.MonkeyPatch.context() as patched, ThreadPoolExecutor(len(STREAMS)) as pool:
+        faults = Faults(patched)
+        return {name: pool.submit(feed_in_parts, name, tmp_path_factory.mktemp(name), faults) for name in STREAMS}
 
 
 @pytest.mark.parametrize("name", STREAMS)
