@@ -13,6 +13,8 @@ from foliotrail.schemas import INT, MONEY, MONEY_SUM, RATE
 _PLAIN_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++) *+\z"
 _WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 
+_HUNDREDTH = Decimal("0.01")
+
 
 def _without(text: Column, symbols: str) -> Column:
     for symbol in symbols:
@@ -53,14 +55,13 @@ def rounded_quotient(
 ) -> Column:
     """The exact quotient of two decimals at two places; pass ``F.bround`` for ties to even.
 
-    Spark rounds a wide quotient at six places, which can turn a near tie into a tie. The remainder
-    tells on which side of the half the true quotient lies.
+    Spark rounds a wide quotient at six places, which can turn a near tie into a tie. Multiplying back
+    tells on which side the true quotient lies, and a nudge to that side settles it.
     """
-    hundredths, divisor = F.try_multiply(F.abs(numerator), F.lit(100)), F.abs(denominator)
-    remainder = F.try_mod(hundredths, divisor)
-    fraction = (F.signum(remainder * 2 - divisor).cast("int") + 1) * Decimal("0.5")
-    sign = F.when((numerator < 0) != (denominator < 0), Decimal("-0.01")).otherwise(Decimal("0.01"))
-    return (rounding(F.try_divide(hundredths - remainder, divisor) + fraction) * sign).try_cast(MONEY_SUM)
+    scaled = F.try_multiply(numerator, F.lit(100))
+    hundredths = F.try_divide(scaled, denominator).try_cast(DecimalType(29, 1))
+    side = F.signum(F.try_subtract(scaled, F.try_multiply(hundredths, denominator))) * F.signum(denominator)
+    return (rounding(hundredths + side.cast("int") * _HUNDREDTH) * _HUNDREDTH).try_cast(MONEY_SUM)
 
 
 def or_zero(amount: Column | str, dtype: DataType = MONEY_SUM) -> Column:

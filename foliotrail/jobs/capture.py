@@ -7,6 +7,7 @@ from foliotrail.conventions import ARCHIVE_KEY, CAPTURE_ZONE, SNAPSHOT
 from foliotrail.feeds import BROKER_HOLDINGS, LENDER_FEEDS
 from foliotrail.operators import capture
 from foliotrail.operators.archive import DATED_KEY, listed, of_feeds, with_status
+from foliotrail.parallel import run_together
 from foliotrail.relational.joins import stack
 from foliotrail.schemas import DATE, INSTANT, LONG, TEXT, schema_of
 from foliotrail.sources.folders import scan_feed_folder

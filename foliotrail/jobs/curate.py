@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from foliotrail.conventions import ARCHIVE_KEY, LINE, SNAPSHOT
 from foliotrail.feeds import LENDER_FEEDS, REPORT_FEEDS, Feed
-from foliotrail.jobs.parallel import run_together
 from foliotrail.operators import curate
 from foliotrail.operators.archive_checks import inspect, quarantined
 from foliotrail.operators.statements import Statements
+from foliotrail.parallel import run_together
 from foliotrail.schemas import DATE, LONG, TEXT, schema_of
 from foliotrail.sources.scratch import materialise
 from foliotrail.sources.stored import StoredTable

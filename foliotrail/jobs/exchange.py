@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from foliotrail.feeds import LENDER_FEEDS, MARKET_DATA, Feed, Field
-from foliotrail.jobs.parallel import run_together
 from foliotrail.operators import history_files
 from foliotrail.operators.curate import manifest
+from foliotrail.parallel import run_together
 from foliotrail.schemas import DATE, LONG, schema_of
 from foliotrail.sources.scratch import materialise
 from foliotrail.sources.stored import StoredTable

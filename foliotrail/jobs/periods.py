@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliotrail.conventions import PLATFORM, POSITION
-from foliotrail.operators.trades import holding_periods
-from foliotrail.relational.joins import lookup, stack
+from foliotrail.operators.trades import holding_periods, observed_days
+from foliotrail.relational.joins import stack
 from foliotrail.schemas import BOOLEAN, DATE, LONG, TEXT, UNITS_SUM, schema_of
 from foliotrail.sources.scratch import materialise
 from foliotrail.sources.stored import StoredTable
@@ -37,11 +37,12 @@ def merge_holding_periods(load: DataFrame, history: DataFrame, path: str) -> Dat
     table = periods_table(load.sparkSession, path)
     table.recover()
     replays = materialise(load.groupBy(*PLATFORM).agg(F.min("file_date").alias("since")))
-    since, earliest = F.col("since"), F.lit(replays.agg(F.min("since")).first()[0])
-    recent = lookup(history.where(F.col("file_date") >= earliest), replays, PLATFORM)
-    affected = lookup(table.read(), replays, PLATFORM).where(F.col("is_current") | (F.col("valid_to") >= since))
-    carried = affected.where(F.col("valid_from") < since).select(*_PERIOD, "units", (since - 1).alias("file_date"))
-    replayed = holding_periods(recent.where(F.col("file_date") >= since), carried)
+    since, earliest = F.col("since"), F.lit(replays.agg(F.min("since")).first()[0]).cast(DATE)
+    recent = history.where(F.col("file_date") >= earliest)
+    days = observed_days(recent).join(replays, PLATFORM).where(F.col("file_date") >= since)
+    affected = table.read().join(replays, PLATFORM).where(F.col("is_current") | (F.col("valid_to") >= since))
+    carried = affected.where(F.col("valid_from") < since).select(*_PERIOD, "units", (earliest - 1).alias("file_date"))
+    replayed = holding_periods(recent, days, carried)
     periods = materialise(replayed.withColumn("start_month", F.trunc("valid_from", "month")))
     table.upsert(periods, _PERIOD, scope=stack([periods, affected]))
     return table.read().drop("start_month")

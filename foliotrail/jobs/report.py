@@ -40,7 +40,7 @@ def publish_reports(statements: Statements, outbox_dir: str, dates: Sequence[dat
     """
     for feed in REPORT_FEEDS:
         require_schema(statements.table(feed.history), feed.history)
-    messages = outbox(statements.table(REPORT_FEEDS[0].history).sparkSession, outbox_dir)
+    messages = outbox(statements.spark, outbox_dir)
     is_due = F.col("as_of").isin(list(dates))
     if dates:
         reports = daily_reports(statements, min(dates), max(dates), inception)

@@ -12,10 +12,10 @@ from foliotrail.feeds import REPORT_FEEDS, Feed
 from foliotrail.functions.hashing import summable_hash
 from foliotrail.jobs.capture import capture_all, raw_archive, stray_snapshots
 from foliotrail.jobs.curate import curated_table, quarantine_table, read_curated
-from foliotrail.jobs.parallel import run_together
 from foliotrail.jobs.report import publish_reports
 from foliotrail.operators.archive_checks import inspect, quarantined
 from foliotrail.operators.curate import as_curated, typed_lines
+from foliotrail.parallel import run_together
 from foliotrail.relational.joins import lookup, stack
 from foliotrail.sources.scratch import materialise
 from foliotrail.sources.stored import StoredTable

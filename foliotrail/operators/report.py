@@ -12,8 +12,10 @@ from foliotrail.operators.alerts import loan_line, rate_line, units_alerts
 from foliotrail.operators.equity import SCOPE, annualised_percent, scope_balances
 from foliotrail.operators.freshness import freshness
 from foliotrail.operators.statements import Statements
+from foliotrail.parallel import run_together
 from foliotrail.relational.joins import stack
 from foliotrail.relational.series import by_date, change, in_force, so_far
+from foliotrail.sources.scratch import materialise
 
 # The sections of a message from top to bottom; None is a blank line.
 _LAYOUT = ("status", None, LENDER, "growth", "rate", "loan", None, "units", None, BROKER, None, TOTAL)
@@ -37,10 +39,13 @@ def _sections(*named_texts: tuple[Column | str, Column]) -> Column:
     return F.filter(F.array(*entries), lambda entry: entry["text"].isNotNull()).alias("sections")
 
 
-def _equity_sections(balances: DataFrame, first: date, last: date, inception: date) -> DataFrame:
+def _equity_sections(statements: Statements, first: date, last: date, inception: date) -> DataFrame:
     """The equity blocks and the growth, rate and loan lines, all from one pass over the balances."""
     series, equity = by_date(SCOPE), F.col("equity")
-    history = scope_balances(balances).withColumns(
+    balances = scope_balances(statements.through(last).balances(with_rate=True))
+    # These rows are small but each becomes text, once per report day, so their partitions must not be merged.
+    partitions = int(statements.spark.conf.get("spark.sql.shuffle.partitions"))
+    history = balances.repartition(partitions, *SCOPE).withColumns(
         {
             **{f"equity_diff_{lag}": change("equity", series, lag) for lag in wording.HORIZONS},
             "rate_change": change("interest_rate", series),
@@ -61,23 +66,34 @@ def _equity_sections(balances: DataFrame, first: date, last: date, inception: da
     return in_force(history, SCOPE, first, last).select(*_MESSAGE, sections)
 
 
+def _status_section(statements: Statements, first: date, last: date) -> DataFrame:
+    return freshness(statements, first, last).select(*_MESSAGE, _sections(("status", F.col("message"))))
+
+
+def _units_section(statements: Statements, first: date, last: date) -> DataFrame:
+    alerts = units_alerts(statements.holdings(), first, last).withColumnRenamed("file_date", "as_of")
+    return alerts.select(*_MESSAGE, _sections(("units", F.col("message"))))
+
+
 def daily_reports(
     statements: Statements, first: date, last: date, inception: date, subject: str = wording.SUBJECT
 ) -> DataFrame:
     """One message per portfolio and day ``as_of`` from ``first`` to ``last``, stale or not.
 
     A message uses only the statements dated up to its own day. The histories are computed once for the
-    whole range, and not once for each day in it.
+    whole range, and not once for each day in it. The sections share no work, so they are computed now
+    as three concurrent jobs; the result only puts their texts together.
     """
-    status = freshness(statements, first, last).select(*_MESSAGE, _sections(("status", F.col("message"))))
-    units = units_alerts(statements.holdings(), first, last).select(
-        "portfolio_id", F.col("file_date").alias("as_of"), _sections(("units", F.col("message")))
+    sections = run_together(
+        statements.spark,
+        lambda: materialise(_units_section(statements, first, last)),
+        lambda: materialise(_equity_sections(statements, first, last, inception)),
+        lambda: materialise(_status_section(statements, first, last)),
     )
-    figures = _equity_sections(statements.through(last).balances(with_rate=True), first, last, inception)
     texts = [F.lit("") if name is None else F.col("sections")[name] for name in _LAYOUT]
     body = collapse_blank_lines(F.array_join(F.array(*texts), "\n", null_replacement=""))
     return (
-        stack([status, units, figures])
+        stack(sections)
         .groupBy(*_MESSAGE)
         .agg(F.map_from_entries(F.flatten(F.collect_list("sections"))).alias("sections"))
         .select(*_MESSAGE, F.lit(subject).alias("subject"), body.alias("body"))

@@ -31,6 +31,10 @@ class Statements:
         """DataFrames from anywhere, under the names of the typed tables."""
         return cls(tables.__getitem__)
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.table("market_data").sparkSession
+
     def where(self, condition: Column) -> Self:
         """Only the lines, in every table, that meet ``condition``."""
         return type(self)(lambda name: self.table(name).where(condition))

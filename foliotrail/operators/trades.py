@@ -12,18 +12,23 @@ from foliotrail.relational.series import by_date, so_far
 from foliotrail.schemas import MONEY_SUM, PRICE, UNITS_SUM
 
 
+def observed_days(holdings: DataFrame) -> DataFrame:
+    """The dates on which each platform of a portfolio was captured, even if it held nothing."""
+    return holdings.select(PLATFORM_DAY).distinct()
+
+
 def _step(day: Column, units: Column, before: Column, is_first: Column) -> Column:
     return F.struct(
         day.alias("file_date"), units.alias("units"), before.alias("before"), is_first.alias("is_first")
     )
 
 
-def _holding_changes(daily_positions: DataFrame, observed_days: DataFrame) -> DataFrame:
+def _holding_changes(daily_positions: DataFrame, days: DataFrame) -> DataFrame:
     """Every change in a holding, without expanding positions over the days on which they are absent.
 
     A position that is missing on the platform's next observed day was sold by then.
     """
-    calendar = observed_days.select(
+    calendar = days.select(
         *PLATFORM_DAY,
         F.lead("file_date").over(by_date(PLATFORM)).alias("next_observed"),
         F.lag("file_date").over(by_date(PLATFORM)).isNull().alias("is_first"),
@@ -60,21 +65,21 @@ def inferred_trades(holdings: DataFrame) -> DataFrame:
         .when(units > before, "buy")
         .otherwise("sell")
     )
-    changes = _holding_changes(positions(holdings, ["units", "price"]), holdings.select(PLATFORM_DAY).distinct())
+    changes = _holding_changes(positions(holdings, ["units", "price"]), observed_days(holdings))
     units_change = (units - before).cast(UNITS_SUM).alias("units_change")
     return changes.select(*POSITION, "file_date", side.alias("side"), units, units_change, "price")
 
 
-def holding_periods(holdings: DataFrame, carried: DataFrame) -> DataFrame:
-    """What was held from when until when (exclusive), continuing the periods in ``carried``.
+def holding_periods(holdings: DataFrame, days: DataFrame, carried: DataFrame) -> DataFrame:
+    """What was held from when until when (exclusive) over these observed ``days`` of ``holdings``.
 
-    ``carried`` has the ``valid_from`` and ``units`` of the periods that were open on its ``file_date``,
-    a day before that platform's ``holdings`` begin. With no rows in it, history starts from nothing.
+    ``carried`` has the ``valid_from`` and ``units`` of the periods to continue, under a ``file_date``
+    before any in ``holdings``. With no rows in it, history starts from nothing.
     """
     sightings = stack([positions(holdings, ["units"]), carried.drop("valid_from")])
-    observed_days = stack([holdings.select(PLATFORM_DAY), carried.select(PLATFORM_DAY)]).distinct()
+    all_days = stack([days, observed_days(carried)])
     periods = (
-        _holding_changes(sightings.withColumn("price", F.lit(None).cast(PRICE)), observed_days)
+        _holding_changes(sightings.withColumn("price", F.lit(None).cast(PRICE)), all_days)
         .withColumn("valid_to", F.lead("file_date").over(by_date(POSITION)))
         .where(F.col("units") != 0)
     )

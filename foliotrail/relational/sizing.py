@@ -8,8 +8,8 @@ _SMALL_BYTES = 32 * 2**20
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the optimiser expects so few bytes that no spread of keys could overload a task."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _SMALL_BYTES
+    """Whether Spark expects so few bytes that no spread of keys could overload a task."""
+    return rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < _SMALL_BYTES
 
 
 def over_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,12 +10,12 @@ from foliotrail.conventions import ARCHIVE_KEY, CAPTURE_ZONE, DAY, PORTFOLIO, SN
 from foliotrail.feeds import REPORT_FEEDS
 from foliotrail.jobs.capture import read_lender_snapshots, store_snapshots
 from foliotrail.jobs.curate import curate_arrivals, read_curated, read_manifest
-from foliotrail.jobs.parallel import run_together
 from foliotrail.jobs.report import outbox
 from foliotrail.operators import capture
 from foliotrail.operators.archive import DATED_KEY, listed
 from foliotrail.operators.freshness import feed_completeness, latest_dates
 from foliotrail.operators.report import daily_reports
+from foliotrail.parallel import run_together
 from foliotrail.relational.joins import stack
 from foliotrail.schemas import BOOLEAN, DATE, INSTANT, INT, LONG, TEXT, schema_of
 from foliotrail.sources.scratch import materialise

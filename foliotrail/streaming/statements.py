@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliotrail.conventions import DAY, LINE, PORTFOLIO, SNAPSHOT
-from foliotrail.jobs.parallel import run_together
 from foliotrail.operators import holdings, ledger, loans
 from foliotrail.operators.snapshots import distinct_lines
 from foliotrail.operators.statements import Statements
+from foliotrail.parallel import run_together
 from foliotrail.relational.joins import stack
 from foliotrail.schemas import DATE, INT, LONG, MONEY, MONEY_SUM, TEXT, UNITS_SUM, schema_of
 from foliotrail.sources.scratch import materialise

@@ -1,6 +1,6 @@
 """The text of the daily message, as printf-style templates.
 
-Readers compare messages across days and filter mail on them, so spelling and double spaces are fixed.
+Spelling and double spaces are those of the messages that owners already get.
 """
 
 SUBJECT = "Daily portfolio report"

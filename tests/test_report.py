@@ -1,4 +1,4 @@
-"""The daily message, word for word, and the rules behind its figures."""
+"""The daily message, word for word, and the rules behind its figures. All statements are made up."""
 
 from datetime import date, timedelta
 from decimal import Decimal
