@@ -47,6 +47,10 @@ def store_snapshots(snapshots: DataFrame, archive_dir: str) -> None:
     offered_at, stored_at = F.col("offered.captured_at"), F.col("stored.captured_at")
     same_name = [F.col(f"offered.{column}") == F.col(f"stored.{column}") for column in ARCHIVE_KEY]
     fresh = offered.join(stored, [*same_name, offered_at.isNull() | (offered_at <= stored_at)], "left_anti")
+    if archive.exists():
+        # Finding the dates with news reads only names, and spares all other payloads the shuffle.
+        dates = [row.file_date for row in fresh.select("file_date").distinct().collect()]
+        fresh = fresh.where(F.col("file_date").isin(dates))
     archive.upsert(fresh, ARCHIVE_KEY)
 
 

@@ -1,9 +1,10 @@
 """Models fitted with Spark ML: portfolio segments, the risk of a margin call and posting categories."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizer, Normalizer, StopWordsRemover
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from foliotrail.conventions import DAY, PORTFOLIO
 from foliotrail.functions.numbers import ratio
+from foliotrail.parallel import run_together
 from foliotrail.relational.series import by_date, latest
 from foliotrail.sources.scratch import materialise
 
@@ -23,9 +25,11 @@ def _clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def _kmeans(**parameters) -> KMeans:
-    """The row solver, because the block solver fails when there are fewer distinct points than clusters."""
-    return KMeans(solver="row", **parameters)
+def _fit_kmeans(points: DataFrame, seed: int, starts: int = 1, **parameters) -> KMeansModel:
+    """The tightest clustering from ``starts`` random starts, as any one may settle in a poor optimum."""
+    # The block solver fails when there are fewer distinct points than clusters.
+    fits = [partial(KMeans(solver="row", seed=seed + start, **parameters).fit, points) for start in range(starts)]
+    return min(run_together(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
 
 
 def segment_features(totals: DataFrame, concentration: DataFrame) -> DataFrame:
@@ -46,7 +50,7 @@ def portfolio_segments(features: DataFrame, segments: int = 5, seed: int = 7) ->
     if not scaled:
         return features.withColumn("segment", F.lit(0))
     points = features.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = _kmeans(k=segments, seed=seed, maxIter=60, tol=1e-3, predictionCol="segment").fit(points)
+    model = _fit_kmeans(points, seed, starts=4, k=segments, maxIter=60, tol=1e-3, predictionCol="segment")
     return model.transform(points).drop("features")
 
 
@@ -103,7 +107,7 @@ def _themes(phrases: DataFrame, clusters: int, vocabulary: int, seed: int) -> Da
     terms = phrases.withColumn("terms", F.flatten(emphasis))
     counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=vocabulary).fit(terms)
     points = Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(terms))
-    model = _kmeans(k=clusters, seed=seed, maxIter=15, tol=1e-2, initSteps=4, weightCol="postings").fit(points)
+    model = _fit_kmeans(points, seed, k=clusters, maxIter=15, tol=1e-2, initSteps=4, weightCol="postings")
     words = counter.vocabulary
     heaviest = F.lit([words[centre.argmax()] for centre in model.clusterCenters()])
     themed = model.transform(points).select("words", "postings", F.get(heaviest, "prediction").alias("theme"))

@@ -44,15 +44,18 @@ class StoredTable:
     schema: StructType
     partition_by: tuple[str, ...] = ("file_date",)
 
+    def exists(self) -> bool:
+        return self._files.exists(self.path)
+
     def read(self) -> DataFrame:
         """All rows; none if nothing has been written yet."""
-        if not self._exists():
+        if not self.exists():
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """For the table's writer: the stored rows of the partitions that ``rows`` belong in."""
-        if not self._exists():
+        if not self.exists():
             return self.read()
         self.recover()
         return self.read().where(self._within(self._partitions_of(rows)))
@@ -68,7 +71,7 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
         """Make ``rows`` the content of the listed partitions and leave the others."""
-        folders = [self._folder_of(partition) for partition in partitions] if self._exists() else []
+        folders = [self._folder_of(partition) for partition in partitions] if self.exists() else []
         old_files = {folder: next(self._files.children(folder), None) for folder in folders}
         self._write(rows, "overwrite", only_own_partitions=True)
         # Spark skips a partition that gets no rows, which shows in an old file still being there.
@@ -87,7 +90,7 @@ class StoredTable:
         ``scope`` defaults to ``rows``; a wider one also retracts keys that have no rows any more. Only
         partitions that lose a row are rewritten, and the others are appended to.
         """
-        if not self._exists():
+        if not self.exists():
             self._write(rows, "append")
             return
         self.recover()
@@ -142,9 +145,6 @@ class StoredTable:
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.path)
 
-    def _exists(self) -> bool:
-        return self._files.exists(self.path)
-
     def _match_columns(self, key: Sequence[str]) -> list[str]:
         return list(dict.fromkeys([*key, *self.partition_by]))
 

@@ -22,6 +22,8 @@ from foliotrail.sources.scratch import materialise
 from foliotrail.sources.stored import StoredTable
 from foliotrail.streaming.runner import drain
 
+_MAX_BROADCAST_PORTFOLIOS = 1_000_000
+
 _STATUS_SCHEMA = schema_of(
     portfolio_id=LONG, file_date=DATE, feeds=INT, missing_feeds=TEXT, completed_at=INSTANT, on_time=BOOLEAN
 )
@@ -61,9 +63,15 @@ def refresh_reports(snapshots: DataFrame, root: str, as_of: date, inception: dat
 
     def rewrite_messages(portfolios: DataFrame) -> None:
         portfolios = materialise(portfolios.select(PORTFOLIO).distinct())
-        if not portfolios.isEmpty():
-            history = read_curated(spark, curated_dir).of_portfolios(portfolios)
-            messages.upsert(daily_reports(history, as_of, as_of, inception), PORTFOLIO)
+        count = portfolios.count()
+        if not count:
+            return
+        history = read_curated(spark, curated_dir)
+        # Joining the lines to a list too long to broadcast would cost more than reporting on everyone.
+        if count <= _MAX_BROADCAST_PORTFOLIOS:
+            history = history.of_portfolios(F.broadcast(portfolios))
+        reports = daily_reports(history, as_of, as_of, inception)
+        messages.upsert(reports.join(portfolios, PORTFOLIO, "left_semi"), PORTFOLIO)
 
     def apply_batch(batch: DataFrame) -> None:
         curate_arrivals(batch, curated_dir, REPORT_FEEDS)

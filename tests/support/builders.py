@@ -67,5 +67,12 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def deliver(inbox: Path, table: str, part: int, records: Iterable[dict]) -> None:
+    """Add one more file to a table that a stream reads."""
+    folder = inbox / f"{table}.parquet"
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(INPUT_SCHEMAS[table], records), folder / f"part-{part}.parquet")
+
+
 def read_records(data_dir: str | Path, table: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()

@@ -5,18 +5,16 @@ from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from foliotrail import feeds
 from foliotrail.plans import AS_OF, INCEPTION
-from foliotrail.schemas import INPUT_SCHEMAS
 from foliotrail.sources.stored import StoredTable
 from foliotrail.sources.tables import stream_table
 from foliotrail.streaming import archive, runner, statements
 from tests.support import plain
-from tests.support.builders import arrow_table, html_table, name_on, read_records, snapshot
+from tests.support.builders import deliver, html_table, name_on, read_records, snapshot
 from tests.support.compare import assert_same, database, rows, stated
 
 STREAMS = {
@@ -31,12 +29,6 @@ STREAMS = {
 }
 
 
-def deliver(inbox: Path, table: str, part: int, records: list[dict]) -> None:
-    folder = inbox / f"{table}.parquet"
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(INPUT_SCHEMAS[table], records), folder / f"part-{part}.parquet")
-
-
 def expected(name: str, data_dir: str):
     snapshots = read_records(data_dir, "raw_snapshots")
     if name == "stream_capture_lender_pages":
@@ -109,7 +101,9 @@ def test_the_final_table_equals_the_batch_result(final_tables, odd_dir, name):
     assert_same(final_tables[name].result(), expected(name, odd_dir))
 
 
-def test_a_portfolio_that_falls_silent_still_gets_the_next_days_message(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [0, 10])
+def test_a_silent_portfolio_still_gets_the_next_days_message(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(archive, "_MAX_BROADCAST_PORTFOLIOS", broadcast_limit)
     summary = html_table(None, ["Loan Value", "$1"])
     for portfolio, day in ((1, AS_OF), (2, AS_OF + timedelta(1))):
         deliver(tmp_path, "raw_snapshots", portfolio, [snapshot(feeds.SUMMARY.name, name_on(day), summary, portfolio)])
