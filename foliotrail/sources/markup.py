@@ -5,6 +5,7 @@ Both run on Arrow batches. The module travels with them, so executors need not h
 
 import re
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from xml.etree.ElementTree import Element, SubElement
@@ -34,8 +35,7 @@ _HIDDEN = re.compile(r"(?<![\w-])display\s*:\s*none(?![\w-])", re.IGNORECASE)
 # the nesting order of table parts, and the largest spans.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CLOSED_BY_SIBLING = frozenset("p li dt dd option".split())
-_DEPTH = {"table": 0, "caption": 1, "thead": 1, "tbody": 1, "tfoot": 1, "tr": 2, "td": 3, "th": 3}
-_CONTENT_DEPTH = 4
+_DEPTH = {"table": 0, "thead": 1, "tbody": 1, "tfoot": 1, "tr": 2, "td": 3, "th": 3}
 _MAX_SPAN = {"colspan": 1000, "rowspan": 65534}
 
 
@@ -59,46 +59,51 @@ def outer_html(page: str, element_id: str) -> str | None:
     return None
 
 
-def _close(stack: list[Element], tag: str) -> None:
-    """Close the nearest open ``tag``, unless an outer part of a table stands in between."""
-    depth = _DEPTH.get(tag, _CONTENT_DEPTH)
-    for index in range(len(stack) - 1, 0, -1):
-        if stack[index].tag == tag:
-            del stack[index:]
-            return
-        if _DEPTH.get(stack[index].tag, _CONTENT_DEPTH) < depth:
-            return
-
-
-def _open(stack: list[Element], tag: str, attributes: dict[str, str]) -> None:
-    """Open an element, supplying the tags that HTML lets a page omit. A hidden one gets no parent."""
-    if depth := _DEPTH.get(tag):
-        if not any(element.tag == "table" for element in stack):
-            return
-        while _DEPTH.get(stack[-1].tag, _CONTENT_DEPTH) >= depth or stack[-1].tag == "caption":
-            stack.pop()
-        if _DEPTH[stack[-1].tag] < depth - 1:
-            _open(stack, "tbody" if tag == "tr" else "tr", {})
-    elif tag in _CLOSED_BY_SIBLING and stack[-1].tag == tag:
-        stack.pop()
-    element = Element(tag, attributes)
-    element.text = " " if tag == "br" else None
-    if not _HIDDEN.search(attributes.get("style", "")):
-        stack[-1].append(element)
-    if tag not in _VOID:
-        stack.append(element)
-
-
-def _visible_tree(fragment: str) -> Element:
-    stack = [Element("fragment")]
-    for _, end, tag, attributes, text in _TOKEN.findall(fragment):
-        if text:
-            SubElement(stack[-1], "text").text = unescape(text)
-        elif end:
-            _close(stack, tag.lower())
-        elif tag:
-            _open(stack, tag.lower(), _attributes(attributes) if attributes else {})
-    return stack[0]
+class _VisibleTree:
+    """The elements of a fragment under ``root``, without the hidden ones."""
+
+    def __init__(self, fragment: str):
+        self.root = Element("fragment")
+        self._stack = [self.root]
+        # Where each tag is open on the stack, so that a page full of stray end tags still takes linear time.
+        self._open_at: dict[str, list[int]] = defaultdict(lambda: [0])
+        for _, end, tag, attributes, text in _TOKEN.findall(fragment):
+            if text:
+                SubElement(self._stack[-1], "text").text = unescape(text)
+            elif end:
+                self._close(tag.lower())
+            elif tag:
+                self._open(tag.lower(), _attributes(attributes) if attributes else {})
+
+    def _pop(self) -> None:
+        self._open_at[self._stack.pop().tag].pop()
+
+    def _close(self, tag: str) -> None:
+        """Close the nearest open ``tag``, unless it lies outside the innermost table."""
+        index = self._open_at[tag][-1]
+        if index and index >= self._open_at["table"][-1]:
+            while len(self._stack) > index:
+                self._pop()
+
+    def _open(self, tag: str, attributes: dict[str, str]) -> None:
+        """Open an element, supplying the tags that HTML lets a page omit. A hidden one gets no parent."""
+        stack = self._stack
+        if depth := _DEPTH.get(tag):
+            if not self._open_at["table"][-1]:
+                return
+            while _DEPTH.get(stack[-1].tag, depth) >= depth:
+                self._pop()
+            if _DEPTH[stack[-1].tag] < depth - 1:
+                self._open("tbody" if tag == "tr" else "tr", {})
+        elif tag in _CLOSED_BY_SIBLING and stack[-1].tag == tag:
+            self._pop()
+        element = Element(tag, attributes)
+        element.text = " " if tag == "br" else None
+        if not _HIDDEN.search(attributes.get("style", "")):
+            stack[-1].append(element)
+        if tag not in _VOID:
+            self._open_at[tag].append(len(stack))
+            stack.append(element)
 
 
 def _span(cell: Element, name: str) -> int:
@@ -126,7 +131,7 @@ def _section_rows(section: Element) -> Iterator[tuple[bool, list[str | None]]]:
 
 def first_table(fragment: str) -> dict:
     """The ``rows`` of the first visible table, footer last, and whether they are ``headed``."""
-    table = _visible_tree(fragment).find(".//table")
+    table = _VisibleTree(fragment).root.find(".//table")
     sections = sorted(() if table is None else table, key=lambda section: section.tag == "tfoot")
     rows = [row for section in sections for row in _section_rows(section)]
     return {"headed": bool(rows) and rows[0][0], "rows": [texts for _, texts in rows]}

@@ -82,6 +82,11 @@ def test_long_files_are_read_to_the_end(spark):
     assert read_csv(spark, ["\n".join(f'{number},"{text}"' for number, text in records)]) == [records]
 
 
+def test_a_cell_full_of_unclosed_and_stray_tags():
+    soup = "<b>x" * 50_000 + "</i></div>" * 50_000
+    assert first_table(f"<div><table><tr><td>{soup}<td>y</table>")["rows"] == [["x" * 50_000, "y"]]
+
+
 @pytest.mark.parametrize(
     ("page", "element"),
     [
