@@ -25,7 +25,7 @@ def _clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def _fit_kmeans(points: DataFrame, seed: int, starts: int = 1, **parameters) -> KMeansModel:
+def _fit_kmeans(points: DataFrame, seed: int, starts: int = 4, **parameters) -> KMeansModel:
     """The tightest clustering from ``starts`` random starts, as any one may settle in a poor optimum."""
     # The block solver fails when there are fewer distinct points than clusters.
     fits = [partial(KMeans(solver="row", seed=seed + start, **parameters).fit, points) for start in range(starts)]
@@ -50,7 +50,7 @@ def portfolio_segments(features: DataFrame, segments: int = 5, seed: int = 7) ->
     if not scaled:
         return features.withColumn("segment", F.lit(0))
     points = features.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = _fit_kmeans(points, seed, starts=4, k=segments, maxIter=60, tol=1e-3, predictionCol="segment")
+    model = _fit_kmeans(points, seed, k=segments, maxIter=60, tol=1e-3, predictionCol="segment")
     return model.transform(points).drop("features")
 
 
