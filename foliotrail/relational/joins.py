@@ -1,4 +1,4 @@
-"""A join that survives hot keys, and a union of any number of frames."""
+"""A join that survives hot keys, a checked broadcast, and a union of any number of frames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -20,6 +20,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumn("_key", key).drop(*keys), matches, how).drop("_key")
 
 
+def broadcast_if_few(keys: DataFrame, limit: int = 1_000_000) -> DataFrame:
+    """Count a materialised table of short rows, and hint a broadcast if they are within ``limit``.
+
+    A longer table is left to a shuffle join, with the same result.
+    """
+    return F.broadcast(keys) if keys.count() <= limit else keys
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, aligned by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -3,11 +3,22 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foliotrail.sources.filesystem import FileSystem
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="foliotrail-")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -15,8 +26,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="foliotrail-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -24,14 +34,27 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove what :func:`materialise` wrote inside. Also works as a decorator."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, for a result that is read more than once. It lasts until the application ends.
+    """Compute ``rows`` now, for a result that is read more than once.
 
-    A written table is used rather than a checkpoint, because the optimiser then knows its true size. A
-    checkpoint keeps the estimate of the plan that made it, so even a few keys would not be broadcast.
+    It lasts to the end of the enclosing :func:`scratch_scope`, or else of the application. A written
+    table is used rather than a checkpoint, because the optimiser then knows its true size. A checkpoint
+    keeps the estimate of the plan that made it, so even a few keys would not be broadcast.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "intermediate")
     rows.write.parquet(folder)
-    FileSystem(spark, folder).remove_at_exit(folder)
+    files, removals = FileSystem(spark, folder), _removals.get()
+    if removals is None:
+        files.remove_at_exit(folder)
+    else:
+        removals.callback(files.remove, folder)
     return spark.read.schema(rows.schema).parquet(folder)
