@@ -79,6 +79,16 @@ def halves(text: str, leaf_chars: int) -> list[str]:
     return [text] if len(text) <= leaf_chars else halves(text[:middle], leaf_chars) + halves(text[middle:], leaf_chars)
 
 
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """The places in UTF-8 of each space after other text, and of each comma or full stop after a small letter."""
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+    marks = np.flatnonzero((points[1:] == ord(" ")) | (points[1:] == ord(",")) | (points[1:] == ord("."))) + 1
+    before = points[marks - 1].view("<U1")
+    after_letter = np.strings.isalpha(before) & np.strings.islower(before)
+    is_end = np.where(points[marks] == ord(" "), ~np.strings.isspace(before), after_letter)
+    return np.flatnonzero(data & 0xC0 != 0x80)[marks[is_end]]
+
+
 class _Vocabulary:
     """The tokenizer as a task uses it. Most words recur, so with ``by_word`` a task encodes each only once."""
 
@@ -102,9 +112,8 @@ class _Vocabulary:
         if not self._by_word:
             return self._encode_each(texts)
         data, offsets = from_bytes(texts)
-        is_cut, is_visible = np.zeros(len(data) + 1, bool), (data > ord(" ")) & (data < 0x7F)
-        is_cut[1:-1] = (data[1:] == ord(" ")) & is_visible[:-1]
-        is_cut[offsets] = True
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[_word_ends(data)] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         entries = self._remember(Ragged(data, cuts).to_binary())
         known = from_lists(self._ids)
@@ -137,8 +146,8 @@ class _Vocabulary:
 class Codec:
     """A tokenizer file of the ``tokenizers`` library. It is read once here, so executors need no copy.
 
-    ``by_word`` says that a token always ends where a space follows a word, as with the usual splitting
-    patterns. Turn it off for a tokenizer that does not split there.
+    ``by_word`` says that a token always ends where a space, comma or full stop follows a word, as with the
+    usual splitting patterns. Turn it off for a tokenizer that does not split there.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, by_word: bool = True):

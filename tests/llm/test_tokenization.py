@@ -21,6 +21,7 @@ from tests.support.compare import rows
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 FRAGMENTS = [
     *["a", "a" * 90, "the", "ing", "ΟΔΟΣ", "İ", "漢字", "1234", "'s", "'re", "!", "!" * 70, "<|endoftext|>", "<|"],
+    *[".", ",", "é", "»", "\0", "\N{CIRCLED LATIN SMALL LETTER A}"],
     *[" ", " " * 80, "\n", "\N{NO-BREAK SPACE}", "e", "\N{COMBINING ACUTE ACCENT}", "\N{COMBINING DOT BELOW}" * 150],
 ]
 
