@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 from tokenizers import Tokenizer
 
 from foliotrail.llm.arrays import Ragged, cut_out, from_bytes, from_lists
-from foliotrail.llm.execution import ids_and_texts
+from foliotrail.llm.execution import ids_and_texts, phase
 
 _IDS = pa.list_(pa.int32())
 
@@ -161,8 +161,9 @@ class Codec:
         ``leaf_chars`` are shuffled. A row without an id is encoded like any other.
         """
         texts, is_long = ids_and_texts(docs), F.length("text") > leaf_chars
-        short = self._with_ids(texts.where(~is_long), ["doc_id"])
-        return short.unionByName(self._joined(self._encoded_leaves(texts.where(is_long), leaf_chars)))
+        # Finishing the long texts first spares every later task a Python worker with a tokenizer of its own.
+        long = phase(self._joined)(self._encoded_leaves(texts.where(is_long), leaf_chars))
+        return self._with_ids(texts.where(~is_long), ["doc_id"]).unionByName(long)
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids, special tokens included. Null is no ids, and unknown ids are skipped."""
