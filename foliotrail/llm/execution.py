@@ -1,5 +1,7 @@
 """What the operators share on the Spark side: bounded batches, phases that free their disk, filters by id."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator
 from contextvars import copy_context
 from functools import wraps
@@ -9,6 +11,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foliotrail.llm.arrays import chunks
 from foliotrail.relational.joins import broadcast_if_few
@@ -17,6 +20,7 @@ from foliotrail.sources.scratch import materialise, scratch_scope
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+Batches = Iterator[pa.RecordBatch]
 Value = TypeVar("Value")
 
 
@@ -56,13 +60,29 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return in_small_batches(docs).select(F.col("doc_id").cast("long"), valid_text().alias("text"))
 
 
+def _give_back_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def map_batches(rows: DataFrame, convert: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """As ``mapInArrow``, but a task ends by returning its freed memory, which an idle worker would sit on."""
+
+    def convert_and_tidy(batches: Batches) -> Batches:
+        yield from convert(batches)
+        _give_back_memory()
+
+    return rows.mapInArrow(convert_and_tidy, schema)
+
+
 def map_chunks(rows: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Apply ``convert`` to every run of rows that holds about half a megabyte of ``text``."""
 
-    def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def convert_all(batches: Batches) -> Batches:
         return (convert(batch[part]) for batch in batches for part in chunks(batch["text"]))
 
-    return rows.mapInArrow(convert_all, schema)
+    return map_batches(rows, convert_all, schema)
 
 
 def phase(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -72,12 +72,12 @@ def _ids_digest(ids: Column) -> Column:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of the text that they decode to."""
-    codec = default_codec(spark, tokenizer_dir)
-    return codec.encode(read_corpus_table(spark, data_dir, "documents")).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return default_codec(spark, tokenizer_dir).encode(docs, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _ids_digest(F.col("ids")).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -6,7 +6,8 @@ tokens run into those of both sides. The result is the encoding of the whole tex
 """
 
 import unicodedata
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from copy import copy
 from pathlib import Path
 from typing import NamedTuple
 
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 from tokenizers import Tokenizer
 
-from foliotrail.llm.arrays import Ragged, cut_out, from_bytes, from_lists
-from foliotrail.llm.execution import ids_and_texts, phase
+from foliotrail.llm.arrays import Ragged, chunks, cut_out, from_bytes, from_lists
+from foliotrail.llm.execution import Batches, ids_and_texts, map_batches, phase
 
 _IDS = pa.list_(pa.int32())
 
@@ -113,7 +114,9 @@ class _Vocabulary:
             return self._encode_each(texts)
         data, offsets = from_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[_word_ends(data)] = is_cut[offsets] = True
+        is_cut[offsets] = True
+        for part in chunks(texts):
+            is_cut[offsets[part.start] + _word_ends(data[offsets[part.start] : offsets[part.stop]])] = True
         cuts = np.flatnonzero(is_cut)
         entries = self._remember(Ragged(data, cuts).to_binary())
         known = from_lists(self._ids)
@@ -140,7 +143,9 @@ class _Vocabulary:
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         # The library's batch calls would start a thread for every core of the machine in each task.
         encode = self.tokenizer.encode
-        return pa.array([encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], _IDS)
+        parts = (texts[part].to_pylist() for part in chunks(texts, 1 << 16))
+        encoded = [pa.array([encode(text, add_special_tokens=False).ids for text in part], _IDS) for part in parts]
+        return pa.chunked_array(encoded, _IDS).combine_chunks()
 
 
 class Codec:
@@ -154,32 +159,40 @@ class Codec:
         definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
         self._vocabulary = _Vocabulary(definition, by_word)
 
-    def encode(self, docs: DataFrame, leaf_chars: int = 32_768) -> DataFrame:
+    def encode(self, docs: DataFrame, leaf_chars: int = 32_768, round_trip: bool = False) -> DataFrame:
         """Per row, ``doc_id`` and the token ``ids`` of its whole text; none for a null or empty one.
 
         No special tokens are added, and nothing is truncated or padded. Only texts of more than
-        ``leaf_chars`` are shuffled. A row without an id is encoded like any other.
+        ``leaf_chars`` are shuffled. A row without an id is encoded like any other. ``round_trip`` adds what
+        the ids are ``decoded`` to, without the second Python worker that :meth:`decode` would start.
         """
         texts, is_long = ids_and_texts(docs), F.length("text") > leaf_chars
         # Finishing the long texts first spares every later task a Python worker with a tokenizer of its own.
         long = phase(self._joined)(self._encoded_leaves(texts.where(is_long), leaf_chars))
-        return self._with_ids(texts.where(~is_long), ["doc_id"]).unionByName(long)
+        short = self._with_ids(texts.where(~is_long), ["doc_id"], round_trip)
+        return short.unionByName(long.withColumn("decoded", self.decode(F.col("ids"))).select(short.columns))
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids, special tokens included. Null is no ids, and unknown ids are skipped."""
+        vocabulary = self._vocabulary
 
         @F.arrow_udf("string")
         def decoded(column: pa.Array) -> pa.Array:
-            return self._vocabulary.decode(column)
+            return vocabulary.decode(column)
 
         return decoded(ids)
 
-    def _with_ids(self, rows: DataFrame, kept: list[str]) -> DataFrame:
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _with_ids(self, rows: DataFrame, kept: list[str], round_trip: bool = False) -> DataFrame:
+        unused = self._vocabulary
+
+        def encode(batches: Batches) -> Batches:
+            vocabulary = copy(unused)
             for batch in batches:
-                yield batch.select(kept).append_column("ids", self._vocabulary.encode(batch["text"]))
+                encoded = batch.select(kept).append_column("ids", vocabulary.encode(batch["text"]))
+                yield encoded.append_column("decoded", vocabulary.decode(encoded["ids"])) if round_trip else encoded
 
-        return rows.mapInArrow(encode, rows.select(kept).schema.add("ids", ArrayType(IntegerType())))
+        schema = rows.select(kept).schema.add("ids", ArrayType(IntegerType()))
+        return map_batches(rows, encode, schema.add("decoded", "string") if round_trip else schema)
 
     def _encoded_leaves(self, texts: DataFrame, leaf_chars: int) -> DataFrame:
         @F.arrow_udf("array<string>")
@@ -196,10 +209,12 @@ class Codec:
         return self._with_ids(leaves, leaves.columns)
 
     def _joined(self, leaves: DataFrame) -> DataFrame:
+        vocabulary = self._vocabulary
+
         @F.arrow_udf("array<int>")
         def joined(column: pa.Array) -> pa.Array:
             trees = ([Piece(leaf["text"].as_py(), leaf["ids"].values.to_numpy()) for leaf in row] for row in column)
-            return pa.array([join_tree(tree, self._vocabulary.encode_one).ids for tree in trees], _IDS)
+            return pa.array([join_tree(tree, vocabulary.encode_one).ids for tree in trees], _IDS)
 
         in_order = F.sort_array(F.collect_list(F.struct("place", "text", "ids")))
         return (

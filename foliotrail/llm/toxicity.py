@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliotrail.llm.arrays import Ragged, chunks, from_lists, mix
-from foliotrail.llm.execution import filter_by_id, ids_and_texts, in_small_batches, map_chunks, valid_text
+from foliotrail.llm.execution import filter_by_id, ids_and_texts, in_small_batches, map_batches, map_chunks, valid_text
 from foliotrail.llm.words import bare_words
 from foliotrail.sources.scratch import materialise, scratch_scope
 
@@ -140,13 +140,13 @@ def _holder_counts(texts: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(terms) + 1, np.int64)
         for column in (batch["text"] for batch in batches):
-            for part in chunks(column, 1 << 21):
+            for part in chunks(column, 1 << 20):
                 found = _indexes(column[part], terms)
                 counts += np.bincount(found.where(found.values >= 0).as_sets().values, minlength=len(counts))
             counts[-1] += len(column)
         yield pa.record_batch({"index": np.flatnonzero(counts), "texts": counts[counts > 0]})
 
-    sums = texts.select("text").mapInArrow(count, "index long, texts long").groupBy("index").sum("texts").toArrow()
+    sums = map_batches(texts.select("text"), count, "index long, texts long").groupBy("index").sum("texts").toArrow()
     totals = np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), len(terms) + 1)
     return totals[:-1], int(totals[-1])
 
