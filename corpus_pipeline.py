@@ -43,8 +43,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Per row: ``doc_id``, the token ``ids``, ``n_tokens``, and the text that they are ``decoded`` to."""
-    codec, ids = default_codec(spark), F.col("ids")
-    return codec.encode(docs).withColumns({"n_tokens": F.size(ids).cast("long"), "decoded": codec.decode(ids)})
+    encoded = default_codec(spark).encode(docs, round_trip=True)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "decoded")
 
 
 STAGES = [
