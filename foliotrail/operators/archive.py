@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from foliotrail.conventions import ARCHIVE_KEY
 from foliotrail.feeds import ALL_FEEDS, Feed
 from foliotrail.functions.dates import date_from_name
-from foliotrail.relational.sizing import is_small, over_all_cores
 from foliotrail.schemas import INT, LONG
 from foliotrail.sources.csv_text import csv_records
 from foliotrail.sources.html_tables import with_first_table
@@ -57,8 +56,8 @@ def catalog(snapshots: DataFrame) -> DataFrame:
 
 
 def distinct_files(files: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each file once, in enough partitions to be parsed in parallel."""
-    return (over_all_cores(files, key) if is_small(files) else files).distinct()
+    """Each file once. Copies collapse before the shuffle, which is on ``key`` alone and spreads the parsing."""
+    return files.dropDuplicates(list(key))
 
 
 def with_grid(snapshots: DataFrame, feeds: Sequence[Feed]) -> DataFrame:

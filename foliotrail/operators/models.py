@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizer, Normalizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, Normalizer, StopWordsRemover
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from foliotrail.conventions import DAY, PORTFOLIO
 from foliotrail.functions.numbers import ratio
 from foliotrail.parallel import run_together
+from foliotrail.relational.joins import lookup, stack
 from foliotrail.relational.series import by_date, latest
 from foliotrail.sources.scratch import materialise
 
 UNCATEGORISED = "uncategorised"
 
 _SEGMENT_FEATURES = ("log_value", "gearing", "top_weight")
+_WORD_FEATURES = 1 << 13
 
 
 def _clamp(value: Column, low: float, high: float) -> Column:
@@ -100,18 +102,20 @@ def _words(text: Column) -> Column:
     return F.filter(F.array_distinct(words), lambda word: ~word.isin(stop_words))
 
 
-def _themes(phrases: DataFrame, clusters: int, vocabulary: int, seed: int) -> DataFrame:
-    """Cluster the phrases, and give each the heaviest word of its cluster as its ``theme``."""
+def _themes(phrases: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Cluster the phrases. Each gets its cluster's heaviest word as its ``theme``, or null if it lacks that word."""
     # A posting starts with its kind and ends with names and codes, so early words count for more.
     emphasis = F.transform("words", lambda word, place: F.array_repeat(word, F.greatest(6 - 4 * place, F.lit(1))))
     terms = phrases.withColumn("terms", F.flatten(emphasis))
-    counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=vocabulary).fit(terms)
-    points = Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(terms))
+    counts = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_WORD_FEATURES).transform(terms)
+    points = Normalizer(inputCol="counts", outputCol="features").transform(counts)
     model = _fit_kmeans(points, seed, k=clusters, maxIter=15, tol=1e-2, initSteps=4, weightCol="postings")
-    words = counter.vocabulary
-    heaviest = F.lit([words[centre.argmax()] for centre in model.clusterCenters()])
-    themed = model.transform(points).select("words", "postings", F.get(heaviest, "prediction").alias("theme"))
-    return themed.where(F.array_contains("words", F.col("theme")))
+    clustered = model.transform(points).select("words", "postings", "terms", "prediction")
+    weights = clustered.withColumn("word", F.explode("terms")).groupBy("prediction", "word")
+    heaviest = weights.agg(F.sum("postings").alias("weight")).groupBy("prediction")
+    themes = heaviest.agg(F.max(F.struct("weight", "word"))["word"].alias("theme"))
+    theme = F.when(F.array_contains("words", F.col("theme")), F.col("theme"))
+    return clustered.join(F.broadcast(themes), "prediction").select("words", "postings", theme.alias("theme"))
 
 
 def _theme_names(themed: DataFrame) -> DataFrame:
@@ -132,17 +136,22 @@ def _theme_names(themed: DataFrame) -> DataFrame:
     )
 
 
-def categorise_postings(ledger: DataFrame, clusters: int = 24, vocabulary: int = 8192, seed: int = 7) -> DataFrame:
-    """Add a ``category`` to each ledger row, learnt from the ``details`` alone, with no list of keywords.
+def categorise_postings(ledger: DataFrame, clusters: int = 24, passes: int = 2, seed: int = 7) -> DataFrame:
+    """Add a ``category`` to each ledger row, learnt from all words of the ``details``, with no list of keywords.
 
-    Distinct wordings are clustered by k-means, weighted by their postings. Clusters that centre on the
-    same word merge, so ``clusters`` is only an upper bound on the number of categories.
+    Distinct wordings are clustered by k-means, weighted by their postings, and clusters that centre on the
+    same word merge. A fixed wording is a single point that the random starts can miss, however common it
+    is. So the wordings that do not fit their cluster are clustered again, in up to ``passes`` passes.
     """
     postings = materialise(ledger.withColumn("words", _words(F.col("details"))))
-    phrases = materialise(postings.where(F.size("words") > 0).groupBy("words").agg(F.count("*").alias("postings")))
-    if phrases.isEmpty():
+    unplaced = materialise(postings.where(F.size("words") > 0).groupBy("words").agg(F.count("*").alias("postings")))
+    found = []
+    while len(found) < passes and not unplaced.isEmpty():
+        found.append(materialise(_themes(unplaced, clusters, seed)))
+        unplaced = found[-1].where(F.col("theme").isNull()).drop("theme")
+    if not found:
         return postings.select(*ledger.columns, F.lit(UNCATEGORISED).alias("category"))
-    themed = materialise(_themes(phrases, clusters, vocabulary, seed))
-    categories = themed.join(_theme_names(themed), "theme").select("words", "category")
-    labelled = postings.join(categories, "words", "left").fillna({"category": UNCATEGORISED})
+    themed = stack(found).where(F.col("theme").isNotNull())
+    categories = themed.join(F.broadcast(_theme_names(themed)), "theme").select("words", "category")
+    labelled = lookup(postings, categories, ["words"], "left").fillna({"category": UNCATEGORISED})
     return labelled.select(*ledger.columns, "category")

@@ -55,7 +55,7 @@ def last_snapshot_lines(
     superseded = _with_is_last(catalogue, day).where(~F.col("_is_last"))
     # Joining on the block key reuses the shuffle that packs the lines.
     blocks = _pack(lines.where(keep), day, columns)
-    current = blocks.join(superseded.hint("shuffle_hash"), _block_key(day), "left_anti")
+    current = blocks.join(superseded, _block_key(day), "left_anti")
     return _unpack(current, day).drop("_block")
 
 

@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot portfolio's join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing, without a sort, where every partition of one side has turned out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A report compiles more classes than the default cache of 100 holds.

@@ -44,12 +44,26 @@ def _plain_table(inner: Column) -> Column:
     )
 
 
+def _places(spans: Column) -> Column:
+    """A row's text at each place. Where spans overlap, the last one shows."""
+
+    def text_at(place: Column) -> Column:
+        covering = F.filter(spans, lambda span: (span["start"] <= place) & (place < span["end"]))
+        return F.try_element_at(covering, F.lit(-1))["text"]
+
+    return F.transform(F.sequence(F.lit(0), F.array_max(spans["end"]) - 1), text_at)
+
+
 def with_first_table(fragments: DataFrame, html: Column, name: str) -> DataFrame:
     """Add the first table in ``html`` as a struct ``name``: its ``rows``, and whether they are ``headed``.
 
     A row is an array of cell texts, with null at a place that no cell covers.
     """
-    inner = F.col("_plain_rows")
-    table = F.when(inner != "", _plain_table(inner)).otherwise(irregular_table(F.when(inner == "", html)))
-    matched = fragments.withColumn("_plain_rows", F.regexp_extract(html, _PLAIN_TABLE, 1))
-    return matched.withColumn(name, table).drop("_plain_rows")
+    inner, spanned = F.col("_plain_rows"), F.col("_spanned")
+    expanded = F.struct(spanned["headed"].alias("headed"), F.transform(spanned["rows"], _places).alias("rows"))
+    return (
+        fragments.withColumn("_plain_rows", F.regexp_extract(html, _PLAIN_TABLE, 1))
+        .withColumn("_spanned", irregular_table(F.when(inner == "", html)))
+        .withColumn(name, F.when(inner != "", _plain_table(inner)).when(inner == "", expanded))
+        .drop("_plain_rows", "_spanned")
+    )

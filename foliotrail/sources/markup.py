@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from foliotrail.schemas import BOOLEAN, TEXT, schema_of
+from foliotrail.schemas import BOOLEAN, LONG, TEXT, schema_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -32,11 +32,13 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _HIDDEN = re.compile(r"(?<![\w-])display\s*:\s*none(?![\w-])", re.IGNORECASE)
 
 # From the HTML standard: elements without content, elements that the start of a sibling closes,
-# the nesting order of table parts, and the largest spans.
+# and the nesting order of table parts.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CLOSED_BY_SIBLING = frozenset("p li dt dd option".split())
 _DEPTH = {"table": 0, "thead": 1, "tbody": 1, "tfoot": 1, "tr": 2, "td": 3, "th": 3}
-_MAX_SPAN = {"colspan": 1000, "rowspan": 65534}
+
+# A cell in one row: its first place, the place after its last, and its text.
+Span = tuple[int, int, str]
 
 
 def _attributes(source: str) -> dict[str, str]:
@@ -108,33 +110,33 @@ class _VisibleTree:
 
 def _span(cell: Element, name: str) -> int:
     digits = re.match(r"\s*([0-9]{1,9})", cell.get(name)) if name in cell.attrib else None
-    return min(max(int(digits[1]), 1), _MAX_SPAN[name]) if digits else 1
+    return max(int(digits[1]), 1) if digits else 1
 
 
-def _section_rows(section: Element) -> Iterator[tuple[bool, list[str | None]]]:
-    """For each row with cells: whether it is a heading, and the text at each place (None if uncovered)."""
+def _section_rows(section: Element) -> Iterator[tuple[bool, list[Span]]]:
+    """For each row with cells: whether it is a heading, and the spans that cover it, its own last."""
     rows = section.findall("tr")
-    covered: list[dict[int, str]] = [{} for _ in rows]
+    covered: list[list[Span]] = [[] for _ in rows]
     for number, row in enumerate(rows):
         cells = [child for child in row if child.tag in ("td", "th")]
-        places, place = covered[number], 0
+        from_above, place = sorted(covered[number], reverse=True), 0
         for cell in cells:
-            while place in places:
-                place += 1
-            text = " ".join("".join(cell.itertext()).split())
+            while from_above and from_above[-1][0] <= place:
+                place = max(place, from_above.pop()[1])
+            span = (place, place + _span(cell, "colspan"), " ".join("".join(cell.itertext()).split()))
             for spanned in covered[number : number + _span(cell, "rowspan")]:
-                spanned.update(dict.fromkeys(range(place, place + _span(cell, "colspan")), text))
+                spanned.append(span)
+            place = span[1]
         if cells:
-            is_heading = section.tag == "thead" or all(cell.tag == "th" for cell in cells)
-            yield is_heading, [places.get(place) for place in range(max(places) + 1)]
+            yield section.tag == "thead" or all(cell.tag == "th" for cell in cells), covered[number]
 
 
 def first_table(fragment: str) -> dict:
-    """The ``rows`` of the first visible table, footer last, and whether they are ``headed``."""
+    """The ``rows`` of the first visible table as spans, footer last, and whether they are ``headed``."""
     table = _VisibleTree(fragment).root.find(".//table")
     sections = sorted(() if table is None else table, key=lambda section: section.tag == "tfoot")
     rows = [row for section in sections for row in _section_rows(section)]
-    return {"headed": bool(rows) and rows[0][0], "rows": [texts for _, texts in rows]}
+    return {"headed": bool(rows) and rows[0][0], "rows": [spans for _, spans in rows]}
 
 
 @F.arrow_udf(TEXT)
@@ -144,8 +146,9 @@ def element_by_id(pages: pa.Array, element_ids: pa.Array) -> pa.Array:
     return pa.array([outer_html(page or "", element_id) for page, element_id in pairs], pa.string())
 
 
-@F.arrow_udf(schema_of(headed=BOOLEAN, rows=ArrayType(ArrayType(TEXT))))
+@F.arrow_udf(schema_of(headed=BOOLEAN, rows=ArrayType(ArrayType(schema_of(start=LONG, end=LONG, text=TEXT)))))
 def irregular_table(fragments: pa.Array) -> pa.Array:
     """:func:`first_table` of each fragment that is not null."""
     tables = [None if fragment is None else first_table(fragment) for fragment in fragments.to_pylist()]
-    return pa.array(tables, pa.struct({"headed": pa.bool_(), "rows": pa.list_(pa.list_(pa.string()))}))
+    span = pa.struct({"start": pa.int64(), "end": pa.int64(), "text": pa.string()})
+    return pa.array(tables, pa.struct({"headed": pa.bool_(), "rows": pa.list_(pa.list_(span))}))

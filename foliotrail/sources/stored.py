@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliotrail.relational.joins import lookup
-from foliotrail.relational.sizing import is_small, over_all_cores
+from foliotrail.conventions import PORTFOLIO
+from foliotrail.relational.joins import lookup, stack
 from foliotrail.sources.filesystem import FileSystem
-from foliotrail.sources.scratch import materialise
+from foliotrail.sources.scratch import materialise, scratch_scope
 
 # One value for each partition column.
 Partition = Sequence[object]
@@ -79,11 +79,16 @@ class StoredTable:
             if file and self._files.exists(file):
                 no_rows(self.spark, self.schema).drop(*self.partition_by).write.parquet(folder, "overwrite")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``, to a table whose readers ignore repeats."""
+        self._write(rows, "append")
+
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose ``key`` is not stored yet. ``rows`` must hold each key once."""
         match = self._match_columns(key)
         self._write(lookup(rows, self.read_near(rows).select(match), match, "left_anti"), "append")
 
+    @scratch_scope()
     def upsert(self, rows: DataFrame, key: Sequence[str], scope: DataFrame | None = None) -> None:
         """Replace all stored rows of each partition and ``key`` in ``scope`` by ``rows``.
 
@@ -98,10 +103,20 @@ class StoredTable:
         scope = materialise((rows if scope is None else scope).select(match).distinct())
         nearby = stored.where(self._within(self._partitions_of(scope)))
         stale = self._partitions_of(lookup(nearby, scope, match, "left_semi"))
+        # Appending comes first, so that a stop in between never leaves a moved key with no rows at all.
+        self._write(rows.where(~self._within(stale)), "append")
         if stale:
             kept = lookup(stored, scope, match, "left_anti")
             self._rewrite(kept.unionByName(rows).where(self._within(stale)), stale)
-        self._write(rows.where(~self._within(stale)), "append")
+
+    @scratch_scope()
+    def revise(self, before: DataFrame, after: DataFrame, key: Sequence[str]) -> None:
+        """Turn the stored rows ``before`` into ``after``, writing only those that differ. ``key`` is unique."""
+        names, is_new = self.schema.names, F.col("_is_new")
+        both = stack([before.select(names), after.select(*names, F.lit(True).alias("_is_new"))])
+        compared = both.groupBy(names).agg(F.max(is_new).alias("_is_new"), F.count("*").alias("_sides"))
+        differing = materialise(compared.where(F.col("_sides") == 1))
+        self.upsert(differing.where(is_new), key, scope=differing)
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped while its partitions were being swapped in.
@@ -126,12 +141,9 @@ class StoredTable:
         self.replace_partitions(self.spark.read.schema(self.schema).parquet(staged), partitions)
 
     def _write(self, rows: DataFrame, mode: str, only_own_partitions: bool = False) -> None:
-        rows = rows.select(self.schema.names)
-        if self.partition_by and is_small(rows):
-            arranged = over_all_cores(rows, self.partition_by)
-        else:
-            # One file for a small partition, many tasks for a large one.
-            arranged = rows.hint("rebalance", *self.partition_by)
+        # One file for a small partition, many tasks for a large one. Sorted files let a lookup skip pages.
+        order = [*self.partition_by, *(column for column in PORTFOLIO if column in self.schema.names)]
+        arranged = rows.select(self.schema.names).hint("rebalance", *self.partition_by).sortWithinPartitions(order)
         (
             arranged.write.mode(mode)
             .option("partitionOverwriteMode", "dynamic" if only_own_partitions else "static")

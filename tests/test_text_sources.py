@@ -29,6 +29,7 @@ TABLES = {
         ["c", None, "b"],
         ["d", "e", "b", "f"],
     ],
+    "<table><tr><td colspan=1200 rowspan=99999999>a<td>b<tr><td>c</table>": [["a"] * 1200 + [last] for last in "bc"],
     "<table><tr><td colspan=x>a<td colspan=0>b</table>": [["a", "b"]],
     "<table><tr><td>a<table><tr><td>b<td>c</table>d<td>e</table>": [["abcd", "e"]],
     '<table><tr style="display : none"><td>x<tr><td style="display:none">y<td>a</table>': [["a"]],
@@ -72,7 +73,11 @@ def test_the_jvm_reads_plain_tables_as_python_does(spark):
         return "<tr> " + random.choice(["", "\n "]).join(cells) + "</tr>\n"
 
     fragments = [f"<div><table>{''.join(row() for _ in range(random.randint(1, 3)))}</table>" for _ in range(500)]
-    assert read_tables(spark, fragments) == [first_table(fragment) for fragment in fragments]
+    in_python = [
+        {"headed": table["headed"], "rows": [[text for *_, text in spans] for spans in table["rows"]]}
+        for table in map(first_table, fragments)
+    ]
+    assert read_tables(spark, fragments) == in_python
 
 
 def test_long_files_are_read_to_the_end(spark):
@@ -84,7 +89,7 @@ def test_long_files_are_read_to_the_end(spark):
 
 def test_a_cell_full_of_unclosed_and_stray_tags():
     soup = "<b>x" * 50_000 + "</i></div>" * 50_000
-    assert first_table(f"<div><table><tr><td>{soup}<td>y</table>")["rows"] == [["x" * 50_000, "y"]]
+    assert first_table(f"<div><table><tr><td>{soup}<td>y</table>")["rows"] == [[(0, 1, "x" * 50_000), (1, 2, "y")]]
 
 
 @pytest.mark.parametrize(
