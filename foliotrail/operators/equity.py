@@ -12,6 +12,7 @@ from foliotrail.operators.holdings import is_open
 from foliotrail.operators.snapshots import last_snapshot_sums
 from foliotrail.relational.series import by_date, change, change_on_last_month, latest, with_changes
 from foliotrail.schemas import MONEY_SUM, RATE, RATE_CHANGE
+from foliotrail.sources.scratch import materialise
 
 AMOUNTS = ("market_value", "loan_value", "equity")
 SCOPE = ["portfolio_id", "scope"]
@@ -127,10 +128,15 @@ def book_totals(balances: DataFrame) -> DataFrame:
 def equity_percentiles(
     totals: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95), accuracy: int = 2000
 ) -> DataFrame:
-    """Daily percentiles of equity from mergeable sketches, with a rank error of 1 / ``accuracy``."""
-    sketched = totals.groupBy("file_date").agg(
+    """Daily percentiles of equity from mergeable sketches, with a rank error of 1 / ``accuracy``.
+
+    A sketch holds doubles, so its few estimates for each date are traced back to the decimals behind them.
+    """
+    equities = materialise(totals.select("file_date", "equity", F.col("equity").cast("double").alias("estimate")))
+    sketched = equities.groupBy("file_date").agg(
         F.count("*").alias("portfolios"),
-        F.percentile_approx("equity", [percent / 100 for percent in percents], accuracy).alias("equities"),
+        F.percentile_approx("estimate", [percent / 100 for percent in percents], accuracy).alias("estimates"),
     )
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "equities")).alias("percent", "equity")
-    return sketched.select("*", by_percent).select("file_date", "percent", "portfolios", "equity")
+    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates")).alias("percent", "estimate")
+    matched = equities.join(F.broadcast(sketched.select("*", by_percent)), ["file_date", "estimate"])
+    return matched.groupBy("file_date", "percent", "portfolios").agg(F.min("equity").alias("equity"))

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, islice, product
 from random import Random
 
 import numpy as np
@@ -15,11 +15,12 @@ import pytest
 from foliotrail.conventions import PLATFORM
 from foliotrail.operators import baskets, models
 from foliotrail.operators.amortisation import payoff_schedule
+from foliotrail.operators.equity import equity_percentiles
 from foliotrail.operators.ledger import transaction_ledger
 from foliotrail.operators.securities import approx_holder_counts
 from foliotrail.plans.models import SCORE_FROM, transaction_categories
 from foliotrail.plans.performance import money_weighted_return
-from tests.support.builders import frame, line, loan, statements
+from tests.support.builders import frame, line, loan, read_records, statements
 from tests.support.compare import assert_same, database, rows, stated
 from tests.support.prefetch import run_queries
 
@@ -128,6 +129,12 @@ def test_percentiles_are_equities_near_their_rank(result, large_sample):
         assert any(abs(position - count * percent / 100) <= 0.01 * count + 1 for position in positions)
 
 
+def test_a_percentile_keeps_the_cents_that_a_double_would_lose(spark):
+    amount = Decimal("1234567890123456.78")
+    totals = spark.createDataFrame([(DAY, amount)], "file_date date, equity decimal(28,2)")
+    assert rows(equity_percentiles(totals), "equity") == [(amount,)] * 5
+
+
 @pytest.mark.parametrize("min_holders", [1, 3])
 def test_coheld_pairs_beside_nominees_equal_counting_every_pair(spark, min_holders):
     random, codes = Random(5), [f"C{number:02}" for number in range(40)]
@@ -244,6 +251,28 @@ def test_posting_categories_recover_kinds_that_the_model_is_never_told(spark):
     assert np.mean([category == usual[kind] for kind, category in labelled]) >= 0.98
 
 
+def test_a_fixed_wording_keeps_its_category_among_many_recurring_names(spark):
+    # The payees are made up for the test.
+    names = ["".join(letters) for letters in islice(product("bcdfghjklmnpq", repeat=4), 20_000)]
+    details = [f"{kind} {name}" for kind in ("Payment to", "Transfer from") for name in names] + ["Service fee"] * 2000
+    labelled = models.categorise_postings(spark.createDataFrame([(text,) for text in details], "details string"))
+    counts = dict(rows(labelled.groupBy("category").count()))
+    assert counts == {"payment": 20_000, "transfer": 20_000, "service fee": 2000}
+
+
+def test_categories_agree_with_the_tags_that_people_gave(spark, sample_root):
+    def key(record: dict) -> tuple:
+        return record["portfolio_id"], record["snapshot_name"], record["row_no"]
+
+    sample = sample_root / "sf0.01"
+    categories = dict(rows(transaction_categories(spark, str(sample)), "details", "category"))
+    details = {key(record): record["details"] for record in read_records(sample, "loan_transactions")}
+    tags = [tag for tag in read_records(sample, "posting_labels") if tag["label"] and details.get(key(tag))]
+    labels = grouped((categories[details[key(tag)]], tag["label"]) for tag in tags)
+    assert len(labels.pop(models.UNCATEGORISED, [])) <= 0.02 * len(tags) and len(labels) <= 30
+    assert sum(max(Counter(given).values()) for given in labels.values()) >= 0.9 * len(tags)
+
+
 def test_fewer_wordings_than_clusters(spark, odd_dir):
     assert set(rows(transaction_categories(spark, odd_dir), "details", "category")) == {
         ("Interest for the month", "interest month"),
