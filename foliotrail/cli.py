@@ -6,15 +6,14 @@ from datetime import date, datetime
 from functools import partial
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from foliotrail.conventions import CAPTURE_ZONE
 from foliotrail.feeds import ALL_FEEDS, LENDER_FEEDS, REPORT_FEEDS
-from foliotrail.jobs import capture, curate, exchange, report, weekday
+from foliotrail.jobs import capture, curate, exchange, installations, report, weekday
 from foliotrail.plans import catalog
 from foliotrail.session import build_session
-from foliotrail.sources.filesystem import require_path
-from foliotrail.sources.folders import scan_files
+from foliotrail.sources.filesystem import FileSystem, require_path
 from foliotrail.sources.tables import SchemaMismatch, read_table, stream_table
 from foliotrail.streaming import archive, statements
 
@@ -36,6 +35,13 @@ def _weekday(spark: SparkSession, args: argparse.Namespace) -> None:
     weekday.run_weekday(spark, inputs, args.out, args.as_of, args.inception, args.zone, args.rebuild)
 
 
+def _loan_statement(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Update the stored transactions and interest, and write each loan's monthly statement."""
+    inputs = partial(read_table, spark, args.data)
+    statement = weekday.run_loan_statement(spark, inputs, args.out, args.as_of, args.zone)
+    statement.write.parquet(f"{args.out}/loan_statements/as_of={args.as_of}", "overwrite")
+
+
 def _capture(spark: SparkSession, args: argparse.Namespace) -> None:
     """Archive the saved lender pages and broker downloads."""
     capture.capture_lender_pages(read_table(spark, args.data, "lender_pages"), args.out, args.zone)
@@ -44,19 +50,29 @@ def _capture(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Pack the feed folders of small snapshot files into the archive."""
-    for feed in ALL_FEEDS:
+    present = [feed for feed in ALL_FEEDS if FileSystem(spark, args.data).exists(f"{args.data}/{feed.name}")]
+    if not present:
+        raise FileNotFoundError(f"no such input: {args.data} has no folder named after a feed")
+    for feed in present:
         capture.land_feed_folder(spark, args.data, feed.name, args.out)
 
 
+def _snapshots(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if not args.from_archive:
+        return read_table(spark, args.data, "raw_snapshots")
+    archived = capture.raw_archive(spark, args.data)
+    require_path(spark, archived.path)
+    return archived.read()
+
+
 def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the curated tables of all six feeds."""
-    if args.from_archive:
-        archived = capture.raw_archive(spark, args.data)
-        require_path(spark, archived.path)
-        snapshots = archived.read()
-    else:
-        snapshots = read_table(spark, args.data, "raw_snapshots")
-    curate.curate_archive(snapshots, args.out, args.strict, ALL_FEEDS)
+    curate.curate_archive(_snapshots(spark, args), args.out, args.strict, ALL_FEEDS)
+
+
+def _curate_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write each portfolio's five whole-history CSV files straight from the archive."""
+    installations.curate_to_files(_snapshots(spark, args), args.out)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -66,6 +82,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         for feed in REPORT_FEEDS:
             require_path(spark, curate.curated_table(spark, args.data, feed).path)
         inputs = curate.read_curated(spark, args.data)
+    elif args.from_files:
+        inputs = installations.read_installations(spark, args.data)
     else:
         inputs = report.read_report_inputs(spark, args.data)
     report.publish_reports(inputs, args.out, dates, args.inception)
@@ -73,10 +91,19 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _import_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load whole-history CSV files into typed tables."""
-    files = scan_files(spark, args.data, "*.csv") if args.from_files else read_table(spark, args.data, "curated_files")
+    if args.from_files:
+        files = exchange.read_history_files(spark, args.data)
+    else:
+        files = exchange.require_history_files(read_table(spark, args.data, "curated_files"), args.data)
     exchange.import_history_files(files, args.out)
 
 
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take over one-portfolio installations: store their history, report, and reconcile their equity."""
+    reconciled = installations.migrate(spark, args.data, args.out, args.as_of, args.inception)
+    reconciled.write.parquet(f"{args.out}/reconciliation", "overwrite")
+
+
 def _export_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the five lender tables as whole-history CSV files."""
     for feed in LENDER_FEEDS:
@@ -104,9 +131,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _add_dates(command: argparse.ArgumentParser) -> None:
+def _add_as_of(command: argparse.ArgumentParser) -> None:
     today = datetime.now(ZoneInfo(CAPTURE_ZONE)).date()
     command.add_argument("--as-of", type=date.fromisoformat, default=today, help="report date; today by default")
+
+
+def _add_dates(command: argparse.ArgumentParser) -> None:
+    _add_as_of(command)
     command.add_argument("--inception", type=date.fromisoformat, required=True, help="date that growth starts from")
 
 
@@ -114,6 +145,10 @@ def _add_zone(command: argparse.ArgumentParser) -> None:
     command.add_argument("--zone", default=CAPTURE_ZONE, help="time zone of the snapshot names")
 
 
+def _add_archive_source(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--from-archive", action="store_true", help="--data is the output of capture or land")
+
+
 def _add_batch_size(command: argparse.ArgumentParser) -> None:
     command.add_argument("--files-per-batch", type=int, help="split a backlog into batches of this many files")
 
@@ -135,25 +170,33 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=catalog.queries(), metavar="name", help="see the list command")
 
     command = add("weekday", _weekday)
-    command.add_argument("--rebuild", action="store_true", help="curate all dates again, changed or not")
+    command.add_argument("--rebuild", action="store_true", help="curate all snapshots again, changed or not")
     _add_dates(command)
     _add_zone(command)
 
+    command = add("loan-statement", _loan_statement)
+    _add_as_of(command)
+    _add_zone(command)
+
     _add_zone(add("capture", _capture))
     add("land", _land)
 
     command = add("curate", _curate)
-    command.add_argument("--from-archive", action="store_true", help="--data is the output of capture or land")
+    _add_archive_source(command)
     command.add_argument("--strict", action="store_true", help="write nothing if a snapshot is unreadable")
+    _add_archive_source(add("curate-csv", _curate_csv))
 
     command = add("report", _report)
-    command.add_argument("--from-curated", action="store_true", help="--data is the output of curate")
+    source = command.add_mutually_exclusive_group()
+    source.add_argument("--from-curated", action="store_true", help="--data is the output of curate")
+    source.add_argument("--from-files", action="store_true", help="--data holds installations' CSV files")
     command.add_argument("--since", type=date.fromisoformat, help="rebuild every weekday from this date")
     _add_dates(command)
 
     command = add("import-csv", _import_csv)
     command.add_argument("--from-files", action="store_true", help="--data is a folder of the CSV files")
     add("export-csv", _export_csv)
+    _add_dates(add("migrate", _migrate))
 
     command = add("stream", _stream)
     command.add_argument("name", choices=_STREAMS)

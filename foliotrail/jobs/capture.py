@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from foliotrail.conventions import ARCHIVE_KEY, CAPTURE_ZONE, SNAPSHOT
 from foliotrail.feeds import BROKER_HOLDINGS, LENDER_FEEDS
@@ -10,8 +11,8 @@ from foliotrail.operators.archive import DATED_KEY, listed, of_feeds, with_statu
 from foliotrail.parallel import run_together
 from foliotrail.relational.joins import stack
 from foliotrail.schemas import DATE, INSTANT, LONG, TEXT, schema_of
-from foliotrail.sources.folders import scan_feed_folder
-from foliotrail.sources.scratch import materialise
+from foliotrail.sources.folders import PORTFOLIOS_PER_LISTING, scan_snapshot_files
+from foliotrail.sources.scratch import materialise, scratch_scope
 from foliotrail.sources.stored import StoredTable, no_rows
 
 _SNAPSHOT_COLUMNS = {"portfolio_id": LONG, "feed": TEXT, "snapshot_name": TEXT, "payload": TEXT}
@@ -28,6 +29,12 @@ def stray_snapshots(spark: SparkSession, archive_dir: str) -> StoredTable:
     return StoredTable(spark, f"{archive_dir}/strays", schema_of(**_SNAPSHOT_COLUMNS), ())
 
 
+def damaged_files(spark: SparkSession, archive_dir: str) -> StoredTable:
+    """The landed files that were ``empty`` or ``not_utf8``, the latter with their bytes as they were."""
+    schema = schema_of(portfolio_id=LONG, feed=TEXT, snapshot_name=TEXT, reason=TEXT, damaged=BinaryType())
+    return StoredTable(spark, f"{archive_dir}/damaged_files", schema, ())
+
+
 def read_lender_snapshots(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The archive's HTML fragments."""
     return raw_archive(spark, archive_dir).read().where(of_feeds(LENDER_FEEDS)).select(*DATED_KEY, "payload")
@@ -39,9 +46,8 @@ def read_broker_snapshots(spark: SparkSession, archive_dir: str) -> DataFrame:
     return files.select(*DATED_KEY, "source_file", "payload")
 
 
-def store_snapshots(snapshots: DataFrame, archive_dir: str) -> None:
-    """Archive dated snapshots, each given once. A name that is taken goes only to a later capture."""
-    archive = raw_archive(snapshots.sparkSession, archive_dir)
+def _unarchived(snapshots: DataFrame, archive: StoredTable) -> DataFrame:
+    """The snapshots whose name is free, or taken by an earlier capture."""
     offered = stack([no_rows(archive.spark, archive.schema), snapshots]).alias("offered")
     stored = archive.read_near(snapshots).alias("stored")
     offered_at, stored_at = F.col("offered.captured_at"), F.col("stored.captured_at")
@@ -51,7 +57,13 @@ def store_snapshots(snapshots: DataFrame, archive_dir: str) -> None:
         # Finding the dates with news reads only names, and spares all other payloads the shuffle.
         dates = [row.file_date for row in fresh.select("file_date").distinct().collect()]
         fresh = fresh.where(F.col("file_date").isin(dates))
-    archive.upsert(fresh, ARCHIVE_KEY)
+    return fresh
+
+
+def store_snapshots(snapshots: DataFrame, archive_dir: str) -> None:
+    """Archive dated snapshots, each given once. A name that is taken goes only to a later capture."""
+    archive = raw_archive(snapshots.sparkSession, archive_dir)
+    archive.upsert(_unarchived(snapshots, archive), ARCHIVE_KEY)
 
 
 def _list_failures(runs: DataFrame, path: str) -> None:
@@ -72,6 +84,7 @@ def _triage_broker_runs(broker_downloads: DataFrame, archive_dir: str, zone: str
     return capture.broker_snapshots(runs)
 
 
+@scratch_scope()
 def capture_lender_pages(lender_pages: DataFrame, archive_dir: str, zone: str = CAPTURE_ZONE) -> None:
     """Archive the five fragments of each complete run.
 
@@ -80,6 +93,7 @@ def capture_lender_pages(lender_pages: DataFrame, archive_dir: str, zone: str =
     store_snapshots(_triage_lender_runs(lender_pages, archive_dir, zone), archive_dir)
 
 
+@scratch_scope()
 def capture_broker_downloads(broker_downloads: DataFrame, archive_dir: str, zone: str = CAPTURE_ZONE) -> None:
     """Archive each run's holdings file.
 
@@ -88,28 +102,39 @@ def capture_broker_downloads(broker_downloads: DataFrame, archive_dir: str, zone
     store_snapshots(_triage_broker_runs(broker_downloads, archive_dir, zone), archive_dir)
 
 
+@scratch_scope()
 def capture_all(
     lender_pages: DataFrame,
-    broker_downloads: DataFrame,
+    broker_downloads: DataFrame | None,
     raw_snapshots: DataFrame,
     archive_dir: str,
     zone: str = CAPTURE_ZONE,
 ) -> None:
-    """Both captures and a table of existing snapshots in one write. Under one name, a capture wins."""
+    """The captures and a table of existing snapshots in one write. Under one name, a capture wins."""
+    triages = [lambda: _triage_lender_runs(lender_pages, archive_dir, zone)]
+    if broker_downloads is not None:
+        triages.append(lambda: _triage_broker_runs(broker_downloads, archive_dir, zone))
     spark = raw_snapshots.sparkSession
-    lender, broker = run_together(
-        spark,
-        lambda: _triage_lender_runs(lender_pages, archive_dir, zone),
-        lambda: _triage_broker_runs(broker_downloads, archive_dir, zone),
-    )
-    captures = stack([lender, broker])
+    captures = stack(run_together(spark, *triages))
     existing = raw_snapshots.select(*ARCHIVE_KEY, "payload").dropDuplicates(ARCHIVE_KEY)
     store_snapshots(stack([captures, listed(existing).join(captures, ARCHIVE_KEY, "left_anti")]), archive_dir)
     strays = with_status(existing).where(F.col("status") != "listed")
     stray_snapshots(spark, archive_dir).append_new(strays, ARCHIVE_KEY)
 
 
-def land_feed_folder(spark: SparkSession, root: str, feed: str, archive_dir: str) -> DataFrame:
-    """Pack a feed's many small files into the archive, a file or so per date, and return that feed."""
-    store_snapshots(scan_feed_folder(spark, root, feed), archive_dir)
-    return raw_archive(spark, archive_dir).read().where(F.col("feed") == feed).select(*SNAPSHOT, "payload")
+def land_feed_folder(
+    spark: SparkSession, root: str, feed: str, archive_dir: str, portfolios_per_listing: int = PORTFOLIOS_PER_LISTING
+) -> DataFrame:
+    """Pack the many small files in ``<root>/<feed>`` into the archive, and return that feed.
+
+    The folder is listed and landed some portfolios at a time, and files are opened only for the dates that
+    have a new name. Empty and non-UTF-8 files are landed too, and noted in :func:`damaged_files`.
+    """
+    archive = raw_archive(spark, archive_dir)
+    reason = F.when(F.col("damaged").isNotNull(), "not_utf8").when(F.col("payload") == "", "empty")
+    for snapshots in scan_snapshot_files(spark, f"{root}/{feed}", feed, portfolios_per_listing):
+        with scratch_scope():
+            fresh = materialise(_unarchived(snapshots, archive).withColumn("reason", reason))
+            damaged_files(spark, archive_dir).append_new(fresh.dropna(subset="reason"), ARCHIVE_KEY)
+            archive.upsert(fresh, ARCHIVE_KEY)
+    return archive.read().where(F.col("feed") == feed).select(*SNAPSHOT, "payload")

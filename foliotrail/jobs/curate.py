@@ -10,10 +10,12 @@ from foliotrail.conventions import ARCHIVE_KEY, LINE, SNAPSHOT
 from foliotrail.feeds import LENDER_FEEDS, REPORT_FEEDS, Feed
 from foliotrail.operators import curate
 from foliotrail.operators.archive_checks import inspect, quarantined
+from foliotrail.operators.selection import selection
 from foliotrail.operators.statements import Statements
 from foliotrail.parallel import run_together
+from foliotrail.relational.joins import lookup, stack
 from foliotrail.schemas import DATE, LONG, TEXT, schema_of
-from foliotrail.sources.scratch import materialise
+from foliotrail.sources.scratch import materialise, scratch_scope
 from foliotrail.sources.stored import StoredTable
 
 _QUARANTINE_SCHEMA = schema_of(
@@ -60,6 +62,7 @@ def _refuse_unreadable(inspected: DataFrame) -> None:
         )
 
 
+@scratch_scope()
 def curate_archive(
     snapshots: DataFrame, output_dir: str, strict: bool = False, feeds: Sequence[Feed] = LENDER_FEEDS
 ) -> DataFrame:
@@ -81,6 +84,7 @@ def curate_archive(
     return read_manifest(spark, output_dir, feeds)
 
 
+@scratch_scope()
 def curate_arrivals(snapshots: DataFrame, output_dir: str, feeds: Sequence[Feed] = LENDER_FEEDS) -> None:
     """Add newly arrived snapshots to the curated tables and the quarantine. Repeats add nothing."""
     spark = snapshots.sparkSession
@@ -111,16 +115,19 @@ def load_history(lines: DataFrame, output_dir: str, feed: Feed) -> None:
     mergeable_table(lines.sparkSession, output_dir, feed).overwrite(once)
 
 
+@scratch_scope()
 def merge_snapshots(snapshots: DataFrame, output_dir: str, feed: Feed) -> DataFrame:
     """Merge new, late and corrected snapshots into a :func:`mergeable_table`, and return the table.
 
-    A snapshot that yields rows replaces all stored rows of its name, which lie under the date in that
-    name. Only the dates of the snapshots are read, and only those with a correction are rewritten.
+    A snapshot that yields rows replaces all stored rows of its name, whatever their date. A scan of the
+    keys finds those rows, and only the dates that lose one are rewritten.
     """
-    table = mergeable_table(snapshots.sparkSession, output_dir, feed)
+    table, name = mergeable_table(snapshots.sparkSession, output_dir, feed), ["portfolio_id", "snapshot_name"]
+    table.recover()
     incoming = materialise(curate.curate_feed(snapshots, feed))
+    known = materialise(selection(incoming.select(name))(table.read()).select(*SNAPSHOT, "origin").distinct())
     # A snapshot that an earlier merge inserted stays "inserted", so merging it again changes nothing.
-    known = table.read_matching(incoming, SNAPSHOT).where(F.col("origin") != "inserted")
-    replaced = known.select(*SNAPSHOT, F.lit("replaced").alias("origin")).distinct()
-    table.upsert(incoming.join(replaced, SNAPSHOT, "left").fillna({"origin": "inserted"}), SNAPSHOT)
+    replaced = known.where(F.col("origin") != "inserted").select(*name, F.lit("replaced").alias("origin")).distinct()
+    merged = lookup(incoming, replaced, name, "left").fillna({"origin": "inserted"})
+    table.upsert(merged, SNAPSHOT, scope=stack([incoming, known]))
     return table.read()

@@ -3,13 +3,16 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foliotrail.feeds import LENDER_FEEDS, MARKET_DATA, Feed, Field
 from foliotrail.operators import history_files
 from foliotrail.operators.curate import manifest
 from foliotrail.parallel import run_together
+from foliotrail.relational.joins import stack
 from foliotrail.schemas import DATE, LONG, schema_of
-from foliotrail.sources.scratch import materialise
+from foliotrail.sources.folders import scan_files
+from foliotrail.sources.scratch import materialise, scratch_scope
 from foliotrail.sources.stored import StoredTable
 
 # Standard CSV quoting, with text kept exactly: outer spaces stay and quoted line breaks are not altered.
@@ -23,6 +26,30 @@ _DIALECT = {
 }
 
 
+def require_history_files(files: DataFrame | None, source: str) -> DataFrame:
+    """The whole-history files among ``files``. Having none is an error, as importing them would empty the tables."""
+    names = [history_files.file_name(feed) for feed in LENDER_FEEDS]
+    if files is None or (files := files.where(F.col("file_name").isin(names))).isEmpty():
+        raise FileNotFoundError(f"no such input: none of {', '.join(names)} in {source}")
+    return files
+
+
+def read_history_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole-history files at any depth under ``folder``, by their own names or as the parts of an export."""
+    table = F.regexp_extract("path", r"/([^/]+)/portfolio_id=[^/]+/part-[^/]+\z", 1)
+    name = F.when(table == "", F.col("file_name")).otherwise(F.concat(table, F.lit(".csv")))
+    part = F.when(table != "", F.col("file_name"))
+    columns = ["portfolio_id", part.alias("part"), name.alias("file_name"), "payload"]
+    listings = [materialise(files.select(columns)) for files in scan_files(spark, folder, "*.csv")]
+    return require_history_files(stack(listings) if listings else None, folder)
+
+
+def imported_table(spark: SparkSession, output_dir: str, feed: Feed) -> StoredTable:
+    """A feed's lines from whole-history files, by date."""
+    return StoredTable(spark, f"{output_dir}/{feed.table}", history_files.imported_schema(feed))
+
+
+@scratch_scope()
 def import_history_files(curated_files: DataFrame, output_dir: str) -> DataFrame:
     """Replace five typed tables with the files' lines, and return their manifest.
 
@@ -30,10 +57,7 @@ def import_history_files(curated_files: DataFrame, output_dir: str) -> DataFrame
     """
     spark = curated_files.sparkSession
     records = materialise(history_files.file_records(curated_files))
-    tables = {
-        feed: StoredTable(spark, f"{output_dir}/{feed.table}", history_files.imported_schema(feed))
-        for feed in LENDER_FEEDS
-    }
+    tables = {feed: imported_table(spark, output_dir, feed) for feed in LENDER_FEEDS}
     writes = [partial(table.overwrite, history_files.imported_lines(records, feed)) for feed, table in tables.items()]
     rejected = history_files.rejected_records(records)
     quarantine = StoredTable(spark, f"{output_dir}/rejected_lines", rejected.schema, ())

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliotrail.conventions import PLATFORM, POSITION
+from foliotrail.operators.selection import selection
 from foliotrail.operators.trades import holding_periods, observed_days
-from foliotrail.relational.joins import stack
+from foliotrail.relational.joins import broadcast_if_few, lookup
 from foliotrail.schemas import BOOLEAN, DATE, LONG, TEXT, UNITS_SUM, schema_of
-from foliotrail.sources.scratch import materialise
+from foliotrail.sources.scratch import materialise, scratch_scope
 from foliotrail.sources.stored import StoredTable
 
 _PERIOD = [*POSITION, "valid_from"]
@@ -28,6 +29,7 @@ def periods_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, _SCHEMA, ("start_month",))
 
 
+@scratch_scope()
 def merge_holding_periods(load: DataFrame, history: DataFrame, path: str) -> DataFrame:
     """Close, split, correct and add periods for a new ``load`` of holdings lines; return the table.
 
@@ -38,11 +40,12 @@ def merge_holding_periods(load: DataFrame, history: DataFrame, path: str) -> Dat
     table.recover()
     replays = materialise(load.groupBy(*PLATFORM).agg(F.min("file_date").alias("since")))
     since, earliest = F.col("since"), F.lit(replays.agg(F.min("since")).first()[0]).cast(DATE)
-    recent = history.where(F.col("file_date") >= earliest)
-    days = observed_days(recent).join(replays, PLATFORM).where(F.col("file_date") >= since)
-    affected = table.read().join(replays, PLATFORM).where(F.col("is_current") | (F.col("valid_to") >= since))
+    only_loaded, starts = selection(replays.select(PLATFORM)), broadcast_if_few(replays)
+    candidates = lookup(only_loaded(history.where(F.col("file_date") >= earliest)), starts, PLATFORM)
+    recent = candidates.where(F.col("file_date") >= since)
+    stored = lookup(only_loaded(table.read()), starts, PLATFORM)
+    affected = stored.where(F.col("is_current") | (F.col("valid_to") >= since))
     carried = affected.where(F.col("valid_from") < since).select(*_PERIOD, "units", (earliest - 1).alias("file_date"))
-    replayed = holding_periods(recent, days, carried)
-    periods = materialise(replayed.withColumn("start_month", F.trunc("valid_from", "month")))
-    table.upsert(periods, _PERIOD, scope=stack([periods, affected]))
+    replayed = holding_periods(recent, observed_days(recent), carried)
+    table.revise(affected, replayed.withColumn("start_month", F.trunc("valid_from", "month")), _PERIOD)
     return table.read().drop("start_month")

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliotrail.feeds import REPORT_FEEDS
-from foliotrail.operators.report import daily_reports
+from foliotrail.operators.report import Digest, daily_reports
 from foliotrail.operators.statements import Statements
 from foliotrail.schemas import DATE, LONG, TEXT, schema_of
+from foliotrail.sources.scratch import scratch_scope
 from foliotrail.sources.stored import StoredTable
-from foliotrail.sources.tables import require_schema, table_path
+from foliotrail.sources.tables import read_table, require_schema
 
 _OUTBOX_SCHEMA = schema_of(portfolio_id=LONG, as_of=DATE, subject=TEXT, body=TEXT)
 
@@ -24,7 +25,7 @@ def outbox(spark: SparkSession, outbox_dir: str) -> StoredTable:
 def read_report_inputs(spark: SparkSession, data_dir: str) -> Statements:
     """The four report tables with the schemas that their files have, so that a drift can be noticed."""
     tables = [feed.history for feed in REPORT_FEEDS]
-    return Statements.of({table: spark.read.parquet(table_path(data_dir, table)) for table in tables})
+    return Statements.of({table: read_table(spark, data_dir, table, as_declared=False) for table in tables})
 
 
 def weekdays(first: date, last: date) -> list[date]:
@@ -33,7 +34,10 @@ def weekdays(first: date, last: date) -> list[date]:
     return [day for day in days if day.weekday() < 5]
 
 
-def publish_reports(statements: Statements, outbox_dir: str, dates: Sequence[date], inception: date) -> DataFrame:
+@scratch_scope()
+def publish_reports(
+    statements: Statements, outbox_dir: str, dates: Sequence[date], inception: date, digest: Digest | None = None
+) -> DataFrame:
     """Replace the outbox's messages of ``dates``, leave its other dates, and return the new messages.
 
     Pass one date for the daily run, or :func:`weekdays` to rebuild a range after an outage.
@@ -43,6 +47,6 @@ def publish_reports(statements: Statements, outbox_dir: str, dates: Sequence[dat
     messages = outbox(statements.spark, outbox_dir)
     is_due = F.col("as_of").isin(list(dates))
     if dates:
-        reports = daily_reports(statements, min(dates), max(dates), inception)
+        reports = daily_reports(statements, min(dates), max(dates), inception, digest)
         messages.replace_partitions(reports.where(is_due), [(day,) for day in dates])
     return messages.read().where(is_due)

@@ -1,6 +1,6 @@
-"""The whole weekday run: capture, curate and report, each stage from the stored output of the one before."""
+"""The recurring runs: capture, curate and report, each stage from the stored output of the one before."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -8,56 +8,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliotrail.conventions import ARCHIVE_KEY, CAPTURE_ZONE
-from foliotrail.feeds import REPORT_FEEDS, Feed
+from foliotrail.feeds import ALL_FEEDS, INTEREST, REPORT_FEEDS, TRANSACTIONS, Feed
 from foliotrail.functions.hashing import summable_hash
 from foliotrail.jobs.capture import capture_all, raw_archive, stray_snapshots
 from foliotrail.jobs.curate import curated_table, quarantine_table, read_curated
+from foliotrail.jobs.digest import read_digest, update_digest
 from foliotrail.jobs.report import publish_reports
+from foliotrail.operators.archive import DATED_KEY, of_feeds
 from foliotrail.operators.archive_checks import inspect, quarantined
 from foliotrail.operators.curate import as_curated, typed_lines
+from foliotrail.operators.ledger import monthly_statement
+from foliotrail.operators.selection import selection
 from foliotrail.parallel import run_together
 from foliotrail.relational.joins import lookup, stack
-from foliotrail.sources.scratch import materialise
+from foliotrail.sources.scratch import materialise, scratch_scope
 from foliotrail.sources.stored import StoredTable
 
 Inputs = Callable[[str], DataFrame]
 
+_LOAN_FEEDS = (TRANSACTIONS, INTEREST)
+_NAME = ["portfolio_id", "snapshot_name"]
 
-def _fingerprints(sources: Iterable[DataFrame]) -> DataFrame:
-    """One number per date that changes whenever any row of that date does."""
-    hashed = stack(rows.select("file_date", summable_hash(rows.columns).alias("hash")) for rows in sources)
-    return hashed.groupBy("file_date").agg(F.sum("hash").alias("fingerprint"))
 
+def _versions(snapshots: DataFrame, histories: Sequence[DataFrame]) -> DataFrame:
+    """One number per snapshot and date that changes with it, from keys and arrival times alone."""
+    stamped = [snapshots.select(*DATED_KEY, summable_hash(["captured_at"]).alias("hash"))]
+    stamped += [lines.select(*DATED_KEY, summable_hash(["row_no", "loaded_at"]).alias("hash")) for lines in histories]
+    return stack(stamped).groupBy(DATED_KEY).agg(F.sum("hash").alias("version"))
 
-def _rebuild_dates(snapshots: DataFrame, inputs: Inputs, curated_dir: str, dates: list[date]) -> None:
-    """Replace these dates of the merged tables, and their and the undated part of the quarantine."""
-    spark, is_due = snapshots.sparkSession, F.col("file_date").isin(dates)
-    inspected = materialise(inspect(snapshots.where(is_due | F.col("file_date").isNull()), REPORT_FEEDS))
+
+def _merge(snapshots: DataFrame, histories: dict[Feed, DataFrame], changed: DataFrame, curated_dir: str) -> None:
+    """Replace the ``changed`` snapshots in the merged tables and in the quarantine."""
+    spark, only_changed = snapshots.sparkSession, selection(changed)
+    inspected = materialise(inspect(only_changed(snapshots), list(histories)))
 
     def merge(feed: Feed) -> None:
-        snapshot, incoming = ["portfolio_id", "snapshot_name"], typed_lines(inspected, feed)
-        kept = lookup(inputs(feed.history).where(is_due), incoming.select(snapshot).distinct(), snapshot, "left_anti")
+        incoming = typed_lines(inspected, feed)
+        kept = lookup(only_changed(histories[feed]), incoming.select(_NAME).distinct(), _NAME, "left_anti")
         merged = stack([as_curated(kept, feed), incoming])
-        curated_table(spark, curated_dir, feed).replace_partitions(merged, [(day,) for day in dates])
+        curated_table(spark, curated_dir, feed).upsert(merged, _NAME, scope=changed.where(of_feeds([feed])))
 
     def quarantine() -> None:
         table, faults = quarantine_table(spark, curated_dir), quarantined(inspected)
         table.recover()
-        table.upsert(faults, ARCHIVE_KEY, scope=stack([faults, table.read().where(is_due)]))
-
-    run_together(spark, *(partial(merge, feed) for feed in REPORT_FEEDS), quarantine)
-
-
-def _curate(spark: SparkSession, inputs: Inputs, archive_dir: str, curated_dir: str, rebuild: bool) -> None:
-    """Rebuild the dates whose snapshots or typed history differ from those of the last finished run."""
-    archived = raw_archive(spark, archive_dir).read()
-    # An archived payload changes only together with its capture time, so it need not be read for this.
-    current = materialise(_fingerprints([archived.drop("payload"), *(inputs(feed.history) for feed in REPORT_FEEDS)]))
-    recorded = StoredTable(spark, f"{curated_dir}/fingerprints", current.schema, ())
-    prints = stack([current, recorded.read()]).groupBy(current.columns).agg((F.count("*") == 2).alias("unchanged"))
-    dates = sorted({row.file_date for row in prints.collect() if rebuild or not row.unchanged})
-    _rebuild_dates(stack([archived, stray_snapshots(spark, archive_dir).read()]), inputs, curated_dir, dates)
-    recorded.overwrite(current)
+        table.upsert(faults, ARCHIVE_KEY, scope=stack([faults, only_changed(table.read())]))
+
+    run_together(spark, *(partial(merge, feed) for feed in histories), quarantine)
+
+
+@scratch_scope()
+def _update_store(spark: SparkSession, inputs: Inputs, root: str, feeds: Sequence[Feed], rebuild: bool) -> None:
+    """Curate the snapshots of ``feeds`` whose version is not the one that the last finished run recorded."""
+    is_ours = of_feeds(feeds) | ~of_feeds(ALL_FEEDS)
+    archived = (table(spark, f"{root}/archive").read() for table in (raw_archive, stray_snapshots))
+    snapshots = stack(archived).where(is_ours)
+    histories = {feed: inputs(feed.history).withColumn("feed", F.lit(feed.name)) for feed in feeds}
+    current = materialise(_versions(snapshots, list(histories.values())))
+    recorded = StoredTable(spark, f"{root}/curated/versions", current.schema)
+    recorded.recover()
+    compared = stack([current, recorded.read().where(is_ours)]).groupBy(current.columns).count()
+    differing = compared if rebuild else compared.where(F.col("count") == 1)
+    # Typed lines may be dated otherwise than their snapshot's name, and all dates of a name change together.
+    changed = materialise(compared.join(differing, ARCHIVE_KEY, "left_semi").select(DATED_KEY))
+    if changed.isEmpty():
+        return
+    _merge(snapshots, histories, changed, f"{root}/curated")
+    reported = changed.where(of_feeds(REPORT_FEEDS)).dropna()
+    update_digest(read_curated(spark, f"{root}/curated"), reported, f"{root}/digest")
+    recorded.upsert(lookup(current, changed, DATED_KEY, "left_semi"), ARCHIVE_KEY, scope=changed)
 
 
 def run_weekday(
@@ -69,14 +87,25 @@ def run_weekday(
     zone: str = CAPTURE_ZONE,
     rebuild: bool = False,
 ) -> DataFrame:
-    """Fill ``archive``, ``curated`` and ``outbox`` under ``root``, and return the messages of ``as_of``.
+    """Fill ``archive``, ``curated``, ``digest`` and ``outbox`` under ``root``; return the messages of ``as_of``.
 
-    ``inputs`` gives the input tables by name, and they are only read. An archived snapshot that yields
-    rows replaces the typed history's lines of that name. Only dates with new, late or corrected input
-    are parsed and written again; pass ``rebuild`` to redo them all, as after a change to a feed's
-    declaration. After a stop at any stage, run this again.
+    ``inputs`` gives the input tables by name, and they are only read. All six feeds are curated, and an
+    archived snapshot that yields rows replaces the typed history's lines of that name. Only snapshots that
+    are new, recaptured, withdrawn or loaded again are parsed and written. So a corrected line needs a new
+    ``loaded_at``; or pass ``rebuild`` to redo everything. After a stop at any stage, run this again.
     """
-    archive_dir, curated_dir = f"{root}/archive", f"{root}/curated"
-    capture_all(inputs("lender_pages"), inputs("broker_downloads"), inputs("raw_snapshots"), archive_dir, zone)
-    _curate(spark, inputs, archive_dir, curated_dir, rebuild)
-    return publish_reports(read_curated(spark, curated_dir), f"{root}/outbox", [as_of], inception)
+    capture_all(inputs("lender_pages"), inputs("broker_downloads"), inputs("raw_snapshots"), f"{root}/archive", zone)
+    _update_store(spark, inputs, root, ALL_FEEDS, rebuild)
+    curated, digest = read_curated(spark, f"{root}/curated"), read_digest(spark, f"{root}/digest")
+    return publish_reports(curated, f"{root}/outbox", [as_of], inception, digest)
+
+
+def run_loan_statement(
+    spark: SparkSession, inputs: Inputs, root: str, as_of: date, zone: str = CAPTURE_ZONE
+) -> DataFrame:
+    """Update only the transactions and interest of such a store, and return each loan's monthly statement."""
+    snapshots = inputs("raw_snapshots").where(of_feeds(_LOAN_FEEDS))
+    capture_all(inputs("lender_pages"), None, snapshots, f"{root}/archive", zone)
+    _update_store(spark, inputs, root, _LOAN_FEEDS, rebuild=False)
+    stored = read_curated(spark, f"{root}/curated", _LOAN_FEEDS).through(as_of)
+    return monthly_statement(stored.table(TRANSACTIONS.history), stored.table(INTEREST.history))

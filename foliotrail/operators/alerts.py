@@ -63,7 +63,7 @@ def _changed_positions(positions: DataFrame) -> DataFrame:
     return changes.where(~F.col("units_change").eqNullSafe(0))
 
 
-def units_alerts(holdings: DataFrame, first: date, last: date) -> DataFrame:
+def units_alerts(holdings: DataFrame, first: date, last: date, sightings: DataFrame | None = None) -> DataFrame:
     """Per portfolio and day in the range, one message on its changed positions, the smallest first.
 
     Accounts are already summed, so a message has at most one line per security and platform.
@@ -73,7 +73,7 @@ def units_alerts(holdings: DataFrame, first: date, last: date) -> DataFrame:
     entry = F.struct(value.isNull().alias("unvalued"), value, "platform", "code", line.alias("line"))
     message = F.array_join(F.sort_array(F.collect_list(entry))["line"], "\n")
     return (
-        _changed_positions(positions_since(known, first, ["units", "market_value"]))
+        _changed_positions(positions_since(known, first, ["units", "market_value"], sightings))
         .where(F.col("file_date") >= first)
         .groupBy(*DAY)
         .agg(F.count("*").alias("line_count"), message.alias("message"))

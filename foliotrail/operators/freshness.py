@@ -22,7 +22,8 @@ CURATE_TIME = time(6, 35)
 _REQUIRED = {"market_date": "market_data", "summary_date": "summary_data", "loan_date": "loan_details"}
 
 
-def _capture_dates(statements: Statements, feeds: Sequence[Feed]) -> DataFrame:
+def capture_dates(statements: Statements, feeds: Sequence[Feed] = REPORT_FEEDS) -> DataFrame:
+    """The ``table_name``, portfolio and date of every line."""
     return stack(
         statements.table(feed.history).select(F.lit(feed.history).alias("table_name"), *DAY) for feed in feeds
     )
@@ -30,16 +31,17 @@ def _capture_dates(statements: Statements, feeds: Sequence[Feed]) -> DataFrame:
 
 def latest_dates(statements: Statements, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
     """Each portfolio's newest date in each table."""
-    dates = _capture_dates(statements, feeds)
+    dates = capture_dates(statements, feeds)
     return dates.groupBy("portfolio_id", "table_name").agg(F.max("file_date").alias("latest_date"))
 
 
-def freshness(statements: Statements, first: date, last: date) -> DataFrame:
+def freshness(captured: DataFrame, first: date, last: date) -> DataFrame:
     """Each portfolio's status on every day ``as_of`` in the range, from its first statement on.
 
+    ``captured`` are the :func:`capture_dates`, with or without repeats.
     ``complete_through`` is the oldest of the required tables' newest dates; an absent table is stale.
     """
-    dates = _capture_dates(statements.through(last), REPORT_FEEDS)
+    dates = captured.where(F.col("file_date") <= last)
     newest = [
         F.max(F.when(F.col("table_name") == table, F.col("file_date"))).alias(column)
         for column, table in _REQUIRED.items()
@@ -69,7 +71,7 @@ def capture_gaps(statements: Statements, as_of: date, feeds: Sequence[Feed] = AL
     """
     series = ["table_name", "portfolio_id"]
     captures = (
-        _capture_dates(statements.through(as_of), feeds)
+        capture_dates(statements.through(as_of), feeds)
         .distinct()
         .withColumn("is_first", F.row_number().over(by_date(series)) == 1)
         .where(F.col("is_first") | is_weekday(F.col("file_date")))

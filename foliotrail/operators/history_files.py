@@ -1,25 +1,28 @@
 """The whole-history CSV files that one-portfolio installations keep: one file per curated table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foliotrail.conventions import DAY, PORTFOLIO
 from foliotrail.feeds import BROKER_HOLDINGS, LENDER_FEEDS, LOAN_DETAILS, MARKET_DATA, SUMMARY, Feed, Field
 from foliotrail.functions.dates import iso_date
-from foliotrail.functions.numbers import parse_money, parse_plain
+from foliotrail.functions.numbers import or_zero, parse_money, parse_plain, total
 from foliotrail.operators.archive import distinct_files, header_places, non_blank
 from foliotrail.operators.curate import cell, curate_feed
+from foliotrail.operators.holdings import is_open
+from foliotrail.operators.loans import LOAN_MEASURE
 from foliotrail.operators.snapshots import distinct_lines
-from foliotrail.relational.joins import lookup
+from foliotrail.relational.joins import lookup, stack
 from foliotrail.relational.ordering import with_ordinal
-from foliotrail.schemas import DATE, INT, LONG, TEXT, schema_of
+from foliotrail.schemas import DATE, INT, LONG, MONEY_SUM, TEXT, schema_of
 from foliotrail.sources.csv_text import csv_records
 from foliotrail.sources.scratch import materialise
 
 DATE_HEADER = "File Date"
+REPORTED_FILES = (MARKET_DATA, SUMMARY, LOAN_DETAILS)
 
 
 def file_name(feed: Feed) -> str:
@@ -32,7 +35,10 @@ def imported_schema(feed: Feed) -> StructType:
 
 
 def file_records(curated_files: DataFrame, feeds: Sequence[Feed] = LENDER_FEEDS) -> DataFrame:
-    """One row per record of the feeds' files, numbered in file order; ``file_date`` is null if invalid."""
+    """One row per record of the feeds' files, numbered in file order; ``file_date`` is null if invalid.
+
+    A file that was exported in pieces has a row for each ``part``. Its index column gives the order then.
+    """
     places = F.coalesce(
         *(
             F.when(F.col("file_name") == file_name(feed), header_places([field.header for field in feed.fields]))
@@ -40,18 +46,20 @@ def file_records(curated_files: DataFrame, feeds: Sequence[Feed] = LENDER_FEEDS)
         )
     )
     wanted = curated_files.where(F.col("file_name").isin([file_name(feed) for feed in feeds]))
+    wanted = wanted if "part" in wanted.columns else wanted.withColumn("part", F.lit(None).cast(TEXT))
     files = (
-        distinct_files(wanted, ["portfolio_id", "file_name"])
+        distinct_files(wanted, ["portfolio_id", "file_name", "part"])
         .withColumn("records", csv_records(F.col("payload")))
         .withColumn("header", F.get("records", 0))
         .withColumns({"places": places, "date_place": F.get(header_places([DATE_HEADER]), 0)})
     )
     later_records = F.posexplode(F.slice("records", 2, F.array_size("records"))).alias("index", "fields")
-    return files.select("portfolio_id", "file_name", "places", "date_place", later_records).select(
+    index = F.when(F.col("part").isNull(), F.col("index")).otherwise(F.get("fields", 0).cast(INT))
+    return files.select("portfolio_id", "file_name", "part", "places", "date_place", later_records).select(
         "portfolio_id",
         "file_name",
         iso_date(F.get("fields", "date_place")).alias("file_date"),
-        (F.col("index") + 1).alias("row_no"),
+        (index + 1).alias("row_no"),
         "places",
         "fields",
     )
@@ -77,31 +85,82 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return undated.select("portfolio_id", "file_name", "row_no", F.lit("bad_date").alias("reason"), "fields")
 
 
-def report_tables(curated_files: DataFrame, raw_snapshots: DataFrame) -> dict[str, DataFrame]:
-    """The four report inputs of the portfolios that have such files, their broker feed read raw.
+def as_report_tables(imported: Mapping[Feed, DataFrame], broker_holdings: DataFrame) -> dict[str, DataFrame]:
+    """The four report inputs, from the :func:`imported_lines` of the ``REPORTED_FILES``.
 
     A file's lines of one date stand for one snapshot. A second capture repeats the holdings there, so
-    only the last line of each code counts. A report reads each table more than once, so the parsed text
-    is materialised.
+    only the last line of each code counts.
     """
-    records = materialise(file_records(curated_files, [MARKET_DATA, SUMMARY, LOAN_DETAILS]))
-
-    def as_snapshots(feed: Feed) -> DataFrame:
-        return imported_lines(records, feed).withColumn("snapshot_name", F.col("file_date").cast(TEXT))
-
+    name = F.col("file_date").cast(TEXT)
+    tables = {feed.history: imported[feed].withColumn("snapshot_name", name) for feed in REPORTED_FILES}
     market_data = (
-        as_snapshots(MARKET_DATA)
+        tables[MARKET_DATA.history]
         .groupBy(*DAY, "snapshot_name", "code")
         .agg(F.max(F.struct("row_no", *MARKET_DATA.columns)).alias("line"))
         .select(*DAY, "snapshot_name", "line.*")
     )
+    return {**tables, MARKET_DATA.history: market_data, BROKER_HOLDINGS.history: broker_holdings}
+
+
+def report_tables(curated_files: DataFrame, raw_snapshots: DataFrame) -> dict[str, DataFrame]:
+    """The four report inputs of the portfolios that have such files, their broker feed read raw.
+
+    A report reads each table more than once, so the parsed text is materialised.
+    """
+    records = materialise(file_records(curated_files, REPORTED_FILES))
     own_snapshots = lookup(raw_snapshots, curated_files.select(PORTFOLIO).distinct(), PORTFOLIO, "left_semi")
-    return {
-        MARKET_DATA.history: materialise(market_data),
-        SUMMARY.history: as_snapshots(SUMMARY),
-        LOAN_DETAILS.history: as_snapshots(LOAN_DETAILS),
-        BROKER_HOLDINGS.history: materialise(curate_feed(own_snapshots, BROKER_HOLDINGS)),
-    }
+    imported = {feed: imported_lines(records, feed) for feed in REPORTED_FILES}
+    tables = as_report_tables(imported, curate_feed(own_snapshots, BROKER_HOLDINGS))
+    return tables | {feed.history: materialise(tables[feed.history]) for feed in (MARKET_DATA, BROKER_HOLDINGS)}
+
+
+def reconcile_equity(totals: DataFrame, imported: Mapping[Feed, DataFrame], broker_holdings: DataFrame) -> DataFrame:
+    """Each day's ``equity`` in ``totals`` beside the ``original_equity`` that the installation showed.
+
+    An installation counts every capture of a day. It also pairs each platform with each of the day's loan
+    values, and each pair with each line of loan details. Here those pairs are counted instead of formed.
+    """
+    loan, value = parse_money(F.col("measure_value")).alias("loan"), or_zero("market_value")
+    lines = [
+        imported[MARKET_DATA].where(is_open()).select(*DAY, value.alias("lender")),
+        broker_holdings.where(is_open()).select(*DAY, value.alias("broker")),
+        imported[SUMMARY].where(F.col("measure_name") == LOAN_MEASURE).select(*DAY, "measure_name", loan),
+        imported[LOAN_DETAILS].select(*DAY, "row_no"),
+    ]
+    at_lender = or_zero(F.sum("lender") * F.count("loan") - total("loan"))
+    at_broker = total("broker") * F.count("measure_name")
+    days = stack(lines).groupBy(DAY).agg(
+        ((at_lender + at_broker) * F.greatest(F.count("row_no"), F.lit(1))).cast(MONEY_SUM).alias("original_equity"),
+        ((F.count("lender") + F.count("broker") > 0) & (F.count("measure_name") > 0)).alias("has_pair"),
+    )
+    difference = (F.col("original_equity") - F.col("equity")).cast(MONEY_SUM).alias("difference")
+    return days.where("has_pair").join(totals, DAY, "left").select(*DAY, "equity", "original_equity", difference)
+
+
+def _csv_field(field: Field) -> Column:
+    """Text is quoted only if it must be, and a decimal has as few places as it needs but at least one."""
+    text = F.col(field.column).cast(TEXT)
+    if field.dtype != TEXT:
+        return F.regexp_replace(text, r"(\.[0-9]+?)0*\z", "$1")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(text)
+
+
+def file_lines(tables: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The numbered text lines of a file for every curated table, of each portfolio that is in any of them."""
+    portfolios = stack(lines.select(PORTFOLIO) for lines in tables.values()).distinct()
+    parts = []
+    for feed, lines in tables.items():
+        name = F.lit(file_name(feed)).alias("file_name")
+        header = ",".join([*(field.header for field in feed.source_fields), DATE_HEADER])
+        record = F.array_join(F.array(*map(_csv_field, feed.source_fields), F.col("file_date").cast(TEXT)), ",", "")
+        parts.append(portfolios.select("portfolio_id", name, F.lit(header).alias("fields")))
+        parts.append(lines.select("portfolio_id", name, record.alias("fields"), "snapshot_name", "row_no"))
+    # The header has no snapshot name and sorts first.
+    line_no = F.row_number().over(Window.partitionBy("portfolio_id", "file_name").orderBy("snapshot_name", "row_no"))
+    index = F.when(F.col("line_no") > 1, (F.col("line_no") - 2).cast(TEXT)).otherwise("")
+    numbered = stack(parts).withColumn("line_no", line_no)
+    return numbered.select("portfolio_id", "file_name", "line_no", F.concat_ws(",", index, "fields").alias("line"))
 
 
 def indexed_lines(lines: DataFrame, feed: Feed) -> DataFrame:

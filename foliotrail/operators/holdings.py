@@ -16,6 +16,10 @@ from foliotrail.sources.scratch import materialise
 
 FIGURES = ("units", "price", "market_value")
 
+# Long enough to span a weekend with a holiday on either side.
+LOOKBACK = timedelta(days=5)
+
+_BITMAP_WORDS = 1 << 20
 _TRACKED = {"value": "market_value", "units": "units"}
 _LINE_COLUMNS = [*DAY, "platform", "row_no", "code", *FIGURES]
 
@@ -64,20 +68,41 @@ def positions(holdings: DataFrame, figures: Sequence[str] = FIGURES, keep: Colum
     return sum_by_code(open_lines(holdings, figures, has_code if keep is None else has_code & keep), figures)
 
 
+def last_sightings(daily_positions: DataFrame) -> DataFrame:
+    """The positions that are not seen again within the ``LOOKBACK``: sold, no longer captured, or the newest."""
+    next_seen = F.lead("file_date").over(by_date(POSITION))
+    is_last = F.coalesce(F.datediff(next_seen, "file_date") > LOOKBACK.days, F.lit(True))
+    return daily_positions.withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
+
+
+def _flag_wanted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add ``_maybe_wanted``: true for the ``wanted`` positions, and by chance for a few others.
+
+    They are hashed into a bitmap of ``_BITMAP_WORDS`` rows at most, which can be broadcast however many they are.
+    """
+    word, bit = F.pmod(F.xxhash64(*POSITION), F.lit(_BITMAP_WORDS)), F.pmod(F.hash(*POSITION), F.lit(64))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    flagged = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    return flagged.withColumn("_maybe_wanted", F.bit_get("_bits", bit) == 1)
+
+
 def positions_since(
-    holdings: DataFrame, first: date, figures: Sequence[str] = FIGURES, lookback: timedelta = timedelta(days=5)
+    holdings: DataFrame, first: date, figures: Sequence[str] = FIGURES, sightings: DataFrame | None = None
 ) -> DataFrame:
     """The :func:`positions` from ``first`` on, and enough earlier ones to give each its previous sighting.
 
-    Nearly every position was seen within ``lookback``. The years before that are summed only for the
-    few that were not, which are new or bought back.
+    Nearly every position was seen within the ``LOOKBACK``. The few that were not are new or bought back, and
+    are sought in ``sightings``, the stored :func:`last_sightings`. Without those the older lines are scanned,
+    and filtered before any shuffle.
     """
-    is_recent = F.col("file_date") >= first - lookback
+    is_recent, is_wanted = F.col("file_date") >= first - LOOKBACK, F.col("_maybe_wanted")
     recent = materialise(positions(holdings.where(is_recent), figures))
     newcomers = recent.groupBy(*POSITION).agg(F.min("file_date").alias("since")).where(F.col("since") >= first)
-    # Matching on a hash keeps the list small. A collision only brings in history that is not needed.
-    is_newcomer = F.xxhash64(*POSITION).isin(newcomers.select(F.xxhash64(*POSITION)))
-    return stack([recent, positions(holdings.where(~is_recent), figures, is_newcomer)])
+    if sightings is None:
+        return stack([recent, positions(_flag_wanted(holdings.where(~is_recent), newcomers), figures, is_wanted)])
+    older = _flag_wanted(sightings.where(~is_recent), newcomers).where(is_wanted)
+    return stack([recent, older.select(sightings.columns)])
 
 
 def position_history(daily_positions: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:

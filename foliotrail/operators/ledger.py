@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from foliotrail.conventions import DAY, PORTFOLIO
 from foliotrail.functions.dates import day_first_date
 from foliotrail.functions.numbers import or_zero, parse_money, total
+from foliotrail.operators.loans import closing_total
 from foliotrail.operators.snapshots import distinct_lines
 from foliotrail.relational.joins import stack
 from foliotrail.relational.series import by_date, change, so_far
@@ -43,6 +44,27 @@ def transaction_ledger(loan_transactions: DataFrame) -> DataFrame:
     return merge_sightings(per_snapshot)
 
 
+def monthly_statement(loan_transactions: DataFrame, interest_data: DataFrame) -> DataFrame:
+    """Per month with postings or interest lines: the postings, their sums, and the closing interest totals.
+
+    A posting without a readable date belongs to the month in which it was first listed.
+    """
+    month, copies = ["portfolio_id", "month_start"], F.col("copies")
+    postings = (
+        transaction_ledger(loan_transactions)
+        .withColumn("month_start", F.trunc(F.coalesce("posted_on", "first_seen"), "month"))
+        .groupBy(month)
+        .agg(
+            F.sum(copies).alias("postings"),
+            total(F.col("debit_amount") * copies).alias("debits"),
+            total(F.col("credit") * copies).alias("credits"),
+        )
+    )
+    totals = [closing_total(column).alias(column) for column in ("interest_charged", "interest_earned")]
+    interest = interest_data.withColumn("month_start", F.trunc("file_date", "month")).groupBy(month).agg(*totals)
+    return postings.join(interest, month, "full").fillna(0, ["postings", "debits", "credits"])
+
+
 def unexplained_loan_changes(loans: DataFrame, ledger: DataFrame) -> DataFrame:
     """Changes between successive known loan values that differ from the postings dated between them.
 

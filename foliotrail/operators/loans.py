@@ -1,6 +1,6 @@
 """The margin loan: its daily value and rate, its cover, its interest and the facility's other measures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliotrail.conventions import DAY, PORTFOLIO
@@ -129,12 +129,17 @@ def _interest_accrued(terms: DataFrame) -> DataFrame:
     )
 
 
-def _interest_charged(interest_data: DataFrame) -> DataFrame:
+def closing_total(column: str) -> Column:
+    """An aggregate: the running total on the first line of the latest snapshot that states it."""
     recency = F.struct("file_date", "snapshot_name", F.bitwise_not("row_no").alias("earliness"))
+    return F.max_by(column, F.when(F.col(column).isNotNull(), recency))
+
+
+def _interest_charged(interest_data: DataFrame) -> DataFrame:
     return (
         interest_data.where(F.col("interest_charged").isNotNull())
         .groupBy("portfolio_id", F.trunc("file_date", "month").alias("month_start"))
-        .agg(F.max_by("interest_charged", recency).alias("closing_total"))
+        .agg(closing_total("interest_charged").alias("closing_total"))
         .withColumn("charged", change_on_last_month("closing_total", PORTFOLIO).cast(MONEY_SUM))
         .drop("closing_total")
     )

@@ -1,6 +1,7 @@
 """The daily text message: freshness, equity and its changes, growth and alerts."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from foliotrail.conventions import BROKER, LENDER, TOTAL
 from foliotrail.functions.display import collapse_blank_lines, currency, percent, percent_change
 from foliotrail.operators.alerts import loan_line, rate_line, units_alerts
 from foliotrail.operators.equity import SCOPE, annualised_percent, scope_balances
-from foliotrail.operators.freshness import freshness
+from foliotrail.operators.freshness import capture_dates, freshness
 from foliotrail.operators.statements import Statements
 from foliotrail.parallel import run_together
 from foliotrail.relational.joins import stack
@@ -22,6 +23,14 @@ _LAYOUT = ("status", None, LENDER, "growth", "rate", "loan", None, "units", None
 _MESSAGE = ["portfolio_id", "as_of"]
 
 
+class Digest(NamedTuple):
+    """All that a report needs besides the last few days' holdings. Recurring jobs keep it stored."""
+
+    balances: DataFrame
+    capture_dates: DataFrame
+    last_sightings: DataFrame | None = None
+
+
 def equity_block() -> Column:
     """Four lines of text from the ``scope``, ``equity`` and ``equity_diff_<lag>`` columns."""
     equity = F.col("equity")
@@ -39,12 +48,12 @@ def _sections(*named_texts: tuple[Column | str, Column]) -> Column:
     return F.filter(F.array(*entries), lambda entry: entry["text"].isNotNull()).alias("sections")
 
 
-def _equity_sections(statements: Statements, first: date, last: date, inception: date) -> DataFrame:
+def _equity_sections(digest: Digest, first: date, last: date, inception: date) -> DataFrame:
     """The equity blocks and the growth, rate and loan lines, all from one pass over the balances."""
     series, equity = by_date(SCOPE), F.col("equity")
-    balances = scope_balances(statements.through(last).balances(with_rate=True))
+    balances = scope_balances(digest.balances.where(F.col("file_date") <= last))
     # These rows are small but each becomes text, once per report day, so their partitions must not be merged.
-    partitions = int(statements.spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(balances.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     history = balances.repartition(partitions, *SCOPE).withColumns(
         {
             **{f"equity_diff_{lag}": change("equity", series, lag) for lag in wording.HORIZONS},
@@ -66,29 +75,36 @@ def _equity_sections(statements: Statements, first: date, last: date, inception:
     return in_force(history, SCOPE, first, last).select(*_MESSAGE, sections)
 
 
-def _status_section(statements: Statements, first: date, last: date) -> DataFrame:
-    return freshness(statements, first, last).select(*_MESSAGE, _sections(("status", F.col("message"))))
+def _status_section(digest: Digest, first: date, last: date) -> DataFrame:
+    return freshness(digest.capture_dates, first, last).select(*_MESSAGE, _sections(("status", F.col("message"))))
 
 
-def _units_section(statements: Statements, first: date, last: date) -> DataFrame:
-    alerts = units_alerts(statements.holdings(), first, last).withColumnRenamed("file_date", "as_of")
+def _units_section(holdings: DataFrame, digest: Digest, first: date, last: date) -> DataFrame:
+    alerts = units_alerts(holdings, first, last, digest.last_sightings).withColumnRenamed("file_date", "as_of")
     return alerts.select(*_MESSAGE, _sections(("units", F.col("message"))))
 
 
 def daily_reports(
-    statements: Statements, first: date, last: date, inception: date, subject: str = wording.SUBJECT
+    statements: Statements,
+    first: date,
+    last: date,
+    inception: date,
+    digest: Digest | None = None,
+    subject: str = wording.SUBJECT,
 ) -> DataFrame:
     """One message per portfolio and day ``as_of`` from ``first`` to ``last``, stale or not.
 
     A message uses only the statements dated up to its own day. The histories are computed once for the
     whole range, and not once for each day in it. The sections share no work, so they are computed now
-    as three concurrent jobs; the result only puts their texts together.
+    as three concurrent jobs; the result only puts their texts together. Without a stored ``digest``,
+    what it would hold is worked out from all the lines.
     """
+    digest = digest or Digest(statements.through(last).balances(with_rate=True), capture_dates(statements))
     sections = run_together(
         statements.spark,
-        lambda: materialise(_units_section(statements, first, last)),
-        lambda: materialise(_equity_sections(statements, first, last, inception)),
-        lambda: materialise(_status_section(statements, first, last)),
+        lambda: materialise(_units_section(statements.holdings(), digest, first, last)),
+        lambda: materialise(_equity_sections(digest, first, last, inception)),
+        lambda: materialise(_status_section(digest, first, last)),
     )
     texts = [F.lit("") if name is None else F.col("sections")[name] for name in _LAYOUT]
     body = collapse_blank_lines(F.array_join(F.array(*texts), "\n", null_replacement=""))

@@ -9,9 +9,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliotrail.conventions import PORTFOLIO
 from foliotrail.operators import equity, holdings, loans
-from foliotrail.relational.joins import lookup
+from foliotrail.operators.selection import Selection
 from foliotrail.sources.tables import read_table
 
 
@@ -43,9 +42,9 @@ class Statements:
         """Without the lines dated after ``as_of``."""
         return self.where(F.col("file_date") <= as_of)
 
-    def of_portfolios(self, portfolios: DataFrame) -> Self:
-        """Only the lines of the portfolios that ``portfolios`` lists."""
-        return type(self)(lambda name: lookup(self.table(name), portfolios, PORTFOLIO, "left_semi"))
+    def narrowed(self, select: Selection) -> Self:
+        """Only the lines, in every table, that a :func:`~foliotrail.operators.selection.selection` keeps."""
+        return type(self)(lambda name: select(self.table(name)))
 
     def holdings(self, lender_only: bool = False) -> DataFrame:
         """The lines of all holdings snapshots, labelled by platform."""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foliotrail import feeds
 from foliotrail.jobs import capture as capture_jobs
 from foliotrail.jobs import curate as curate_jobs
-from foliotrail.jobs import exchange
+from foliotrail.jobs import exchange, installations
 from foliotrail.operators import archive, capture, curate, history_files
 from foliotrail.sources.scratch import work_folder
 from foliotrail.sources.tables import read_table
@@ -80,6 +80,13 @@ def curate_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate_jobs.curate_archive(_snapshots(spark, data_dir), work_folder(spark, "curated"))
 
 
+def curate_to_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each portfolio's five whole-history CSV files from the archive, and return the lines read back."""
+    output_dir = work_folder(spark, "history-files")
+    installations.curate_to_files(_snapshots(spark, data_dir), output_dir)
+    return installations.read_file_lines(spark, output_dir)
+
+
 def curated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lender's holdings, merge the archive's snapshots into them, and return the table."""
     output_dir = work_folder(spark, "curated")

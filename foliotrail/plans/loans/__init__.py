@@ -1,13 +1,16 @@
 """The margin loan: its terms, postings, interest and cover."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foliotrail.jobs.weekday import run_loan_statement
 from foliotrail.operators import ledger, loans
 from foliotrail.operators.amortisation import payoff_schedule
 from foliotrail.operators.statements import Statements
 from foliotrail.plans import AS_OF
+from foliotrail.sources.scratch import work_folder
 from foliotrail.sources.tables import read_table
 
 
@@ -43,6 +46,11 @@ def monthly_interest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return loans.monthly_interest(statements.loan_terms(), statements.table("interest_data"))
 
 
+def loan_statement_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Bring the stored transactions and interest up to date, and give each loan's monthly statement."""
+    return run_loan_statement(spark, partial(read_table, spark, data_dir), work_folder(spark, "loans"), as_of)
+
+
 def margin_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The episodes in which a loan exceeded the security value of the holdings behind it."""
     return loans.margin_shortfalls(Statements.read(spark, data_dir).loan_cover())

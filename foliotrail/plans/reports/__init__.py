@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foliotrail.jobs.report import publish_reports, read_report_inputs, weekdays
 from foliotrail.jobs.weekday import run_weekday
 from foliotrail.operators import alerts, equity
-from foliotrail.operators.freshness import freshness
+from foliotrail.operators.freshness import capture_dates, freshness
 from foliotrail.operators.history_files import report_tables
 from foliotrail.operators.report import equity_block
 from foliotrail.operators.statements import Statements
@@ -20,7 +20,7 @@ from foliotrail.sources.tables import read_table
 
 def feed_freshness(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Whether each portfolio's three lender feeds reach the report date, with the status line."""
-    return freshness(Statements.read(spark, data_dir), as_of, as_of).drop("as_of")
+    return freshness(capture_dates(Statements.read(spark, data_dir)), as_of, as_of).drop("as_of")
 
 
 def rate_alert(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

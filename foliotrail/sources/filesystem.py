@@ -15,9 +15,19 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and authority, as Spark would resolve it."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
+    def entries(self, folder: str) -> Iterator[tuple[str, bool]]:
+        """Each child's path and whether it is a folder, fetched page by page where the storage can."""
+        listing = self._system.listStatusIterator(self._path(folder)) if self.exists(folder) else None
+        while listing and listing.hasNext():
+            entry = listing.next()
+            yield entry.getPath().toString(), entry.isDirectory()
+
     def children(self, folder: str) -> Iterator[str]:
-        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
-        return (entry.getPath().toString() for entry in entries)
+        return (path for path, _ in self.entries(folder))
 
     def touch(self, path: str) -> None:
         self._system.create(self._path(path)).close()

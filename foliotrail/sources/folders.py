@@ -1,42 +1,123 @@
-"""Read statements that are stored one to a file.
+"""Read and write statements that are stored one to a file.
 
-Files lie in ``<folder>/portfolio_id=<n>/``. A one-portfolio installation keeps them directly in the
-folder, and they then belong to ``sole_portfolio``.
+A portfolio's files lie at any depth below a folder ``portfolio_id=<n>``. A one-portfolio installation has no
+such folder, and its files belong to portfolio 0.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import sys
+import uuid
+from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
+from posixpath import basename, dirname
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem as ArrowFileSystem
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliotrail.functions.dates import date_from_name
-from foliotrail.schemas import INPUT_SCHEMAS, LONG, TEXT
+from foliotrail.schemas import LONG, TEXT
 from foliotrail.sources.filesystem import FileSystem
-from foliotrail.sources.stored import no_rows
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_PORTFOLIO_FOLDER = "portfolio_id="
 _DATED_NAME = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]*"
 
+# Spark holds a whole listing in memory. A portfolio adds some 260 files a year to a feed.
+PORTFOLIOS_PER_LISTING = 1000
+
+
+def _portfolio_folders_and_loose_files(files: FileSystem, folder: str, pattern: str) -> Iterator[str]:
+    for path, is_folder in files.entries(folder):
+        name = basename(path)
+        if name.startswith(("_", ".")):
+            continue
+        if is_folder and not name.startswith(_PORTFOLIO_FOLDER):
+            yield from _portfolio_folders_and_loose_files(files, path, pattern)
+        elif is_folder or fnmatchcase(name, pattern):
+            yield path
+
 
-def scan_files(spark: SparkSession, folder: str, pattern: str, sole_portfolio: int = 0) -> DataFrame:
-    """``portfolio_id``, ``file_name`` and whole ``payload`` of each file whose name matches the glob."""
-    if not FileSystem(spark, folder).exists(folder):
-        return no_rows(spark, INPUT_SCHEMAS["curated_files"])
+def _unescaped(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _read_whole(spark: SparkSession, paths: Sequence[str], pattern: str) -> DataFrame | None:
+    """The ``uri``, escaped ``name`` and ``content`` of the files at ``paths``; None if there are none."""
     # Read as binary, so that a name's ending never selects a decompressor.
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    portfolio = F.col("portfolio_id") if "portfolio_id" in files.columns else F.lit(sole_portfolio)
-    return files.select(
-        portfolio.cast(LONG).alias("portfolio_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.make_valid_utf8(F.col("content").cast(TEXT)).alias("payload"),
-    )
-
-
-def scan_feed_folder(spark: SparkSession, root: str, feed: str, sole_portfolio: int = 0) -> DataFrame:
-    """The snapshots in ``<root>/<feed>``. Files whose name does not start with a date are skipped."""
-    name = F.col("file_name")
-    snapshots = scan_files(spark, f"{root}/{feed}", _DATED_NAME, sole_portfolio).select(
-        "portfolio_id",
-        F.lit(feed).alias("feed"),
-        name.alias("snapshot_name"),
-        date_from_name(name).alias("file_date"),
-        "payload",
-    )
-    return snapshots.where(F.col("file_date").isNotNull())
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    files = reader.load([re.sub(r"([\\{}\[\]*?])", r"\\\1", path) for path in paths])
+    if not (uris := files.inputFiles()):
+        return None
+    uri = F.regexp_replace("uri", "^([a-z0-9]+):/+", "$1:/").alias("uri")
+    filled = files.select("_metadata.file_path", "_metadata.file_name", "content").toDF("uri", "name", "content")
+    # Spark lists a file of no bytes, but reads no row from it.
+    empty = spark.createDataFrame(pa.table({"uri": uris})).select(uri).subtract(filled.select(uri))
+    return filled.union(empty.select("uri", F.substring_index("uri", "/", -1), F.lit(b"")))
+
+
+def scan_files(
+    spark: SparkSession, folder: str, pattern: str, portfolios_per_listing: int = PORTFOLIOS_PER_LISTING
+) -> Iterator[DataFrame]:
+    """Every file under ``folder`` whose name matches the glob, as one DataFrame for each bounded listing.
+
+    The columns are ``portfolio_id``, ``path``, ``file_name``, the ``file_date`` that the name starts with, and
+    the whole ``payload``. Bytes that are not UTF-8 become U+FFFD, and the file is then kept as ``damaged``.
+    """
+    found = _portfolio_folders_and_loose_files(FileSystem(spark, folder), folder, pattern)
+    portfolio, text = F.regexp_extract("uri", f".*/{_PORTFOLIO_FOLDER}(-?[0-9]+)/", 1), F.col("content").cast(TEXT)
+    while paths := list(islice(found, portfolios_per_listing)):
+        if (files := _read_whole(spark, paths, pattern)) is not None:
+            yield files.select(
+                F.coalesce(portfolio.try_cast(LONG), F.lit(0)).alias("portfolio_id"),
+                _unescaped(F.col("uri")).alias("path"),
+                _unescaped(F.col("name")).alias("file_name"),
+                date_from_name(F.col("name")).alias("file_date"),
+                F.make_valid_utf8(text).alias("payload"),
+                F.when(~F.is_valid_utf8(text), F.col("content")).alias("damaged"),
+            )
+
+
+def scan_snapshot_files(
+    spark: SparkSession, folder: str, feed: str, portfolios_per_listing: int = PORTFOLIOS_PER_LISTING
+) -> Iterator[DataFrame]:
+    """As :func:`scan_files`, the files below a folder named ``feed`` whose name starts with a date."""
+    for files in scan_files(spark, folder, _DATED_NAME, portfolios_per_listing):
+        snapshots = files.where(F.col("file_date").isNotNull() & F.col("path").contains(f"/{feed}/"))
+        yield snapshots.withColumn("feed", F.lit(feed)).withColumnRenamed("file_name", "snapshot_name").drop("path")
+
+
+def portfolio_folder() -> Column:
+    """The name of the folder of a row's ``portfolio_id``."""
+    return F.concat(F.lit(_PORTFOLIO_FOLDER), F.col("portfolio_id").cast(TEXT))
+
+
+def _write_sorted(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A file takes its name only when it is complete, so a lost or repeated task does no harm."""
+    system, base = ArrowFileSystem.from_uri(root)
+    for path, pieces in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("path")):
+        folder = dirname(f"{base}/{path}")
+        draft = f"{folder}/.{uuid.uuid4().hex}"
+        system.create_dir(folder)
+        with system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as file:
+            for piece in pieces:
+                file.write(piece["text"].encode())
+        system.move(draft, f"{base}/{path}")
+    yield from ()
+
+
+def write_files(pieces: DataFrame, root: str, order: Sequence[str] = ()) -> None:
+    """Write or replace the file at each relative ``path`` with the ``text`` of its rows in ``order``.
+
+    Spark's own writers choose their file names. Here the executors stream each file under the name given.
+    """
+    arranged = pieces.repartition("path").sortWithinPartitions("path", *order).select("path", "text")
+    # Without a scheme, Arrow would take the folder for one on each executor's own disk.
+    write = partial(_write_sorted, FileSystem(pieces.sparkSession, root).uri(root))
+    arranged.mapInArrow(write, "path string").write.format("noop").mode("overwrite").save()

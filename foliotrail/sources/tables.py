@@ -1,9 +1,14 @@
-"""Read the input tables, each a Parquet file or folder named ``<table>.parquet``."""
+"""Read the input tables, each a Parquet file or folder named ``<table>.parquet``.
+
+Where a folder has no such typed table, the curated table that the library stored there stands in for it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from foliotrail.feeds import ALL_FEEDS
 from foliotrail.schemas import INPUT_SCHEMAS
-from foliotrail.sources.filesystem import require_path
+from foliotrail.sources.filesystem import FileSystem, require_path
 
 
 class SchemaMismatch(ValueError):
@@ -14,9 +19,27 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(table_path(data_dir, table))
+def _curated_path(spark: SparkSession, data_dir: str, table: str) -> str | None:
+    files = FileSystem(spark, data_dir)
+    if files.exists(table_path(data_dir, table)):
+        return None
+    names = [feed.table for feed in ALL_FEEDS if feed.history == table]
+    candidates = (f"{data_dir}/{folder}{name}" for name in names for folder in ("", "curated/"))
+    return next(filter(files.exists, candidates), None)
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str, as_declared: bool = True) -> DataFrame:
+    """Read a table with its declared schema, or else with the one that its files have.
+
+    A curated line counts as loaded when its file was written.
+    """
+    schema, curated = INPUT_SCHEMAS[table], _curated_path(spark, data_dir, table)
+    if curated is None:
+        return (spark.read.schema(schema) if as_declared else spark.read).parquet(table_path(data_dir, table))
+    unnamed = F.raise_error(f"{curated} was imported from CSV files, which do not tell a day's snapshots apart")
+    written_at = F.col("_metadata.file_modification_time")
+    lines = spark.read.schema(schema).parquet(curated).withColumn("loaded_at", written_at)
+    return lines.withColumn("snapshot_name", F.coalesce("snapshot_name", unnamed)).select(schema.names)
 
 
 def stream_table(

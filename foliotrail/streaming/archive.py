@@ -10,20 +10,20 @@ from foliotrail.conventions import ARCHIVE_KEY, CAPTURE_ZONE, DAY, PORTFOLIO, SN
 from foliotrail.feeds import REPORT_FEEDS
 from foliotrail.jobs.capture import read_lender_snapshots, store_snapshots
 from foliotrail.jobs.curate import curate_arrivals, read_curated, read_manifest
+from foliotrail.jobs.digest import read_digest, update_digest
 from foliotrail.jobs.report import outbox
 from foliotrail.operators import capture
 from foliotrail.operators.archive import DATED_KEY, listed
-from foliotrail.operators.freshness import feed_completeness, latest_dates
-from foliotrail.operators.report import daily_reports
+from foliotrail.operators.freshness import feed_completeness
+from foliotrail.operators.report import Digest, daily_reports
+from foliotrail.operators.selection import selection
 from foliotrail.parallel import run_together
 from foliotrail.relational.joins import stack
 from foliotrail.schemas import BOOLEAN, DATE, INSTANT, INT, LONG, TEXT, schema_of
-from foliotrail.sources.scratch import materialise
+from foliotrail.sources.scratch import materialise, scratch_scope
 from foliotrail.sources.stored import StoredTable
 from foliotrail.streaming.runner import drain
 
-_MAX_BROADCAST_PORTFOLIOS = 1_000_000
-
 _STATUS_SCHEMA = schema_of(
     portfolio_id=LONG, file_date=DATE, feeds=INT, missing_feeds=TEXT, completed_at=INSTANT, on_time=BOOLEAN
 )
@@ -53,33 +53,34 @@ def curate_feeds(snapshots: DataFrame, output_dir: str) -> DataFrame:
     return read_manifest(snapshots.sparkSession, output_dir)
 
 
+@scratch_scope()
 def refresh_reports(snapshots: DataFrame, root: str, as_of: date, inception: date) -> DataFrame:
     """Curate arriving snapshots and rewrite the messages of their portfolios; return those of ``as_of``.
 
+    A batch updates the digest for its own days, and a message reads that and only the last days' lines.
     When ``as_of`` moves on, the portfolios that nothing arrived for get their message at the end.
     """
-    spark, curated_dir = snapshots.sparkSession, f"{root}/curated"
+    spark, curated_dir, digest_dir = snapshots.sparkSession, f"{root}/curated", f"{root}/digest"
     messages, is_due = outbox(spark, f"{root}/outbox"), F.col("as_of") == as_of
 
     def rewrite_messages(portfolios: DataFrame) -> None:
         portfolios = materialise(portfolios.select(PORTFOLIO).distinct())
-        count = portfolios.count()
-        if not count:
+        if portfolios.isEmpty():
             return
-        history = read_curated(spark, curated_dir)
-        # Joining the lines to a list too long to broadcast would cost more than reporting on everyone.
-        if count <= _MAX_BROADCAST_PORTFOLIOS:
-            history = history.of_portfolios(F.broadcast(portfolios))
-        reports = daily_reports(history, as_of, as_of, inception)
-        messages.upsert(reports.join(portfolios, PORTFOLIO, "left_semi"), PORTFOLIO)
+        only_these = selection(portfolios)
+        digest = Digest(*map(only_these, read_digest(spark, digest_dir)))
+        history = read_curated(spark, curated_dir).narrowed(only_these)
+        messages.upsert(daily_reports(history, as_of, as_of, inception, digest), PORTFOLIO)
 
     def apply_batch(batch: DataFrame) -> None:
         curate_arrivals(batch, curated_dir, REPORT_FEEDS)
-        rewrite_messages(listed(batch, REPORT_FEEDS).where(F.col("file_date") <= as_of))
+        arrived = listed(batch, REPORT_FEEDS)
+        update_digest(read_curated(spark, curated_dir), arrived, digest_dir)
+        rewrite_messages(arrived.where(F.col("file_date") <= as_of))
 
-    known_before = latest_dates(read_curated(spark, curated_dir).through(as_of), REPORT_FEEDS)
     drain(snapshots, f"{root}/checkpoints/report", apply_batch)
-    rewrite_messages(known_before.join(messages.read().where(is_due), PORTFOLIO, "left_anti"))
+    known = read_digest(spark, digest_dir).capture_dates.where(F.col("file_date") <= as_of)
+    rewrite_messages(known.select(PORTFOLIO).distinct().join(messages.read().where(is_due), PORTFOLIO, "left_anti"))
     return messages.read().where(is_due)
 
 

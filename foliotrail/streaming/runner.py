@@ -4,8 +4,28 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from foliotrail.sources.scratch import scratch_scope
 
-def drain(stream: DataFrame, checkpoint_dir: str, apply_batch: Callable[[DataFrame], None]) -> None:
-    """Apply everything that has arrived since the last run on this checkpoint, then stop."""
-    writer = stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
+TIDY_EVERY = 32
+
+
+def drain(
+    stream: DataFrame,
+    checkpoint_dir: str,
+    apply_batch: Callable[[DataFrame], None],
+    tidy: Callable[[], None] | None = None,
+    tidy_every: int = TIDY_EVERY,
+) -> None:
+    """Apply everything that has arrived since the last run on this checkpoint, then stop.
+
+    A batch's intermediate results go when it ends. ``tidy`` runs after every ``tidy_every`` batches.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            apply_batch(batch)
+            if tidy and (batch_id + 1) % tidy_every == 0:
+                tidy()
+
+    writer = stream.writeStream.foreachBatch(apply)
     writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()

@@ -1,20 +1,23 @@
 """Streams over typed statement lines. A snapshot's lines may come in different batches, late or twice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliotrail.conventions import DAY, LINE, PORTFOLIO, SNAPSHOT
 from foliotrail.operators import holdings, ledger, loans
+from foliotrail.operators.selection import selection
 from foliotrail.operators.snapshots import distinct_lines
 from foliotrail.operators.statements import Statements
 from foliotrail.parallel import run_together
-from foliotrail.relational.joins import stack
+from foliotrail.relational.joins import lookup, stack
 from foliotrail.schemas import DATE, INT, LONG, MONEY, MONEY_SUM, TEXT, UNITS_SUM, schema_of
 from foliotrail.sources.scratch import materialise
 from foliotrail.sources.stored import StoredTable
-from foliotrail.streaming.runner import drain
+from foliotrail.streaming.runner import TIDY_EVERY, drain
 
 _SUMMARY_LINE = [*LINE, "measure_name", "measure_value"]
+# A later snapshot, or more lines of the same one, make a higher version of a portfolio's holdings.
+_VERSION = ["file_date", "snapshot_name", "lines_seen"]
 
 _HOLDINGS_SCHEMA = schema_of(
     portfolio_id=LONG,
@@ -24,6 +27,7 @@ _HOLDINGS_SCHEMA = schema_of(
     line_count=LONG,
     units=UNITS_SUM,
     market_value=MONEY_SUM,
+    lines_seen=LONG,
     bucket=INT,
 )
 _EQUITY_SCHEMA = schema_of(
@@ -48,11 +52,30 @@ _LEDGER_SCHEMA = schema_of(
 )
 
 
-def track_current_holdings(broker_holdings: DataFrame, root: str, buckets: int = 16) -> DataFrame:
+def _holdings_log(spark: SparkSession, root: str) -> StoredTable:
+    """Versions of each portfolio's holdings. Every version has a row without a code, so an empty one shows too."""
+    return StoredTable(spark, f"{root}/current_holdings", _HOLDINGS_SCHEMA, ("bucket",))
+
+
+def _highest_versions(log: DataFrame) -> DataFrame:
+    highest = log.groupBy(PORTFOLIO).agg(F.max(F.struct(*_VERSION)).alias("version"))
+    latest = lookup(log, highest.select(*PORTFOLIO, "version.*"), [*PORTFOLIO, *_VERSION], "left_semi")
+    return latest.distinct()
+
+
+def read_current_holdings(spark: SparkSession, root: str) -> DataFrame:
+    """What each portfolio holds now, as :func:`track_current_holdings` has stored it."""
+    return _highest_versions(_holdings_log(spark, root).read()).dropna(subset="code").drop("lines_seen", "bucket")
+
+
+def track_current_holdings(
+    broker_holdings: DataFrame, root: str, buckets: int = 16, compact_every: int = TIDY_EVERY
+) -> DataFrame:
     """Keep and return the table of what each portfolio holds now.
 
-    Only the lines of each portfolio's newest snapshot are kept as state. ``buckets`` sets how finely
-    the tables are divided for rewriting, and must stay the same for one ``root``.
+    A batch only appends: its lines of each portfolio's newest snapshot, and a new version of those
+    portfolios' holdings. What they supersede is deleted after every ``compact_every`` batches.
+    ``buckets`` must stay the same for one ``root``.
     """
 
     def by_bucket(rows: DataFrame) -> DataFrame:
@@ -60,20 +83,29 @@ def track_current_holdings(broker_holdings: DataFrame, root: str, buckets: int =
 
     spark = broker_holdings.sparkSession
     arriving = by_bucket(broker_holdings.select(*LINE, "code", "units", "market_value"))
-    lines = StoredTable(spark, f"{root}/current_lines", arriving.schema, ("bucket",))
-    current = StoredTable(spark, f"{root}/current_holdings", _HOLDINGS_SCHEMA, ("bucket",))
+    lines, log = StoredTable(spark, f"{root}/current_lines", arriving.schema, ("bucket",)), _holdings_log(spark, root)
 
     def apply_batch(batch: DataFrame) -> None:
-        known = stack([lines.read_matching(batch, PORTFOLIO), batch])
-        newest = materialise(by_bucket(holdings.newest_snapshot_lines(known)))
+        log.recover()
+        stored = selection(batch.select(PORTFOLIO))(lines.read_near(batch))
+        newest = materialise(holdings.newest_snapshot_lines(stack([stored, batch])))
+        versions = newest.groupBy(SNAPSHOT).agg(F.count("*").alias("lines_seen"))
+        held = stack([holdings.current_holdings(newest).join(versions, SNAPSHOT), versions])
         run_together(
             spark,
-            lambda: lines.upsert(newest, PORTFOLIO),
-            lambda: current.upsert(by_bucket(holdings.current_holdings(newest)), PORTFOLIO, scope=newest),
+            lambda: lines.append(by_bucket(lookup(newest, stored, LINE, "left_anti"))),
+            lambda: log.append(by_bucket(held)),
         )
 
-    drain(arriving, f"{root}/checkpoints/current_holdings", apply_batch)
-    return current.read().drop("bucket")
+    def compact() -> None:
+        run_together(
+            spark,
+            lambda: lines.upsert(by_bucket(holdings.newest_snapshot_lines(lines.read())), PORTFOLIO),
+            lambda: log.upsert(_highest_versions(log.read()), PORTFOLIO),
+        )
+
+    drain(arriving, f"{root}/checkpoints/current_holdings", apply_batch, compact, compact_every)
+    return read_current_holdings(spark, root)
 
 
 def track_lender_equity(market_data: DataFrame, summary_data: DataFrame, root: str) -> DataFrame:
@@ -109,24 +141,39 @@ def track_lender_equity(market_data: DataFrame, summary_data: DataFrame, root: s
 
 
 def track_loan_alerts(summary_data: DataFrame, root: str) -> DataFrame:
-    """Keep and return every change in loan value. Late data revises or removes the alerts after it."""
+    """Keep and return every change in loan value. Late data revises or removes the alerts after it.
+
+    A batch reads the stored days around its usual date. Older ones are looked up only for the portfolios
+    that have no loan value there before their own first date in the batch: the late, the silent and the new.
+    """
     spark, arriving = summary_data.sparkSession, summary_data.select(_SUMMARY_LINE)
     lines = StoredTable(spark, f"{root}/loan_lines", arriving.schema)
     alerts = StoredTable(spark, f"{root}/loan_alerts", _ALERTS_SCHEMA)
+    day, since = F.col("file_date"), F.col("since")
 
     def apply_batch(batch: DataFrame) -> None:
+        alerts.recover()
         arrived = materialise(loans.loan_lines(batch))
-        touched = arrived.groupBy("portfolio_id").agg(F.min("file_date").alias("since"))
-        known = stack([lines.read().join(touched, PORTFOLIO, "left_semi"), arrived])
+        if (usual_day := arrived.agg(F.percentile_approx(day, 0.5)).first()[0]) is None:
+            return
+        touched = arrived.groupBy(PORTFOLIO).agg(F.min(day).alias("since"))
+        is_recent, only_touched = day >= usual_day - holdings.LOOKBACK, selection(touched.select(PORTFOLIO))
+        stored_lines, stored_alerts = lines.read(), alerts.read()
+        recent_loans = loans.daily_loans(stack([only_touched(stored_lines), arrived]).where(is_recent))
+        anchored = recent_loans.dropna().join(touched, PORTFOLIO).where(day < since)
+        only_stragglers = selection(touched.select(PORTFOLIO).subtract(anchored.select(PORTFOLIO)))
+
+        def needed(stored: DataFrame) -> DataFrame:
+            return stack([only_touched(stored.where(is_recent)), only_stragglers(stored.where(~is_recent))])
 
         def revisable(rows: DataFrame) -> DataFrame:
-            return rows.join(touched, PORTFOLIO).where(F.col("file_date") >= F.col("since"))
+            return rows.join(touched, PORTFOLIO).where(day >= since)
 
-        changes = loans.loan_changes(loans.daily_loans(known))
+        changes = loans.loan_changes(loans.daily_loans(stack([needed(stored_lines), arrived])))
         run_together(
             spark,
             lambda: lines.append_new(arrived, LINE),
-            lambda: alerts.upsert(revisable(changes), DAY, scope=revisable(known)),
+            lambda: alerts.revise(revisable(needed(stored_alerts)), revisable(changes), DAY),
         )
 
     drain(arriving, f"{root}/checkpoints/loan_alerts", apply_batch)

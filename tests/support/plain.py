@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql.types import DataType
 
 from foliotrail.feeds import ALL_FEEDS, LENDER_FEEDS, REPORT_FEEDS, Feed
-from foliotrail.schemas import INT, TEXT
+from foliotrail.schemas import INT, MONEY, TEXT
 from tests.support.builders import arrow_table
 from tests.support.compare import stated
 
@@ -136,6 +136,10 @@ def _number(text: str | None, dtype: DataType, formatted: bool) -> Decimal | int
     return value if abs(value) < 10 ** (dtype.precision - dtype.scale) else None
 
 
+def money(text: str | None) -> Decimal | None:
+    return _number(text, MONEY, formatted=True)
+
+
 def _typed_row(feed: Feed, header: dict, row: dict, formatted: bool) -> dict:
     typed = {"bad_cells": 0}
     for field in feed.fields:
@@ -229,12 +233,12 @@ def merged(history: Iterable[dict], incoming: list[dict]) -> list[dict]:
     return kept + [{**line, "origin": "replaced" if name(line) in old else "inserted"} for line in incoming]
 
 
-def report(tables: dict[Feed, list[dict]]) -> pa.Table:
-    """The daily report's SQL over these lines."""
+def report(tables: dict[Feed, list[dict]], statement: str = "daily_report") -> pa.Table:
+    """The SQL of the daily report, or of one of its parts, over these lines."""
     connection = duckdb.connect()
     for feed in REPORT_FEEDS:
         connection.register(feed.history, arrow_table(feed.schema, tables[feed]))
-    return stated(connection, "daily_report")
+    return stated(connection, statement)
 
 
 def pick(records: Iterable[dict], columns: Iterable[str]) -> list[tuple]:

@@ -2,13 +2,25 @@
 
 from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from foliotrail.plans.catalog import queries
 
+_DECLARATIONS = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+RESULT_COLUMNS = dict(line.split(": ") for line in _DECLARATIONS)
+
+
+def _run(spark: SparkSession, data_dir: str, name: str) -> pa.Table:
+    result = queries()[name](spark, data_dir)
+    columns = ", ".join(f"{column} {kind}" for column, kind in result.dtypes)
+    assert columns == RESULT_COLUMNS.get(name), f"{name}: {columns}"
+    return result.toArrow()
+
 
 def run_queries(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
-    """Each query's finished future; ``result()`` is its Arrow table, or raises what the query raised."""
+    """Each query's finished future; ``result()`` is its Arrow table, or raises if it failed or has other columns."""
     with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), queries()[name]) for name in names}
+        return {name: pool.submit(_run, spark, data_dir, name) for name in names}

@@ -3,10 +3,10 @@ from datetime import date
 import pytest
 
 from foliotrail import cli
-from foliotrail.feeds import LENDER_FEEDS
+from foliotrail.feeds import LENDER_FEEDS, MARKET_DATA, SUMMARY
 from foliotrail.jobs.report import outbox
 from foliotrail.plans.catalog import queries
-from tests.support.builders import deliver, line, loan, write_tables
+from tests.support.builders import deliver, html_table, line, loan, name_on, snapshot, write_tables
 from tests.support.compare import rows
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2022, 9, day) for day in range(12, 15))
@@ -27,7 +27,15 @@ def test_a_backfill_skips_the_weekend(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("command", "folder"), [("curate --from-archive", ""), ("stream ledger", ""), ("land", "mistyped")]
+    ("command", "folder"),
+    [
+        ("curate --from-archive", ""),
+        ("stream ledger", ""),
+        ("land", "mistyped"),
+        ("land", ""),
+        ("import-csv --from-files", ""),
+        ("migrate --inception 2022-09-12", ""),
+    ],
 )
 def test_a_missing_input_is_refused_before_writing(spark, tmp_path, capsys, command, folder):
     with pytest.raises(SystemExit, match="1"):
@@ -56,6 +64,36 @@ def test_all_five_exported_tables_can_be_imported_again(spark, tmp_path):
         assert rows(spark.read.parquet(f"{tmp_path}/out/{feed.table}"), *expected) == [tuple(expected.values())]
 
 
+def test_the_parts_of_an_export_keep_their_order(spark, tmp_path):
+    folder = tmp_path / "export/interest/portfolio_id=7"
+    folder.mkdir(parents=True)
+    for index in range(2):
+        (folder / f"part-{index}.csv").write_text(f",Interest Charged,File Date\n{index},{index + 5},2022-09-12\n")
+    cli.main(["import-csv", "--from-files", "--data", f"{tmp_path}/export", "--out", f"{tmp_path}/out"])
+    imported = spark.read.parquet(f"{tmp_path}/out/interest")
+    assert rows(imported, "portfolio_id", "row_no", "interest_charged") == [(7, 1, 5), (7, 2, 6)]
+
+
+def test_a_curated_store_and_a_folder_of_csv_files_both_serve_as_input(spark, tmp_path):
+    archive = [
+        snapshot(MARKET_DATA.name, name_on(MONDAY), html_table(["Code", "Market Value"], ["AAA", "$9"], ["Total"])),
+        snapshot(SUMMARY.name, name_on(MONDAY), html_table(None, ["Loan Value", "$2"])),
+    ]
+
+    def run(command: str, source: str, target: str) -> str:
+        cli.main([*command.split(), "--data", f"{tmp_path}/{source}", "--out", f"{tmp_path}/{target}"])
+        return f"{tmp_path}/{target}"
+
+    write_tables(tmp_path / "in", raw_snapshots=archive)
+    run("curate", "in", "store")
+    assert rows(spark.read.parquet(run("query portfolio_history", "store", "history")), "equity") == [(7,)]
+    run("export-csv", "store", "export")
+    assert "0,AAA,,,,9.00,,,2022-09-12" in next(tmp_path.glob("export/marketdata/*/*.csv")).read_text()
+    run("curate-csv", "in", "files")
+    messages = run("report --from-files --as-of 2022-09-12 --inception 2022-09-12", "files", "outbox")
+    assert "Total Equity:  $7\n" in outbox(spark, messages).read().first().body
+
+
 def test_a_backlog_is_split_into_batches_and_a_late_day_moves_an_alert(spark, tmp_path):
     for part, summary in enumerate([loan(MONDAY, "$9"), loan(WEDNESDAY, "$5"), loan(TUESDAY, "$5")]):
         deliver(tmp_path, "summary_data", part, [summary])

@@ -2,7 +2,7 @@
 
 import csv
 import io
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 from itertools import product
 
@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from foliotrail import feeds
+from foliotrail.conventions import LINE
 from foliotrail.jobs import capture, curate, exchange, weekday
 from foliotrail.jobs.periods import merge_holding_periods
 from foliotrail.jobs.report import outbox, publish_reports
+from foliotrail.operators.archive_checks import inspect
 from foliotrail.operators.statements import Statements
 from foliotrail.sources.stored import StoredTable
 from foliotrail.sources.tables import SchemaMismatch, read_table
@@ -102,6 +104,20 @@ def test_a_folder_of_files_is_landed_once_and_unchanged(spark, tmp_path, folder,
     assert rows(landed, "portfolio_id", "snapshot_name", "payload") == [(portfolio, *file) for file in wanted.items()]
 
 
+def test_bounded_listings_cover_every_file_and_report_the_damaged(spark, tmp_path):
+    for portfolio, content in enumerate([b"fine", b"", b"caf\xe9"]):
+        source = tmp_path / "a+b [1]" / MARKET.name / f"portfolio_id={portfolio}"
+        source.mkdir(parents=True)
+        (source / "2022-09-12 1+1%.txt").write_bytes(content)
+    root = f"{tmp_path}/a+b [1]"
+    landed = capture.land_feed_folder(spark, root, MARKET.name, str(tmp_path), portfolios_per_listing=2)
+    assert rows(landed, "portfolio_id", "payload") == [(0, "fine"), (1, ""), (2, "caf\N{REPLACEMENT CHARACTER}")]
+    assert rows(capture.damaged_files(spark, str(tmp_path)).read(), "snapshot_name", "reason", "damaged") == [
+        ("2022-09-12 1+1%.txt", "empty", None),
+        ("2022-09-12 1+1%.txt", "not_utf8", b"caf\xe9"),
+    ]
+
+
 @pytest.mark.parametrize(("payload", "reason"), [(holdings_table("(5)"), "bad_number"), ("<p></p>", "no_table")])
 def test_a_strict_run_stops_before_writing(spark, tmp_path, payload, reason):
     archive = frame(spark, "raw_snapshots", [snapshot(MARKET.name, name_on(MONDAY), payload)])
@@ -122,7 +138,9 @@ def test_curating_replaces_the_tables_and_quarantines_faults(spark, tmp_path):
 
 def test_merging_the_same_snapshots_again_changes_nothing(spark, tmp_path):
     history = [line(MONDAY, row_no=1), line(MONDAY, row_no=2), line(MONDAY, portfolio_id=2), line(TUESDAY)]
+    history.append(line(THURSDAY, file_date=TUESDAY))
     incoming = [
+        snapshot(MARKET.name, name_on(THURSDAY), holdings_table("$8")),
         snapshot(MARKET.name, name_on(MONDAY), holdings_table("$7")),
         snapshot(MARKET.name, name_on(TUESDAY), holdings_table()),
         snapshot(MARKET.name, name_on(WEDNESDAY), holdings_table("$9")),
@@ -134,6 +152,7 @@ def test_merging_the_same_snapshots_again_changes_nothing(spark, tmp_path):
             (1, MONDAY, 7, "replaced"),
             (1, TUESDAY, None, "kept"),
             (1, WEDNESDAY, 9, "inserted"),
+            (1, THURSDAY, 8, "replaced"),
             (2, MONDAY, None, "kept"),
         ]
 
@@ -174,20 +193,57 @@ def test_a_weekday_run_restarted_after_curating_stores_nothing_twice(spark, tmp_
     assert curate.curated_table(spark, f"{root}/curated", MARKET).read().count() == 1
 
 
-def test_a_later_weekday_run_rewrites_only_the_dates_whose_input_changed(spark, tmp_path):
+def test_a_later_weekday_run_parses_and_rewrites_only_what_changed(spark, tmp_path, monkeypatch):
+    parsed = []
+
+    def counting_inspect(snapshots, wanted):
+        parsed.append(snapshots.count())
+        return inspect(snapshots, wanted)
+
     def run(name: str, **tables) -> set:
         inputs = partial(read_table, spark, write_tables(tmp_path / name, **tables))
         weekday.run_weekday(spark, inputs, str(tmp_path), THURSDAY, MONDAY)
         return set(tmp_path.glob(f"curated/marketdata/file_date={TUESDAY}/*.parquet"))
 
+    monkeypatch.setattr(weekday, "inspect", counting_inspect)
     unreadable = snapshot(MARKET.name, name_on(MONDAY, "16-30-PM"), holdings_table("--"))
+    interest = snapshot(feeds.INTEREST.name, name_on(MONDAY), html_table(["Interest Charged"], ["$3"]))
     steady, withdrawn = line(TUESDAY, market_value=2), line(THURSDAY, market_value=4)
-    before = run("first", raw_snapshots=[unreadable], market_data=[steady, line(WEDNESDAY, market_value=3), withdrawn])
-    after = run("second", lender_pages=lender_run(0, "$1"), market_data=[steady, line(WEDNESDAY, market_value=30)])
-    assert before and after == before
-    merged = curate.curated_table(spark, f"{tmp_path}/curated", MARKET).read()
+    wrong, corrected = line(WEDNESDAY, market_value=3), line(WEDNESDAY, market_value=30, loaded_at=datetime.now(UTC))
+    before = run("first", raw_snapshots=[unreadable, interest], market_data=[steady, wrong, withdrawn])
+    after = run("second", lender_pages=lender_run(0, "$1"), market_data=[steady, corrected])
+    assert before and after == before and parsed == [2, 5]
+    merged = read_table(spark, f"{tmp_path}/curated", "market_data")
     assert rows(merged, "file_date", "market_value") == [(MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 30)]
-    assert curate.quarantine_table(spark, f"{tmp_path}/curated").read().isEmpty()
+    assert rows(read_table(spark, str(tmp_path), "interest_data"), "interest_charged") == [(3,)]
+    quarantine = rows(curate.quarantine_table(spark, f"{tmp_path}/curated").read(), "feed", "reason")
+    assert quarantine == [(feeds.INTEREST.name, "no_table"), (feeds.TRANSACTIONS.name, "no_table")]
+
+
+def test_a_report_from_the_digest_equals_a_rebuild_and_reads_no_old_lines(spark, tmp_path):
+    today = MONDAY + timedelta(28)
+    days = [MONDAY, TUESDAY, today - timedelta(3), today]
+    held = [line(MONDAY, code="AAA", units=1), line(TUESDAY, code="AAA", units=2), line(days[2], code="BBB", units=5)]
+    # A late capture takes back Tuesday's sighting, so the holding bought back today compares with Monday's.
+    news = [line(TUESDAY, clock="23-00-PM", code="CCC", market_value=7), line(today, code="AAA", units=10)]
+    loans = [loan(day, f"${number}") for number, day in enumerate(days)]
+
+    def run(data_dir: str, inputs=read_table):
+        return rows(weekday.run_weekday(spark, partial(inputs, spark, data_dir), f"{tmp_path}/out", today, MONDAY))
+
+    run(write_tables(tmp_path / "first", market_data=held, summary_data=loans[:3]))
+    data_dir = write_tables(tmp_path / "second", market_data=held + news, summary_data=loans)
+    messages = run(data_dir)
+    assert "AAA:  10 (+9)" in messages[0][-1]
+    assert messages == rows(publish_reports(Statements.read(spark, data_dir), f"{tmp_path}/full", [today], MONDAY))
+
+    def keys_only(*table):
+        lines = read_table(*table)
+        return lines.select(*LINE, "loaded_at") if "loaded_at" in lines.columns else lines
+
+    for file in tmp_path.glob("out/curated/*data/file_date=2022-09-*/*.parquet"):
+        file.write_bytes(b"deliberately corrupted, to show that it is not read")
+    assert run(data_dir, keys_only) == messages
 
 
 def test_import_sets_undated_lines_aside(spark, tmp_path):
@@ -230,3 +286,13 @@ def test_late_lines_split_and_correct_holding_periods(spark, tmp_path):
             ("AAA", TUESDAY, WEDNESDAY, 4),
             ("AAA", WEDNESDAY, None, 10),
         ]
+
+
+def test_a_small_load_leaves_other_portfolios_and_unchanged_periods_alone(spark, tmp_path):
+    early = [line(MONDAY, portfolio, code="AAA", units=1) for portfolio in (1, 2)]
+    load = [line(TUESDAY, code="AAA", units=1)]
+    first, second, both = (statements(spark, market_data=lines).holdings() for lines in (early, load, early + load))
+    merge_holding_periods(first, first, str(tmp_path))
+    files = set(tmp_path.glob("*/*.parquet"))
+    assert merge_holding_periods(second, both, str(tmp_path)).count() == 2
+    assert set(tmp_path.glob("*/*.parquet")) == files

@@ -8,7 +8,6 @@ import pytest
 
 from foliotrail.operators.archive_checks import inspect, quarantined
 from foliotrail.plans.catalog import queries
-from foliotrail.relational import sizing
 from foliotrail.relational.joins import lookup
 from foliotrail.schemas import DATE, LONG, schema_of
 from foliotrail.sources.scratch import work_folder
@@ -32,13 +31,14 @@ SHUFFLE_BUDGET = {
     # Three of these move snapshot names only.
     "position_history": 6,
     "top_movers": 7,
+    "inferred_trades": 10,
+    "equity_attribution": 13,
 }
 
 
 @pytest.fixture
-def cluster_like(spark, monkeypatch):
+def cluster_like(spark):
     """A session that plans as if every table were huge."""
-    monkeypatch.setattr(sizing, "_SMALL_BYTES", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)
@@ -61,6 +61,20 @@ def test_core_queries_stay_partitioned_in_the_jvm(cluster_like, odd_dir, name):
     assert plan.count("Exchange ") <= SHUFFLE_BUDGET[name]
 
 
+def test_no_payload_is_a_shuffle_key(cluster_like, odd_dir):
+    plan = plan_of(queries()["curate_market_data"](cluster_like, odd_dir))
+    [keys] = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+    assert "snapshot_name" in keys and "payload" not in keys
+
+
+def test_old_holdings_are_filtered_and_collapsed_before_any_shuffle(cluster_like, odd_dir):
+    plan = plan_of(queries()["units_alert"](cluster_like, odd_dir))
+    assert plan.count("Exchange hash") <= 9 and plan.count("BroadcastExchange") == 1
+    for above_scan in plan.split("FileScan")[:-1]:
+        if "Exchange hash" in above_scan and "intermediate" not in plan.partition(above_scan)[2].partition("\n")[0]:
+            assert "Aggregate" in above_scan.rpartition("Exchange hash")[2]
+
+
 def test_the_summary_reads_only_the_columns_and_dates_that_it_needs(cluster_like, odd_dir):
     scans = re.findall(r"FileScan.*", plan_of(queries()["equity_summary"](cluster_like, odd_dir)))
     assert len(scans) == 3
@@ -97,11 +111,13 @@ def test_a_large_date_is_written_by_several_tasks(cluster_like, tmp_path):
 
 
 def test_scratch_output_goes_to_the_sessions_shared_folder_and_a_cluster_must_name_one():
-    def session(settings: dict, checkpoint_dir: str | None) -> SimpleNamespace:
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: checkpoint_dir)
+    def session(settings: dict, checkpoint_dir: str | None, master: str = "yarn") -> SimpleNamespace:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: checkpoint_dir)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
     named = session({"spark.checkpoint.dir": "hdfs:///shared/"}, "hdfs:///shared/run")
     assert work_folder(named, "outbox").startswith("hdfs:///shared/outbox-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_folder(session({}, None), "outbox")
+    # This stand-in has no way to set a checkpoint directory, and one machine must not need to.
+    assert work_folder(session({}, None, "local[2]"), "outbox")

@@ -1,13 +1,22 @@
 """The queries that read HTML and CSV return what a file-by-file reading with the standard library gives."""
 
+import csv
+import io
 from collections import defaultdict
+from decimal import Decimal
+from itertools import product
+from operator import itemgetter
 
+import duckdb
 import pytest
 
 from foliotrail import feeds
 from foliotrail.conventions import ARCHIVE_KEY, SNAPSHOT
+from foliotrail.jobs.installations import migrate
+from foliotrail.jobs.report import outbox
+from foliotrail.plans import AS_OF, INCEPTION
 from tests.support import plain
-from tests.support.builders import read_records
+from tests.support.builders import arrow_table, read_records
 from tests.support.compare import assert_same, database, rows, stated
 from tests.support.prefetch import run_queries
 
@@ -22,7 +31,8 @@ CURATE_QUERIES = {
 OTHER_QUERIES = """
     weekday_run stream_daily_report curated_upsert curate_all_feeds stream_curate_feeds report_from_curated_files
     capture_lender_pages stream_capture_lender_pages element_by_id incomplete_lender_runs html_table_cells
-    snapshot_quarantine header_drift footer_reconciliation curated_scan curated_csv_import
+    snapshot_quarantine header_drift footer_reconciliation curated_scan curated_csv_import curate_to_csv_files
+    loan_statement_run
 """.split()
 
 
@@ -149,13 +159,93 @@ def test_history_file_manifest(result, files):
     assert_same(result("curated_csv_import"), [(*entry[:3], *entry[4:]) for entry in manifest])
 
 
-def test_report_from_history_files(result, files, archive):
-    tables = {feed: _dated_lines(files, feed) for feed in feeds.LENDER_FEEDS}
-    last_lines = {(line["portfolio_id"], line["file_date"], line["code"]): line for line in tables[feeds.MARKET_DATA]}
+def _installation_lines(files: list[dict], archive: list[dict]) -> dict:
     owners = {file["portfolio_id"] for file in files}
     broker = [line for line in plain.curated(archive, feeds.BROKER_HOLDINGS) if line["portfolio_id"] in owners]
-    tables.update({feeds.MARKET_DATA: list(last_lines.values()), feeds.BROKER_HOLDINGS: broker})
-    assert_same(result("report_from_curated_files"), plain.report(tables))
+    return {**{feed: _dated_lines(files, feed) for feed in feeds.LENDER_FEEDS}, feeds.BROKER_HOLDINGS: broker}
+
+
+def _last_capture_only(tables: dict) -> dict:
+    last_lines = {(line["portfolio_id"], line["file_date"], line["code"]): line for line in tables[feeds.MARKET_DATA]}
+    return {**tables, feeds.MARKET_DATA: list(last_lines.values())}
+
+
+def test_report_from_history_files(result, files, archive):
+    expected = plain.report(_last_capture_only(_installation_lines(files, archive)))
+    assert_same(result("report_from_curated_files"), expected)
+
+
+def test_migration_reports_and_reconciles(spark, odd_dir, tmp_path):
+    files, archive = read_records(odd_dir, "curated_files"), read_records(odd_dir, "raw_snapshots")
+    tables, days = _installation_lines(files, archive), defaultdict(lambda: defaultdict(list))
+    laid_out = [(each, "transformed", each["file_name"]) for each in files if each["payload"]]
+    laid_out += [(each, each["feed"], each["snapshot_name"]) for each in tables[feeds.BROKER_HOLDINGS]]
+    for each, folder, name in laid_out:
+        path = tmp_path / f"in/portfolio_id={each['portfolio_id']}" / folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(each["payload"].encode())
+    reconciled = migrate(spark, f"{tmp_path}/in", str(tmp_path), AS_OF, INCEPTION)
+    assert_same(outbox(spark, f"{tmp_path}/outbox").read(), plain.report(_last_capture_only(tables)))
+
+    for feed, lines in tables.items():
+        for line in lines:
+            if line.get("units") != 0 and line.get("measure_name", "Loan Value") == "Loan Value":
+                days[line["portfolio_id"], line["file_date"]][feed].append(line)
+    history = plain.report(_last_capture_only(tables), "portfolio_history")
+    equities, expected = {row[:2]: row[2] for row in rows(history, "portfolio_id", "file_date", "equity")}, []
+    for day, found in days.items():
+        held = [feed for feed in (feeds.MARKET_DATA, feeds.BROKER_HOLDINGS) if found[feed]]
+        pairs = [
+            (sum(line["market_value"] or 0 for line in found[feed]), plain.money(owed) if feed.is_html else 0)
+            for feed, owed in product(held, map(itemgetter("measure_value"), found[feeds.SUMMARY]))
+        ]
+        shown = sum(value - loan for value, loan in pairs if loan is not None) * max(len(found[feeds.LOAN_DETAILS]), 1)
+        if pairs:
+            expected.append((*day, equities.get(day), shown, shown - equities[day] if day in equities else None))
+    assert any(row[-1] for row in expected)
+    assert_same(reconciled, expected)
+
+
+def _csv_value(value: object) -> object:
+    if not isinstance(value, Decimal):
+        return value
+    return f"{int(value)}.0" if value == int(value) else f"{value:f}".rstrip("0")
+
+
+def test_history_files_written_from_the_archive(result, archive):
+    tables, expected = {feed: plain.curated(archive, feed) for feed in feeds.LENDER_FEEDS}, []
+    for portfolio, feed in product({line["portfolio_id"] for lines in tables.values() for line in lines}, tables):
+        own = [line for line in tables[feed] if line["portfolio_id"] == portfolio]
+        text = io.StringIO()
+        writer = csv.writer(text, lineterminator="\n")
+        writer.writerow(["", *(field.header for field in feed.source_fields), "File Date"])
+        for index, line in enumerate(sorted(own, key=itemgetter("snapshot_name", "row_no"))):
+            values = (_csv_value(line[field.column]) for field in feed.source_fields)
+            writer.writerow([index, *values, line["file_date"]])
+        expected += [(portfolio, f"{feed.table}.csv", *each) for each in enumerate(text.getvalue().split("\n")[:-1], 1)]
+    assert_same(result("curate_to_csv_files"), expected)
+
+
+def test_loan_statement(result, archive, pages, data_dir):
+    everything, months = [*archive, *plain.lender_captures(pages)], defaultdict(lambda: [0, 0, 0, None, None])
+    postings, interest = (
+        [
+            line
+            for line in plain.merged(read_records(data_dir, feed.history), plain.curated(everything, feed))
+            if line["file_date"] <= AS_OF
+        ]
+        for feed in (feeds.TRANSACTIONS, feeds.INTEREST)
+    )
+    merged = duckdb.connect().register("loan_transactions", arrow_table(feeds.TRANSACTIONS.schema, postings))
+    for entry in stated(merged, "transaction_ledger").to_pylist():
+        month = months[entry["portfolio_id"], (entry["posted_on"] or entry["first_seen"]).replace(day=1)]
+        for place, amount in enumerate([1, entry["debit_amount"], entry["credit"]]):
+            month[place] += entry["copies"] * (amount or 0)
+    for line in sorted(interest, key=lambda line: (line["file_date"], line["snapshot_name"], -line["row_no"])):
+        month = months[line["portfolio_id"], line["file_date"].replace(day=1)]
+        for place, column in enumerate(["interest_charged", "interest_earned"], 3):
+            month[place] = month[place] if line[column] is None else line[column]
+    assert_same(result("loan_statement_run"), [(*key, *figures) for key, figures in months.items()])
 
 
 def test_streamed_report(result, archive):

@@ -5,16 +5,19 @@ from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from foliotrail import feeds
+from foliotrail.parallel import run_together
 from foliotrail.plans import AS_OF, INCEPTION
+from foliotrail.sources.scratch import materialise, work_folder
 from foliotrail.sources.stored import StoredTable
 from foliotrail.sources.tables import stream_table
 from foliotrail.streaming import archive, runner, statements
 from tests.support import plain
-from tests.support.builders import deliver, html_table, name_on, read_records, snapshot
+from tests.support.builders import deliver, html_table, line, name_on, read_records, snapshot
 from tests.support.compare import assert_same, database, rows, stated
 
 STREAMS = {
@@ -23,7 +26,7 @@ STREAMS = {
     "stream_curate_feeds": (archive.curate_feeds, ["raw_snapshots"]),
     "stream_capture_lender_pages": (archive.capture_lender_pages, ["lender_pages"]),
     "stream_feed_completeness": (archive.track_feed_completeness, ["raw_snapshots"]),
-    "stream_current_holdings": (statements.track_current_holdings, ["broker_holdings"]),
+    "stream_current_holdings": (partial(statements.track_current_holdings, compact_every=2), ["broker_holdings"]),
     "stream_loan_alerts": (statements.track_loan_alerts, ["summary_data"]),
     "stream_transaction_ledger": (statements.track_transaction_ledger, ["loan_transactions"]),
 }
@@ -52,12 +55,12 @@ class Faults:
             self._strike("write", table.path)
             write(table, *arguments, **options)
 
-        def faulty_drain(stream, checkpoint_dir, apply_batch):
+        def faulty_drain(stream, checkpoint_dir, apply_batch, *tidying):
             def apply_then_strike(batch):
                 apply_batch(batch)
                 self._strike("after", checkpoint_dir)
 
-            runner.drain(stream, checkpoint_dir, apply_then_strike)
+            runner.drain(stream, checkpoint_dir, apply_then_strike, *tidying)
 
         patched.setattr(StoredTable, "_write", faulty_write)
         for module in (archive, statements):
@@ -101,9 +104,36 @@ def test_the_final_table_equals_the_batch_result(final_tables, odd_dir, name):
     assert_same(final_tables[name].result(), expected(name, odd_dir))
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10])
-def test_a_silent_portfolio_still_gets_the_next_days_message(spark, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(archive, "_MAX_BROADCAST_PORTFOLIOS", broadcast_limit)
+def test_a_small_batch_only_appends_its_own_portfolio_until_compaction(spark, tmp_path):
+    def run(part: int, lines: list[dict]) -> tuple[list, set]:
+        deliver(tmp_path, "broker_holdings", part, lines)
+        arrivals = stream_table(spark, str(tmp_path), "broker_holdings")
+        held = statements.track_current_holdings(arrivals, f"{tmp_path}/out", buckets=2, compact_every=3)
+        return rows(held, "portfolio_id", "code"), set(tmp_path.glob("out/current_*/*/*.parquet"))
+
+    _, loaded = run(0, [line(INCEPTION, portfolio, code="AAA") for portfolio in range(500)])
+    _, after_one = run(1, [line(AS_OF, 0, code="BBB")])
+    assert loaded < after_one
+    assert {key for file in after_one - loaded for key in pq.read_table(file)["portfolio_id"].to_pylist()} == {0}
+    held, _ = run(2, [line(AS_OF, 1, code="AAA", units=0)])
+    assert held == [(0, "BBB"), *((portfolio, "AAA") for portfolio in range(2, 500))]
+    assert spark.read.parquet(f"{tmp_path}/out/current_lines").count() == 500
+
+
+def test_a_batch_leaves_no_intermediate_results_behind(spark, tmp_path):
+    for part in range(10):
+        deliver(tmp_path, "summary_data", part, [line(AS_OF)])
+    scratch, counts = Path(work_folder(spark, "any")).parent, []
+
+    def apply_batch(batch):
+        run_together(spark, lambda: materialise(batch))
+        counts.append(len(list(scratch.glob("intermediate-*"))))
+
+    runner.drain(stream_table(spark, str(tmp_path), "summary_data", 1), f"{tmp_path}/checkpoint", apply_batch)
+    assert counts == [len(list(scratch.glob("intermediate-*"))) + 1] * 10
+
+
+def test_a_silent_portfolio_still_gets_the_next_days_message(spark, tmp_path):
     summary = html_table(None, ["Loan Value", "$1"])
     for portfolio, day in ((1, AS_OF), (2, AS_OF + timedelta(1))):
         deliver(tmp_path, "raw_snapshots", portfolio, [snapshot(feeds.SUMMARY.name, name_on(day), summary, portfolio)])
