@@ -28,7 +28,7 @@ _IDS = pa.list_(pa.int32())
 _FIRST_WINDOW_CHARS = 64
 # For BPE one shared token would do. A few more carry the splitting pattern past its own look-ahead.
 _AGREEING_TOKENS = 4
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 200_000
 
 
 class Piece(NamedTuple):
@@ -187,8 +187,8 @@ class Codec:
 
         def encode(batches: Batches) -> Batches:
             vocabulary = copy(unused)
-            for batch in batches:
-                encoded = batch.select(kept).append_column("ids", vocabulary.encode(batch["text"]))
+            for chunk in (batch[part] for batch in batches for part in chunks(batch["text"], 1 << 20)):
+                encoded = chunk.select(kept).append_column("ids", vocabulary.encode(chunk["text"]))
                 yield encoded.append_column("decoded", vocabulary.decode(encoded["ids"])) if round_trip else encoded
 
         schema = rows.select(kept).schema.add("ids", ArrayType(IntegerType()))
