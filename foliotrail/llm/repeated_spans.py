@@ -20,7 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliotrail.llm.anchors import stretches, window_starts
-from foliotrail.llm.arrays import Ragged, chunks, cut_out, from_bytes, from_lists, offsets_of, ranges, run_starts, runs
+from foliotrail.llm.arrays import (
+    Ragged,
+    chunks,
+    cut_out,
+    from_bytes,
+    from_lists,
+    mix,
+    offsets_of,
+    ranges,
+    run_starts,
+    runs,
+)
 from foliotrail.llm.execution import ids_and_texts, map_chunks, phase
 from foliotrail.llm.suffix_arrays import MAX_SHARD_BYTES, repeats_across, split_repeats
 from foliotrail.sources.scratch import materialise
@@ -88,7 +99,9 @@ def _passages(texts: DataFrame, suspects: DataFrame, width: int, longest: int) -
         sizes = np.minimum(np.repeat(ends, pieces) - starts, longest) + width - 1
         passages = cut_out(data.values, data.offsets[rows] + starts, sizes)
         anchored = stretches(passages, width)
-        kinds = np.minimum.reduceat(anchored.anchors, np.searchsorted(anchored.starts, passages.offsets[:-1]))
+        least = np.minimum.reduceat(anchored.anchors, np.searchsorted(anchored.starts, passages.offsets[:-1]))
+        # The least of many anchors is small, which would sort all long passages into the first tasks.
+        kinds = mix(least.view(np.uint64)).view(np.int64)
         return pa.record_batch(
             {"kind": kinds, "doc_id": chunk["doc_id"].take(rows), "start": starts, "text": passages.to_binary()}
         )
