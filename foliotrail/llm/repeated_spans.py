@@ -110,9 +110,17 @@ def _passages(texts: DataFrame, suspects: DataFrame, width: int, longest: int) -
     return map_chunks(marked, cut, "kind long, doc_id long, start long, text binary")
 
 
+def _without_copies(shard: pa.RecordBatch) -> tuple[pa.RecordBatch, dict]:
+    """The first of each set of identical passages, and the spans of the others, which need no sorting."""
+    is_first = run_starts(np.maximum.accumulate(shard["text"].dictionary_encode().indices.to_numpy()))
+    copies = shard.filter(~is_first)
+    ends = pc.add(copies["start"], pc.binary_length(copies["text"]))
+    return shard.filter(is_first), {"doc_id": copies["doc_id"], "start": copies["start"], "end": ends}
+
+
 def _search_shard(shard: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
     """The rest of one shard's suffix array as slices, and its repeats as spans with no anchor."""
-    shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    shard, copies = _without_copies(shard.sort_by([("doc_id", "ascending"), ("start", "ascending")]))
     texts = from_bytes(shard["text"])
     earliest, repeats = split_repeats(texts.values, window_starts(texts, width), width)
 
@@ -137,8 +145,9 @@ def _search_shard(shard: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]
         }
     )
     yield slices
-    spans = _covered_spans(shard, texts, repeats, width)
-    yield pa.record_batch({field.name: pa.nulls(len(spans["start"]), field.type) for field in slices.schema} | spans)
+    for spans in (copies, _covered_spans(shard, texts, repeats, width)):
+        blanks = {field.name: pa.nulls(len(spans["start"]), field.type) for field in slices.schema}
+        yield pa.record_batch(blanks | spans)
 
 
 @phase
