@@ -21,12 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliotrail.llm.arrays import Ragged, chunks, from_lists, mix
+from foliotrail.llm.arrays import Ragged, chunks, from_lists
 from foliotrail.llm.execution import filter_by_id, ids_and_texts, in_small_batches, map_batches, map_chunks, valid_text
 from foliotrail.llm.words import bare_words
 from foliotrail.sources.scratch import materialise, scratch_scope
 
-_STEM_BYTES = 5
+# A word counts whole and by its beginnings of these lengths, as stems differ in length.
+_STEM_BYTES = np.arange(3, 9)
 
 
 @dataclass(frozen=True)
@@ -43,30 +44,24 @@ class Training:
     bag_rows: int = 50_000
     max_candidates: int = 200_000
     max_cues: int = 8192
-    min_evidence: float = 5.0
+    min_evidence: float = 8.0
     sparsity: float = 1e-5
     learning_rate: float = 0.1
     steps: int = 300
 
 
 def _terms(texts: pa.Array) -> Ragged:
-    """Per text, the hash of each word followed by that of its beginning."""
+    """Per text, the hash of each word followed by the word's beginnings."""
     words = bare_words(texts)
-    both = np.column_stack([words.hashes().values, mix(words.hashes(_STEM_BYTES).values)])
-    return Ragged(both.ravel().view(np.int64), 2 * words.offsets)
+    terms = np.column_stack([words.hashes().values, words.beginnings(_STEM_BYTES)])
+    return Ragged(terms.ravel().view(np.int64), terms.shape[1] * words.offsets)
 
 
-def _indexes(texts: pa.Array, terms: np.ndarray) -> Ragged:
-    """For each of a text's :func:`_terms`, its index in ``terms`` or -1."""
+def _present(texts: pa.Array, terms: np.ndarray) -> Ragged:
+    """Per text, the indexes of those ``terms`` that it has."""
     own = _terms(texts)
-    return Ragged(pc.index_in(own.values, value_set=pa.array(terms)).fill_null(-1).to_numpy(), own.offsets)
-
-
-def _present(texts: pa.Array, cues: np.ndarray) -> Ragged:
-    """Per text, the indexes of its cues. A beginning stands in only for a word that is no cue itself."""
-    indexes, offsets = _indexes(texts, cues)
-    per_word = np.where(indexes[0::2] >= 0, indexes[0::2], indexes[1::2])
-    return Ragged(per_word, offsets // 2).where(per_word >= 0).as_sets()
+    indexes = pc.index_in(own.values, value_set=pa.array(terms)).fill_null(-1).to_numpy()
+    return Ragged(indexes, own.offsets).where(indexes >= 0).as_sets()
 
 
 def _margins(cues: Ragged, weights: np.ndarray) -> np.ndarray:
@@ -112,7 +107,7 @@ def train(examples: Sample, unlabelled: Sample, n_cues: int, prior: float, train
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the cues, and their weights followed by the bias."""
+    """The cues, and their weights followed by the bias."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -140,9 +135,8 @@ def _holder_counts(texts: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(terms) + 1, np.int64)
         for column in (batch["text"] for batch in batches):
-            for part in chunks(column, 1 << 20):
-                found = _indexes(column[part], terms)
-                counts += np.bincount(found.where(found.values >= 0).as_sets().values, minlength=len(counts))
+            for part in chunks(column):
+                counts += np.bincount(_present(column[part], terms).values, minlength=len(counts))
             counts[-1] += len(column)
         yield pa.record_batch({"index": np.flatnonzero(counts), "texts": counts[counts > 0]})
 

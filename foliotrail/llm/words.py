@@ -31,10 +31,9 @@ class Words(NamedTuple):
     sizes: np.ndarray
     offsets: np.ndarray
 
-    def hashes(self, first_bytes: int | None = None) -> Ragged:
-        """Per text, the hash of each word or of its ``first_bytes``. Words are read eight bytes at a time."""
-        sizes = self.sizes if first_bytes is None else np.minimum(self.sizes, first_bytes)
-        eights = octets(self.data)
+    def hashes(self) -> Ragged:
+        """Per text, the hash of each word. Words are read eight bytes at a time."""
+        sizes, eights = self.sizes, octets(self.data)
         hashes = (eights[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)]) + sizes.view(np.uint64) * GOLDEN
         long = np.flatnonzero(sizes > 8)
         further = (sizes[long] - 1) >> 3
@@ -43,6 +42,11 @@ class Words(NamedTuple):
         hashes[long] += np.add.reduceat(mix(tails + shift.view(np.uint64) * GOLDEN), offsets_of(further)[:-1])
         return Ragged(mix(hashes), self.offsets)
 
+    def beginnings(self, lengths: np.ndarray) -> np.ndarray:
+        """A row for each word: as many of its first bytes as each of ``lengths``, up to eight, as an integer."""
+        heads = octets(self.data)[self.starts] & _LOW_BYTES[np.minimum(self.sizes, 8)]
+        return heads[:, None] & _LOW_BYTES[lengths]
+
 
 def _folded(texts: pa.Array, folding: bytes) -> Ragged:
     """The translated bytes of each text, with a space at either end."""

@@ -23,6 +23,15 @@ def corpus():
     return [(key, f"{prose(key, 80)} {'' if key % 10 else INSULTS[key // 10 % 4].format(key)}") for key in range(3000)]
 
 
+def inflected_corpus():
+    """No insult occurs twice. One stem is short, and the other begins like a harmless word that all texts have."""
+    insults = {0: "qux{}", 10: "mumblez{}"}
+    return [
+        (key, f"{prose(key, 40)} mumbled {insults.get(key % 20, '').format(f'{zlib.crc32(bytes(key)):x}')}")
+        for key in range(3000)
+    ]
+
+
 @pytest.fixture(scope="module")
 def results(spark, sample_root, corpus_dir):
     def fit(texts, confirmed):
@@ -33,6 +42,7 @@ def results(spark, sample_root, corpus_dir):
     flipped = labels.withColumn("toxic", F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic)"))
     runs = {
         "model": lambda: fit(corpus() + odd_rows(), [*range(0, 3000, 30), 0, None, -5]),
+        "inflected": lambda: fit(inflected_corpus(), range(0, 3000, 30)),
         "no examples": lambda: fit(corpus()[:50], []),
         "no documents": lambda: fit([], [1]),
         "given labels": lambda: toxicity_model(docs, labels),
@@ -50,6 +60,11 @@ def test_unconfirmed_toxic_documents_go_and_all_others_stay(spark, results):
     assert rows(kept, "doc_id", "text") == rows([row for row in corpus() if row[0] % 10] + odd_rows())
 
 
+def test_stems_are_learnt_whatever_their_length(spark, results):
+    kept = results["inflected"].drop_toxic(documents(spark, inflected_corpus()), 0.3)
+    assert rows(kept, "doc_id") == rows([(key,) for key in range(3000) if key % 10])
+
+
 @pytest.mark.parametrize("run", ["no examples", "no documents"])
 def test_with_nothing_to_learn_from_the_score_is_the_prior(spark, results, run):
     scores = results[run].score(documents(spark, odd_rows())).toArrow()["score"]
