@@ -1,20 +1,20 @@
 """Repayment schedules.
 
-Each month's interest is rounded to cents before it affects the next, so balances have no closed form.
-One short recurrence per loan runs in Python on exact integers; everything around it is Spark.
+Each month's interest is rounded to cents before it affects the next, so balances have no closed form and are
+folded month by month. Only the level payment is left to Python, as its exact powers have thousands of digits.
 """
 
 import sys
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import DecimalType
 
 from foliotrail.conventions import PORTFOLIO
 from foliotrail.relational.series import latest
-from foliotrail.schemas import LONG, MONEY_SUM, schema_of
+from foliotrail.schemas import LONG, MONEY_SUM
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -23,7 +23,6 @@ MAX_MONTHS = 600
 # A yearly percentage with four decimals, as an integer, over this divisor is the monthly rate.
 _RATE_STEPS = 10_000
 _MONTHLY_DIVISOR = _RATE_STEPS * 100 * 12
-_PARTS = ("payment", "interest", "principal", "balance")
 
 
 def _half_up(numerator: int, denominator: int) -> int:
@@ -37,30 +36,44 @@ def _level_payment(cents: int, rate: int, months: int) -> int:
     return _half_up(cents * rate * grown, _MONTHLY_DIVISOR * (grown - base))
 
 
-def _instalments(balance: int, rate: int, months: int) -> list[tuple[int, int, int, int]]:
-    level, schedule = _level_payment(balance, rate, months), []
-    while balance:
-        interest = _half_up(balance * rate, _MONTHLY_DIVISOR)
-        due = balance + interest
-        payment = due if len(schedule) + 1 == months else min(level, due)
-        balance = due - payment
-        schedule.append((payment, interest, payment - interest, balance))
-    return schedule
+@F.arrow_udf(LONG)
+def _level_payments(cents: pa.Array, rates: pa.Array, months: pa.Array) -> pa.Array:
+    return pa.array(map(_level_payment, cents.to_pylist(), rates.to_pylist(), months.to_pylist()), pa.int64())
 
 
-@F.arrow_udf(ArrayType(schema_of(**dict.fromkeys(_PARTS, LONG))))
-def _schedules(cents: pa.Array, rates: pa.Array, months: pa.Array) -> pa.Array:
-    schedules = map(_instalments, cents.to_pylist(), rates.to_pylist(), months.to_pylist())
-    return pa.array(schedules, pa.list_(pa.struct(dict.fromkeys(_PARTS, pa.int64()))))
+def _interest(balance: Column) -> Column:
+    """A month's interest at the loan's ``rate``, in cents and rounded half up."""
+    accrued = balance.cast(DecimalType(19, 0)) * F.col("rate").cast(DecimalType(7, 0))
+    return F.call_function("div", accrued + _MONTHLY_DIVISOR // 2, F.lit(_MONTHLY_DIVISOR))
+
+
+def _opening_balances() -> Column:
+    """What is owed at the start of each of the loan's ``months``; 0 once the ``level`` payments have cleared it."""
+
+    def add_month(balances: Column, _: Column) -> Column:
+        owed = F.element_at(balances, -1)
+        return F.array_append(balances, F.greatest(owed + _interest(owed) - F.col("level"), F.lit(0)))
+
+    return F.aggregate(F.array_repeat(F.lit(0), F.col("months") - 1), F.array("cents"), add_month)
 
 
 def payoff_schedule(terms: DataFrame) -> DataFrame:
     """The level monthly repayments of each portfolio's latest loan terms, where those are plausible."""
     loan, rate, months = F.col("loan_value"), F.col("interest_rate"), F.col("repayments_remaining")
-    loans = latest(terms, PORTFOLIO).where((loan > 0) & rate.between(0, 100) & months.between(1, MAX_MONTHS))
-    schedule = _schedules((loan * 100).cast(LONG), (rate * _RATE_STEPS).cast(LONG), months)
-    return loans.select("portfolio_id", F.posexplode(schedule).alias("index", "cents")).select(
+    openings = (
+        latest(terms, PORTFOLIO)
+        .where((loan > 0) & rate.between(0, 100) & months.between(1, MAX_MONTHS))
+        .withColumns({"cents": (loan * 100).cast(LONG), "rate": (rate * _RATE_STEPS).cast(LONG), "months": months})
+        .withColumn("level", _level_payments("cents", "rate", "months"))
+        .select("portfolio_id", "rate", "months", "level", F.posexplode(_opening_balances()).alias("index", "owed"))
+    )
+    owed, instalment = F.col("owed"), F.col("index") + 1
+    interest = _interest(owed)
+    due = owed + interest
+    payment = F.when(instalment == F.col("months"), due).otherwise(F.least("level", due))
+    parts = {"payment": payment, "interest": interest, "principal": payment - interest, "balance": due - payment}
+    return openings.where(owed > 0).select(
         "portfolio_id",
-        (F.col("index") + 1).alias("instalment"),
-        *((F.col(f"cents.{part}").cast(MONEY_SUM) / 100).cast(MONEY_SUM).alias(part) for part in _PARTS),
+        instalment.alias("instalment"),
+        *((cents.cast(MONEY_SUM) / 100).cast(MONEY_SUM).alias(name) for name, cents in parts.items()),
     )
