@@ -17,6 +17,7 @@ from foliotrail.sources.scratch import materialise
 AMOUNTS = ("market_value", "loan_value", "equity")
 SCOPE = ["portfolio_id", "scope"]
 
+_LOAN_TERMS = ("loan_value", "interest_rate")
 _TRACKED = {"value": "market_value", "equity": "equity"}
 
 
@@ -28,10 +29,10 @@ def platform_values(holdings: DataFrame) -> DataFrame:
     return sums.where(F.col("open_lines") > 0).select(*PLATFORM_DAY, or_zero("value").alias("market_value"))
 
 
-def platform_balances(values: DataFrame, loans: DataFrame, unfinanced: Sequence[str] = (BROKER,)) -> DataFrame:
-    """Net each day's loan off the platform values. A day without a loan row drops out on every platform.
+def net_of_loan(values: DataFrame, unfinanced: Sequence[str] = (BROKER,)) -> DataFrame:
+    """Add ``equity`` to platform values that carry their day's ``loan_value`` and perhaps ``interest_rate``.
 
-    ``interest_rate`` is carried along if ``loans`` has it. Loan and rate are 0 on ``unfinanced`` platforms.
+    Loan and rate become 0 on ``unfinanced`` platforms.
     """
 
     def if_financed(column: str) -> Column:
@@ -39,9 +40,16 @@ def platform_balances(values: DataFrame, loans: DataFrame, unfinanced: Sequence[
 
     loan = if_financed("loan_value").cast(MONEY_SUM)
     columns = [loan.alias("loan_value"), (F.col("market_value") - loan).cast(MONEY_SUM).alias("equity")]
-    if "interest_rate" in loans.columns:
+    if "interest_rate" in values.columns:
         columns.append(if_financed("interest_rate").cast(RATE).alias("interest_rate"))
-    return values.join(loans, DAY).select(*values.columns, *columns)
+    return values.select(*(name for name in values.columns if name not in _LOAN_TERMS), *columns)
+
+
+def platform_balances(values: DataFrame, loans: DataFrame, unfinanced: Sequence[str] = (BROKER,)) -> DataFrame:
+    """Platform values :func:`net_of_loan`. A day without a loan row drops out on every platform."""
+    terms = loans.select(*DAY, *(name for name in _LOAN_TERMS if name in loans.columns))
+    joined = values.join(terms, DAY).select(*values.columns, *terms.drop(*DAY).columns)
+    return net_of_loan(joined, unfinanced)
 
 
 def platform_history(balances: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:

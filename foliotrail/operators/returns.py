@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foliotrail.conventions import DAY, PLATFORM, PLATFORM_DAY, POSITION
 from foliotrail.functions.numbers import or_zero, ratio, rounded_quotient, total
-from foliotrail.operators.equity import platform_balances
+from foliotrail.operators.equity import net_of_loan
 from foliotrail.operators.holdings import open_lines, sum_by_code
 from foliotrail.relational.series import by_date, change, so_far
 from foliotrail.schemas import MONEY_SUM
@@ -27,19 +27,21 @@ def _price_effect() -> Column:
 
 
 def _repriced_values(holdings: DataFrame, loans: DataFrame) -> DataFrame:
-    """Platform values, each with the price ``effect`` on the holdings that were last seen most recently.
+    """Platform values, each with its loan and the price ``effect`` on the holdings last seen most recently.
 
-    Those are the holdings carried over from the platform's previous day, if any were.
+    Those are the holdings carried over from the platform's previous day, if any were. The first sum leaves a
+    platform one row per pair of dates at most, so the second can share its shuffle with the windows that follow.
     """
     figures = ["units", "market_value"]
     earlier = F.lag(F.struct("file_date", *figures)).over(by_date(POSITION))
     return (
         sum_by_code(open_lines(holdings, figures), figures)
-        .join(loans, DAY, "left_semi")
+        .join(loans.select(*DAY, "loan_value"), DAY)
         .withColumn("earlier", earlier)
-        .groupBy(*PLATFORM_DAY, F.col("earlier.file_date").alias("since"))
+        .groupBy(*PLATFORM_DAY, "loan_value", F.col("earlier.file_date").alias("since"))
         .agg(total("market_value").alias("market_value"), total(_price_effect()).alias("effect"))
-        .groupBy(*PLATFORM_DAY)
+        .repartition(*PLATFORM)
+        .groupBy(*PLATFORM_DAY, "loan_value")
         .agg(total("market_value").alias("market_value"), F.max(F.struct("since", "effect")).alias("repriced"))
     )
 
@@ -50,7 +52,7 @@ def equity_attribution(holdings: DataFrame, loans: DataFrame) -> DataFrame:
     Rows also carry the step's ``opening_value`` and ``closing_value``, on which the returns are based.
     """
     series = by_date(PLATFORM)
-    steps = platform_balances(_repriced_values(holdings, loans), loans).withColumns(
+    steps = net_of_loan(_repriced_values(holdings, loans)).withColumns(
         {
             "previous_date": F.lag("file_date").over(series),
             "opening_value": F.lag("market_value").over(series),

@@ -32,7 +32,7 @@ SHUFFLE_BUDGET = {
     "position_history": 6,
     "top_movers": 7,
     "inferred_trades": 10,
-    "equity_attribution": 13,
+    "equity_attribution": 10,
 }
 
 
