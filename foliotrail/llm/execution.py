@@ -60,7 +60,8 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return in_small_batches(docs).select(F.col("doc_id").cast("long"), valid_text().alias("text"))
 
 
-def _give_back_memory() -> None:
+def give_back_memory() -> None:
+    """Return to the system what Arrow and NumPy have freed in this process."""
     pa.default_memory_pool().release_unused()
     if platform.libc_ver()[0] == "glibc":
         ctypes.CDLL(None).malloc_trim(0)
@@ -71,7 +72,7 @@ def map_batches(rows: DataFrame, convert: Callable[[Batches], Batches], schema:
 
     def convert_and_tidy(batches: Batches) -> Batches:
         yield from convert(batches)
-        _give_back_memory()
+        give_back_memory()
 
     return rows.mapInArrow(convert_and_tidy, schema)
 

@@ -32,7 +32,7 @@ from foliotrail.llm.arrays import (
     run_starts,
     runs,
 )
-from foliotrail.llm.execution import ids_and_texts, map_chunks, phase
+from foliotrail.llm.execution import give_back_memory, ids_and_texts, map_batches, map_chunks, phase
 from foliotrail.llm.suffix_arrays import MAX_SHARD_BYTES, repeats_across, split_repeats
 from foliotrail.sources.scratch import materialise
 
@@ -159,7 +159,7 @@ def _search_shards(passages: DataFrame, width: int, shard_bytes: int) -> DataFra
 
     # Ranges, unlike hashes, spread the passages of one very common kind over many tasks.
     order = ["kind", "doc_id", "start"]
-    return passages.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(search, f"{_SPAN}, {_SLICE}")
+    return map_batches(passages.repartitionByRange(*order).sortWithinPartitions(*order), search, f"{_SPAN}, {_SLICE}")
 
 
 def _split_crowded(slices: DataFrame, merge_windows: int) -> DataFrame:
@@ -182,6 +182,7 @@ def _merge_shards(slices: DataFrame, width: int, merge_windows: int) -> DataFram
         texts, suffixes = from_bytes(met["text"]), from_lists(met["suffixes"])
         placed = Ragged(suffixes.values + texts.offsets[suffixes.owners()], suffixes.offsets)
         repeats = repeats_across(texts.values, placed, run_starts(met["group"].to_numpy()), width)
+        give_back_memory()
         return pa.table(_covered_spans(met, texts, repeats, width))
 
     shards = F.xxhash64("shard")
