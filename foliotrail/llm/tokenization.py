@@ -8,6 +8,8 @@ tokens run into those of both sides. The result is the encoding of the whole tex
 import unicodedata
 from collections.abc import Callable, Sequence
 from copy import copy
+from functools import cached_property
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 from tokenizers import Tokenizer
 
-from foliotrail.llm.arrays import Ragged, chunks, cut_out, from_bytes, from_lists
+from foliotrail.llm.arrays import Ragged, chunks, cut_out, from_bytes, from_lists, offsets_of
 from foliotrail.llm.execution import Batches, ids_and_texts, map_batches, phase
 
 _IDS = pa.list_(pa.int32())
@@ -28,7 +30,9 @@ _IDS = pa.list_(pa.int32())
 _FIRST_WINDOW_CHARS = 64
 # For BPE one shared token would do. A few more carry the splitting pattern past its own look-ahead.
 _AGREEING_TOKENS = 4
-_REMEMBERED_WORDS = 200_000
+_REMEMBERED_WORDS = 500_000
+# The letters of Latin-1. No normalisation form or change of case makes one depend on the letter beside it.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 
 
 class Piece(NamedTuple):
@@ -81,13 +85,39 @@ def halves(text: str, leaf_chars: int) -> list[str]:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The places in UTF-8 of each space after other text, and of each comma or full stop after a small letter."""
+    """The places in UTF-8 where a token must end.
+
+    They are each space after other text, each comma or full stop after a small letter, and each letter
+    that a lone line feed parts from other text.
+    """
     points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
     marks = np.flatnonzero((points[1:] == ord(" ")) | (points[1:] == ord(",")) | (points[1:] == ord("."))) + 1
     before = points[marks - 1].view("<U1")
     after_letter = np.strings.isalpha(before) & np.strings.islower(before)
     is_end = np.where(points[marks] == ord(" "), ~np.strings.isspace(before), after_letter)
-    return np.flatnonzero(data & 0xC0 != 0x80)[marks[is_end]]
+    lines = np.flatnonzero(points[1:-1] == ord("\n")) + 2
+    is_start = np.strings.isalpha(points[lines].view("<U1")) & ~np.strings.isspace(points[lines - 2].view("<U1"))
+    return np.flatnonzero(data & 0xC0 != 0x80)[np.append(marks[is_end], lines[is_start])]
+
+
+def plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """A table for ``str.translate`` that prepares a *plain* word: Latin letters, perhaps after a space.
+
+    Normalising and splitting a word take twice as long as merging it, and usually just replace each letter.
+    The table is read off the tokenizer, and is empty if that would split such a word or find an added token.
+    """
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    added = (token.content.replace(" ", "") for token in tokenizer.get_added_tokens_decoder().values())
+    if splitter is None or any(not content or content.isalpha() for content in added):
+        return {}
+
+    def prepared(text: str) -> list[str]:
+        return [part for part, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+
+    table = {ord(letter): "".join(prepared(letter)) for letter in _LETTERS}
+    table[ord(" ")] = "".join(prepared(" a")).removesuffix(table[ord("a")])
+    probes = _LETTERS, f" {_LETTERS[::-1]}"
+    return table if all(prepared(probe) == [probe.translate(table)] for probe in probes) else {}
 
 
 class _Vocabulary:
@@ -95,16 +125,22 @@ class _Vocabulary:
 
     def __init__(self, definition: Broadcast, by_word: bool):
         self._definition, self._by_word = definition, by_word
-        self._tokenizer, self._tokens = None, None
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
 
-    @property
+    @cached_property
     def tokenizer(self) -> Tokenizer:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition.value)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        return self._tokenizer
+        tokenizer = Tokenizer.from_str(self._definition.value)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        return pa.array(map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size())))
+
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        return plain_spelling(self.tokenizer)
 
     def encode_one(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
@@ -124,8 +160,6 @@ class _Vocabulary:
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, offsets)]).to_lists()
 
     def decode(self, column: pa.Array) -> pa.Array:
-        if self._tokens is None:
-            self._tokens = pa.array(map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size())))
         ids, decoder = from_lists(column), self.tokenizer.decoder
         ids = ids.where((ids.values >= 0) & (ids.values < len(self._tokens)))
         tokens = Ragged(self._tokens.take(ids.values.astype(np.int32, copy=False)), ids.offsets).to_lists()
@@ -134,25 +168,38 @@ class _Vocabulary:
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Each word's place among the remembered ones. The first to come stay, as they include the common."""
         self._words, self._ids = self._words[:_REMEMBERED_WORDS], self._ids[:_REMEMBERED_WORDS]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(self._words[known:].cast(pa.string()))])
-        return coded.indices.to_numpy()[known:]
+        coded = words.dictionary_encode()
+        # Asked this way round, the hash table holds the few words at hand and not the many remembered.
+        codes = pc.index_in(self._words, value_set=coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[codes.drop_null().to_numpy()] = np.flatnonzero(codes.is_valid())
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode_each(new.cast(pa.string()))])
+        return places[coded.indices.to_numpy()]
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         # The library's batch calls would start a thread for every core of the machine in each task.
-        encode = self.tokenizer.encode
-        parts = (texts[part].to_pylist() for part in chunks(texts, 1 << 16))
-        encoded = [pa.array([encode(text, add_special_tokens=False).ids for text in part], _IDS) for part in parts]
+        encode, merge, spelling, encoded = self.tokenizer.encode, self.tokenizer.model.tokenize, self._spelling, []
+        for part in (texts[rows] for rows in chunks(texts, 1 << 16)):
+            are_plain = np.asarray(pc.match_substring_regex(part, f"^ ?[{_LETTERS}]+$")) & bool(spelling)
+            ids = [
+                [token.id for token in merge(text.translate(spelling))]
+                if is_plain
+                else encode(text, add_special_tokens=False).ids
+                for text, is_plain in zip(np.asarray(part), are_plain.tolist())
+            ]
+            flat = np.fromiter(chain.from_iterable(ids), np.int32)
+            encoded.append(Ragged(flat, offsets_of(np.fromiter(map(len, ids), np.int64))).to_lists())
         return pa.chunked_array(encoded, _IDS).combine_chunks()
 
 
 class Codec:
     """A tokenizer file of the ``tokenizers`` library. It is read once here, so executors need no copy.
 
-    ``by_word`` says that a token always ends where a space, comma or full stop follows a word, as with the
-    usual splitting patterns. Turn it off for a tokenizer that does not split there.
+    ``by_word`` says that a token always ends where a space, comma or full stop follows a word, and where a
+    word begins a line, as with the usual splitting patterns. Turn it off for a tokenizer that does not split there.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, by_word: bool = True):

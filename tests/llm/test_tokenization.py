@@ -11,16 +11,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from foliotrail.llm.queries import token_round_trip
-from foliotrail.llm.tokenization import Codec, Piece, halves, join_tree
+from foliotrail.llm.tokenization import Codec, Piece, halves, join_tree, plain_spelling
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows
 from tests.support.compare import rows
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 FRAGMENTS = [
     *["a", "a" * 90, "the", "ing", "ΟΔΟΣ", "İ", "漢字", "1234", "'s", "'re", "!", "!" * 70, "<|endoftext|>", "<|"],
+    *["Élan", "STRAßE", "µ", "ª", "ÿ", "×", ".\n", "\r", "\x85"],
     *[".", ",", "é", "»", "\0", "\N{CIRCLED LATIN SMALL LETTER A}"],
     *[" ", " " * 80, "\n", "\N{NO-BREAK SPACE}", "e", "\N{COMBINING ACUTE ACCENT}", "\N{COMBINING DOT BELOW}" * 150],
 ]
@@ -62,6 +63,20 @@ def test_joins_in_unspaced_text_stay_local(file):
     assert sum(map(len, encoded)) < 1.2 * len(text)
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.sampled_from(FILES), st.from_regex(r" ?[A-Za-zªµºÀ-ÖØ-öø-ÿ]+", fullmatch=True))
+def test_a_plain_word_needs_only_spelling_and_merging(file, word):
+    merged = tokenizer(file).model.tokenize(word.translate(plain_spelling(tokenizer(file))))
+    assert [token.id for token in merged] == whole(file, word)[0]
+
+
+def test_no_word_is_plain_to_a_tokenizer_that_looks_inside_words():
+    with_added_word, splitting_at_capitals = (Tokenizer.from_file(path_of(FILES[1])) for _ in range(2))
+    with_added_word.add_tokens(["madeup"])
+    splitting_at_capitals.pre_tokenizer = pre_tokenizers.Split(Regex("[A-Z]"), "merged_with_next")
+    assert plain_spelling(with_added_word) == plain_spelling(splitting_at_capitals) == {}
+
+
 @pytest.mark.parametrize("file, by_word", [(FILES[0], True), (FILES[1], True), (FILES[1], False)])
 def test_odd_rows_encode_and_decode_as_in_the_library(spark, file, by_word):
     jumbled = ["".join(random.Random(seed).choices(FRAGMENTS, k=seed)) for seed in range(150)]
