@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from foliotrail.llm.arrays import Ragged, chunks, from_lists
 from foliotrail.llm.execution import filter_by_id, ids_and_texts, in_small_batches, map_batches, map_chunks, valid_text
 from foliotrail.llm.words import bare_words
+from foliotrail.relational.joins import broadcast_if_few
 from foliotrail.sources.scratch import materialise, scratch_scope
 
 # A word counts whole and by its beginnings of these lengths, as stems differ in length.
@@ -37,13 +38,12 @@ class Training:
     At most ``max_examples`` confirmed documents are used, drawn by a hash of their id. All unlabelled
     documents are: they are divided into bags of about ``bag_rows``, each bag trains a classifier in a task
     of its own, and the classifiers are averaged. Of the ``max_candidates`` terms that most examples have,
-    the ``max_cues`` with the strongest evidence, a log-likelihood ratio of ``min_evidence`` or more, count.
+    every one with a log-likelihood ratio of ``min_evidence`` or more is a cue.
     """
 
     max_examples: int = 20_000
     bag_rows: int = 50_000
     max_candidates: int = 200_000
-    max_cues: int = 8192
     min_evidence: float = 8.0
     sparsity: float = 1e-5
     learning_rate: float = 0.1
@@ -145,8 +145,22 @@ def _holder_counts(texts: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int
     return totals[:-1], int(totals[-1])
 
 
-def _choose_cues(texts: DataFrame, examples: DataFrame, prior: float, training: Training) -> tuple[np.ndarray, int]:
-    """The terms whose documents are mostly toxic, beyond what chance explains; and the size of the corpus."""
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    """Each ``text`` once. Only the texts whose hash recurs are compared."""
+    hashed = texts.select("text", F.xxhash64("text").alias("hash"))
+    recurring = broadcast_if_few(materialise(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")))
+    copied = hashed.join(recurring, "hash", "left_semi").select("text").distinct()
+    return hashed.join(recurring, "hash", "left_anti").select("text").unionByName(copied)
+
+
+def _choose_cues(texts: DataFrame, examples: DataFrame, n_toxic: float, training: Training) -> np.ndarray:
+    """The terms whose texts are mostly toxic, beyond what chance explains, if ``n_toxic`` rows are toxic.
+
+    Equal texts count once, as a copy says nothing new about which of its words are the toxic ones.
+    """
+    # Taken over rows, as the prior is: copies change the share of toxic rows, but not how many are confirmed.
+    toxic_per_example = n_toxic / max(examples.count(), 1)
+    texts, examples = _distinct_texts(texts), _distinct_texts(examples)
 
     def list_terms(chunk: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch({"term": _terms(chunk["text"]).as_sets().values})
@@ -154,11 +168,10 @@ def _choose_cues(texts: DataFrame, examples: DataFrame, prior: float, training:
     recurring = map_chunks(examples, list_terms, "term long").groupBy("term").count().where(F.col("count") > 1)
     candidates = recurring.orderBy(F.desc("count"), "term").limit(training.max_candidates).toArrow()
     terms, observed = candidates["term"].to_numpy(), candidates["count"].to_numpy()
-    holders, n_docs = _holder_counts(texts, terms)
-    lift = observed / max(examples.count(), 1) * n_docs / holders
-    evidence = np.where((lift > 1) & (prior * lift >= 0.5), observed * (np.log(lift) - 1 + 1 / lift), 0)
-    strongest = np.argsort(-evidence, kind="stable")[: training.max_cues]
-    return terms[strongest[evidence[strongest] >= training.min_evidence]], n_docs
+    holders, n_texts = _holder_counts(texts, terms)
+    lift = observed / max(examples.count(), 1) * n_texts / holders
+    mostly_toxic = (lift > 1) & (observed * toxic_per_example / holders >= 0.5)
+    return np.sort(terms[mostly_toxic & (observed * (np.log(lift) - 1 + 1 / lift) >= training.min_evidence)])
 
 
 def _bags(texts: DataFrame, cues: np.ndarray, n_bags: int) -> DataFrame:
@@ -182,14 +195,15 @@ def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, training:
     """Learn from ``docs`` as unlabelled text, and from those whose ``doc_id`` is in ``confirmed`` as toxic.
 
     ``prior`` is the share of toxic documents in ``docs``. Confirmed ids that are null, repeated or unknown
-    add nothing. Repeated documents count as often as they occur, on both sides. If there are no examples,
-    or they have no cue in common, the model gives every text the prior as its score.
+    add nothing. Equal texts count once in the choice of cues, and as often as they occur in the weights.
+    If there are no examples, or they have no cue in common, the model gives every text the prior as its score.
     """
     prior, texts = min(max(prior, 1e-6), 1 - 1e-6), ids_and_texts(docs)
     known = confirmed.select("doc_id").distinct().join(texts.select("doc_id"), "doc_id", "left_semi")
     drawn = known.orderBy(F.xxhash64("doc_id")).limit(training.max_examples)
     examples = materialise(filter_by_id(texts, drawn, keep=True))
-    cues, n_docs = _choose_cues(texts, examples, prior, training)
+    n_docs = texts.count()
+    cues = _choose_cues(texts, examples, prior * n_docs, training)
     if not len(cues):
         return ToxicityModel(cues, np.array([math.log(prior / (1 - prior))]))
     toxic = _as_sample(_bags(examples, cues, 1).toArrow())

@@ -65,6 +65,36 @@ def test_stems_are_learnt_whatever_their_length(spark, results):
     assert rows(kept, "doc_id") == rows([(key,) for key in range(3000) if key % 10])
 
 
+def fit_with_group(spark, group, is_toxic):
+    """Fit on the corpus and a ``group`` of further texts, with a third of all toxic documents confirmed."""
+    added = list(enumerate(group, 3000))
+    toxic = [*range(0, 3000, 10), *(key for key, _ in added if is_toxic)]
+    confirmed = spark.createDataFrame([(key,) for key in toxic[::3]], "doc_id long")
+    return fit_toxicity(documents(spark, corpus() + added), confirmed, len(toxic) / (3000 + len(added)))
+
+
+@pytest.fixture(scope="module")
+def group_models(spark):
+    long = " ".join(f"{zlib.crc32(str(place).encode()):08x}" for place in range(2000))
+    runs = {
+        "no group": lambda: fit_with_group(spark, [], False),
+        "toxic copies": lambda: fit_with_group(spark, [f"{long} grumkin"] * 300, True),
+        "toxic near copies": lambda: fit_with_group(spark, [f"{long} grumkin n{key}" for key in range(300)], True),
+        "clean copies": lambda: fit_with_group(spark, [prose("copied", 20)] * 9000, False),
+    }
+    return dict(zip(runs, run_together(spark, *runs.values())))
+
+
+@pytest.mark.parametrize("run", ["toxic copies", "toxic near copies", "clean copies"])
+def test_a_large_group_does_not_hide_the_insults_of_other_documents(spark, group_models, run):
+    kept = rows(group_models[run].drop_toxic(documents(spark, corpus()), 0.3), "doc_id")
+    assert len(kept) == 2700 and all(key % 10 for (key,) in kept)
+
+
+def test_copies_add_no_cues(group_models):
+    assert set(group_models["toxic copies"].cues) == set(group_models["no group"].cues)
+
+
 @pytest.mark.parametrize("run", ["no examples", "no documents"])
 def test_with_nothing_to_learn_from_the_score_is_the_prior(spark, results, run):
     scores = results[run].score(documents(spark, odd_rows())).toArrow()["score"]
