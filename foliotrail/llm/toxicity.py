@@ -21,14 +21,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliotrail.llm.arrays import Ragged, chunks, from_lists
-from foliotrail.llm.execution import filter_by_id, ids_and_texts, in_small_batches, map_batches, map_chunks, valid_text
+from foliotrail.llm.arrays import GOLDEN, Ragged, chunks, from_lists
+from foliotrail.llm.execution import (
+    Shared,
+    filter_by_id,
+    ids_and_texts,
+    in_small_batches,
+    map_batches,
+    map_chunks,
+    valid_text,
+)
 from foliotrail.llm.words import bare_words
 from foliotrail.relational.joins import broadcast_if_few
 from foliotrail.sources.scratch import materialise, scratch_scope
 
 # A word counts whole and by its beginnings of these lengths, as stems differ in length.
 _STEM_BYTES = np.arange(3, 9)
+_SIEVE_BITS = 23
 
 
 @dataclass(frozen=True)
@@ -37,13 +46,12 @@ class Training:
 
     At most ``max_examples`` confirmed documents are used, drawn by a hash of their id. All unlabelled
     documents are: they are divided into bags of about ``bag_rows``, each bag trains a classifier in a task
-    of its own, and the classifiers are averaged. Of the ``max_candidates`` terms that most examples have,
-    every one with a log-likelihood ratio of ``min_evidence`` or more is a cue.
+    of its own, and the classifiers are averaged. Every term that recurs among the examples is judged,
+    and a cue needs a log-likelihood ratio of ``min_evidence`` or more.
     """
 
     max_examples: int = 20_000
     bag_rows: int = 50_000
-    max_candidates: int = 200_000
     min_evidence: float = 8.0
     sparsity: float = 1e-5
     learning_rate: float = 0.1
@@ -129,20 +137,35 @@ class ToxicityModel:
         return scores(valid_text())
 
 
-def _holder_counts(texts: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
-    """How many of the texts have each of ``terms``, and how many texts there are."""
+def _slots(terms: np.ndarray) -> np.ndarray:
+    return (terms.view(np.uint64) * GOLDEN >> 64 - _SIEVE_BITS).view(np.int64)
+
+
+def _sieve(terms: DataFrame) -> np.ndarray:
+    """Whether any ``term`` falls in each slot. Its size is fixed; more terms only let more others through."""
+
+    def to_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"slot": _slots(batch["term"].to_numpy())}) for batch in batches)
+
+    sieve = np.zeros(1 << _SIEVE_BITS, bool)
+    sieve[map_batches(terms.select("term"), to_slots, "slot long").distinct().toArrow()["slot"].to_numpy()] = True
+    return sieve
+
+
+def _holder_counts(texts: DataFrame, sieve: Shared[np.ndarray] | None = None) -> DataFrame:
+    """Each ``term``, or each that passes the ``sieve``, with the number of its ``holders`` among the texts."""
+
+    def term_sets(column: pa.Array) -> np.ndarray:
+        terms = _terms(column).as_sets().values
+        return terms if sieve is None else terms[sieve.value.take(_slots(terms))]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(terms) + 1, np.int64)
-        for column in (batch["text"] for batch in batches):
-            for part in chunks(column):
-                counts += np.bincount(_present(column[part], terms).values, minlength=len(counts))
-            counts[-1] += len(column)
-        yield pa.record_batch({"index": np.flatnonzero(counts), "texts": counts[counts > 0]})
+        for column in (batch["text"] for batch in batches if len(batch)):
+            terms, holders = np.unique_counts(np.concatenate([term_sets(column[part]) for part in chunks(column)]))
+            yield pa.record_batch({"term": terms, "holders": holders})
 
-    sums = map_batches(texts.select("text"), count, "index long, texts long").groupBy("index").sum("texts").toArrow()
-    totals = np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), len(terms) + 1)
-    return totals[:-1], int(totals[-1])
+    counts = map_batches(texts.select("text"), count, "term long, holders long")
+    return counts.groupBy("term").agg(F.sum("holders").alias("holders"))
 
 
 def _distinct_texts(texts: DataFrame) -> DataFrame:
@@ -158,20 +181,18 @@ def _choose_cues(texts: DataFrame, examples: DataFrame, n_toxic: float, training
 
     Equal texts count once, as a copy says nothing new about which of its words are the toxic ones.
     """
-    # Taken over rows, as the prior is: copies change the share of toxic rows, but not how many are confirmed.
+    # Taken over rows, as the prior is: copies change the share of toxic rows, but not how often one is confirmed.
     toxic_per_example = n_toxic / max(examples.count(), 1)
     texts, examples = _distinct_texts(texts), _distinct_texts(examples)
-
-    def list_terms(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch({"term": _terms(chunk["text"]).as_sets().values})
-
-    recurring = map_chunks(examples, list_terms, "term long").groupBy("term").count().where(F.col("count") > 1)
-    candidates = recurring.orderBy(F.desc("count"), "term").limit(training.max_candidates).toArrow()
-    terms, observed = candidates["term"].to_numpy(), candidates["count"].to_numpy()
-    holders, n_texts = _holder_counts(texts, terms)
-    lift = observed / max(examples.count(), 1) * n_texts / holders
-    mostly_toxic = (lift > 1) & (observed * toxic_per_example / holders >= 0.5)
-    return np.sort(terms[mostly_toxic & (observed * (np.log(lift) - 1 + 1 / lift) >= training.min_evidence)])
+    recurring = materialise(_holder_counts(examples).toDF("term", "observed").where(F.col("observed") > 1))
+    sieve = Shared(texts.sparkSession, _sieve(recurring))
+    confirmed_share = F.col("observed") / F.col("holders")
+    lift = confirmed_share * (texts.count() / max(examples.count(), 1))
+    evidence = F.col("observed") * (F.log(lift) - 1 + 1 / lift)
+    is_cue = (lift > 1) & (confirmed_share * toxic_per_example >= 0.5) & (evidence >= training.min_evidence)
+    cues = recurring.join(_holder_counts(texts, sieve), "term").where(is_cue).select("term").toArrow()
+    sieve.destroy()
+    return np.sort(cues["term"].to_numpy())
 
 
 def _bags(texts: DataFrame, cues: np.ndarray, n_bags: int) -> DataFrame:

@@ -95,6 +95,16 @@ def test_copies_add_no_cues(group_models):
     assert set(group_models["toxic copies"].cues) == set(group_models["no group"].cues)
 
 
+def test_a_rare_insult_is_learnt_however_many_terms_are_more_frequent(spark):
+    # These words make over 250,000 terms, each in more examples than the insult but mostly in clean texts.
+    common = " ".join(f"{zlib.crc32(str(place).encode()):08x}" for place in range(50_000))
+    toxic = [(key, f"n{key} grumkin") for key in range(4)] + [(key, f"n{key} {common}") for key in range(4, 9)]
+    clean = [(key, f"n{key} {common if key < 15 else ''}") for key in range(9, 1000)]
+    docs = documents(spark, toxic + clean)
+    model = fit_toxicity(docs, spark.range(9).toDF("doc_id"), 0.009)
+    assert rows(model.score(docs).where("score >= 0.3"), "doc_id") == [(0,), (1,), (2,), (3,)]
+
+
 @pytest.mark.parametrize("run", ["no examples", "no documents"])
 def test_with_nothing_to_learn_from_the_score_is_the_prior(spark, results, run):
     scores = results[run].score(documents(spark, odd_rows())).toArrow()["score"]
