@@ -1,5 +1,7 @@
 """Word-for-word quotations are leaks however little of an item they cover. All items and texts are made up."""
 
+import pytest
+
 from foliotrail.llm.decontamination import contamination
 from foliotrail.llm.repeated_lines import without_repeated_lines
 from foliotrail.sources.scratch import materialise
@@ -41,3 +43,14 @@ def test_a_leak_is_still_found_after_its_repeated_lines_are_removed(spark):
     assert sum(item in text for item in texts for (text,) in rows(docs, "text")) == len(texts)
     found = leaked_items(docs, [(key, text, None) for key, text in enumerate(texts)])
     assert found == [[0], [1], [2], [3]] * 3 + [[]] * 4
+
+
+@pytest.mark.parametrize("long_items", [[], [(9, prose("long item", 30), None)]])
+def test_a_short_question_is_a_leak_with_its_answer(spark, long_items):
+    shapes = [(7, 20), (7, 1), (2, 6), (0, 9)]
+    items = [(key, prose(f"q{key}", asked), prose(f"a{key}", told)) for key, (asked, told) in enumerate(shapes)]
+    leaks = [form.format(*item[1:]) for form in ("{} {}", "Q: {}?\nThe answer is: {}.") for item in items]
+    _, question, answer = items[0]
+    clean = [question, answer, f"{question} {prose('wrong', 20)}", f"{question} {prose('gap', 99)} {answer}", "ba de"]
+    found = leaked_items(hiding(spark, leaks + clean), [*items, (8, "ba", "de"), *long_items])
+    assert found == [[0], [1], [2], [3]] * 2 + [[]] * len(clean)
