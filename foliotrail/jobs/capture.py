@@ -17,6 +17,7 @@ from foliotrail.sources.stored import StoredTable, no_rows
 
 _SNAPSHOT_COLUMNS = {"portfolio_id": LONG, "feed": TEXT, "snapshot_name": TEXT, "payload": TEXT}
 _ARCHIVE_SCHEMA = schema_of(**_SNAPSHOT_COLUMNS, file_date=DATE, captured_at=INSTANT, source_file=TEXT)
+_SNAPSHOTS_PER_TASK = 50_000
 
 
 def raw_archive(spark: SparkSession, archive_dir: str) -> StoredTable:
@@ -116,9 +117,11 @@ def capture_all(
         triages.append(lambda: _triage_broker_runs(broker_downloads, archive_dir, zone))
     spark = raw_snapshots.sparkSession
     captures = stack(run_together(spark, *triages))
-    existing = raw_snapshots.select(*ARCHIVE_KEY, "payload").dropDuplicates(ARCHIVE_KEY)
-    store_snapshots(stack([captures, listed(existing).join(captures, ARCHIVE_KEY, "left_anti")]), archive_dir)
-    strays = with_status(existing).where(F.col("status") != "listed")
+    archive, existing = raw_archive(spark, archive_dir), raw_snapshots.select(*ARCHIVE_KEY, "payload")
+    offered = archive.arrange(_unarchived(stack([captures, listed(existing)]), archive), _SNAPSHOTS_PER_TASK)
+    place = F.row_number().over(archive.window(ARCHIVE_KEY).orderBy(F.desc_nulls_last("captured_at")))
+    archive.upsert(offered.withColumn("place", place).where(F.col("place") == 1), ARCHIVE_KEY)
+    strays = with_status(existing).where(F.col("status") != "listed").dropDuplicates(ARCHIVE_KEY)
     stray_snapshots(spark, archive_dir).append_new(strays, ARCHIVE_KEY)
 
 

@@ -1,13 +1,14 @@
 """Keep what a report needs from the past in three small tables, so that a recurring report reads no old lines."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliotrail.conventions import DAY
+from foliotrail.conventions import DAY, POSITION
 from foliotrail.operators.freshness import capture_dates
-from foliotrail.operators.holdings import LOOKBACK, last_sightings
+from foliotrail.operators.holdings import LOOKBACK, last_sightings, open_lines, sum_by_code
 from foliotrail.operators.report import Digest
 from foliotrail.operators.selection import selection
 from foliotrail.operators.statements import Statements
@@ -39,16 +40,33 @@ def _widened(days: DataFrame, before: timedelta, after: timedelta) -> DataFrame:
     return days.withColumn("file_date", F.explode(F.sequence(day - before.days, day + after.days)))
 
 
+def _sightings(statements: Statements) -> DataFrame:
+    """The last sightings of all positions. The sums and the series share one shuffle."""
+    lines = open_lines(statements.holdings(), ["units"], F.col("code").isNotNull())
+    return last_sightings(sum_by_code(lines.repartition(*POSITION), ["units"]))
+
+
+def _start_digest(statements: Statements, digest_dir: str) -> None:
+    """A first digest is of all lines, so none has to be matched with a list of days."""
+    spark, dated = statements.spark, statements.where(F.col("file_date").isNotNull())
+    digest = Digest(dated.balances(with_rate=True), capture_dates(dated).distinct(), _sightings(dated))._asdict()
+    run_together(spark, *(partial(_table(spark, digest_dir, name).append, rows) for name, rows in digest.items()))
+
+
 @scratch_scope()
 def update_digest(statements: Statements, changed_days: DataFrame, digest_dir: str) -> None:
     """Work out again what the digest says of the portfolios' ``changed_days``, from the lines as they are now.
 
     Whether a sighting is a last one depends on the few days after it, so a change reaches back as many.
     """
-    days = materialise(changed_days.select(DAY).distinct())
-    if days.isEmpty():
+    spark = changed_days.sparkSession
+    if changed_days.isEmpty():
+        return
+    if not any(_table(spark, digest_dir, name).exists() for name in _SCHEMAS):
+        _start_digest(statements, digest_dir)
         return
-    spark, changed = days.sparkSession, statements.narrowed(selection(days))
+    days = materialise(changed_days.select(DAY).distinct())
+    changed = statements.narrowed(selection(days))
 
     def replace(name: str, rows: DataFrame, scope: DataFrame) -> None:
         _table(spark, digest_dir, name).upsert(rows, DAY, scope)
@@ -56,7 +74,7 @@ def update_digest(statements: Statements, changed_days: DataFrame, digest_dir: s
     def replace_sightings() -> None:
         reached = _widened(days, LOOKBACK, timedelta(0))
         nearby = statements.narrowed(selection(_widened(days, LOOKBACK, LOOKBACK)))
-        replace("last_sightings", selection(reached)(last_sightings(nearby.positions("units"))), reached)
+        replace("last_sightings", selection(reached)(_sightings(nearby)), reached)
 
     run_together(
         spark,

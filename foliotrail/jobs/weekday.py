@@ -4,11 +4,12 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliotrail.conventions import ARCHIVE_KEY, CAPTURE_ZONE
+from foliotrail.conventions import ARCHIVE_KEY, CAPTURE_ZONE, SNAPSHOT
 from foliotrail.feeds import ALL_FEEDS, INTEREST, REPORT_FEEDS, TRANSACTIONS, Feed
+from foliotrail.functions.dates import date_from_name
 from foliotrail.functions.hashing import summable_hash
 from foliotrail.jobs.capture import capture_all, raw_archive, stray_snapshots
 from foliotrail.jobs.curate import curated_table, quarantine_table, read_curated
@@ -16,18 +17,22 @@ from foliotrail.jobs.digest import read_digest, update_digest
 from foliotrail.jobs.report import publish_reports
 from foliotrail.operators.archive import DATED_KEY, of_feeds
 from foliotrail.operators.archive_checks import inspect, quarantined
-from foliotrail.operators.curate import as_curated, typed_lines
+from foliotrail.operators.curate import in_curated_layout, typed_lines
 from foliotrail.operators.ledger import monthly_statement
 from foliotrail.operators.selection import selection
 from foliotrail.parallel import run_together
-from foliotrail.relational.joins import lookup, stack
-from foliotrail.sources.scratch import materialise, scratch_scope
+from foliotrail.relational.joins import broadcast_if_few, lookup, stack
+from foliotrail.sources.scratch import materialise, scratch_scope, short_lived_shuffles
 from foliotrail.sources.stored import StoredTable
 
 Inputs = Callable[[str], DataFrame]
 
 _LOAN_FEEDS = (TRANSACTIONS, INTEREST)
 _NAME = ["portfolio_id", "snapshot_name"]
+_LINES_PER_TASK = 400_000
+
+# Where a snapshot's lines come from, in order of precedence.
+_PARSED, _REDATED, _TYPED = range(3)
 
 
 def _versions(snapshots: DataFrame, histories: Sequence[DataFrame]) -> DataFrame:
@@ -37,25 +42,53 @@ def _versions(snapshots: DataFrame, histories: Sequence[DataFrame]) -> DataFrame
     return stack(stamped).groupBy(DATED_KEY).agg(F.sum("hash").alias("version"))
 
 
+def _merged_lines(
+    table: StoredTable, feed: Feed, inspected: DataFrame, redated: DataFrame, history: DataFrame
+) -> DataFrame:
+    """Each snapshot's parsed lines, or else its lines of ``history`` once each, in the one shuffle that stores them.
+
+    A snapshot in ``redated`` displaces the history under that other date, and adds no lines there.
+    """
+    origin = F.col("origin")
+    offers = [
+        typed_lines(inspected, feed).withColumn("origin", F.lit(_PARSED)),
+        typed_lines(redated, feed).select(*SNAPSHOT, F.lit(_REDATED).alias("origin")),
+        in_curated_layout(history, feed).withColumn("origin", F.lit(_TYPED)),
+    ]
+    snapshot = table.window(_NAME).orderBy(origin, "row_no", *feed.columns)
+    leading_origin = F.first(origin).over(snapshot.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    is_first_copy = F.rank().over(snapshot) == F.row_number().over(snapshot)
+    counts = (origin == leading_origin) & (origin != _REDATED) & is_first_copy
+    return table.arrange(stack(offers), _LINES_PER_TASK).withColumn("counts", counts).where("counts")
+
+
 def _merge(snapshots: DataFrame, histories: dict[Feed, DataFrame], changed: DataFrame, curated_dir: str) -> None:
-    """Replace the ``changed`` snapshots in the merged tables and in the quarantine."""
-    spark, only_changed = snapshots.sparkSession, selection(changed)
-    inspected = materialise(inspect(only_changed(snapshots), list(histories)))
+    """Replace the ``changed`` snapshots in the merged tables and in the quarantine. The inputs hold no others."""
+    spark, inspected = snapshots.sparkSession, materialise(inspect(snapshots, list(histories)))
+    misdated = materialise(changed.where(~F.col("file_date").eqNullSafe(date_from_name(F.col("snapshot_name")))))
+    redated = materialise(inspected.drop("file_date").join(broadcast_if_few(misdated), ARCHIVE_KEY))
 
     def merge(feed: Feed) -> None:
-        incoming = typed_lines(inspected, feed)
-        kept = lookup(only_changed(histories[feed]), incoming.select(_NAME).distinct(), _NAME, "left_anti")
-        merged = stack([as_curated(kept, feed), incoming])
-        curated_table(spark, curated_dir, feed).upsert(merged, _NAME, scope=changed.where(of_feeds([feed])))
+        table = curated_table(spark, curated_dir, feed)
+        merged = _merged_lines(table, feed, inspected, redated, histories[feed])
+        table.upsert(merged, _NAME, scope=changed.where(of_feeds([feed])))
 
     def quarantine() -> None:
         table, faults = quarantine_table(spark, curated_dir), quarantined(inspected)
         table.recover()
-        table.upsert(faults, ARCHIVE_KEY, scope=stack([faults, only_changed(table.read())]))
+        table.upsert(faults, ARCHIVE_KEY, scope=stack([faults, lookup(table.read(), changed, DATED_KEY, "left_semi")]))
 
     run_together(spark, *(partial(merge, feed) for feed in histories), quarantine)
 
 
+def _changed(current: DataFrame, recorded: DataFrame, rebuild: bool) -> DataFrame:
+    """The keys of the snapshots whose versions differ, or with ``rebuild`` of all."""
+    compared = stack([current, recorded]).groupBy(current.columns).count()
+    differing = compared if rebuild else compared.where(F.col("count") == 1)
+    # Typed lines may be dated otherwise than their snapshot's name, and all dates of a name change together.
+    return materialise(compared.join(differing, ARCHIVE_KEY, "left_semi").select(DATED_KEY))
+
+
 @scratch_scope()
 def _update_store(spark: SparkSession, inputs: Inputs, root: str, feeds: Sequence[Feed], rebuild: bool) -> None:
     """Curate the snapshots of ``feeds`` whose version is not the one that the last finished run recorded."""
@@ -66,16 +99,17 @@ def _update_store(spark: SparkSession, inputs: Inputs, root: str, feeds: Sequenc
     current = materialise(_versions(snapshots, list(histories.values())))
     recorded = StoredTable(spark, f"{root}/curated/versions", current.schema)
     recorded.recover()
-    compared = stack([current, recorded.read().where(is_ours)]).groupBy(current.columns).count()
-    differing = compared if rebuild else compared.where(F.col("count") == 1)
-    # Typed lines may be dated otherwise than their snapshot's name, and all dates of a name change together.
-    changed = materialise(compared.join(differing, ARCHIVE_KEY, "left_semi").select(DATED_KEY))
+    earlier = recorded.read().where(is_ours)
+    is_first = earlier.isEmpty()
+    changed = current.select(DATED_KEY) if is_first else _changed(current, earlier, rebuild)
     if changed.isEmpty():
         return
-    _merge(snapshots, histories, changed, f"{root}/curated")
+    only_changed = (lambda rows: rows) if is_first or rebuild else selection(changed)
+    histories = {feed: only_changed(lines) for feed, lines in histories.items()}
+    _merge(only_changed(snapshots), histories, changed, f"{root}/curated")
     reported = changed.where(of_feeds(REPORT_FEEDS)).dropna()
     update_digest(read_curated(spark, f"{root}/curated"), reported, f"{root}/digest")
-    recorded.upsert(lookup(current, changed, DATED_KEY, "left_semi"), ARCHIVE_KEY, scope=changed)
+    recorded.upsert(only_changed(current), ARCHIVE_KEY, scope=changed)
 
 
 def run_weekday(
@@ -94,8 +128,9 @@ def run_weekday(
     are new, recaptured, withdrawn or loaded again are parsed and written. So a corrected line needs a new
     ``loaded_at``; or pass ``rebuild`` to redo everything. After a stop at any stage, run this again.
     """
-    capture_all(inputs("lender_pages"), inputs("broker_downloads"), inputs("raw_snapshots"), f"{root}/archive", zone)
-    _update_store(spark, inputs, root, ALL_FEEDS, rebuild)
+    with short_lived_shuffles(spark):
+        capture_all(*map(inputs, ["lender_pages", "broker_downloads", "raw_snapshots"]), f"{root}/archive", zone)
+        _update_store(spark, inputs, root, ALL_FEEDS, rebuild)
     curated, digest = read_curated(spark, f"{root}/curated"), read_digest(spark, f"{root}/digest")
     return publish_reports(curated, f"{root}/outbox", [as_of], inception, digest)
 
@@ -105,7 +140,8 @@ def run_loan_statement(
 ) -> DataFrame:
     """Update only the transactions and interest of such a store, and return each loan's monthly statement."""
     snapshots = inputs("raw_snapshots").where(of_feeds(_LOAN_FEEDS))
-    capture_all(inputs("lender_pages"), None, snapshots, f"{root}/archive", zone)
-    _update_store(spark, inputs, root, _LOAN_FEEDS, rebuild=False)
+    with short_lived_shuffles(spark):
+        capture_all(inputs("lender_pages"), None, snapshots, f"{root}/archive", zone)
+        _update_store(spark, inputs, root, _LOAN_FEEDS, rebuild=False)
     stored = read_curated(spark, f"{root}/curated", _LOAN_FEEDS).through(as_of)
     return monthly_statement(stored.table(TRANSACTIONS.history), stored.table(INTEREST.history))

@@ -57,11 +57,16 @@ def curate_feed(snapshots: DataFrame, feed: Feed) -> DataFrame:
     return typed_lines(grids(snapshots, [feed]), feed)
 
 
-def as_curated(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Lines of the feed's typed input table, once each, in the layout of its curated table."""
+def in_curated_layout(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Lines of the feed's typed input table, copies included, with the columns of its curated table."""
     column_under = {field.header: field.column for field in feed.source_fields}
     derived = {field.column: parse_money(F.col(column_under[field.header])) for field in feed.fields if field.derived}
-    return distinct_lines(lines, list(column_under.values())).withColumns(derived).select(feed.schema.names)
+    return lines.withColumns(derived).select(feed.schema.names)
+
+
+def as_curated(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Lines of the feed's typed input table, once each, in the layout of its curated table."""
+    return in_curated_layout(distinct_lines(lines, [field.column for field in feed.source_fields]), feed)
 
 
 def manifest(tables: Mapping[Feed, DataFrame], count_snapshots: bool = True) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foliotrail.sources.filesystem import FileSystem
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
 
 
@@ -42,6 +44,16 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends, so that those of a long job do not add up."""
+    with ExitStack() as restore:
+        if spark.conf.get(_SHUFFLE_CLEANUP) == "false":
+            restore.callback(spark.conf.set, _SHUFFLE_CLEANUP, "false")
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        yield
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, for a result that is read more than once.
 

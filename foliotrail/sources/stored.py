@@ -3,13 +3,14 @@
 A table is a plain folder that ``spark.read.parquet`` reads. It expects one writer at a time.
 """
 
+import math
 import secrets
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +25,9 @@ Partition = Sequence[object]
 # What Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Which share of its partition an arranged row is in.
+_SLICE = "_slice"
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimiser knows to be empty, so joins with it cost nothing."""
@@ -65,6 +69,21 @@ class StoredTable:
         match = self._match_columns(key)
         return lookup(self.read_near(rows), rows.select(match).distinct(), match, "left_semi")
 
+    def arrange(self, rows: DataFrame, rows_per_task: int) -> DataFrame:
+        """Shuffle ``rows`` as they will be stored. A :meth:`window` and the write then need no shuffle of their own.
+
+        A large partition is cut into slices by portfolio.
+        """
+        sizes = [row["count"] for row in rows.groupBy(*self.partition_by).count().collect()]
+        slices = math.ceil(max(sizes, default=1) / rows_per_task)
+        tasks = max(math.ceil(sum(sizes) / rows_per_task), min(len(sizes), self.spark.sparkContext.defaultParallelism))
+        sliced = rows.withColumn(_SLICE, F.pmod(F.xxhash64(*PORTFOLIO), F.lit(slices)))
+        return sliced.repartition(max(tasks, 1), *self.partition_by, _SLICE)
+
+    def window(self, key: Sequence[str]) -> WindowSpec:
+        """Over arranged rows, those that share partition and ``key``, which starts with the portfolio."""
+        return Window.partitionBy(*dict.fromkeys([*self.partition_by, *key]), _SLICE)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._write(rows, "overwrite")
@@ -143,9 +162,12 @@ class StoredTable:
     def _write(self, rows: DataFrame, mode: str, only_own_partitions: bool = False) -> None:
         # One file for a small partition, many tasks for a large one. Sorted files let a lookup skip pages.
         order = [*self.partition_by, *(column for column in PORTFOLIO if column in self.schema.names)]
-        arranged = rows.select(self.schema.names).hint("rebalance", *self.partition_by).sortWithinPartitions(order)
+        arranged = rows.select(self.schema.names)
+        if _SLICE not in rows.columns:
+            arranged = arranged.hint("rebalance", *self.partition_by)
         (
-            arranged.write.mode(mode)
+            arranged.sortWithinPartitions(order)
+            .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic" if only_own_partitions else "static")
             # Under the default attempt id, the task output left by a killed write would be committed too.
             .option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
