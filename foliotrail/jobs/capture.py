@@ -1,5 +1,7 @@
 """Capture jobs: put what was saved from the lender and the broker into the raw archive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -125,19 +127,21 @@ def capture_all(
     stray_snapshots(spark, archive_dir).append_new(strays, ARCHIVE_KEY)
 
 
+@scratch_scope()
 def land_feed_folder(
     spark: SparkSession, root: str, feed: str, archive_dir: str, portfolios_per_listing: int = PORTFOLIOS_PER_LISTING
 ) -> DataFrame:
     """Pack the many small files in ``<root>/<feed>`` into the archive, and return that feed.
 
-    The folder is listed and landed some portfolios at a time, and files are opened only for the dates that
-    have a new name. Empty and non-UTF-8 files are landed too, and noted in :func:`damaged_files`.
+    Only the files with a new name are landed, all in one write. Empty and non-UTF-8 files are landed too,
+    and noted in :func:`damaged_files`.
     """
     archive = raw_archive(spark, archive_dir)
     reason = F.when(F.col("damaged").isNotNull(), "not_utf8").when(F.col("payload") == "", "empty")
-    for snapshots in scan_snapshot_files(spark, f"{root}/{feed}", feed, portfolios_per_listing):
-        with scratch_scope():
-            fresh = materialise(_unarchived(snapshots, archive).withColumn("reason", reason))
-            damaged_files(spark, archive_dir).append_new(fresh.dropna(subset="reason"), ARCHIVE_KEY)
-            archive.upsert(fresh, ARCHIVE_KEY)
+    new_names = partial(_unarchived, archive=archive)
+    snapshots = scan_snapshot_files(spark, f"{root}/{feed}", feed, portfolios_per_listing, new_names)
+    fresh = materialise(stack([no_rows(spark, archive.schema), snapshots]).withColumn("reason", reason))
+    if not fresh.isEmpty():
+        damaged_files(spark, archive_dir).append_new(fresh.dropna(subset="reason"), ARCHIVE_KEY)
+        archive.upsert(fresh, ARCHIVE_KEY)
     return archive.read().where(F.col("feed") == feed).select(*SNAPSHOT, "payload")

@@ -40,8 +40,7 @@ def read_history_files(spark: SparkSession, folder: str) -> DataFrame:
     name = F.when(table == "", F.col("file_name")).otherwise(F.concat(table, F.lit(".csv")))
     part = F.when(table != "", F.col("file_name"))
     columns = ["portfolio_id", part.alias("part"), name.alias("file_name"), "payload"]
-    listings = [materialise(files.select(columns)) for files in scan_files(spark, folder, "*.csv")]
-    return require_history_files(stack(listings) if listings else None, folder)
+    return require_history_files(materialise(scan_files(spark, folder, "*.csv").select(columns)), folder)
 
 
 def imported_table(spark: SparkSession, output_dir: str, feed: Feed) -> StoredTable:

@@ -18,11 +18,9 @@ from foliotrail.operators.archive_checks import inspect, quarantined
 from foliotrail.operators.curate import typed_lines
 from foliotrail.operators.statements import Statements
 from foliotrail.parallel import run_together
-from foliotrail.relational.joins import stack
-from foliotrail.schemas import INPUT_SCHEMAS, LONG
+from foliotrail.schemas import LONG
 from foliotrail.sources.folders import portfolio_folder, scan_files, scan_snapshot_files, write_files
 from foliotrail.sources.scratch import materialise, scratch_scope
-from foliotrail.sources.stored import no_rows
 
 HISTORY_FOLDER = "transformed"
 
@@ -47,7 +45,7 @@ def curate_to_files(snapshots: DataFrame, output_dir: str) -> None:
 
 def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the CSV files under ``folder`` as text, numbered from 1 within its file."""
-    files = stack([no_rows(spark, INPUT_SCHEMAS["curated_files"]), *scan_files(spark, folder, "*.csv")])
+    files = scan_files(spark, folder, "*.csv")
     lines = F.posexplode(F.split(F.regexp_replace("payload", r"\n\z", ""), "\n")).alias("index", "line")
     return files.select("portfolio_id", "file_name", lines).select(
         "portfolio_id", "file_name", (F.col("index") + 1).cast(LONG).alias("line_no"), "line"
@@ -55,8 +53,7 @@ def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_broker_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    listings = map(materialise, scan_snapshot_files(spark, folder, BROKER_HOLDINGS.name))
-    return stack([no_rows(spark, INPUT_SCHEMAS["raw_snapshots"]), *listings])
+    return materialise(scan_snapshot_files(spark, folder, BROKER_HOLDINGS.name))
 
 
 def read_installations(spark: SparkSession, folder: str) -> Statements:

@@ -4,10 +4,11 @@ A portfolio's files lie at any depth below a folder ``portfolio_id=<n>``. A one-
 such folder, and its files belong to portfolio 0.
 """
 
+import math
 import re
 import sys
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from fnmatch import fnmatchcase
 from functools import partial
 from itertools import groupby, islice
@@ -15,28 +16,117 @@ from operator import itemgetter
 from posixpath import basename, dirname
 
 import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyarrow.fs import FileSystem as ArrowFileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from foliotrail.functions.dates import date_from_name
-from foliotrail.schemas import LONG, TEXT
+from foliotrail.relational.joins import stack
+from foliotrail.schemas import LONG, TEXT, schema_of
 from foliotrail.sources.filesystem import FileSystem
+from foliotrail.sources.scratch import materialise
+from foliotrail.sources.stored import no_rows
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PORTFOLIO_FOLDER = "portfolio_id="
 _DATED_NAME = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]*"
+_CONTENT_SCHEMA = schema_of(path=TEXT, content=BinaryType())
 
-# Spark holds a whole listing in memory. A portfolio adds some 260 files a year to a feed.
+# Opening a file counts as reading this much, a task reads that much, and it hands over so much at a time.
+_OPENING_BYTES, _TASK_BYTES, _BATCH_BYTES = 4 << 10, 32 << 20, 4 << 20
+
+# The most portfolios that are listed in one go. A portfolio adds some 260 files a year to a feed.
 PORTFOLIOS_PER_LISTING = 1000
 
+# Keeps some rows of a listing, with all their columns.
+Choice = Callable[[DataFrame], DataFrame]
+
+
+def _every_file(listing: DataFrame) -> DataFrame:
+    return listing
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
+
+
+def _described(files: DataFrame) -> DataFrame:
+    """Add what each file's ``path`` says of it."""
+    portfolio = F.regexp_extract("path", f".*/{_PORTFOLIO_FOLDER}(-?[0-9]+)/", 1).try_cast(LONG)
+    name = F.substring_index("path", "/", -1)
+    return files.withColumns(
+        {"portfolio_id": F.coalesce(portfolio, F.lit(0)), "file_name": name, "file_date": date_from_name(name)}
+    )
+
+
+def _walk(system: ArrowFileSystem, entries: Iterable[FileInfo], pattern: str, deep: bool) -> Iterator[FileInfo]:
+    """The matching files among and below ``entries``. Unless ``deep``, a portfolio's folder stands for its files."""
+    for entry in entries:
+        if _is_hidden(entry.base_name):
+            continue
+        if entry.type != FileType.Directory:
+            if fnmatchcase(entry.base_name, pattern):
+                yield entry
+        elif deep or not entry.base_name.startswith(_PORTFOLIO_FOLDER):
+            yield from _walk(system, system.get_file_info(FileSelector(entry.path)), pattern, deep)
+        else:
+            yield entry
+
+
+def _list_files(uri: str, pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, _ = ArrowFileSystem.from_uri(uri)
+    entries = (entry for batch in batches for entry in system.get_file_info(batch["path"].to_pylist()))
+    found = _walk(system, entries, pattern, deep=True)
+    while files := list(islice(found, _BATCH_BYTES // _OPENING_BYTES)):
+        yield pa.record_batch({"path": [file.path for file in files], "size": [file.size for file in files]})
+
+
+def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, _ = ArrowFileSystem.from_uri(uri)
+    files, held = [], 0
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        with system.open_input_file(path) as file:
+            files.append({"path": path, "content": file.read()})
+        held += len(files[-1]["content"]) + _OPENING_BYTES
+        if held >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(files)
+            files, held = [], 0
+    if files:
+        yield pa.RecordBatch.from_pylist(files)
+
+
+def _arrow_reaches(uri: str) -> bool:
+    try:
+        system, base = ArrowFileSystem.from_uri(uri)
+        return system.get_file_info(base).type == FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _scan_on_executors(spark: SparkSession, uri: str, pattern: str, per_listing: int, choose: Choice) -> DataFrame:
+    """The driver names the portfolios. Tasks list their folders, and the chosen files are dealt out to be read."""
+    system, base = ArrowFileSystem.from_uri(uri)
+    tops = [entry.path for entry in _walk(system, system.get_file_info(FileSelector(base)), pattern, deep=False)]
+    cores = max(min(spark.sparkContext.defaultParallelism, len(tops)), 1)
+    listing = (
+        spark.createDataFrame(pa.table({"path": pa.array(tops, pa.string())}))
+        .repartition(max(cores, math.ceil(len(tops) / per_listing)))
+        .mapInArrow(partial(_list_files, uri, pattern), "path string, size long")
+    )
+    chosen = choose(_described(materialise(listing)))
+    work = chosen.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
+    dealt = chosen.select("path").repartition(max(cores, math.ceil(work / _TASK_BYTES)), "path")
+    return dealt.sortWithinPartitions("path").mapInArrow(partial(_read_files, uri), _CONTENT_SCHEMA)
+
 
 def _portfolio_folders_and_loose_files(files: FileSystem, folder: str, pattern: str) -> Iterator[str]:
     for path, is_folder in files.entries(folder):
         name = basename(path)
-        if name.startswith(("_", ".")):
+        if _is_hidden(name):
             continue
         if is_folder and not name.startswith(_PORTFOLIO_FOLDER):
             yield from _portfolio_folders_and_loose_files(files, path, pattern)
@@ -48,49 +138,72 @@ def _unescaped(uri: Column) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def _read_whole(spark: SparkSession, paths: Sequence[str], pattern: str) -> DataFrame | None:
-    """The ``uri``, escaped ``name`` and ``content`` of the files at ``paths``; None if there are none."""
+def _read_whole(spark: SparkSession, paths: Sequence[str], pattern: str) -> DataFrame:
+    """The ``path`` and ``content`` of the files at ``paths``."""
     # Read as binary, so that a name's ending never selects a decompressor.
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
     files = reader.load([re.sub(r"([\\{}\[\]*?])", r"\\\1", path) for path in paths])
     if not (uris := files.inputFiles()):
-        return None
-    uri = F.regexp_replace("uri", "^([a-z0-9]+):/+", "$1:/").alias("uri")
-    filled = files.select("_metadata.file_path", "_metadata.file_name", "content").toDF("uri", "name", "content")
+        return no_rows(spark, _CONTENT_SCHEMA)
+    path = _unescaped(F.regexp_replace("uri", "^([a-z0-9]+):/+", "$1:/")).alias("path")
+    filled = files.withColumn("uri", F.col("_metadata.file_path")).select(path, "content")
     # Spark lists a file of no bytes, but reads no row from it.
-    empty = spark.createDataFrame(pa.table({"uri": uris})).select(uri).subtract(filled.select(uri))
-    return filled.union(empty.select("uri", F.substring_index("uri", "/", -1), F.lit(b"")))
+    empty = spark.createDataFrame(pa.table({"uri": uris})).select(path).subtract(filled.select("path"))
+    return filled.union(empty.select("path", F.lit(b"")))
 
 
-def scan_files(
-    spark: SparkSession, folder: str, pattern: str, portfolios_per_listing: int = PORTFOLIOS_PER_LISTING
-) -> Iterator[DataFrame]:
-    """Every file under ``folder`` whose name matches the glob, as one DataFrame for each bounded listing.
+def _scan_through_hadoop(spark: SparkSession, folder: str, pattern: str, per_listing: int, choose: Choice) -> DataFrame:
+    """For storage that only Spark's readers reach. The driver holds their listings, so it gets one at a time."""
+    found = _portfolio_folders_and_loose_files(FileSystem(spark, folder), folder, pattern)
+    parts = [no_rows(spark, _CONTENT_SCHEMA)]
+    while paths := list(islice(found, per_listing)):
+        parts.append(materialise(choose(_described(_read_whole(spark, paths, pattern))).select("path", "content")))
+    return stack(parts)
 
-    The columns are ``portfolio_id``, ``path``, ``file_name``, the ``file_date`` that the name starts with, and
-    the whole ``payload``. Bytes that are not UTF-8 become U+FFFD, and the file is then kept as ``damaged``.
+
+def scan_files(
+    spark: SparkSession,
+    folder: str,
+    pattern: str,
+    portfolios_per_listing: int = PORTFOLIOS_PER_LISTING,
+    choose: Choice = _every_file,
+) -> DataFrame:
+    """Every file under ``folder`` whose name matches the glob, or those that ``choose`` keeps of their listing.
+
+    A listing has ``portfolio_id``, ``path``, ``file_name`` and the ``file_date`` that the name starts with. The
+    result adds the whole ``payload``. Bytes that are not UTF-8 become U+FFFD, and the file is then kept as ``damaged``.
     """
-    found = _portfolio_folders_and_loose_files(FileSystem(spark, folder), folder, pattern)
-    portfolio, text = F.regexp_extract("uri", f".*/{_PORTFOLIO_FOLDER}(-?[0-9]+)/", 1), F.col("content").cast(TEXT)
-    while paths := list(islice(found, portfolios_per_listing)):
-        if (files := _read_whole(spark, paths, pattern)) is not None:
-            yield files.select(
-                F.coalesce(portfolio.try_cast(LONG), F.lit(0)).alias("portfolio_id"),
-                _unescaped(F.col("uri")).alias("path"),
-                _unescaped(F.col("name")).alias("file_name"),
-                date_from_name(F.col("name")).alias("file_date"),
-                F.make_valid_utf8(text).alias("payload"),
-                F.when(~F.is_valid_utf8(text), F.col("content")).alias("damaged"),
-            )
+    if _arrow_reaches(uri := FileSystem(spark, folder).uri(folder)):
+        files = _scan_on_executors(spark, uri, pattern, portfolios_per_listing, choose)
+    else:
+        files = _scan_through_hadoop(spark, folder, pattern, portfolios_per_listing, choose)
+    text = F.col("content").cast(TEXT)
+    return _described(files).select(
+        "portfolio_id",
+        "path",
+        "file_name",
+        "file_date",
+        F.make_valid_utf8(text).alias("payload"),
+        F.when(~F.is_valid_utf8(text), F.col("content")).alias("damaged"),
+    )
 
 
 def scan_snapshot_files(
-    spark: SparkSession, folder: str, feed: str, portfolios_per_listing: int = PORTFOLIOS_PER_LISTING
-) -> Iterator[DataFrame]:
+    spark: SparkSession,
+    folder: str,
+    feed: str,
+    portfolios_per_listing: int = PORTFOLIOS_PER_LISTING,
+    choose: Choice = _every_file,
+) -> DataFrame:
     """As :func:`scan_files`, the files below a folder named ``feed`` whose name starts with a date."""
-    for files in scan_files(spark, folder, _DATED_NAME, portfolios_per_listing):
-        snapshots = files.where(F.col("file_date").isNotNull() & F.col("path").contains(f"/{feed}/"))
-        yield snapshots.withColumn("feed", F.lit(feed)).withColumnRenamed("file_name", "snapshot_name").drop("path")
+
+    def as_snapshots(files: DataFrame) -> DataFrame:
+        return files.withColumn("feed", F.lit(feed)).withColumnRenamed("file_name", "snapshot_name")
+
+    def choose_snapshots(listing: DataFrame) -> DataFrame:
+        return choose(as_snapshots(listing.where(F.col("file_date").isNotNull() & F.col("path").contains(f"/{feed}/"))))
+
+    return as_snapshots(scan_files(spark, folder, _DATED_NAME, portfolios_per_listing, choose_snapshots)).drop("path")
 
 
 def portfolio_folder() -> Column:
