@@ -15,6 +15,8 @@ from foliotrail.sources.folders import scan_files
 from foliotrail.sources.scratch import materialise, scratch_scope
 from foliotrail.sources.stored import StoredTable
 
+_HISTORY_NAMES = [history_files.file_name(feed) for feed in LENDER_FEEDS]
+
 # Standard CSV quoting, with text kept exactly: outer spaces stay and quoted line breaks are not altered.
 _DIALECT = {
     "header": True,
@@ -26,21 +28,24 @@ _DIALECT = {
 }
 
 
-def require_history_files(files: DataFrame | None, source: str) -> DataFrame:
+def require_history_files(files: DataFrame, source: str) -> DataFrame:
     """The whole-history files among ``files``. Having none is an error, as importing them would empty the tables."""
-    names = [history_files.file_name(feed) for feed in LENDER_FEEDS]
-    if files is None or (files := files.where(F.col("file_name").isin(names))).isEmpty():
-        raise FileNotFoundError(f"no such input: none of {', '.join(names)} in {source}")
+    if (files := files.where(F.col("file_name").isin(_HISTORY_NAMES))).isEmpty():
+        raise FileNotFoundError(f"no such input: none of {', '.join(_HISTORY_NAMES)} in {source}")
     return files
 
 
 def read_history_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole-history files at any depth under ``folder``, by their own names or as the parts of an export."""
+    """The whole-history files at any depth under ``folder``, by their own names or as the parts of an export.
+
+    Other CSV files, such as an installation's many broker snapshots, are not opened.
+    """
     table = F.regexp_extract("path", r"/([^/]+)/portfolio_id=[^/]+/part-[^/]+\z", 1)
     name = F.when(table == "", F.col("file_name")).otherwise(F.concat(table, F.lit(".csv")))
     part = F.when(table != "", F.col("file_name"))
     columns = ["portfolio_id", part.alias("part"), name.alias("file_name"), "payload"]
-    return require_history_files(materialise(scan_files(spark, folder, "*.csv").select(columns)), folder)
+    files = scan_files(spark, folder, "*.csv", choose=lambda listing: listing.where(name.isin(_HISTORY_NAMES)))
+    return require_history_files(materialise(files.select(columns)), folder)
 
 
 def imported_table(spark: SparkSession, output_dir: str, feed: Feed) -> StoredTable:

@@ -53,7 +53,7 @@ def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_broker_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return materialise(scan_snapshot_files(spark, folder, BROKER_HOLDINGS.name))
+    return scan_snapshot_files(spark, folder, BROKER_HOLDINGS.name)
 
 
 def read_installations(spark: SparkSession, folder: str) -> Statements:
