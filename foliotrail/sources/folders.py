@@ -16,6 +16,7 @@ from operator import itemgetter
 from posixpath import basename, dirname
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyarrow.fs import FileSystem as ArrowFileSystem
 from pyspark import cloudpickle
@@ -211,16 +212,23 @@ def portfolio_folder() -> Column:
     return F.concat(F.lit(_PORTFOLIO_FOLDER), F.col("portfolio_id").cast(TEXT))
 
 
+def _runs_of_text(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+    """The joined text of each run of rows that have the same path."""
+    runs = pc.run_end_encode(batch["path"])
+    texts = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"].cast(pa.string()))
+    return zip(runs.values.to_pylist(), (text.as_buffer() for text in pc.binary_join(texts, "")))
+
+
 def _write_sorted(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A file takes its name only when it is complete, so a lost or repeated task does no harm."""
     system, base = ArrowFileSystem.from_uri(root)
-    for path, pieces in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("path")):
+    for path, pieces in groupby((run for batch in batches for run in _runs_of_text(batch)), itemgetter(0)):
         folder = dirname(f"{base}/{path}")
         draft = f"{folder}/.{uuid.uuid4().hex}"
         system.create_dir(folder)
-        with system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as file:
-            for piece in pieces:
-                file.write(piece["text"].encode())
+        with system.open_output_stream(draft, compression=None) as file:
+            for _, text in pieces:
+                file.write(text)
         system.move(draft, f"{base}/{path}")
     yield from ()
 

@@ -13,6 +13,14 @@ from foliotrail.sources.markup import irregular_table
 _ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&amp;": "&"}
 _CELL_END, _ROW_END = "\x1f", "\x1e"
 
+# Applied in order, these leave one character between cells and between rows, so that splitting needs no pattern.
+_BARE_ENDS = {
+    f" {_CELL_END}": _CELL_END,
+    f"{_CELL_END} ": _CELL_END,
+    f"{_ROW_END} ": _ROW_END,
+    _CELL_END + _ROW_END: _ROW_END,
+}
+
 # What counts as plain. Every repetition is possessive, which keeps matching linear and off the stack.
 _ATTRIBUTES = r"""(?:\s++(?!style|colspan|rowspan)[a-z-]++=(?:"[^"<]*+"|'[^'"<>]*+'|[\w-]++))*+"""
 _TEXT = rf"[^<&\x1c-\x1f]++|{'|'.join(_ENTITIES)}"
@@ -34,12 +42,12 @@ def _plain_table(inner: Column) -> Column:
     marked = _replace_each(inner, {"</td>": _CELL_END, "</th>": _CELL_END, "</tr>": _ROW_END, "<br>": " "})
     text = _replace_each(F.regexp_replace(marked, r'<[^>"]*+(?:"[^"]*+"[^>"]*+)*+>', ""), _ENTITIES)
     text = F.ltrim(F.regexp_replace(text, r"(?U)\s{2,}+|[^\S ]", " "))
-    lines = F.split(text, f" ?{_CELL_END} ?{_ROW_END} ?")
+    lines = F.split(_replace_each(text, _BARE_ENDS), _ROW_END)
     return F.struct(
         (inner.startswith("<thead") | ~F.substring_index(inner, "</tr>", 1).contains("<td")).alias("headed"),
         F.transform(
             F.slice(lines, 1, F.regexp_count(inner, F.lit("</tr>"))),
-            lambda line: F.split(line, f" ?{_CELL_END} ?"),
+            lambda line: F.split(line, _CELL_END),
         ).alias("rows"),
     )
 
