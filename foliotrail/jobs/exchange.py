@@ -11,6 +11,8 @@ from foliotrail.operators.curate import manifest
 from foliotrail.parallel import run_together
 from foliotrail.relational.joins import stack
 from foliotrail.schemas import DATE, LONG, schema_of
+from foliotrail.sources.csv_text import declared_records
+from foliotrail.sources.filesystem import require_path
 from foliotrail.sources.folders import scan_files
 from foliotrail.sources.scratch import materialise, scratch_scope
 from foliotrail.sources.stored import StoredTable
@@ -74,19 +76,20 @@ def _exported_fields(feed: Feed) -> list[Field]:
     return [Field("line_index", "", LONG), *feed.source_fields, Field("file_date", history_files.DATE_HEADER, DATE)]
 
 
-def export_history_files(lines: DataFrame, export_dir: str, feed: Feed = MARKET_DATA) -> None:
+def export_history_files(
+    lines: DataFrame, export_dir: str, feed: Feed = MARKET_DATA, lines_per_file: int = 50_000
+) -> None:
     """Replace the CSV files under ``<export_dir>/<table>/portfolio_id=<n>``.
 
     A large portfolio is written by many tasks, so its folder holds several files, each with the header
     and a consecutive range of the index.
     """
-    order = ["portfolio_id", "line_index"]
     (
         history_files.indexed_lines(lines, feed)
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        .repartition("portfolio_id", F.floor(F.col("line_index") / lines_per_file))
+        .sortWithinPartitions("portfolio_id", "line_index")
         .toDF("portfolio_id", *(field.header for field in _exported_fields(feed)))
-        .write.options(**_DIALECT, emptyValue="", partitionOverwriteMode="static")
+        .write.options(**_DIALECT, emptyValue="", partitionOverwriteMode="static", maxRecordsPerFile=lines_per_file)
         .partitionBy("portfolio_id")
         .csv(f"{export_dir}/{feed.table}", mode="overwrite")
     )
@@ -97,8 +100,8 @@ def read_export(spark: SparkSession, export_dir: str, feed: Feed = MARKET_DATA)
 
     A file with another header or a malformed line is an error.
     """
-    fields = _exported_fields(feed)
-    schema = schema_of(**{field.header: field.dtype for field in fields}, portfolio_id=LONG)
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    columns = [field.column for field in fields]
-    return reader.csv(f"{export_dir}/{feed.table}").toDF(*columns, "portfolio_id").select("portfolio_id", *columns)
+    fields, folder = _exported_fields(feed), f"{export_dir}/{feed.table}"
+    require_path(spark, folder)
+    schema = schema_of(**{field.column: field.dtype for field in fields})
+    files = scan_files(spark, folder, "*.csv").select("portfolio_id", "path", "payload")
+    return declared_records(files, [field.header for field in fields], schema).drop("path")

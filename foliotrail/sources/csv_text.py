@@ -4,8 +4,11 @@ Spark's CSV source applies one schema by position to every file, so it would sil
 of an export whose layout has drifted. These expressions keep each file's own header beside its records.
 """
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -32,3 +35,28 @@ def csv_records(text: Column) -> Column:
     """
     unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     return F.transform(F.regexp_extract_all(unmarked, F.lit(_RECORD), 0), _fields)
+
+
+def _fault(what: str) -> Column:
+    return F.raise_error(F.concat(F.lit(f"{what} in "), "path"))
+
+
+def _declared_value(text: Column, field: StructField) -> Column:
+    value = F.coalesce(text.try_cast(field.dataType), _fault(f"malformed {field.name}"))
+    return F.when(text != "", value).alias(field.name)
+
+
+def declared_records(files: DataFrame, header: Sequence[str], schema: StructType) -> DataFrame:
+    """Replace the ``payload`` of each file by its records, typed by ``schema``. An empty field is null.
+
+    Another ``header``, a record of another length or an unreadable value is an error that names the file's ``path``.
+    """
+    records, fields, kept = F.col("_records"), F.col("_fields"), files.drop("payload").columns
+    body = F.when(F.get(records, 0) != F.lit(list(header)), _fault("unexpected header"))
+    body = body.otherwise(F.slice(records, 2, F.array_size(records)))
+    return (
+        files.withColumn("_records", csv_records(F.col("payload")))
+        .select(*kept, F.explode(body).alias("_fields"))
+        .withColumn("_fields", F.when(F.array_size(fields) == len(schema), fields).otherwise(_fault("malformed line")))
+        .select(*kept, *(_declared_value(F.get(fields, place), field) for place, field in enumerate(schema)))
+    )
