@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from foliotrail.conventions import DAY, PLATFORM, PLATFORM_DAY, POSITION
 from foliotrail.functions.numbers import or_zero, ratio, rounded_quotient, total
 from foliotrail.operators.equity import net_of_loan
-from foliotrail.operators.holdings import open_lines, sum_by_code
+from foliotrail.operators.holdings import is_open
+from foliotrail.operators.snapshots import last_snapshot_lanes
 from foliotrail.relational.series import by_date, change, so_far
 from foliotrail.schemas import MONEY_SUM
 
@@ -29,18 +30,21 @@ def _price_effect() -> Column:
 def _repriced_values(holdings: DataFrame, loans: DataFrame) -> DataFrame:
     """Platform values, each with its loan and the price ``effect`` on the holdings last seen most recently.
 
-    Those are the holdings carried over from the platform's previous day, if any were. The first sum leaves a
-    platform one row per pair of dates at most, so the second can share its shuffle with the windows that follow.
+    Those are the holdings carried over from the platform's previous day, if any were. The first sums leave a
+    lane one row per pair of dates at most, so the others can share their shuffle with the windows that follow.
     """
-    figures = ["units", "market_value"]
-    earlier = F.lag(F.struct("file_date", *figures)).over(by_date(POSITION))
+    figures, lane_day = ["units", "market_value"], [*PLATFORM_DAY, "lane", "loan_value"]
+    earlier = F.lag(F.struct("file_date", *figures)).over(by_date([*POSITION, "lane"]))
     return (
-        sum_by_code(open_lines(holdings, figures), figures)
-        .join(loans.select(*DAY, "loan_value"), DAY)
+        last_snapshot_lanes(holdings, ["code", *figures], is_open(), PLATFORM, "code", loans.select(*DAY, "loan_value"))
+        .groupBy(*lane_day, "code")
+        .agg(*(F.sum(figure).alias(figure) for figure in figures))
         .withColumn("earlier", earlier)
-        .groupBy(*PLATFORM_DAY, "loan_value", F.col("earlier.file_date").alias("since"))
+        .groupBy(*lane_day, F.col("earlier.file_date").alias("since"))
         .agg(total("market_value").alias("market_value"), total(_price_effect()).alias("effect"))
         .repartition(*PLATFORM)
+        .groupBy(*PLATFORM_DAY, "loan_value", "since")
+        .agg(total("market_value").alias("market_value"), total("effect").alias("effect"))
         .groupBy(*PLATFORM_DAY, "loan_value")
         .agg(total("market_value").alias("market_value"), F.max(F.struct("since", "effect")).alias("repriced"))
     )

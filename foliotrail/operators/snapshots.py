@@ -59,6 +59,25 @@ def last_snapshot_lines(
     return _unpack(current, day).drop("_block")
 
 
+def last_snapshot_lanes(
+    lines: DataFrame, columns: Sequence[str], keep: Column, series: Sequence[str], item: str, days: DataFrame
+) -> DataFrame:
+    """As :func:`last_snapshot_lines`, but only on ``days``, with their columns, and partitioned by series and ``lane``.
+
+    A lane holds all dates of some of a series' items, so sums by item, steps between dates and sums by date
+    need no further shuffle. A series has as many lanes as its snapshots span blocks, and most have one.
+    """
+    day, whole = [*series, "file_date"], Window.partitionBy(*series)
+    catalogue = lines.select(*day, "snapshot_name", _block_of_line()).distinct()
+    sized = catalogue.withColumn("_lanes", F.max("_block").over(whole) - F.min("_block").over(whole) + 1)
+    wanted = _with_is_last(sized, day).where("_is_last").drop("_is_last").join(days, DAY)
+    blocks = _pack(lines.where(keep), day, columns).join(wanted, _block_key(day))
+    laned = blocks.select(*wanted.columns, F.inline("_lines")).withColumn("lane", F.pmod(F.xxhash64(item), "_lanes"))
+    # Lanes compress well, so partitions merged by their shuffled size would outgrow a task's memory.
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return laned.drop("_block", "_lanes").repartition(partitions, *series, "lane")
+
+
 def last_snapshot_sums(
     lines: DataFrame, columns: Sequence[str], terms: Mapping[str, Column], day: Sequence[str] = DAY
 ) -> DataFrame:
