@@ -36,7 +36,8 @@ def merge_sightings(sightings: DataFrame) -> DataFrame:
 def transaction_ledger(loan_transactions: DataFrame) -> DataFrame:
     """Each distinct posting once. ``copies`` is the most times that one snapshot lists it."""
     listed = distinct_lines(loan_transactions.dropna(how="all", subset=POSTING_VALUES), POSTING_VALUES)
-    per_snapshot = listed.groupBy(*POSTING, "snapshot_name").agg(
+    # A posting is listed for some weeks, so one task can count it per snapshot and then merge those counts.
+    per_snapshot = listed.repartition(*POSTING).groupBy(*POSTING, "snapshot_name").agg(
         F.count("*").alias("copies"),
         F.min("file_date").alias("first_seen"),
         F.max("file_date").alias("last_seen"),
