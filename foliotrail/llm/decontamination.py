@@ -24,7 +24,6 @@ from foliotrail.llm.latent_index import (
     even_passages,
     fit_index,
     inverse_frequencies,
-    sample_passages,
     sliding_passages,
 )
 from foliotrail.llm.quotations import QuotationIndex
@@ -48,9 +47,8 @@ class LeakRules:
     An item under ``min_item_words`` would occur by chance, so it leaks only word for word and followed by its
     answer. It is not searched for if the two together are still that short.
 
-    The SVD keeps ``rank`` dimensions. It is fitted on the benchmark and at most ``sample_passages`` of the
-    corpus; term frequencies and the search cover all of it. The benchmark is indexed in blocks of about
-    ``block_bytes``, each with its own pass over the corpus.
+    The SVD keeps ``rank`` dimensions. It is fitted on the benchmark and every passage of the corpus. The
+    benchmark is indexed in blocks of about ``block_bytes``, each with its own passes over the corpus.
     """
 
     min_overlap: float = 0.7
@@ -59,7 +57,6 @@ class LeakRules:
     closing_words: int = 5
     min_cosine: float = 0.35
     rank: int = 128
-    sample_passages: int = 20_000
     block_bytes: int = 1 << 19
     min_run_words: int = 13
 
@@ -142,12 +139,11 @@ def _search_block(texts: DataFrame, block: _Block, rules: LeakRules) -> DataFram
 @phase
 def _leaks(texts: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     idf, total = inverse_frequencies(texts)
-    sample = sample_passages(texts, total, rules.sample_passages)
     found = [no_rows(texts.sparkSession, StructType.fromDDL(_LEAK))]
     for items in _benchmark_blocks(benchmark, rules):
         words, answers = bare_words(items["text"]).hashes(), bare_words(items["answer"]).hashes()
         passages = even_passages(words.where((words.sizes >= rules.min_item_words)[words.owners()]))
-        index = fit_index(passages.terms, sample, idf, rules.rank) if len(passages.terms) else None
+        index = fit_index(passages.terms, texts, total, idf, rules.rank) if len(passages.terms) else None
         quotations = QuotationIndex(items["text"], answers, rules.min_run_words, max(rules.min_item_words, 1))
         found.append(_search_block(texts, _Block(items["item_id"], words, answers, passages, index, quotations), rules))
     closest = F.max(F.struct("overlap", "has_answer", "first_word")).alias("closest")

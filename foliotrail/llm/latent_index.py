@@ -3,8 +3,9 @@
 A passage is a row of ``PASSAGE_WORDS`` terms. A term is a word's hash slot, and slot 0 pads short passages.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -13,18 +14,16 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliotrail.llm.arrays import Ragged, chunks, from_lists, ranges, run_starts
-from foliotrail.llm.execution import map_chunks
+from foliotrail.llm.arrays import Ragged, chunks, from_lists, offsets_of, ranges, run_starts, runs
+from foliotrail.llm.execution import map_batches
 from foliotrail.llm.words import bare_words
-from foliotrail.sources.scratch import materialise, scratch_scope
 
 PASSAGE_WORDS = 32
 
 _STRIDE = PASSAGE_WORDS // 2
 _SLOT_BITS = 18
 _OVERSAMPLING = 10
-_FIT_TASKS = 8
-_MATRIX_CELLS = 1 << 22
+_BUNDLE = 16
 
 
 class Passages(NamedTuple):
@@ -91,6 +90,22 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     return idf, int(holders[0])
 
 
+def _row_sums(table: np.ndarray, rows: np.ndarray, step: int = 32) -> np.ndarray:
+    """For each line of ``rows``, the sum of those rows of ``table``, in steps that fit the cache.
+
+    Row 0 has zeros. Lines that name it equally often are taken together, so that it is hardly ever fetched.
+    """
+    filled = np.count_nonzero(rows, axis=1).astype(np.uint8)
+    order, sums = np.argsort(filled, kind="stable"), np.zeros((len(rows), table.shape[1]), table.dtype)
+    rows, ones = np.sort(rows[order], axis=1), np.ones(rows.shape[1], table.dtype)
+    for first in range(0, len(rows), step):
+        lines = order[first : first + step]
+        if width := int(filled[lines[-1]]):
+            fetched = table.take(rows[first : first + step, -width:].T, axis=0)
+            sums[lines] = (ones[:width] @ fetched.reshape(width, -1)).reshape(len(lines), -1)
+    return sums
+
+
 @dataclass(frozen=True)
 class LatentIndex:
     """Query passages in a latent space. ``basis`` has a row for each query term, and zeros in row 0."""
@@ -101,10 +116,7 @@ class LatentIndex:
     queries: np.ndarray
 
     def project(self, terms: np.ndarray) -> np.ndarray:
-        latent = np.zeros((len(terms), self.basis.shape[1]), np.float32)
-        for rows in self.row_of_slot.take(terms.T):
-            latent += self.basis.take(rows, axis=0)
-        return latent
+        return _row_sums(self.basis, self.row_of_slot.take(terms))
 
     def search(self, terms: np.ndarray, min_cosine: float, step: int = 256) -> tuple[np.ndarray, np.ndarray]:
         """The indexes of passage and query for every pair with a cosine of at least ``min_cosine``.
@@ -124,56 +136,90 @@ class LatentIndex:
         return tuple(np.concatenate(found, axis=1))
 
 
-def _gram_product(passages: DataFrame, idf: np.ndarray, row_of_slot: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """``A' A vectors`` for the TF-IDF matrix ``A`` of ``passages``, as a sum over its partitions."""
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product, step = np.zeros_like(vectors), max(1, _MATRIX_CELLS // len(vectors))
-        for rows in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
-            terms = from_lists(rows["terms"]).values.reshape(-1, PASSAGE_WORDS)
-            weights = idf[terms] * (rows["weight"].to_numpy() / norms(terms, idf))[:, None]
-            matrix = np.zeros((len(rows), len(vectors)), np.float32)
-            np.add.at(matrix, (np.arange(len(rows))[:, None], row_of_slot[terms]), weights.astype(np.float32))
-            matrix[:, 0] = 0
-            product += matrix.T @ (matrix @ vectors)
-        yield pa.record_batch({"product": [product.tobytes()]})
-
-    parts = passages.mapInArrow(multiply, "product binary").toLocalIterator(prefetchPartitions=True)
-    return sum(np.frombuffer(part.product, np.float32).reshape(vectors.shape) for part in parts)
-
-
-def _as_lists(terms: np.ndarray) -> pa.ListArray:
-    return Ragged(terms.ravel(), np.arange(len(terms) + 1) * PASSAGE_WORDS).to_lists()
-
+def _sums_by_key(table: np.ndarray, rows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of the sorted ``keys``, and for each the sum of its ``rows`` of ``table``. Row 0 has zeros.
 
-def sample_passages(texts: DataFrame, total: int, limit: int) -> DataFrame:
-    """The ``terms`` of at most ``limit`` of the ``total`` passages, from documents drawn by a hash of their id."""
-
-    def cut(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch({"terms": _as_lists(sliding_passages(bare_words(chunk["text"]).hashes()).terms)})
-
-    drawn = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(total, 1))) < limit)
-    return materialise(map_chunks(drawn, cut, "terms array<int>").orderBy(F.xxhash64("terms")).limit(limit))
-
-
-@scratch_scope()
-def fit_index(queries: np.ndarray, sample: DataFrame, idf: np.ndarray, rank: int, passes: int = 2) -> LatentIndex:
+    Most of the adding is done on bundles of equal size, which is several times faster than run by run.
+    """
+    starts, sizes = runs(run_starts(keys))
+    firsts = offsets_of(-(-sizes // _BUNDLE))
+    bundles = np.zeros((firsts[-1], _BUNDLE), np.int32)
+    bundles.ravel()[ranges(firsts[:-1] * _BUNDLE, sizes)] = rows
+    bundled = _row_sums(table, bundles)
+    sums = bundled[firsts[:-1]]
+    for key in np.flatnonzero(sizes > _BUNDLE):
+        sums[key] = bundled[firsts[key] : firsts[key + 1]].sum(axis=0)
+    return keys[starts], sums
+
+
+def _gram_product(
+    groups: Iterable[np.ndarray], idf: np.ndarray, row_of_slot: np.ndarray, vectors: np.ndarray
+) -> np.ndarray:
+    """``A' A vectors``, where ``A`` has the term counts of each passage in ``groups``, divided by its TF-IDF length."""
+    product = np.zeros(vectors.shape)
+    for terms in groups:
+        columns, latent = row_of_slot.take(terms), np.zeros((len(terms) + 1, vectors.shape[1]), np.float32)
+        np.divide(_row_sums(vectors, columns), np.square(norms(terms, idf))[:, None], out=latent[1:])
+        # Narrow integers are sorted in linear time.
+        columns = columns.ravel().astype(np.min_scalar_type(len(vectors)))
+        places = np.argsort(columns, kind="stable")[len(columns) - np.count_nonzero(columns) :]
+        touched, sums = _sums_by_key(latent, places // PASSAGE_WORDS + 1, columns[places])
+        product[touched] += sums
+    return product
+
+
+def _projected_gram(
+    groups: Iterable[np.ndarray], idf: np.ndarray, row_of_slot: np.ndarray, vectors: np.ndarray
+) -> np.ndarray:
+    """``vectors'`` times the :func:`_gram_product`, which takes no sums by term."""
+    gram = np.zeros((vectors.shape[1], vectors.shape[1]))
+    for terms in groups:
+        latent = _row_sums(vectors, row_of_slot.take(terms))
+        latent /= norms(terms, idf)[:, None]
+        gram += latent.T @ latent
+    return gram
+
+
+def _over_all_passages(
+    matrix_of: Callable[[Iterable[np.ndarray]], np.ndarray], queries: np.ndarray, texts: DataFrame, total: int
+) -> np.ndarray:
+    """A matrix that adds up over passages: that of the queries, plus that of all of ``texts`` at equal weight."""
+    matrix = matrix_of([queries])
+    height, width = matrix.shape
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch["text"][part] for batch in batches for part in chunks(batch["text"]))
+        cells = matrix_of(sliding_passages(bare_words(part).hashes()).terms for part in parts).astype(np.float32)
+        lists = Ragged(cells.ravel(), np.arange(height + 1) * width).to_lists()
+        yield pa.record_batch({"row": np.arange(height), "cells": lists})
+
+    summed = F.array(*(F.sum(F.col("cells")[place]) for place in range(width))).alias("cells")
+    sums = map_batches(texts.select("text"), share, "row long, cells array<float>").groupBy("row").agg(summed).toArrow()
+    matrix[sums["row"].to_numpy()] += from_lists(sums["cells"]).values.reshape(-1, width) * len(queries) / max(total, 1)
+    return matrix
+
+
+def fit_index(
+    queries: np.ndarray, texts: DataFrame, total: int, idf: np.ndarray, rank: int, passes: int = 2
+) -> LatentIndex:
     """Index the terms of some query passages, by a randomised SVD (Halko, Martinsson and Tropp, 2011).
 
-    The matrix has a row for each query and each passage of the corpus ``sample``, the two sides weighing
-    the same in total. Only query terms get a column, as no other adds to a product with a query.
+    The matrix has a row for each query and for each of the ``total`` passages of ``texts``, the two sides
+    weighing the same in all. Only query terms get a column, as no other adds to a product with a query.
     """
     slots, row_of_slot = np.union1d([0], queries), np.zeros(len(idf), np.int32)
     row_of_slot[slots] = np.arange(len(slots))
-    own = sample.sparkSession.createDataFrame(pa.table({"terms": _as_lists(queries)})).withColumn("weight", F.lit(1.0))
-    corpus = sample.withColumn("weight", F.lit((len(queries) / max(sample.count(), 1)) ** 0.5))
-    passages = materialise(own.unionByName(corpus).repartition(_FIT_TASKS))
-
-    product = np.random.default_rng(0).standard_normal((len(slots), rank + _OVERSAMPLING), np.float32)
-    for _ in range(passes):
-        subspace = np.linalg.qr(product).Q
-        product = _gram_product(passages, idf, row_of_slot, subspace)
-    singular_vectors = subspace @ np.linalg.eigh(subspace.T @ product).eigenvectors[:, -rank:]
-    basis = np.ascontiguousarray(singular_vectors * idf[slots, None])
+
+    def weighted(vectors: np.ndarray) -> np.ndarray:
+        return np.ascontiguousarray(vectors * idf[slots, None], np.float32)
+
+    def one_pass(kernel: Callable[..., np.ndarray], vectors: np.ndarray) -> np.ndarray:
+        matrix_of = partial(kernel, idf=idf, row_of_slot=row_of_slot, vectors=weighted(vectors))
+        return _over_all_passages(matrix_of, queries, texts, total)
+
+    subspace = np.linalg.qr(np.random.default_rng(0).standard_normal((len(slots), rank + _OVERSAMPLING), np.float32)).Q
+    for _ in range(passes - 1):
+        subspace = np.linalg.qr(weighted(one_pass(_gram_product, subspace))).Q
+    basis = weighted(subspace @ np.linalg.eigh(one_pass(_projected_gram, subspace)).eigenvectors[:, -rank:])
     latent = LatentIndex(idf, row_of_slot, basis, queries).project(queries)
     return LatentIndex(idf, row_of_slot, basis, latent / norms(queries, idf)[:, None])

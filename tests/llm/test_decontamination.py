@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from foliotrail.llm.decontamination import LeakRules, common_subsequence_length, contamination
 from foliotrail.llm.execution import ids_and_texts
-from foliotrail.llm.latent_index import even_passages, fit_index, inverse_frequencies, sample_passages, sliding_passages
+from foliotrail.llm.latent_index import even_passages, fit_index, inverse_frequencies, sliding_passages
 from foliotrail.llm.queries import benchmark_contamination
 from foliotrail.llm.words import bare_words
 from foliotrail.parallel import run_together
@@ -86,7 +86,7 @@ def test_latent_search_recalls_the_neighbours_by_exact_cosine(spark):
     queries = even_passages(bare_words(pa.array([text for _, text, _ in ITEMS])).hashes()).terms
     passages = sliding_passages(bare_words(pa.array(texts)).hashes()).terms
     assert total == len(passages)
-    index = fit_index(queries, sample_passages(docs, total, 500), idf, LeakRules.rank)
+    index = fit_index(queries, docs, total, idf, LeakRules.rank)
 
     slots, columns = np.unique(np.vstack([passages, queries]), return_inverse=True)
     vectors = np.stack([np.bincount(row, minlength=len(slots)) for row in columns]) * idf[slots]
