@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from foliotrail.llm import decontamination
 from foliotrail.llm.queries import TOKENIZER_FILE
 from foliotrail.parallel import run_together
 from foliotrail.sources.scratch import materialise
@@ -72,3 +73,17 @@ def test_what_is_left_is_encoded_whole(results):
 
 def test_an_empty_corpus_stays_empty(results):
     assert results["empty"].column_names == ["doc_id", "ids", "n_tokens", "decoded"] and not results["empty"].num_rows
+
+
+def test_the_leak_search_is_fitted_on_every_document(spark, tmp_path, monkeypatch):
+    fitted_on, fit_index = [], decontamination.fit_index
+
+    def recording_fit(queries, texts, *settings):
+        fitted_on.extend(rows(texts, "doc_id", "text"))
+        return fit_index(queries, texts, *settings)
+
+    monkeypatch.setattr(decontamination, "fit_index", recording_fit)
+    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, documents(spark, [*CLEAN, LEAK]), str(tmp_path))
+    assert fitted_on == rows([*CLEAN, LEAK])
+    assert rows(kept, "doc_id", "text") == rows(CLEAN)
