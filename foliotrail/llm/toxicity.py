@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from foliotrail.llm.arrays import GOLDEN, Ragged, chunks, from_lists
@@ -44,10 +44,10 @@ _SIEVE_BITS = 23
 class Training:
     """The bounds and settings of a fit.
 
-    At most ``max_examples`` confirmed documents are used, drawn by a hash of their id. All unlabelled
-    documents are: they are divided into bags of about ``bag_rows``, each bag trains a classifier in a task
-    of its own, and the classifiers are averaged. Every term that recurs among the examples is judged,
-    and a cue needs a log-likelihood ratio of ``min_evidence`` or more.
+    Every confirmed and every unlabelled document is used. They are divided into bags, each bag trains a
+    classifier in a task of its own, and the classifiers are averaged. A bag has up to about ``bag_rows``
+    unlabelled documents and ``max_examples`` confirmed ones. Every term that recurs among the examples is
+    judged on all of them, and a cue needs a log-likelihood ratio of ``min_evidence`` or more.
     """
 
     max_examples: int = 20_000
@@ -211,6 +211,34 @@ def _as_sample(bag: pa.Table) -> Sample:
     return Sample(from_lists(bag["cues"]), bag["count"].to_numpy())
 
 
+def _fit_weights(
+    texts: DataFrame, examples: DataFrame, n_docs: int, cues: np.ndarray, prior: float, training: Training
+) -> np.ndarray:
+    """Train a classifier per bag, and average each cue's weight over the bags whose examples have it.
+
+    Examples and texts are each cut into parts. The side that needs fewer sends each part to equally many bags.
+    """
+    parts = math.ceil(examples.count() / training.max_examples), math.ceil(n_docs / training.bag_rows)
+    n_bags = min(parts) * math.ceil(max(parts) / min(parts))
+
+    def by_bag(side: DataFrame, needed: int) -> GroupedData:
+        n_parts = needed if needed == min(parts) else n_bags
+        bags_of_part = F.explode(F.sequence("bag", F.lit(n_bags - 1), F.lit(n_parts)))
+        return _bags(side, cues, n_parts).withColumn("bag", bags_of_part).groupBy("bag")
+
+    def fit_bag(toxic: pa.Table, unlabelled: pa.Table) -> pa.Table:
+        if not (len(toxic) and len(unlabelled)):
+            return pa.table({"index": np.arange(0), "weight": np.zeros(0)})
+        confirmed = _as_sample(toxic)
+        weights = train(confirmed, _as_sample(unlabelled), len(cues), prior, training)
+        learnt = np.union1d(confirmed.cues.values, [len(cues)])
+        return pa.table({"index": learnt, "weight": weights[learnt]})
+
+    bags = by_bag(examples, parts[0]).cogroup(by_bag(texts, parts[1]))
+    averages = bags.applyInArrow(fit_bag, "index long, weight double").groupBy("index").avg("weight").toArrow()
+    return averages.sort_by("index")[1].to_numpy()
+
+
 @scratch_scope()
 def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, training: Training = Training()) -> ToxicityModel:
     """Learn from ``docs`` as unlabelled text, and from those whose ``doc_id`` is in ``confirmed`` as toxic.
@@ -220,19 +248,9 @@ def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, training:
     If there are no examples, or they have no cue in common, the model gives every text the prior as its score.
     """
     prior, texts = min(max(prior, 1e-6), 1 - 1e-6), ids_and_texts(docs)
-    known = confirmed.select("doc_id").distinct().join(texts.select("doc_id"), "doc_id", "left_semi")
-    drawn = known.orderBy(F.xxhash64("doc_id")).limit(training.max_examples)
-    examples = materialise(filter_by_id(texts, drawn, keep=True))
+    examples = materialise(filter_by_id(texts, confirmed, keep=True))
     n_docs = texts.count()
     cues = _choose_cues(texts, examples, prior * n_docs, training)
     if not len(cues):
         return ToxicityModel(cues, np.array([math.log(prior / (1 - prior))]))
-    toxic = _as_sample(_bags(examples, cues, 1).toArrow())
-
-    def fit_bag(bag: pa.Table) -> pa.Table:
-        weights = train(toxic, _as_sample(bag), len(cues), prior, training)
-        return pa.table({"index": np.arange(len(weights)), "weight": weights})
-
-    bags = _bags(texts, cues, math.ceil(n_docs / training.bag_rows)).groupBy("bag")
-    averages = bags.applyInArrow(fit_bag, "index long, weight double").groupBy("index").avg("weight").toArrow()
-    return ToxicityModel(cues, averages.sort_by("index")[1].to_numpy())
+    return ToxicityModel(cues, _fit_weights(texts, examples, n_docs, cues, prior, training))

@@ -105,6 +105,16 @@ def test_a_rare_insult_is_learnt_however_many_terms_are_more_frequent(spark):
     assert rows(model.score(docs).where("score >= 0.3"), "doc_id") == [(0,), (1,), (2,), (3,)]
 
 
+@pytest.mark.parametrize("max_examples", [20, 2])
+def test_every_example_is_learnt_from_however_few_a_bag_holds(spark, max_examples):
+    # Each of 30 made-up insults has four examples, so no one bag can hold them all.
+    insults = [f"{zlib.crc32(str(place).encode()):08x}" for place in range(30)]
+    texts = [(key, f"{prose(key, 20)} {insults[key % 30] if key < 120 else ''}") for key in range(6000)]
+    docs = documents(spark, texts)
+    model = fit_toxicity(docs, spark.range(120).toDF("doc_id"), 0.02, Training(max_examples=max_examples))
+    assert rows(model.score(docs).where("score >= 0.3"), "doc_id") == rows([(key,) for key in range(120)])
+
+
 @pytest.mark.parametrize("run", ["no examples", "no documents"])
 def test_with_nothing_to_learn_from_the_score_is_the_prior(spark, results, run):
     scores = results[run].score(documents(spark, odd_rows())).toArrow()["score"]
