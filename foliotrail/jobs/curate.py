@@ -1,6 +1,7 @@
 """Curate jobs: build the typed tables from the raw archive, add to them, or merge corrections into them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from foliotrail.conventions import ARCHIVE_KEY, LINE, SNAPSHOT
 from foliotrail.feeds import LENDER_FEEDS, REPORT_FEEDS, Feed
 from foliotrail.operators import curate
+from foliotrail.operators.archive import DATED_KEY, of_feeds
 from foliotrail.operators.archive_checks import inspect, quarantined
 from foliotrail.operators.selection import selection
 from foliotrail.operators.statements import Statements
@@ -18,6 +20,7 @@ from foliotrail.schemas import DATE, LONG, TEXT, schema_of
 from foliotrail.sources.scratch import materialise, scratch_scope
 from foliotrail.sources.stored import StoredTable
 
+_PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _QUARANTINE_SCHEMA = schema_of(
     portfolio_id=LONG, feed=TEXT, snapshot_name=TEXT, file_date=DATE, reason=TEXT, bad_cells=LONG, payload=TEXT
 )
@@ -84,17 +87,40 @@ def curate_archive(
     return read_manifest(spark, output_dir, feeds)
 
 
-@scratch_scope()
+@contextmanager
+def _small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Payloads compress well and are slow to parse, so partitions merged to the usual size leave cores idle."""
+    before = spark.conf.get(_PARTITION_SIZE)
+    spark.conf.set(_PARTITION_SIZE, "8m")
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITION_SIZE, before)
+
+
+@contextmanager
+def curated_arrivals(snapshots: DataFrame, output_dir: str, feeds: Sequence[Feed]) -> Iterator[DataFrame]:
+    """Do as :func:`curate_arrivals`, then lend the keys and dates of the listed snapshots to the steps that follow."""
+    spark = snapshots.sparkSession
+    # Each feed's grids get a column of their own, so that typing one feed decodes no cell of another.
+    grids = {feed.table: F.when(of_feeds([feed]), F.struct("header", "rows")) for feed in feeds}
+    with scratch_scope():
+        with _small_tasks(spark):
+            inspected = materialise(inspect(snapshots, feeds).withColumns(grids).drop("header", "rows"))
+
+        def add_lines(feed: Feed) -> None:
+            lines = curate.typed_lines(inspected.select(*DATED_KEY, f"{feed.table}.*"), feed)
+            curated_table(spark, output_dir, feed).append_new(lines, LINE)
+
+        add_faults = partial(quarantine_table(spark, output_dir).append_new, quarantined(inspected), ARCHIVE_KEY)
+        run_together(spark, *(partial(add_lines, feed) for feed in feeds), add_faults)
+        yield inspected.where(of_feeds(feeds) & F.col("file_date").isNotNull()).select(DATED_KEY)
+
+
 def curate_arrivals(snapshots: DataFrame, output_dir: str, feeds: Sequence[Feed] = LENDER_FEEDS) -> None:
     """Add newly arrived snapshots to the curated tables and the quarantine. Repeats add nothing."""
-    spark = snapshots.sparkSession
-    inspected = materialise(inspect(snapshots, feeds))
-    writes = [
-        partial(curated_table(spark, output_dir, feed).append_new, curate.typed_lines(inspected, feed), LINE)
-        for feed in feeds
-    ]
-    writes.append(partial(quarantine_table(spark, output_dir).append_new, quarantined(inspected), ARCHIVE_KEY))
-    run_together(spark, *writes)
+    with curated_arrivals(snapshots, output_dir, feeds):
+        pass
 
 
 def quarantine_archive(snapshots: DataFrame, output_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def _widened(days: DataFrame, before: timedelta, after: timedelta) -> DataFrame:
 
 def _sightings(statements: Statements) -> DataFrame:
     """The last sightings of all positions. The sums and the series share one shuffle."""
-    lines = open_lines(statements.holdings(), ["units"], F.col("code").isNotNull())
+    lines = open_lines(statements.holdings(), ["units"], F.col("code").isNotNull(), statements.copy_free)
     return last_sightings(sum_by_code(lines.repartition(*POSITION), ["units"]))
 
 

@@ -1,18 +1,17 @@
 """Checks on raw snapshots: what cannot be read, which layouts occur, and whether totals add up."""
 
-import operator
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from foliotrail.conventions import ARCHIVE_KEY, SNAPSHOT
 from foliotrail.feeds import ALL_FEEDS, LENDER_FEEDS, MARKET_DATA, Feed, Field
 from foliotrail.functions.numbers import or_zero
 from foliotrail.operators.archive import DATED_KEY, distinct_files, non_blank, of_feeds, with_grid, with_status
 from foliotrail.operators.curate import body_rows, cell, field_places, typed
-from foliotrail.schemas import LONG, MONEY_SUM, TEXT
+from foliotrail.schemas import INT, LONG, MONEY_SUM, TEXT
 
 
 def _where_parsed(parsed: DataFrame, condition: Column) -> DataFrame:
@@ -24,17 +23,35 @@ def _per_feed(feeds: Sequence[Feed], value_for: Callable[[Feed], Column]) -> Col
     return F.coalesce(*(F.when(of_feeds([feed]), value_for(feed)) for feed in feeds))
 
 
-def _bad_cells_under(feed: Feed, field: Field) -> Column:
-    def is_bad(text: Column) -> Column:
-        return typed(text, feed, field).isNull() & non_blank(text, feed.notice).isNotNull()
-
-    return F.array_size(F.filter(F.transform(body_rows(feed), lambda row: cell(row, feed, field)), is_bad))
+def _surely_readable(feed: Feed, field: Field) -> str:
+    """A pattern for an empty cell, or an ordinary number too short to overflow the field even if rounded up."""
+    if not isinstance(field.dtype, DecimalType):
+        return "[0-9]{0,9}+"
+    symbol, digit = (r"\$?+", "[0-9,]") if feed.is_html else ("", "[0-9]")
+    further_digits = field.dtype.precision - field.dtype.scale - 2
+    return rf"(?:-?+{symbol}[0-9]{digit}{{0,{further_digits}}}+(?:\.[0-9]{{1,9}}+)?+)?+"
 
 
 def _bad_cells(feed: Feed) -> Column:
-    """How many number cells of a grid hold text that is neither blank nor a number."""
-    counts = [_bad_cells_under(feed, field) for field in feed.source_fields if field.dtype != TEXT]
-    return reduce(operator.add, counts, F.lit(0))
+    """How many number cells of a grid hold text that is neither blank nor a number.
+
+    One match clears an ordinary row. Only the others have their cells converted one by one.
+    """
+    fields = [field for field in feed.source_fields if field.dtype != TEXT]
+    if not fields:
+        return F.lit(0)
+    ordinary = rf"\A{';'.join(_surely_readable(feed, field) for field in fields)}\z"
+
+    def is_bad(text: Column, field: Field) -> Column:
+        return typed(text, feed, field).isNull() & non_blank(text, feed.notice).isNotNull()
+
+    def add_row(so_far: Column, row: Column) -> Column:
+        texts = [cell(row, feed, field) for field in fields]
+        joined = F.concat_ws(";", *(F.coalesce(text, F.lit("")) for text in texts))
+        counted = sum((is_bad(text, field).cast(INT) for text, field in zip(texts, fields)), so_far)
+        return F.when(joined.rlike(ordinary), so_far).otherwise(counted)
+
+    return F.aggregate(body_rows(feed), F.lit(0), add_row)
 
 
 def inspect(snapshots: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:

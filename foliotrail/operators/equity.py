@@ -21,11 +21,11 @@ _LOAN_TERMS = ("loan_value", "interest_rate")
 _TRACKED = {"value": "market_value", "equity": "equity"}
 
 
-def platform_values(holdings: DataFrame) -> DataFrame:
+def platform_values(holdings: DataFrame, copy_free: bool = False) -> DataFrame:
     """``market_value`` per platform and day that has open lines; 0 if none of them has a value."""
     lines = holdings.withColumn("is_open", is_open())
     terms = {"open_lines": F.col("is_open").cast("int"), "value": F.when(F.col("is_open"), F.col("market_value"))}
-    sums = last_snapshot_sums(lines, ["is_open", "market_value"], terms, PLATFORM_DAY)
+    sums = last_snapshot_sums(lines, ["is_open", "market_value"], terms, PLATFORM_DAY, copy_free)
     return sums.where(F.col("open_lines") > 0).select(*PLATFORM_DAY, or_zero("value").alias("market_value"))
 
 

@@ -42,11 +42,11 @@ def stack_platforms(market_data: DataFrame, broker_holdings: DataFrame) -> DataF
 
 
 def open_lines(
-    holdings: DataFrame, figures: Sequence[str] = FIGURES, keep: Column | None = None
+    holdings: DataFrame, figures: Sequence[str] = FIGURES, keep: Column | None = None, copy_free: bool = False
 ) -> DataFrame:
     """The open lines of each day's last snapshot that satisfy ``keep``, with code and ``figures``."""
     wanted = is_open() if keep is None else is_open() & keep
-    return last_snapshot_lines(holdings, ["code", *figures], wanted, PLATFORM_DAY)
+    return last_snapshot_lines(holdings, ["code", *figures], wanted, PLATFORM_DAY, copy_free)
 
 
 def ordered_lines(holdings: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Lines travel in blocks. A block is the set of a snapshot's lines whose ``row_no`
 ``BLOCK_LINES`` numbers. Copies collapse before the shuffle, an ordinary snapshot crosses it as a single
 row, and a huge snapshot is spread over many tasks. ``row_no`` identifies a line within its snapshot, so
 no block can hold more than ``BLOCK_LINES`` lines.
+
+Lines are ``copy_free`` if their writer has already made sure that each is there once. Those need no packing.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliotrail.conventions import DAY
+from foliotrail.relational.joins import broadcast_if_few
+from foliotrail.sources.scratch import materialise
 
 BLOCK_LINES = 1024
 
@@ -34,6 +38,11 @@ def _unpack(blocks: DataFrame, day: Sequence[str]) -> DataFrame:
     return blocks.select(*_block_key(day), F.inline("_lines"))
 
 
+def _labelled(lines: DataFrame, day: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Copy-free lines as packing and unpacking would leave them."""
+    return lines.select(*day, "snapshot_name", _block_of_line(), "row_no", *columns)
+
+
 def _with_is_last(blocks: DataFrame, day: Sequence[str]) -> DataFrame:
     last_name = F.max("snapshot_name").over(Window.partitionBy(*day))
     return blocks.withColumn("_is_last", F.col("snapshot_name") == last_name)
@@ -45,7 +54,7 @@ def distinct_lines(lines: DataFrame, columns: Sequence[str], day: Sequence[str]
 
 
 def last_snapshot_lines(
-    lines: DataFrame, columns: Sequence[str], keep: Column, day: Sequence[str] = DAY
+    lines: DataFrame, columns: Sequence[str], keep: Column, day: Sequence[str] = DAY, copy_free: bool = False
 ) -> DataFrame:
     """The lines of each day's last snapshot that satisfy ``keep``, once each.
 
@@ -53,6 +62,9 @@ def last_snapshot_lines(
     """
     catalogue = lines.select(*day, "snapshot_name", _block_of_line()).distinct()
     superseded = _with_is_last(catalogue, day).where(~F.col("_is_last"))
+    if copy_free:
+        listed = broadcast_if_few(materialise(superseded))
+        return _labelled(lines.where(keep), day, columns).join(listed, _block_key(day), "left_anti").drop("_block")
     # Joining on the block key reuses the shuffle that packs the lines.
     blocks = _pack(lines.where(keep), day, columns)
     current = blocks.join(superseded, _block_key(day), "left_anti")
@@ -79,18 +91,19 @@ def last_snapshot_lanes(
 
 
 def last_snapshot_sums(
-    lines: DataFrame, columns: Sequence[str], terms: Mapping[str, Column], day: Sequence[str] = DAY
+    lines: DataFrame,
+    columns: Sequence[str],
+    terms: Mapping[str, Column],
+    day: Sequence[str] = DAY,
+    copy_free: bool = False,
 ) -> DataFrame:
     """Per day, the sum of each of ``terms`` over the distinct lines of the last snapshot.
 
     Blocks are summed first and chosen afterwards, so the lines are read and shuffled once. The result
     is partitioned by portfolio and date, ready for the joins to the day's loan and rate.
     """
-    per_block = (
-        _unpack(_pack(lines, day, columns), day)
-        .groupBy(*_block_key(day))
-        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-    )
+    once = _labelled(lines, day, columns) if copy_free else _unpack(_pack(lines, day, columns), day)
+    per_block = once.groupBy(*_block_key(day)).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
     current = _with_is_last(per_block.repartition(*DAY), day).where("_is_last")
     return current.groupBy(*day).agg(*(F.sum(name).alias(name) for name in terms))
 

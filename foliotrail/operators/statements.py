@@ -1,7 +1,7 @@
 """A set of statement tables, and the datasets that most computations start from."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cache, partial
 from typing import Self
@@ -16,9 +16,13 @@ from foliotrail.sources.tables import read_table
 
 @dataclass(frozen=True)
 class Statements:
-    """Statement lines by table name. A table is looked up only when a dataset needs it."""
+    """Statement lines by table name. A table is looked up only when a dataset needs it.
+
+    ``copy_free`` is for tables whose writer lets no line in twice, and saves looking for copies again.
+    """
 
     table: Callable[[str], DataFrame]
+    copy_free: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
@@ -36,7 +40,7 @@ class Statements:
 
     def where(self, condition: Column) -> Self:
         """Only the lines, in every table, that meet ``condition``."""
-        return type(self)(lambda name: self.table(name).where(condition))
+        return replace(self, table=lambda name: self.table(name).where(condition))
 
     def through(self, as_of: date) -> Self:
         """Without the lines dated after ``as_of``."""
@@ -44,7 +48,7 @@ class Statements:
 
     def narrowed(self, select: Selection) -> Self:
         """Only the lines, in every table, that a :func:`~foliotrail.operators.selection.selection` keeps."""
-        return type(self)(lambda name: select(self.table(name)))
+        return replace(self, table=lambda name: select(self.table(name)))
 
     def holdings(self, lender_only: bool = False) -> DataFrame:
         """The lines of all holdings snapshots, labelled by platform."""
@@ -70,7 +74,7 @@ class Statements:
 
     def balances(self, with_rate: bool = False, lender_only: bool = False) -> DataFrame:
         """Value, loan and equity per platform and day."""
-        values = equity.platform_values(self.holdings(lender_only))
+        values = equity.platform_values(self.holdings(lender_only), self.copy_free)
         return equity.platform_balances(values, self.loan_terms() if with_rate else self.loans())
 
     def totals(self) -> DataFrame:

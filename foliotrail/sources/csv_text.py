@@ -34,7 +34,10 @@ def csv_records(text: Column) -> Column:
     byte order mark and empty lines are skipped.
     """
     unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return F.transform(F.regexp_extract_all(unmarked, F.lit(_RECORD), 0), _fields)
+    # Without quotes every line is a record, and finding those takes no pattern.
+    lines = F.array_remove(F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    quoted = F.transform(F.regexp_extract_all(unmarked, F.lit(_RECORD), 0), _fields)
+    return F.when(text.contains('"'), quoted).otherwise(F.transform(lines, lambda line: F.split(line, ",")))
 
 
 def _fault(what: str) -> Column:

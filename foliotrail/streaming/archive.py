@@ -1,5 +1,6 @@
 """Streams over saved pages and raw snapshots. Each keeps its tables and checkpoint under one folder."""
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from foliotrail.conventions import ARCHIVE_KEY, CAPTURE_ZONE, DAY, PORTFOLIO, SNAPSHOT
 from foliotrail.feeds import REPORT_FEEDS
 from foliotrail.jobs.capture import read_lender_snapshots, store_snapshots
-from foliotrail.jobs.curate import curate_arrivals, read_curated, read_manifest
+from foliotrail.jobs.curate import curate_arrivals, curated_arrivals, read_curated, read_manifest
 from foliotrail.jobs.digest import read_digest, update_digest
 from foliotrail.jobs.report import outbox
 from foliotrail.operators import capture
@@ -73,10 +74,10 @@ def refresh_reports(snapshots: DataFrame, root: str, as_of: date, inception: dat
         messages.upsert(daily_reports(history, as_of, as_of, inception, digest), PORTFOLIO)
 
     def apply_batch(batch: DataFrame) -> None:
-        curate_arrivals(batch, curated_dir, REPORT_FEEDS)
-        arrived = listed(batch, REPORT_FEEDS)
-        update_digest(read_curated(spark, curated_dir), arrived, digest_dir)
-        rewrite_messages(arrived.where(F.col("file_date") <= as_of))
+        with curated_arrivals(batch, curated_dir, REPORT_FEEDS) as arrived:
+            # These tables have no other writer, and curating adds no line that they already hold.
+            update_digest(replace(read_curated(spark, curated_dir), copy_free=True), arrived, digest_dir)
+            rewrite_messages(arrived.where(F.col("file_date") <= as_of))
 
     drain(snapshots, f"{root}/checkpoints/report", apply_batch)
     known = read_digest(spark, digest_dir).capture_dates.where(F.col("file_date") <= as_of)

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+from pyspark.sql import DataFrameWriter
+
 from foliotrail.feeds import MARKET_DATA, SUMMARY
 from foliotrail.jobs import digest
 from foliotrail.sources.tables import stream_table
@@ -23,3 +25,26 @@ def test_a_backlog_is_digested_without_selecting_its_days(spark, tmp_path, monke
     arriving = stream_table(spark, str(tmp_path), "raw_snapshots")
     [(body,)] = rows(refresh_reports(arriving, f"{tmp_path}/out", MONDAY, MONDAY), "body")
     assert "NAB Equity:  $100\n" in body and not selected
+
+
+def test_a_backlog_is_read_once_and_searched_for_copies_once(spark, tmp_path, monkeypatch):
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recording_write(writer, path, *arguments, **options):
+        plans[path.rpartition("/")[2]] = writer._df._jdf.queryExecution().optimizedPlan().toString()
+        write(writer, path, *arguments, **options)
+
+    def holdings(clock, code, value):
+        page = html_table(["Code", "Units", "Market Value"], [code, 2, value], ["Total", "", ""])
+        return snapshot(MARKET_DATA.name, name_on(MONDAY, clock), page)
+
+    summary = snapshot(SUMMARY.name, name_on(MONDAY), html_table(None, ["Loan Value", "$1"]))
+    backlog = [holdings("09-00-AM", "OLD", "$7"), holdings("17-30-PM", "AAA", "$101"), summary]
+    deliver(tmp_path, "raw_snapshots", 0, backlog * 2)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    arriving = stream_table(spark, str(tmp_path), "raw_snapshots")
+    [(body,)] = rows(refresh_reports(arriving, f"{tmp_path}/out", MONDAY, MONDAY), "body")
+    assert "NAB Equity:  $100\n" in body
+    assert rows(spark.read.parquet(f"{tmp_path}/out/digest/last_sightings"), "code", "units") == [("AAA", 2)]
+    assert sum("stored_at" in plan for plan in plans.values()) == 1
+    assert "collect_set" not in plans["balances"] + plans["last_sightings"]
