@@ -1,5 +1,6 @@
 """Keep what a report needs from the past in three small tables, so that a recurring report reads no old lines."""
 
+import math
 from datetime import timedelta
 from functools import partial
 
@@ -17,6 +18,8 @@ from foliotrail.schemas import DATE, LONG, MONEY_SUM, RATE, TEXT, UNITS_SUM, sch
 from foliotrail.sources.scratch import materialise, scratch_scope
 from foliotrail.sources.stored import StoredTable
 
+_LINES_PER_TASK = 200_000
+
 _DAY = {"portfolio_id": LONG, "file_date": DATE}
 _SCHEMAS = {
     "balances": schema_of(
@@ -42,8 +45,11 @@ def _widened(days: DataFrame, before: timedelta, after: timedelta) -> DataFrame:
 
 def _sightings(statements: Statements) -> DataFrame:
     """The last sightings of all positions. The sums and the series share one shuffle."""
-    lines = open_lines(statements.holdings(), ["units"], F.col("code").isNotNull(), statements.copy_free)
-    return last_sightings(sum_by_code(lines.repartition(*POSITION), ["units"]))
+    holdings = statements.holdings()
+    lines = open_lines(holdings, ["units"], F.col("code").isNotNull(), statements.copy_free)
+    # These lines compress well, so tasks that were sized by shuffled bytes would outgrow their memory.
+    tasks = max(math.ceil(holdings.count() / _LINES_PER_TASK), statements.spark.sparkContext.defaultParallelism)
+    return last_sightings(sum_by_code(lines.repartition(tasks, *POSITION), ["units"]))
 
 
 def _start_digest(statements: Statements, digest_dir: str) -> None:

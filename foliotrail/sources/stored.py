@@ -6,7 +6,7 @@ A table is a plain folder that ``spark.read.parquet`` reads. It expects one writ
 import math
 import secrets
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -25,8 +25,8 @@ Partition = Sequence[object]
 # What Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Which share of its partition an arranged row is in.
-_SLICE = "_slice"
+# Which task an arranged row is dealt to.
+_TASK = "_task"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -72,17 +72,21 @@ class StoredTable:
     def arrange(self, rows: DataFrame, rows_per_task: int) -> DataFrame:
         """Shuffle ``rows`` as they will be stored. A :meth:`window` and the write then need no shuffle of their own.
 
-        A large partition is cut into slices by portfolio.
+        A large partition is cut into slices by portfolio. Tasks are assigned by size and not by hash, which
+        would put several full slices in one task and leave others empty.
         """
-        sizes = [row["count"] for row in rows.groupBy(*self.partition_by).count().collect()]
-        slices = math.ceil(max(sizes, default=1) / rows_per_task)
-        tasks = max(math.ceil(sum(sizes) / rows_per_task), min(len(sizes), self.spark.sparkContext.defaultParallelism))
-        sliced = rows.withColumn(_SLICE, F.pmod(F.xxhash64(*PORTFOLIO), F.lit(slices)))
-        return sliced.repartition(max(tasks, 1), *self.partition_by, _SLICE)
+        partition = F.xxhash64(*self.partition_by)
+        sizes = dict(rows.groupBy(partition).count().collect())
+        tasks = _tasks_by_partition(sizes, rows_per_task, self.spark.sparkContext.defaultParallelism)
+        entries = ", ".join(f"{key}L, sequence({own[0]}, {own[-1]})" for key, own in tasks.items())
+        own_tasks = F.expr(f"map({entries})").cast("map<bigint, array<int>>")[partition]
+        task = F.get(own_tasks, F.pmod(F.xxhash64(*PORTFOLIO), F.array_size(own_tasks)).cast("int"))
+        task_count = max((own.stop for own in tasks.values()), default=1)
+        return rows.withColumn(_TASK, task).repartitionById(task_count, _TASK)
 
     def window(self, key: Sequence[str]) -> WindowSpec:
         """Over arranged rows, those that share partition and ``key``, which starts with the portfolio."""
-        return Window.partitionBy(*dict.fromkeys([*self.partition_by, *key]), _SLICE)
+        return Window.partitionBy(*dict.fromkeys([*self.partition_by, *key]), _TASK)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -163,7 +167,7 @@ class StoredTable:
         # One file for a small partition, many tasks for a large one. Sorted files let a lookup skip pages.
         order = [*self.partition_by, *(column for column in PORTFOLIO if column in self.schema.names)]
         arranged = rows.select(self.schema.names)
-        if _SLICE not in rows.columns:
+        if _TASK not in rows.columns:
             arranged = arranged.hint("rebalance", *self.partition_by)
         (
             arranged.sortWithinPartitions(order)
@@ -194,5 +198,17 @@ class StoredTable:
         return F.concat_ws("/", *values).isin(["/".join(_spelled(partition)) for partition in partitions])
 
 
+def _tasks_by_partition(sizes: Mapping[int, int], rows_per_task: int, cores: int) -> dict[int, range]:
+    """A large partition gets as many tasks as it fills. Small ones share a task while it has room."""
+    room = min(rows_per_task, sum(sizes.values()) / cores)
+    tasks, task, held = {}, 0, 0
+    for partition, size in sorted(sizes.items()):
+        if held and held + size > room:
+            task, held = task + 1, 0
+        tasks[partition] = range(task, task + math.ceil(size / rows_per_task))
+        task, held = tasks[partition][-1], held + size
+    return tasks
+
+
 def _spelled(partition: Partition) -> list[str]:
     return [_NULL_PARTITION if value is None else str(value) for value in partition]

@@ -3,14 +3,17 @@
 from datetime import date
 from functools import partial
 
+import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from foliotrail.feeds import MARKET_DATA
+from foliotrail.jobs import digest
 from foliotrail.jobs.weekday import run_weekday
 from foliotrail.schemas import DATE, LONG, schema_of
 from foliotrail.sources.stored import StoredTable
 from foliotrail.sources.tables import read_table
-from tests.support.builders import html_table, line, name_on, snapshot, write_tables
+from tests.support.builders import html_table, line, name_on, snapshot, statements, write_tables
 from tests.support.compare import rows
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2022, 9, day) for day in range(12, 15))
@@ -43,3 +46,32 @@ def test_an_arranged_date_is_sliced_by_its_size(spark, tmp_path):
     lines = spark.range(1000).selectExpr("id AS portfolio_id", f"DATE '{MONDAY}' AS file_date")
     table.append(table.arrange(lines, rows_per_task=100))
     assert len(list(tmp_path.glob("*/*.parquet"))) > 3 and table.read().count() == 1000
+
+
+@pytest.mark.parametrize("portfolios", [30, 90, 700])
+def test_no_task_gets_more_arranged_rows_than_asked(spark, tmp_path, portfolios):
+    table = StoredTable(spark, str(tmp_path), schema_of(portfolio_id=LONG, file_date=DATE))
+    day = f"DATE '{MONDAY}' + int(id % 20) AS file_date"
+    lines = spark.range(20 * portfolios).selectExpr("id div 20 AS portfolio_id", day)
+    sizes = [row["count"] for row in table.arrange(lines, 100).groupBy(F.spark_partition_id()).count().collect()]
+    # The slices of one date are cut by a hash of the portfolio, so they are only about equal.
+    assert sum(sizes) == 20 * portfolios and max(sizes) <= (100 if portfolios <= 100 else 130)
+
+
+@pytest.mark.parametrize("keys", [[], [(1, MONDAY), (1, None), (None, MONDAY), (None, None)]], ids=["none", "nulls"])
+def test_arranged_copies_meet_even_under_null_keys(spark, tmp_path, keys):
+    table = StoredTable(spark, str(tmp_path), schema_of(portfolio_id=LONG, file_date=DATE))
+    arranged = table.arrange(spark.createDataFrame(keys * 3, table.schema), rows_per_task=2)
+    copies = arranged.withColumn("copies", F.count("*").over(table.window(["portfolio_id"])))
+    assert rows(copies, "copies") == [(3,)] * 3 * len(keys)
+    table.append(arranged)
+    assert table.read().count() == 3 * len(keys)
+
+
+def test_sightings_are_found_in_more_tasks_as_the_lines_grow(spark, monkeypatch):
+    monkeypatch.setattr(digest, "_LINES_PER_TASK", 2)
+    portfolios = spark.sparkContext.defaultParallelism + 5
+    held = [line(day, portfolio, code="AAA", units=1) for portfolio in range(portfolios) for day in (MONDAY, TUESDAY)]
+    sightings = digest._sightings(statements(spark, market_data=held))
+    assert sightings.rdd.getNumPartitions() == portfolios
+    assert rows(sightings, "file_date", "units") == [(TUESDAY, 1)] * portfolios
