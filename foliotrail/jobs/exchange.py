Shuffle an ordinary portfolio once in curated_csv_export

Symptom: curated_csv_export shuffled ten times as much as it read.
Evidence: On 0.03 GB every line crossed four shuffles: to drop copies (81 MB, read twice to sample ranges), into sorted ranges (82 MB), to join each range's offset (57 MB) and to reach its file (58 MB).
Fix: Lines are counted by portfolio first. One that fits in a file is shuffled once and is deduplicated, numbered and written in that task, and tasks follow the count. Larger ones are still spread over tasks; only their ids are broadcast, and only while they are few.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1630 -> 1308 s, shuffle 3.06 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.26 GB, longest task 134 -> 8 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 9516 -> 6809 s, shuffle 19.31 -> 3.99 GB, spill 3.14 -> 0.00 GB, read 3.60 -> 1.56 GB, longest task 155 -> 14 s, peak JVM execution memory of a task 336 -> 738 MB; with hot keys, at 1 GB of input CPU 1754 -> 1281 s, shuffle 3.24 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.27 GB, longest task 128 -> 8 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -76,6 +76,7 @@ def _exported_fields(feed: Feed) -> list[Field]:
     return [Field("line_index", "", LONG), *feed.source_fields, Field("file_date", history_files.DATE_HEADER, DATE)]
 
 
+@scratch_scope()
 def export_history_files(
     lines: DataFrame, export_dir: str, feed: Feed = MARKET_DATA, lines_per_file: int = 50_000
 ) -> None:
@@ -85,8 +86,7 @@ def export_history_files(
     and a consecutive range of the index.
     """
     (
-        history_files.indexed_lines(lines, feed)
-        .repartition("portfolio_id", F.floor(F.col("line_index") / lines_per_file))
+        history_files.indexed_lines(lines, feed, lines_per_file)
         .sortWithinPartitions("portfolio_id", "line_index")
         .toDF("portfolio_id", *(field.header for field in _exported_fields(feed)))
         .write.options(**_DIALECT, emptyValue="", partitionOverwriteMode="static", maxRecordsPerFile=lines_per_file)

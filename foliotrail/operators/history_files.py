@@ -1,5 +1,6 @@
 """The whole-history CSV files that one-portfolio installations keep: one file per curated table."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +16,7 @@ from foliotrail.operators.curate import cell, curate_feed
 from foliotrail.operators.holdings import is_open
 from foliotrail.operators.loans import LOAN_MEASURE
 from foliotrail.operators.snapshots import distinct_lines
-from foliotrail.relational.joins import lookup, stack
+from foliotrail.relational.joins import broadcast_if_few, lookup, stack
 from foliotrail.relational.ordering import with_ordinal
 from foliotrail.schemas import DATE, INT, LONG, MONEY_SUM, TEXT, schema_of
 from foliotrail.sources.csv_text import csv_records
@@ -163,8 +164,23 @@ def file_lines(tables: Mapping[Feed, DataFrame]) -> DataFrame:
     return numbered.select("portfolio_id", "file_name", "line_no", F.concat_ws(",", index, "fields").alias("line"))
 
 
-def indexed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Every line once in the files' column order, with ``line_index`` counting from 0 per portfolio."""
-    columns = [field.column for field in feed.source_fields]
-    numbered = with_ordinal(distinct_lines(lines, columns), PORTFOLIO, ["file_date", "snapshot_name", "row_no"])
-    return numbered.select("portfolio_id", (F.col("ordinal") - 1).alias("line_index"), *columns, "file_date")
+def indexed_lines(lines: DataFrame, feed: Feed, lines_per_file: int) -> DataFrame:
+    """Every line once in the files' column order, with ``line_index`` counting from 0 per portfolio.
+
+    Each run of ``lines_per_file`` indexes is in one partition. A portfolio that fits in one file loses its copies
+    and is numbered there, so its lines cross one shuffle. Only a larger one is spread over tasks for those steps.
+    """
+    columns, order = [field.column for field in feed.source_fields], ["file_date", "snapshot_name", "row_no"]
+    sizes, is_large = materialise(lines.groupBy(PORTFOLIO).count()), F.col("count") > lines_per_file
+    large_portfolios = broadcast_if_few(sizes.where(is_large).select(PORTFOLIO))
+    small_total = sizes.where(~is_large).agg(F.sum("count")).first()[0] or 0
+    tasks = max(math.ceil(small_total / lines_per_file), lines.sparkSession.sparkContext.defaultParallelism)
+
+    def indexed(part: DataFrame, small_groups: bool) -> DataFrame:
+        numbered = with_ordinal(distinct_lines(part, columns), PORTFOLIO, order, small_groups=small_groups)
+        return numbered.select("portfolio_id", (F.col("ordinal") - 1).alias("line_index"), *columns, "file_date")
+
+    small = lookup(lines, large_portfolios, PORTFOLIO, "left_anti").repartition(tasks, *PORTFOLIO)
+    large = lookup(lines, large_portfolios, PORTFOLIO, "left_semi")
+    file = [*PORTFOLIO, F.floor(F.col("line_index") / lines_per_file)]
+    return stack([indexed(small, small_groups=True), indexed(large, small_groups=False).repartition(*file)])

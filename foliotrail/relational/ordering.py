@@ -10,14 +10,25 @@ from foliotrail.sources.scratch import materialise
 
 
 def with_ordinal(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], slices: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    slices: int | None = None,
+    small_groups: bool = False,
 ) -> DataFrame:
     """Add ``ordinal``, the row's number from 1 within its group, and the ``group_size``.
 
     A range partition cuts a large group into slices. Each slice is numbered on its own and shifted by
     the sizes of the slices before it. The slices are written out, as Spark samples their bounds and a
     second evaluation could cut them elsewhere. ``slices`` defaults to the session's shuffle partitions.
+
+    ``small_groups`` is for groups that have been counted and each fit in a task. They need no slices, and
+    no shuffle if ``rows`` are partitioned by ``keys`` already.
     """
+    group = Window.partitionBy(*keys)
+    if small_groups:
+        ordinal = F.row_number().over(group.orderBy(*order)).cast("long")
+        return rows.withColumns({"ordinal": ordinal, "group_size": F.count("*").over(group)})
     sort = [*keys, *order]
     ranged = rows.repartitionByRange(slices, *sort) if slices else rows.repartitionByRange(*sort)
     sliced = materialise(
@@ -25,7 +36,6 @@ def with_ordinal(
             {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
-    group = Window.partitionBy(*keys)
     offsets = (
         sliced.groupBy(*keys, "_slice")
         .agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))

@@ -3,9 +3,11 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from foliotrail.jobs.exchange import export_history_files, read_export
 from tests.support.builders import frame, line
+from tests.support.compare import rows
 
 HEADER = ",Code,Security Name,Units,Price,Market Value,Security Ratio,Security Value,File Date\n"
 RECORD = "0,AAA,,3.0000,,,,,2022-09-12\n"
@@ -31,6 +33,51 @@ def test_a_large_portfolio_is_cut_into_consecutive_ranges(spark, tmp_path):
     assert sorted("".join(record[0] for record in file) for file in records) == ["012", "345", "6"]
 
 
+def test_ordinary_portfolios_go_from_one_shuffle_straight_to_their_files(spark, tmp_path, monkeypatch):
+    plans, staged, write_csv, write_parquet = [], [], DataFrameWriter.csv, DataFrameWriter.parquet
+
+    def recording_csv(writer, *args, **options):
+        writer._df.collect()
+        plans.append(writer._df._jdf.queryExecution().executedPlan().executedPlan().toString())
+        write_csv(writer, *args, **options)
+
+    def recording_parquet(writer, *args):
+        if "code" in writer._df.columns:
+            staged.extend(writer._df.collect())
+        write_parquet(writer, *args)
+
+    monkeypatch.setattr(DataFrameWriter, "csv", recording_csv)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_parquet)
+    lines = [line(date(2022, 9, 12), portfolio, row_no, code="AAA") for portfolio in range(5) for row_no in range(4)]
+    export_history_files(frame(spark, "market_data", lines * 2), str(tmp_path))
+    assert not staged and plans[0].count("Exchange hashpartitioning") == 1
+    assert read_export(spark, str(tmp_path)).count() == 20
+
+
+@pytest.mark.parametrize("lines_per_file", [1, 4, 100], ids=["all large", "mixed", "all small"])
+def test_copies_and_null_keys_are_indexed_alike_in_small_and_large_portfolios(spark, tmp_path, lines_per_file):
+    monday, tuesday = date(2022, 9, 12), date(2022, 9, 13)
+    ordered = [
+        line(monday, file_date=None, code="A"),
+        line(monday, snapshot_name=None, code="B"),
+        line(monday, row_no=None, code="C"),
+        line(monday, row_no=5000),
+        line(tuesday, row_no=-1, code="D"),
+    ]
+    same_id = [line(monday, 2, code="E"), line(monday, 2, code="F")]
+    lines = frame(spark, "market_data", [*reversed(ordered), *same_id, line(monday, None, code="G")] * 2)
+    export_history_files(lines, str(tmp_path), lines_per_file=lines_per_file)
+    exported = read_export(spark, str(tmp_path))
+    assert rows(exported.where("portfolio_id = 1"), "line_index", "code") == list(enumerate([*"ABC", None, "D"]))
+    assert rows(exported.where("portfolio_id = 2"), "line_index") == [(0,), (1,)]
+    assert rows(exported.where("portfolio_id != 1"), "portfolio_id", "code") == [(0, "G"), (2, "E"), (2, "F")]
+
+
+def test_an_export_of_no_lines_is_empty(spark, tmp_path):
+    export_history_files(frame(spark, "market_data", []), str(tmp_path))
+    assert read_export(spark, str(tmp_path)).count() == 0
+
+
 # These files are deliberately corrupted for the test.
 @pytest.mark.parametrize(
     ("text", "fault"),

@@ -26,6 +26,7 @@ def test_ordinals_across_slices_equal_one_window_per_group(skewed):
     order, group = [F.asc_nulls_last("value"), "id"], Window.partitionBy("key")
     expected = skewed.select("*", F.row_number().over(group.orderBy(*order)), F.count("*").over(group))
     assert_same(with_ordinal(skewed, ["key"], order, slices=17), expected)
+    assert_same(with_ordinal(skewed, ["key"], order, small_groups=True), expected)
 
 
 @pytest.mark.parametrize("chunk_rows", [2, 5, 64])
