Join runs, not days, to the calendar in holding_periods_merge

Symptom: holding_periods_merge shuffled six times as much as it read.
Evidence: On 0.07 GB, after copies were dropped, every position of every day was shuffled three more times: to be summed (102 MB), to meet the calendar (111 MB) and to be put in date order (96 MB).
Fix: One shuffle by position now sums the lines and collapses consecutive days with the same units into runs, and only the runs go on to the calendar. Tasks follow the count of lines, and very large snapshots are summed first so that no position crowds a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1698 -> 1521 s, shuffle 5.21 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.52 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 680 -> 588 MB; at 6 GB of input CPU 6019 -> 6055 s, shuffle 34.59 -> 22.38 GB, spill 2.69 -> 1.53 GB, read 6.92 -> 9.19 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 680 -> 738 MB; with hot keys, at 1 GB of input CPU 1878 -> 1804 s, shuffle 6.20 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 2.15 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 872 -> 671 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliotrail.conventions import PLATFORM, POSITION
+from foliotrail.conventions import PLATFORM, PLATFORM_DAY, POSITION
 from foliotrail.operators.selection import selection
 from foliotrail.operators.trades import holding_periods, observed_days
 from foliotrail.relational.joins import broadcast_if_few, lookup
@@ -46,6 +46,8 @@ def merge_holding_periods(load: DataFrame, history: DataFrame, path: str) -> Dat
     stored = lookup(only_loaded(table.read()), starts, PLATFORM)
     affected = stored.where(F.col("is_current") | (F.col("valid_to") >= since))
     carried = affected.where(F.col("valid_from") < since).select(*_PERIOD, "units", (earliest - 1).alias("file_date"))
-    replayed = holding_periods(recent, observed_days(recent), carried)
+    day_sizes = materialise(recent.groupBy(*PLATFORM_DAY).count())
+    line_count = day_sizes.agg(F.sum("count")).first()[0] or 0
+    replayed = holding_periods(recent, observed_days(day_sizes.repartition(*PLATFORM)), carried, line_count)
     table.revise(affected, replayed.withColumn("start_month", F.trunc("valid_from", "month")), _PERIOD)
     return table.read().drop("start_month")

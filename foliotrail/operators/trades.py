@@ -1,16 +1,21 @@
 """Trades inferred from successive holdings, and the holding periods and gains that follow from them."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from foliotrail.conventions import PLATFORM, PLATFORM_DAY, POSITION
 from foliotrail.functions.numbers import or_zero
-from foliotrail.operators.holdings import positions
+from foliotrail.operators.holdings import open_lines, positions, sum_by_code
+from foliotrail.operators.snapshots import BLOCK_LINES
 from foliotrail.relational.joins import stack
 from foliotrail.relational.series import by_date, so_far
 from foliotrail.schemas import MONEY_SUM, PRICE, UNITS_SUM
 
+_LINES_PER_TASK = 200_000
+
 
 def observed_days(holdings: DataFrame) -> DataFrame:
     """The dates on which each platform of a portfolio was captured, even if it held nothing."""
@@ -23,13 +28,49 @@ def _step(day: Column, units: Column, before: Column, is_first: Column) -> Colum
     )
 
 
-def _holding_changes(daily_positions: DataFrame, days: DataFrame) -> DataFrame:
+def _units_by_position(holdings: DataFrame, line_count: int) -> DataFrame:
+    """The units of the daily :func:`positions`, partitioned by position so that sums and series share a shuffle.
+
+    A large snapshot's lines beyond its first block are summed beforehand, so that a code in very many
+    accounts does not crowd one task.
+    """
+    is_beyond = F.col("row_no") >= BLOCK_LINES
+    leading = open_lines(holdings, ["units"], F.col("code").isNotNull() & (F.col("row_no").isNull() | ~is_beyond))
+    beyond = positions(holdings, ["units"], is_beyond)
+    tasks = max(math.ceil(line_count / _LINES_PER_TASK), holdings.sparkSession.sparkContext.defaultParallelism)
+    lines = stack([leading.select(beyond.columns), beyond]).repartition(tasks, *POSITION)
+    return sum_by_code(lines, ["units"]).withColumn("units", F.col("units").cast(UNITS_SUM))
+
+
+def _single_days(daily_positions: DataFrame) -> DataFrame:
+    return daily_positions.withColumn("last_listed", F.col("file_date"))
+
+
+def _steady_runs(daily_positions: DataFrame) -> DataFrame:
+    """One row for each run of consecutive calendar days with the same units, from ``file_date`` to ``last_listed``.
+
+    No observed day can be missing from such a run, so only its end has to be compared with the calendar.
+    """
+    series, day, units = by_date(POSITION), F.col("file_date"), F.col("units")
+
+    def continues(step: int) -> Column:
+        is_adjacent = F.lead(day, step).over(series).eqNullSafe(day + step)
+        return is_adjacent & F.lead(units, step).over(series).eqNullSafe(units)
+
+    marked = _single_days(daily_positions).withColumns({"is_start": ~continues(-1), "is_end": ~continues(1)})
+    start = F.max(F.when(F.col("is_start"), day)).over(so_far(POSITION))
+    return marked.withColumn("file_date", start).where("is_end").drop("is_start", "is_end")
+
+
+def _holding_changes(runs: DataFrame, days: DataFrame) -> DataFrame:
     """Every change in a holding, without expanding positions over the days on which they are absent.
 
-    A position that is missing on the platform's next observed day was sold by then.
+    ``runs`` list a position from ``file_date`` to ``last_listed``. If it is missing on the platform's next
+    observed day, it was sold by then.
     """
     calendar = days.select(
-        *PLATFORM_DAY,
+        *PLATFORM,
+        F.col("file_date").alias("last_listed"),
         F.lead("file_date").over(by_date(PLATFORM)).alias("next_observed"),
         F.lag("file_date").over(by_date(PLATFORM)).isNull().alias("is_first"),
     )
@@ -38,7 +79,7 @@ def _holding_changes(daily_positions: DataFrame, days: DataFrame) -> DataFrame:
     left_with = F.when(gone_on.isNotNull(), none).otherwise(units)
     earlier = by_date(POSITION).rowsBetween(Window.unboundedPreceding, -1)
     sightings = (
-        daily_positions.join(calendar, PLATFORM_DAY)
+        runs.join(calendar, [*PLATFORM, "last_listed"])
         .withColumn("next_listed", F.lead("file_date").over(by_date(POSITION)))
         .withColumns(
             {
@@ -65,21 +106,23 @@ def inferred_trades(holdings: DataFrame) -> DataFrame:
         .when(units > before, "buy")
         .otherwise("sell")
     )
-    changes = _holding_changes(positions(holdings, ["units", "price"]), observed_days(holdings))
+    changes = _holding_changes(_single_days(positions(holdings, ["units", "price"])), observed_days(holdings))
     units_change = (units - before).cast(UNITS_SUM).alias("units_change")
     return changes.select(*POSITION, "file_date", side.alias("side"), units, units_change, "price")
 
 
-def holding_periods(holdings: DataFrame, days: DataFrame, carried: DataFrame) -> DataFrame:
+def holding_periods(holdings: DataFrame, days: DataFrame, carried: DataFrame, line_count: int) -> DataFrame:
     """What was held from when until when (exclusive) over these observed ``days`` of ``holdings``.
 
     ``carried`` has the ``valid_from`` and ``units`` of the periods to continue, under a ``file_date``
-    before any in ``holdings``. With no rows in it, history starts from nothing.
+    before any in ``holdings``. With no rows in it, history starts from nothing. The ``line_count`` of
+    ``holdings`` sets the number of tasks.
     """
-    sightings = stack([positions(holdings, ["units"]), carried.drop("valid_from")])
-    all_days = stack([days, observed_days(carried)])
+    runs = stack([_steady_runs(_units_by_position(holdings, line_count)), _single_days(carried.drop("valid_from"))])
+    # The days grow with the portfolios, yet compress so well that a stored copy would look fit to broadcast.
+    all_days = stack([days, observed_days(carried)]).hint("merge")
     periods = (
-        _holding_changes(sightings.withColumn("price", F.lit(None).cast(PRICE)), all_days)
+        _holding_changes(runs.withColumn("price", F.lit(None).cast(PRICE)), all_days)
         .withColumn("valid_to", F.lead("file_date").over(by_date(POSITION)))
         .where(F.col("units") != 0)
     )
